@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.fraud import patterns
-from nightledger.functions.times import is_past
 from nightledger.functions.values import any_of
 from nightledger.operators.joins import lookup
 from nightledger.operators.sequences import Ordering, with_previous
@@ -20,11 +19,13 @@ from nightledger.schemas import BY_TRANS_DAY, FACT_ORDER, FACTS, TEXT, Table
 ANY_RULE = "any"
 
 ALERTS = Table(
-    "alerts", {**FACTS.types, "fraud_type": TEXT, "account_num": TEXT, "client_id": TEXT}, BY_TRANS_DAY, nullable=True
+    "alerts",
+    {**FACTS.types, "fraud_type": TEXT, "account_num": TEXT, "client_id": TEXT},
+    BY_TRANS_DAY,
+    distributed_by="trans_id",
+    nullable=True,
 )
 
-_LAST_DAYS = {patterns.EXPIRED_PASSPORT: "passport_valid_to", patterns.EXPIRED_CONTRACT: "valid_to"}
-
 
 def judged_transactions(facts: DataFrame, histories: Histories) -> DataFrame:
     """Every distinct transaction with its account, client, city and the flags that ``meets`` reads.
@@ -32,16 +33,15 @@ def judged_transactions(facts: DataFrame, histories: Histories) -> DataFrame:
     A transaction whose card has no current row meets no rule. It is kept, so that totals and rates
     need no second pass over the facts.
     """
-    holders = histories.card_holders().select("card_num", "account_num", "client_id", *_LAST_DAYS.values())
     located = lookup(facts.distinct(), histories.terminal_cities(), "terminal")
     rows = with_previous(
-        lookup(located, holders, "card_num"),
+        lookup(located, expiry_dates(histories), "card_num"),
         Ordering(["account_num"], FACT_ORDER),
         patterns.previous_visit(),
         patterns.previous_declines(within=["card_num"]),
     )
     rules = {
-        **{rule: is_past(F.col("trans_date"), F.col(last_day)) for rule, last_day in _LAST_DAYS.items()},
+        **{rule: patterns.has_expired(last_day) for rule, last_day in patterns.LAST_DAYS.items()},
         patterns.TWO_CITIES: patterns.is_city_hop(),
         patterns.AMOUNT_PROBING: patterns.is_probe(),
     }
@@ -64,18 +64,14 @@ def alerts(judged: DataFrame) -> DataFrame:
 
 
 def expiry_dates(histories: Histories) -> DataFrame:
-    """Each current card with its client and the last days of their passport and its contract."""
-    return histories.card_holders().select("card_num", "client_id", *_LAST_DAYS.values())
+    """Each current card with its account, its client, and the last days of contract and passport."""
+    return histories.card_holders().select("card_num", "account_num", "client_id", *patterns.LAST_DAYS.values())
 
 
 def expiry_alerts(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """One row per fact row and document that had expired. Keeps no state, so ``facts`` may be a stream."""
-    documents = [
-        F.struct(F.lit(rule).alias("fraud_type"), F.col(last_day).alias("expired_on"))
-        for rule, last_day in _LAST_DAYS.items()
-    ]
     return (
         lookup(facts, dates, "card_num", "inner")
-        .select("trans_id", "trans_date", "card_num", "client_id", F.inline(F.array(*documents)))
-        .where(is_past(F.col("trans_date"), F.col("expired_on")))
+        .select("trans_id", "trans_date", "card_num", "client_id", patterns.documents())
+        .where(patterns.has_expired())
     )

@@ -1,4 +1,4 @@
-"""The two sequence patterns, stated once for the daily report, the backfill and the streams."""
+"""What the four rules look for, stated once for the daily report, the backfill and the streams."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import duration
+from nightledger.functions.times import duration, is_past
 from nightledger.functions.values import all_of, is_declined, is_success
 from nightledger.operators.sequences import Lookback
 
@@ -20,12 +20,25 @@ TWO_CITIES = "3"
 AMOUNT_PROBING = "4"
 FRAUD_TYPES = (EXPIRED_PASSPORT, EXPIRED_CONTRACT, TWO_CITIES, AMOUNT_PROBING)
 
+# The date that each expiry rule compares a transaction with.
+LAST_DAYS = {EXPIRED_PASSPORT: "passport_valid_to", EXPIRED_CONTRACT: "valid_to"}
+
 # The rules' limits: the time in which nobody changes city, and the time and tries of a probe.
 TRAVEL_TIME = timedelta(hours=1)
 PROBING_TIME = timedelta(minutes=20)
 PROBING_DECLINES = 3
 
 
+def documents(fraud_types: Sequence[str] = tuple(LAST_DAYS)) -> Column:
+    """Repeats a row for each expiry rule, with its ``fraud_type`` and the last day as ``expired_on``."""
+    rules = [F.struct(F.lit(rule).alias("fraud_type"), F.col(LAST_DAYS[rule]).alias("expired_on")) for rule in fraud_types]
+    return F.inline(F.array(*rules))
+
+
+def has_expired(last_day: str = "expired_on") -> Column:
+    return is_past(F.col("trans_date"), F.col(last_day))
+
+
 def previous_visit() -> Lookback:
     """``visit_1``: the time and city of the row before."""
     return Lookback("visit", F.struct("trans_date", "terminal_city"))

@@ -3,9 +3,6 @@
 The report takes the warehouse as it is: it follows every open history row and counts every stored
 fact row, so repeats in either multiply findings. ``fraud.alerts`` applies the same rules to
 cleaned data instead.
-
-Every rule returns ``fraud_dt`` and the client's ``passport``, ``fio`` and ``phone``. These three
-are null where the histories lead to no client.
 """
 
 from __future__ import annotations
@@ -17,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.fraud import patterns
-from nightledger.functions.times import day_literal, day_of, duration, is_past, moment_literal
+from nightledger.functions.times import day_literal, day_of, duration, moment_literal
 from nightledger.functions.values import all_of, full_name
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sequences import Ordering, with_previous
@@ -25,23 +22,64 @@ from nightledger.operators.versions import Histories
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
 
 
-def expired_passport(facts: DataFrame, histories: Histories, run_date: date) -> DataFrame:
-    """Transactions of the run date whose client's passport had expired."""
-    return _expired(facts, histories, run_date, "passport_valid_to")
+def findings(
+    facts: DataFrame,
+    histories: Histories,
+    run_date: date,
+    run_time: datetime,
+    fraud_types: Sequence[str] = patterns.FRAUD_TYPES,
+    run_day_only: bool = False,
+) -> DataFrame:
+    """The findings of the chosen rules in the report's columns; nothing is merged.
 
+    ``passport``, ``fio`` and ``phone`` are null where the histories lead to no client. The two
+    sequence rules also flag rows of the evening before and rows loaded ahead, which other days'
+    reports hold as well; ``run_day_only`` leaves those out.
+    """
+    holders, found = _account_holders(histories), []
+    if expiry_rules := [rule for rule in fraud_types if rule in patterns.LAST_DAYS]:
+        found.append(_expired_documents(facts, histories, holders, run_date, expiry_rules))
+    if sequence_rules := [rule for rule in fraud_types if rule not in patterns.LAST_DAYS]:
+        flags = union_all(
+            _SEQUENCE_RULES[rule](facts, histories, run_date).withColumn("fraud_type", F.lit(rule))
+            for rule in sequence_rules
+        )
+        found.append(lookup(flags, holders, "account_num"))
 
-def expired_contract(facts: DataFrame, histories: Histories, run_date: date) -> DataFrame:
-    """Transactions of the run date whose account's contract had ended."""
-    return _expired(facts, histories, run_date, "valid_to")
+    columns = ["trans_date as fraud_dt", "passport_num as passport", "fio", "phone", "fraud_type"]
+    report = union_all(rows.selectExpr(*columns) for rows in found).withColumn("report_dt", moment_literal(run_time))
+    return report.where(day_of("fraud_dt") == day_literal(run_date)) if run_day_only else report
 
 
-def two_cities(facts: DataFrame, histories: Histories, run_date: date) -> DataFrame:
-    """Transactions made less than an hour after the account's previous one, in another city.
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The findings that two reports hold a different number of times; those without a client are in neither."""
+    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
+    return (
+        both.dropna()
+        .groupBy("fraud_dt", "passport", "fio", "phone", "fraud_type")
+        .agg(F.count_if(~F.col("is_after")).alias("rows_before"), F.count_if("is_after").alias("rows_after"))
+        .where(F.col("rows_before") != F.col("rows_after"))
+    )
+
+
+def _expired_documents(
+    facts: DataFrame, histories: Histories, holders: DataFrame, run_date: date, fraud_types: Sequence[str]
+) -> DataFrame:
+    """Transactions of the run date made after the last day of the client's passport or the account's contract."""
+    # Few documents have expired, so the histories are narrowed and joined before they meet the facts.
+    expired = holders.select("*", patterns.documents(fraud_types)).where(F.col("expired_on") <= day_literal(run_date))
+    cards = lookup(histories.open(CARDS).select("card_num", "account_num"), expired, "account_num", "inner")
+    of_the_day = facts.where(day_of("trans_date") == day_literal(run_date))
+    return lookup(of_the_day, cards, "card_num", "inner").where(patterns.has_expired())
+
+
+def _two_cities(facts: DataFrame, histories: Histories, run_date: date) -> DataFrame:
+    """Time and account of transactions made within an hour of the account's previous one, in another city.
 
     Looks at everything from an hour before the run date on. Cards without an open row count as
     one account.
     """
-    cities = histories.open(TERMINALS).select(F.col("terminal_id").alias("terminal"), "terminal_city")
+    cities = histories.open(TERMINALS).selectExpr("terminal_id as terminal", "terminal_city")
     cards = histories.open(CARDS).select("card_num", "account_num")
     recent = _since(facts, run_date, patterns.TRAVEL_TIME)
     located = lookup(lookup(recent, cities.distinct(), "terminal"), cards.distinct(), "card_num")
@@ -50,11 +88,11 @@ def two_cities(facts: DataFrame, histories: Histories, run_date: date) -> DataFr
     ordering = Ordering(["account_num"], ["trans_date", "trans_id", "terminal_city"])
     visits = located.select(*ordering.keys, *ordering.order).distinct()
     hops = with_previous(visits, ordering, patterns.previous_visit()).where(patterns.is_city_hop())
-    return _finding(lookup(hops, _account_holders(histories), "account_num"))
+    return hops.select("trans_date", "account_num")
 
 
-def amount_probing(facts: DataFrame, histories: Histories, run_date: date) -> DataFrame:
-    """Successes that follow three declines of falling amounts on one card within 20 minutes.
+def _amount_probing(facts: DataFrame, histories: Histories, run_date: date) -> DataFrame:
+    """Time and account of successes that follow three declines of falling amounts within 20 minutes.
 
     Looks at everything from 20 minutes before the run date on. Cards without an open row count as
     one card.
@@ -78,58 +116,10 @@ def amount_probing(facts: DataFrame, histories: Histories, run_date: date) -> Da
     # Copies of the first decline or of the success lie outside the run; other copies break it.
     unbroken = all_of(F.col(f"decline_{back}.copies") == 1 for back in range(1, patterns.PROBING_DECLINES))
     probes = with_previous(tries, ordering, patterns.previous_declines("copies"))
-    probes = probes.where(patterns.is_probe() & unbroken)
-    return _finding(lookup(probes, _account_holders(histories), "account_num"))
-
-
-RULES = {
-    patterns.EXPIRED_PASSPORT: expired_passport,
-    patterns.EXPIRED_CONTRACT: expired_contract,
-    patterns.TWO_CITIES: two_cities,
-    patterns.AMOUNT_PROBING: amount_probing,
-}
+    return probes.where(patterns.is_probe() & unbroken).select("trans_date", "account_num")
 
 
-def findings(
-    facts: DataFrame,
-    histories: Histories,
-    run_date: date,
-    run_time: datetime,
-    fraud_types: Sequence[str] = patterns.FRAUD_TYPES,
-    run_day_only: bool = False,
-) -> DataFrame:
-    """The findings of the chosen rules in the report's columns; nothing is merged.
-
-    The two sequence rules also flag rows of the evening before and rows loaded ahead, which other
-    days' reports hold as well. ``run_day_only`` leaves those out.
-    """
-    found = union_all(
-        RULES[fraud_type](facts, histories, run_date).withColumn("fraud_type", F.lit(fraud_type))
-        for fraud_type in fraud_types
-    )
-    if run_day_only:
-        found = found.where(day_of("fraud_dt") == day_literal(run_date))
-    return found.withColumn("report_dt", moment_literal(run_time))
-
-
-def differences(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The findings that two reports hold a different number of times; those without a client are in neither."""
-    both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
-    return (
-        both.dropna()
-        .groupBy("fraud_dt", "passport", "fio", "phone", "fraud_type")
-        .agg(F.count_if(~F.col("is_after")).alias("rows_before"), F.count_if("is_after").alias("rows_after"))
-        .where(F.col("rows_before") != F.col("rows_after"))
-    )
-
-
-def _expired(facts: DataFrame, histories: Histories, run_date: date, last_day: str) -> DataFrame:
-    # Few documents have expired, so the histories are narrowed and joined before they meet the facts.
-    holders = _account_holders(histories).where(F.col(last_day) <= day_literal(run_date))
-    cards = lookup(histories.open(CARDS).select("card_num", "account_num"), holders, "account_num", "inner")
-    of_the_day = facts.where(day_of("trans_date") == day_literal(run_date))
-    used = lookup(of_the_day, cards, "card_num", "inner")
-    return _finding(used.where(is_past(F.col("trans_date"), F.col(last_day))))
+_SEQUENCE_RULES = {patterns.TWO_CITIES: _two_cities, patterns.AMOUNT_PROBING: _amount_probing}
 
 
 def _since(facts: DataFrame, run_date: date, lookback: timedelta) -> DataFrame:
@@ -138,12 +128,8 @@ def _since(facts: DataFrame, run_date: date, lookback: timedelta) -> DataFrame:
 
 def _account_holders(histories: Histories) -> DataFrame:
     """Every open account row with every open row of its client, if there is one."""
-    accounts = histories.open(ACCOUNTS).select("account_num", "valid_to", F.col("client").alias("client_id"))
+    accounts = histories.open(ACCOUNTS).selectExpr("account_num", "valid_to", "client as client_id")
     clients = histories.open(CLIENTS).select(
         "client_id", "passport_num", "passport_valid_to", full_name().alias("fio"), "phone"
     )
     return lookup(accounts, clients, "client_id")
-
-
-def _finding(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("trans_date as fraud_dt", "passport_num as passport", "fio", "phone")

@@ -19,6 +19,7 @@ from nightledger.functions.times import ticks
 from nightledger.operators.joins import lookup
 from nightledger.operators.sequences import Ordering, with_last_known
 from nightledger.schemas import Dimension
+from nightledger.sources.scratch import materialize
 
 SHORT_HISTORY = 64
 
@@ -41,6 +42,8 @@ def join_in_force(
     if long_keys.isEmpty():
         matched = _match_in_arrays(events, versions, key, time)
     else:
+        # The events are read several times from here on.
+        events, long_keys = materialize(events), materialize(long_keys)
         short, long = (
             [lookup(side, long_keys, key, how) for side in (events, versions)] for how in ("left_anti", "left_semi")
         )
@@ -59,9 +62,10 @@ def _match_on_timeline(events: DataFrame, versions: DataFrame, key: str, time: s
     turns = _timeline(versions, key).select(
         key, F.col("instant").alias(time), F.lit(False).alias("_is_event"), F.struct("version").alias("_turn")
     )
-    merged = turns.unionByName(events.withColumn("_is_event", F.lit(True)), allowMissingColumns=True)
+    asked = events.select(key, time).distinct().withColumn("_is_event", F.lit(True))
+    merged = turns.unionByName(asked, allowMissingColumns=True)
     filled = with_last_known(merged, Ordering([key], [time, "_is_event"]), "_last_turn", F.col("_turn"))
-    return filled.where("_is_event").select(*events.columns, "_last_turn.version")
+    return lookup(events, filled.where("_is_event").select(key, time, "_last_turn.version"), [key, time])
 
 
 def _timeline(versions: DataFrame, key: str) -> DataFrame:

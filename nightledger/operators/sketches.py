@@ -55,13 +55,15 @@ def amount_quantiles(facts: DataFrame) -> DataFrame:
         F.count("*").alias("transactions"),
         F.percentile_approx(as_double, list(QUANTILES.values()), _RANK_ACCURACY).alias("estimates"),
     )
-    huge = facts.where(~F.col("amt").between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE)).select(*group, "amt")
-    amounts = [
-        F.coalesce(F.min(F.when(as_double == estimate, F.col("amt"))), estimate.try_cast(MONEY)).alias(name)
-        for name, estimate in ((name, F.col("estimates")[index]) for index, name in enumerate(QUANTILES))
-    ]
-    traced = estimates.join(huge.distinct(), group, "left").groupBy(*estimates.columns).agg(*amounts)
-    return traced.drop("estimates")
+    huge = facts.where(~F.col("amt").between(-_EXACT_AS_DOUBLE, _EXACT_AS_DOUBLE))
+    originals = huge.groupBy(*group, as_double.alias("estimate")).agg(F.min("amt").alias("original"))
+    amount = F.coalesce("original", F.col("estimate").try_cast(MONEY))
+    return (
+        estimates.select(*group, "transactions", F.posexplode("estimates").alias("position", "estimate"))
+        .join(originals, [*group, "estimate"], "left")
+        .groupBy(*group, "transactions")
+        .agg(*(F.min(F.when(F.col("position") == at, amount)).alias(name) for at, name in enumerate(QUANTILES)))
+    )
 
 
 def heavy_keys(facts: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:

@@ -158,15 +158,11 @@ class Store:
         table, observed = write.table, Observation()
         folder = self.new_folder(table.name)
         partition = [table.partitioning.name] if table.partitioning else []
-        key = [table.distributed_by] if table.distributed_by else []
         accepted = F.isnull("reason") if write.quarantine else F.lit(True)
         tallies = {"stored": F.count_if(accepted), "quarantined": F.count_if(~accepted), **write.tallies}
 
         rows = _distribute(write).observe(observed, *(tally.alias(name) for name, tally in tallies.items()))
-        rows = rows.select(*_checked_columns(write), *partition)
-        if key:
-            rows = rows.sortWithinPartitions(*partition, *key)
-        rows.write.partitionBy(*partition).parquet(folder)
+        rows.select(*_checked_columns(write), *partition).write.partitionBy(*partition).parquet(folder)
 
         parts = self._partitions(write, folder) if partition else [Part(table.name, folder)]
         self._written_here.update(parts)
