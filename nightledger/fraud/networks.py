@@ -21,7 +21,8 @@ def linked_clients(histories: Histories) -> DataFrame:
     clients = versions.select(F.col("client_id").alias("member")).distinct()
     papers = F.explode(F.array(_tagged("passport", "passport_num"), _tagged("phone", "phone")))
     by_papers = versions.select(F.col("client_id").alias("member"), papers.alias("group"))
-    owners = histories.all(ACCOUNTS).select(F.col("client").alias("member"), _tagged("account", "account_num").alias("group"))
+    account = _tagged("account", "account_num")
+    owners = histories.all(ACCOUNTS).select(F.col("client").alias("member"), account.alias("group"))
     memberships = by_papers.unionByName(lookup(owners, clients, "member", "left_semi"))
 
     labels = materialize(graphs.component_labels(memberships.where(_untagged("group") != "")))

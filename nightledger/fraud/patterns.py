@@ -31,8 +31,8 @@ PROBING_DECLINES = 3
 
 def documents(fraud_types: Sequence[str] = tuple(LAST_DAYS)) -> Column:
     """Repeats a row for each expiry rule, with its ``fraud_type`` and the last day as ``expired_on``."""
-    rules = [F.struct(F.lit(rule).alias("fraud_type"), F.col(LAST_DAYS[rule]).alias("expired_on")) for rule in fraud_types]
-    return F.inline(F.array(*rules))
+    pairs = [column for rule in fraud_types for column in (F.lit(rule), LAST_DAYS[rule])]
+    return F.stack(F.lit(len(fraud_types)), *pairs).alias("fraud_type", "expired_on")
 
 
 def has_expired(last_day: str = "expired_on") -> Column:

@@ -50,8 +50,5 @@ def with_microseconds(moment: Column) -> Column:
 
     ``date_format`` would pass through the session's zone and move times that the zone skips.
     """
-    return F.rpad(F.concat(moment.cast("string"), _point_if_whole(moment)), 26, "0")
-
-
-def _point_if_whole(moment: Column) -> Column:
-    return F.when(moment.cast("string").contains("."), "").otherwise(".")
+    text = moment.cast("string")
+    return F.when(text.contains("."), F.rpad(text, 26, "0")).otherwise(F.concat(text, F.lit(".000000")))

@@ -9,26 +9,25 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.values import is_declined
 from nightledger.models.features import behaviour_features
-from nightledger.operators.versions import Histories
 
+# Declined or not, at each hour of the day.
 _SITUATIONS = 2 * 24
 
 
-def anomaly_scores(facts: DataFrame, histories: Histories) -> DataFrame:
-    """Each transaction number with its earliest time and the highest score among its rows.
+def anomaly_scores(located: DataFrame) -> DataFrame:
+    """Each number among the ``located_transactions``, with its earliest time and its rows' highest score.
 
     The score is a negative log-likelihood that takes its parts as independent: the hour and result
     by the habits of all cards, and the amount, city and pace by those of the card itself.
     """
-    situations = facts.distinct().groupBy(_situation(is_declined())).count()
-    counts = dict(situations.collect())
+    counts = dict(located.groupBy(_situation(is_declined())).count().collect())
     total = sum(counts.values()) + _SITUATIONS
     surprises = F.lit([math.log(total / (counts.get(situation, 0) + 1)) for situation in range(_SITUATIONS)])
 
     of_card = F.col("amount_surprise") + F.col("city_surprise") + F.col("pace_surprise")
     score = surprises[_situation(F.col("is_declined"))] + of_card
     return (
-        behaviour_features(facts, histories)
+        behaviour_features(located)
         .groupBy("trans_id")
         .agg(F.min("trans_date").alias("trans_date"), F.max(score).alias("score"))
     )

@@ -44,15 +44,18 @@ def log_amount() -> Column:
     return F.log1p(F.abs("amt"))
 
 
-def behaviour_features(facts: DataFrame, histories: Histories) -> DataFrame:
-    """``trans_id``, ``trans_date`` and the finite ``FEATURES`` of every distinct transaction.
+def located_transactions(facts: DataFrame, histories: Histories) -> DataFrame:
+    """The distinct transactions with their ``terminal_city``, stored because the features read them thrice."""
+    return materialize(lookup(facts.distinct(), histories.terminal_cities(), "terminal"))
+
+
+def behaviour_features(located: DataFrame) -> DataFrame:
+    """``trans_id``, ``trans_date`` and the finite ``FEATURES`` of each of the ``located_transactions``.
 
     A surprise is about the negative log-likelihood of the amount, the city or the time since the
     previous transaction, given all transactions of the card.
     """
-    located = lookup(facts.distinct(), histories.terminal_cities(), "terminal")
-    # Read by both levels of the profile and by the rows themselves.
-    rows = materialize(located).withColumns(
+    rows = located.withColumns(
         {
             "place": F.coalesce("terminal_city", F.lit("")),
             "log_amt": log_amount(),

@@ -1,4 +1,4 @@
-"""A fraud score learned from the analysts' verdicts on the transactions before a cut-off."""
+"""A fraud score learned from the analysts' verdicts."""
 
 from __future__ import annotations
 
@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.times import moment_literal
 from nightledger.models.features import FEATURES
-from nightledger.operators.joins import lookup
 from nightledger.schemas import REAL, TEXT, Table
 from nightledger.sources.scratch import materialize
 from nightledger.sources.store import Store, Write
@@ -22,48 +21,55 @@ SCORES = Table("fraud_scores", {"trans_id": TEXT, "score": REAL})
 UNINFORMED_SCORE = 0.5
 
 
-def train(store: Store, features: DataFrame, verdicts: DataFrame, cutoff: date) -> None:
-    """Fit a logistic regression and store it. Without verdicts of both kinds, record that there is none."""
-    earlier = features.where(F.col("trans_date") < moment_literal(cutoff))
-    examples = materialize(_labelled(earlier, verdicts))
+def learn_and_score(store: Store, features: DataFrame, verdicts: DataFrame, cutoff: date) -> DataFrame:
+    """Learn from the transaction numbers first seen before the cut-off; score the others and evaluate on them.
+
+    A number with several rows is represented by its earliest.
+    """
+    first = F.min(F.struct("trans_date", F.array(*FEATURES).alias("values"))).alias("first")
+    numbers = _with_label(features.groupBy("trans_id").agg(first).select("trans_id", "first.*"), verdicts, "left")
+    is_later = F.col("trans_date") >= moment_literal(cutoff)
+    needed = materialize(numbers.where(is_later | F.isnotnull("label")))
+
+    train(store, needed.where(~is_later))
+    scores = score(store, needed.where(is_later).drop("label"))
+    evaluate(store, verdicts)
+    return scores
+
+
+def train(store: Store, examples: DataFrame) -> None:
+    """Fit a logistic regression of ``label`` on ``values`` and store it; without both labels there is none."""
     folder = None
     if _has_both_labels(examples):
         folder = store.new_folder("fraud_model")
         LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(_with_vector(examples)).save(folder)
-    store.commit("train", cutoff, notes={"model": folder, "features": FEATURES})
-
+    store.commit("train", notes={"model": folder, "features": FEATURES})
 
-def score(store: Store, features: DataFrame, cutoff: date) -> DataFrame:
-    """Score the transaction numbers first seen from the cut-off on, with the model stored last.
 
-    A number with several rows takes their highest score. The scores replace those stored before.
-    """
-    is_later = F.col("trans_date") >= moment_literal(cutoff)
+def score(store: Store, rows: DataFrame) -> DataFrame:
+    """Score the rows' ``values`` with the model stored last. The scores replace those stored before."""
     if folder := store.steps("train")[-1].notes["model"]:
-        predicted = LogisticRegressionModel.load(folder).transform(_with_vector(features))
-        scored = predicted.withColumn("score", F.when(is_later, vector_to_array("probability")[1]))
-    else:
-        scored = features.withColumn("score", F.lit(UNINFORMED_SCORE))
-    numbers = scored.groupBy("trans_id").agg(F.min("trans_date").alias("trans_date"), F.max("score").alias("score"))
-    return store.replace(Write(SCORES, numbers.where(is_later)))
+        predicted = LogisticRegressionModel.load(folder).transform(_with_vector(rows))
+        return store.replace(Write(SCORES, predicted.withColumn("score", vector_to_array("probability")[1])))
+    return store.replace(Write(SCORES, rows.withColumn("score", F.lit(UNINFORMED_SCORE))))
 
 
 def evaluate(store: Store, verdicts: DataFrame) -> float | None:
     """Record and return the stored scores' area under the ROC curve; None without both kinds of verdict."""
-    held_out = materialize(_labelled(store.read(SCORES), verdicts))
+    held_out = materialize(_with_label(store.read(SCORES), verdicts, "inner"))
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
     area = evaluator.evaluate(held_out) if _has_both_labels(held_out) else None
     store.commit("evaluate", notes={"area_under_roc": area})
     return area
 
 
-def _labelled(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return lookup(rows, verdicts, "trans_id", "inner").withColumn("label", F.col("is_fraud").cast("double"))
+def _with_label(numbers: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    return numbers.join(verdicts.select("trans_id", F.col("is_fraud").cast(REAL).alias("label")), "trans_id", how)
 
 
 def _has_both_labels(rows: DataFrame) -> bool:
-    return rows.select("label").distinct().count() == 2
+    return tuple(rows.agg(F.min("label"), F.max("label")).first()) == (0, 1)
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.array(*FEATURES)))
+    return rows.withColumn("features", array_to_vector(F.col("values")))

@@ -32,12 +32,12 @@ MART = Table(
 )
 
 
-def latest_deliveries(rows: DataFrame) -> DataFrame:
+def latest_deliveries(rows: DataFrame, suffix: str) -> DataFrame:
     """The last complete delivery of each transaction, whatever its day, in the fact columns.
 
     The latest drop wins, then the greatest file name, then the greatest values.
     """
-    candidates = dated_rows(rows).select("drop_date", "file_name", *FACT_TARGET.projection())
+    candidates = dated_rows(rows, suffix).select("drop_date", "file_name", *FACT_TARGET.projection())
     ranking = [name for name in candidates.columns if name != "trans_id"]
     winners = greatest_per_key(candidates.dropna(subset=FACTS.columns), ["trans_id"], ranking)
     return winners.select(*FACTS.columns)

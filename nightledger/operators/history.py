@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.times import moment_literal
 from nightledger.operators.joins import lookup
 from nightledger.operators.sequences import Lookback, Ordering, with_previous
-from nightledger.operators.versions import is_open, latest_rows
+from nightledger.operators.versions import described, is_open, latest_rows
 from nightledger.schemas import OPEN_DAY, Dimension
 
 
@@ -89,9 +89,8 @@ def merge(
     history that holds the open ones as ``rewritten``; the result then replaces only that part.
     """
     versions = policy.new_versions(staging, history, dimension)
-    closings = versions.groupBy(dimension.key).agg(F.min("start_dt").alias("closed_at"))
     end_dt = F.coalesce(F.when(policy.closes(), F.col("closed_at")), "end_dt")
-    old = lookup(history if rewritten is None else rewritten, closings, dimension.key)
+    old = lookup(history if rewritten is None else rewritten, _closing_times(versions, dimension), dimension.key)
     old = old.select(*dimension.staging.columns, end_dt.alias("end_dt"), F.lit(False).alias("is_new"))
     return old.unionByName(versions.withColumn("is_new", F.lit(True)))
 
@@ -100,15 +99,20 @@ def describe_changes(staging: DataFrame, history: DataFrame, dimension: Dimensio
     """What the standard merge would do with each change: open a new key, or close how many rows."""
     keys = history.groupBy(dimension.key).agg(F.count_if(STANDARD.closes()).alias("open_rows"))
     return lookup(changes(staging, history, dimension), keys, dimension.key).select(
-        F.lit(dimension.name).alias("dimension"),
-        F.col(dimension.key).alias("entity_key"),
-        "start_dt",
-        F.concat_ws("|", *(F.col(name).cast("string") for name in dimension.attributes)).alias("new_values"),
+        *described(dimension, "new_values"),
         F.isnull("open_rows").alias("is_new_key"),
         F.zeroifnull("open_rows").alias("closes_rows"),
     )
 
 
+def describe_closings(staging: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows that the standard merge would close, when, and whether that is no later than they began."""
+    closings = _closing_times(changes(staging, history, dimension), dimension)
+    return lookup(history.where(STANDARD.closes()), closings, dimension.key, "inner").select(
+        *described(dimension, "old_values"), "closed_at", (F.col("closed_at") <= F.col("start_dt")).alias("is_voided")
+    )
+
+
 def overlooked_changes(staging: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
     """Keys whose latest staged row is no change to the standard merge, yet equals no open row.
 
@@ -133,3 +137,7 @@ def overlooked_changes(staging: DataFrame, history: DataFrame, dimension: Dimens
             F.when(F.col("matches_open_row"), "untracked").otherwise("closed_version").alias("reason"),
         )
     )
+
+
+def _closing_times(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    return versions.groupBy(dimension.key).agg(F.min("start_dt").alias("closed_at"))

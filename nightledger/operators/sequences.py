@@ -91,11 +91,9 @@ def with_trailing_context(rows: DataFrame, time: str, reach: timedelta) -> DataF
     rows marked ``is_own``. Meant for rows already reduced to about one per key and instant.
     """
     width = 3 * reach
-    own = ticks(F.col(time), width)
-    buckets = F.sequence(own, ticks(F.col(time) + duration(reach), width))
-    return rows.select("*", F.posexplode(buckets).alias("_copy", "bucket")).withColumn(
-        "is_own", F.col("_copy") == 0
-    ).drop("_copy")
+    buckets = F.sequence(ticks(F.col(time), width), ticks(F.col(time) + duration(reach), width))
+    copied = rows.select("*", F.posexplode(buckets).alias("_copy", "bucket"))
+    return copied.withColumn("is_own", F.col("_copy") == 0).drop("_copy")
 
 
 def _look_within_slices(rows: DataFrame, ordering: Ordering, lookback: Lookback) -> DataFrame:

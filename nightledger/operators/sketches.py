@@ -78,7 +78,8 @@ def heavy_keys(facts: DataFrame, share: float = 0.005, tolerance: float = 0.001)
         F.count("*").alias("rows"),
         *(F.expr(f"approx_top_k_accumulate({column}, {counters})").alias(kind) for kind, column in kinds.items()),
     )
-    merged = partial.agg(
+    # Grouped by a constant, since Spark fails to combine no sketches at all.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         *(
             F.expr(f"approx_top_k_estimate(approx_top_k_combine({kind}, {counters}), {candidates})").alias(kind)

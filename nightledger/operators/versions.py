@@ -23,6 +23,16 @@ def latest_rows(rows: DataFrame, dimension: Dimension) -> DataFrame:
     return greatest_per_key(rows, [dimension.key], ["start_dt", *dimension.attributes])
 
 
+def described(dimension: Dimension, values: str) -> list[Column]:
+    """Columns that show a row of any dimension alike; ``values`` names its attributes, joined by bars."""
+    return [
+        F.lit(dimension.name).alias("dimension"),
+        F.col(dimension.key).alias("entity_key"),
+        F.col("start_dt"),
+        F.concat_ws("|", *(F.col(name).cast("string") for name in dimension.attributes)).alias(values),
+    ]
+
+
 class Histories:
     """The four histories. ``read`` supplies one, and is only asked for those that a job uses."""
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.joins import union_all
+from nightledger.plans.warehouse import require_partitions
 from nightledger.schemas import DIMENSIONS, WAREHOUSE_TABLES, Dimension, Table
 from nightledger.sources.store import Store
 
@@ -18,6 +19,7 @@ def publish(store: Store, database: str) -> None:
 
     The tables are external, so dropping them deletes no data. Publish again to show later steps.
     """
+    require_partitions(store, WAREHOUSE_TABLES)
     spark = store.spark
     spark.sql(f"create database if not exists {_name(database)} location {_text(f'{store.root}/_catalog')}")
     for table in WAREHOUSE_TABLES:

@@ -8,11 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.functions.drop_names import WORKBOOK_SUFFIX
 from nightledger.functions.times import day_literal, day_of
 from nightledger.functions.values import has_null, money_total
 from nightledger.operators.facts import latest_deliveries, with_id_conflicts, without_repeats
 from nightledger.operators.joins import lookup
+from nightledger.plans.warehouse import require_partitions
 from nightledger.schemas import COUNT, FACTS, MONEY_TOTAL, TEXT
+from nightledger.sources.landing import LandingFolder
 from nightledger.sources.scratch import materialize
 from nightledger.sources.store import Store, Write
 
@@ -37,9 +40,10 @@ def drop_oldest_days(store: Store, days: int) -> DataFrame:
     No other partition is read for the drop or written again. The folders of dropped days are
     deleted only if this run wrote them; the others are logged for whoever owns the storage.
     """
+    if days < 0:
+        raise ValueError("the number of days to drop cannot be negative")
+    require_partitions(store, [FACTS])
     parts = store.parts(FACTS)
-    if any(part.partition is None for part in parts):
-        raise ValueError("the fact table holds adopted files that are not partitioned by day; copy them in first")
     oldest = sorted({part.partition for part in parts})[:days]
     trans_day = day_of("trans_date").alias("trans_day")
 
@@ -58,14 +62,14 @@ def drop_oldest_days(store: Store, days: int) -> DataFrame:
     )
 
 
-def upsert_deliveries(store: Store, rows: DataFrame) -> DataFrame:
+def upsert_deliveries(store: Store, rows: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
     """Let each transaction's last delivery, of whatever day, replace all stored rows of its number.
 
     Only the days that gain or lose a row are written again. Returns the whole table afterwards,
     with each row's ``outcome``: ``kept``, ``replaced`` or ``inserted``.
     """
     numbered_days = ["trans_id", day_of("trans_date").cast("string").alias("day")]
-    winners = materialize(latest_deliveries(rows))
+    winners = materialize(latest_deliveries(rows, suffix))
     numbers = winners.select("trans_id")
     stored = store.read(FACTS).select(*numbered_days)
     displaced = materialize(lookup(stored, numbers, "trans_id", "left_semi").distinct())
@@ -81,6 +85,14 @@ def upsert_deliveries(store: Store, rows: DataFrame) -> DataFrame:
     return store.read(table, step.added).unionByName(store.read(FACTS, untouched).withColumn("outcome", F.lit("kept")))
 
 
+def upsert_late_drops(store: Store, landing: LandingFolder, last_loaded: date) -> None:
+    """Upsert the transactions of the files that the nightly run refuses as too old, and archive those."""
+    late = {name for day, files in landing.drops().items() if day <= last_loaded for name in files}
+    if late:
+        upsert_deliveries(store, landing.read(late), landing.suffix)
+        landing.archive(late)
+
+
 def deduplicate(store: Store) -> DataFrame:
     """Store each distinct fact row once. Returns the table with ``copies`` and ``id_conflict``."""
     cleaned = store.replace(Write(FACTS.annotated(copies=COUNT), without_repeats(store.read(FACTS))))

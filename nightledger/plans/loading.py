@@ -19,6 +19,9 @@ from nightledger.sources.store import Store, Write
 
 NIGHTLY_START = time(3)
 
+# What one distinct row adds to each count of its drop.
+_COUNTS = {"read": "copies", "loaded": "int(reason is null)", "rejected": "int(reason is not null)"}
+
 
 class LoadAccount(NamedTuple):
     """What became of one drop's on-date rows in one table. Only ``rows_read`` counts repeats."""
@@ -36,9 +39,9 @@ def usual_run_time(drop_date: date) -> datetime:
     return datetime.combine(drop_date + timedelta(days=1), NIGHTLY_START)
 
 
-def drop_dates(rows: DataFrame) -> list[date]:
+def drop_dates(rows: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> list[date]:
     """The dates of the drops that delivered rows came in, ascending."""
-    dates = dated_rows(rows.select("file_name").distinct()).select("drop_date").distinct()
+    dates = dated_rows(rows.select("file_name").distinct(), suffix).select("drop_date").distinct()
     return sorted(row.drop_date for row in dates.collect())
 
 
@@ -92,7 +95,7 @@ def load_accounts(store: Store) -> list[LoadAccount]:
             date.fromisoformat(day),
             table,
             datetime.fromisoformat(moment),
-            *(tallies[f"{count} {day}"] for count in ("read", "loaded", "rejected")),
+            *(tallies[f"{count} {day}"] for count in _COUNTS),
         )
         for step in store.steps("load")
         for day, moment in step.notes["load_times"].items()
@@ -110,14 +113,12 @@ def loaded_drops(store: Store) -> dict[date, list[LoadAccount]]:
 
 
 def _target_write(on_date: DataFrame, target: Target, load_times: Mapping[date, datetime]) -> Write:
-    days = {day: day_literal(day) for day in load_times}
-    rows = target_rows(on_date.where(F.col("drop_date").isin(*days.values())), target)
-    stamps = F.map_from_arrays(F.array(*days.values()), F.array(*map(moment_literal, load_times.values())))
-    tallies = {}
-    for day, literal in days.items():
-        of_drop = F.col("drop_date") == literal
-        tallies[f"read {day}"] = F.zeroifnull(F.sum(F.when(of_drop, F.col("copies"))))
-        tallies[f"loaded {day}"] = F.count_if(of_drop & F.isnull("reason"))
-        tallies[f"rejected {day}"] = F.count_if(of_drop & F.isnotnull("reason"))
-    stamped = rows.withColumn("start_dt", stamps[F.col("drop_date")])
+    stamps = " ".join(f"when date'{day}' then timestamp_ntz'{moment}'" for day, moment in load_times.items())
+    rows = target_rows(on_date.where(F.col("drop_date").isin(*map(day_literal, load_times))), target)
+    tallies = {
+        f"{name} {day}": F.expr(f"coalesce(sum(if(drop_date = date'{day}', {count}, 0)), 0)")
+        for day in load_times
+        for name, count in _COUNTS.items()
+    }
+    stamped = rows.withColumn("start_dt", F.expr(f"case drop_date {stamps} end"))
     return Write(target.table, stamped, target.table.quarantine, tallies)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nightledger.operators.history import STANDARD, MergePolicy, merge
 from nightledger.plans.warehouse import open_parts
 from nightledger.schemas import DIMENSIONS, Dimension
+from nightledger.session import side_by_side
 from nightledger.sources.store import Step, Store, Write
 
 
@@ -39,11 +40,11 @@ def merge_rows(
     """
     if step := store.finished(kind, key):
         return step
-    writes, replaced = [], []
-    for dimension, staging in staged.items():
-        rewritten = open_parts(store, dimension)
-        history = store.read(dimension.history)
-        rows = merge(staging, history, dimension, policy, store.read(dimension.history, rewritten))
-        writes.append(Write(dimension.history, rows, tallies={"versions": F.count_if("is_new")}))
-        replaced += rewritten
-    return store.commit(kind, key, writes, release=replaced)
+
+    def merged(dimension: Dimension) -> Write:
+        rewritten = store.read(dimension.history, open_parts(store, dimension))
+        rows = merge(staged[dimension], store.read(dimension.history), dimension, policy, rewritten)
+        return Write(dimension.history, rows, tallies={"versions": F.count_if("is_new")})
+
+    replaced = [part for dimension in staged for part in open_parts(store, dimension)]
+    return store.commit(kind, key, side_by_side(store.spark, merged, staged), release=replaced)

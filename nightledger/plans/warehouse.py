@@ -33,6 +33,23 @@ def adopt(
     store.commit("create", last_loaded or "", link=linked, release=store.parts())
 
 
+def adopted_parts(store: Store, table: Table) -> list[Part]:
+    """The files that a table took over as they were, and that are therefore not partitioned."""
+    return [part for part in store.parts(table) if part.partition is None]
+
+
+def copy_in(store: Store) -> None:
+    """Copy adopted files into the warehouse's own partitions. The originals are released and stay."""
+    adopted = {table: parts for table in DATA_TABLES if (parts := adopted_parts(store, table))}
+    writes = [quarantining_nulls(table, store.read(table, parts)) for table, parts in adopted.items()]
+    store.commit("copy_in", writes=writes, release=[part for parts in adopted.values() for part in parts])
+
+
+def require_partitions(store: Store, tables: Iterable[Table]) -> None:
+    if names := [table.name for table in tables if adopted_parts(store, table)]:
+        raise ValueError(f"adopted files are not partitioned; copy those of {', '.join(names)} in first")
+
+
 def quarantining_nulls(table: Table, rows: DataFrame) -> Write:
     """A write that sets rows with a null aside instead of failing on them."""
     reason = F.when(has_null(table.columns), "missing_value")

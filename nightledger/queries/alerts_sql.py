@@ -43,10 +43,10 @@ FRAUD_TOP_CLIENTS = f"""{_WITH_ALERTS},
         SELECT trans_date::DATE AS trans_day, client_id, count(*) AS flagged, sum(amt)::DECIMAL(28, 2) AS amt_flagged
         FROM flagged_once GROUP BY ALL
     )
-    SELECT trans_day,
-        row_number() OVER (PARTITION BY trans_day ORDER BY rules_met DESC, amt_flagged DESC, client_id)::INTEGER AS place,
-        client_id, rules_met, flagged, amt_flagged
-    FROM rules JOIN money USING (trans_day, client_id) QUALIFY place <= 10"""
+    SELECT trans_day, (row_number() OVER ranking)::INTEGER AS place, client_id, rules_met, flagged, amt_flagged
+    FROM rules JOIN money USING (trans_day, client_id)
+    WINDOW ranking AS (PARTITION BY trans_day ORDER BY rules_met DESC, amt_flagged DESC, client_id)
+    QUALIFY place <= 10"""
 
 FRAUD_TERMINAL_RATES = f"""{_WITH_ALERTS},
     terminals AS (
@@ -75,7 +75,8 @@ FRAUD_CASES = f"""{_WITH_ALERTS},
 RULE_QUALITY = f"""{_WITH_ALERTS},
     judged_ids AS (FROM {VERDICTS} WHERE trans_id IN (SELECT trans_id FROM fact_transactions)),
     counts AS (
-        SELECT fraud_type, count(trans_id) AS flagged, count(is_fraud) AS judged, count(*) FILTER (is_fraud) AS confirmed
+        SELECT fraud_type, count(trans_id) AS flagged, count(is_fraud) AS judged,
+            count(*) FILTER (is_fraud) AS confirmed
         FROM (SELECT {_EACH_TYPE})
         LEFT JOIN (SELECT DISTINCT fraud_type, trans_id FROM alerts_and_any) USING (fraud_type)
         LEFT JOIN judged_ids USING (trans_id)

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightledger.plans import warehouse
@@ -39,7 +42,8 @@ def scratch_landing(export: Export) -> ParquetLanding:
     return landing
 
 
-def records_frame(spark: SparkSession, records: Sequence[tuple], columns: str) -> DataFrame:
+def records_frame(spark: SparkSession, records: Sequence[NamedTuple], columns: str) -> DataFrame:
     """A few named tuples as a DataFrame with the declared ones of their fields."""
     schema = StructType.fromDDL(columns)
-    return spark.createDataFrame([[getattr(record, name) for name in schema.names] for record in records], schema)
+    table = pa.Table.from_pylist([record._asdict() for record in records], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.fraud.verdicts import verdicts
 from nightledger.models import anomalies, fraud_score, segments
-from nightledger.models.features import behaviour_features
+from nightledger.models.features import behaviour_features, located_transactions
 from nightledger.operators import sketches
 from nightledger.queries.common import scratch_store
 from nightledger.schemas import CASE_REVIEWS, FACTS
@@ -34,13 +34,9 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_score_model(spark: SparkSession, data_dir: str, cutoff: date = date(2020, 4, 29)) -> DataFrame:
     """Learn from the verdicts on transactions before the cut-off, and score all later ones from 0 to 1."""
-    export, store = Export(spark, data_dir), scratch_store(spark)
-    features = materialize(behaviour_features(export.read(FACTS), export.histories))
-    labels = verdicts(export.read(CASE_REVIEWS))
-    fraud_score.train(store, features, labels, cutoff)
-    scores = fraud_score.score(store, features, cutoff)
-    fraud_score.evaluate(store, labels)
-    return scores
+    export = Export(spark, data_dir)
+    features = behaviour_features(located_transactions(export.read(FACTS), export.histories))
+    return fraud_score.learn_and_score(scratch_store(spark), features, verdicts(export.read(CASE_REVIEWS)), cutoff)
 
 
 def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +50,4 @@ def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each transaction departs from normal card behaviour, learned without any verdict."""
     export = Export(spark, data_dir)
-    return anomalies.anomaly_scores(export.read(FACTS), export.histories)
+    return anomalies.anomaly_scores(located_transactions(export.read(FACTS), export.histories))

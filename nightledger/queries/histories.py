@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.operators import audit, history, timelines
 from nightledger.operators.joins import union_all
+from nightledger.operators.versions import described
 from nightledger.plans.merging import merge_staging
 from nightledger.queries.common import scratch_store, scratch_warehouse
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, COUNT, DIMENSIONS, TERMINALS, Dimension
@@ -45,6 +46,17 @@ def pending_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_all_dimensions(Export(spark, data_dir), history.describe_changes)
 
 
+def pending_closings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every open row that the next merge would close, and those it would leave without any time in force."""
+    return _for_all_dimensions(Export(spark, data_dir), history.describe_closings)
+
+
+def open_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open rows of the four histories, repeats too: exactly what the daily rules join with."""
+    histories = Export(spark, data_dir).histories
+    return union_all(histories.open(each).select(*described(each, "open_values")) for each in DIMENSIONS)
+
+
 def missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new phones, new owners and returns to earlier values that the nightly merge does not see."""
     return _for_all_dimensions(Export(spark, data_dir), history.overlooked_changes)

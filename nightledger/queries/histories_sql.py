@@ -55,6 +55,25 @@ def _pending(dimension):
         FROM {changes(dimension)} c"""
 
 
+def _closing(dimension):
+    key, *attributes = COLUMNS[dimension]
+    return f"""
+        SELECT *, closed_at <= start_dt AS is_voided FROM (
+            SELECT '{dimension}' AS dimension, {key} AS entity_key, start_dt,
+                concat_ws('|', {", ".join(attributes)}) AS old_values,
+                (SELECT min(c.start_dt) FROM {changes(dimension)} c WHERE c.{key} = old.{key}) AS closed_at
+            FROM dim_{dimension}_hist old WHERE end_dt = {OPEN_END}
+        ) WHERE closed_at IS NOT NULL"""
+
+
+def _open(dimension):
+    key, *attributes = COLUMNS[dimension]
+    return f"""
+        SELECT '{dimension}' AS dimension, {key} AS entity_key, start_dt,
+            concat_ws('|', {", ".join(attributes)}) AS open_values
+        FROM {open_rows(f"dim_{dimension}_hist")}"""
+
+
 def _missed(dimension):
     history = f"dim_{dimension}_hist"
     same_tracked = same(tracked(dimension), "s", "h")
@@ -90,6 +109,8 @@ def _problems(dimension):
 
 
 PENDING_CHANGES = for_all_dimensions(_pending)
+PENDING_CLOSINGS = for_all_dimensions(_closing)
+OPEN_VERSIONS = for_all_dimensions(_open)
 MISSED_CHANGES = for_all_dimensions(_missed)
 HISTORY_INTEGRITY_AUDIT = for_all_dimensions(_problems)
 

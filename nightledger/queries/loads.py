@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightledger.functions.drop_names import WORKBOOK_SUFFIX
 from nightledger.operators import deliveries
 from nightledger.plans import loading
 from nightledger.queries.common import EXPORT_DATE, records_frame, scratch_landing, scratch_store
 from nightledger.schemas import DROP_LINES, DROP_ROWS, TERMINALS, TEXT
 from nightledger.sources import bulk_text, text_drops
 from nightledger.sources.exports import Export
-from nightledger.sources.scratch import scratch_folder
-from nightledger.sources.store import Write
+from nightledger.sources.landing import TextLanding
+from nightledger.sources.scratch import cached, scratch_folder
+from nightledger.sources.store import Store, Write
 
 
 def load_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every drop of the landing folder, archive its files, and count its rows per table."""
     store, landing = scratch_store(spark), scratch_landing(Export(spark, data_dir))
     loading.load_files(store, landing, {day: loading.usual_run_time(day) for day in landing.drops()})
-    accounts = [account for account in loading.load_accounts(store) if account.rows_read]
-    return records_frame(
-        spark, accounts, "drop_date date, target string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
-    )
+    return _accounts(store)
+
+
+def load_text_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the good records of the text drops into the five tables, and count their rows per table."""
+    store, lines = scratch_store(spark), text_drops.without_headers(Export(spark, data_dir).read(DROP_LINES))
+    with cached(text_drops.good_records(lines)) as rows:
+        loading.load_rows(store, rows, _load_times(lines, TextLanding.suffix), suffix=TextLanding.suffix)
+    return _accounts(store)
+
+
+def on_date_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered rows that the load takes, whole and with their drop date, before they are split."""
+    return deliveries.on_date_rows(Export(spark, data_dir).read(DROP_ROWS))
 
 
 def load_fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +96,15 @@ def bulk_text_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(spark: SparkSession, data_dir: str, target: deliveries.Target) -> DataFrame:
     store, rows = scratch_store(spark), Export(spark, data_dir).read(DROP_ROWS)
-    load_times = {day: loading.usual_run_time(day) for day in loading.drop_dates(rows)}
-    loading.load_rows(store, rows, load_times, targets=[target])
+    loading.load_rows(store, rows, _load_times(rows), targets=[target])
     return store.read(target.table)
+
+
+def _load_times(delivered: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> dict[date, datetime]:
+    return {day: loading.usual_run_time(day) for day in loading.drop_dates(delivered, suffix)}
+
+
+def _accounts(store: Store) -> DataFrame:
+    accounts = [account for account in loading.load_accounts(store) if account.rows_read]
+    columns = "drop_date date, target string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
+    return records_frame(store.spark, accounts, columns)

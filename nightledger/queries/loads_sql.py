@@ -34,20 +34,25 @@ def loaded_facts(rows=ON_DATE):
         ) AS loaded({FACT_COLUMNS})"""
 
 
+def accounts(rows):
+    return " UNION ALL ".join(
+        f"""
+        SELECT drop_date, '{table}' AS target, sum(copies)::BIGINT AS rows_read,
+            count(*) FILTER ({complete(table)}) AS rows_loaded, count(*) - rows_loaded AS rows_rejected
+        FROM (SELECT drop_date, {fields}, count(*) AS copies FROM {rows} GROUP BY ALL)
+        GROUP BY drop_date"""
+        for table, fields in TAKEN_FIELDS.items()
+    )
+
+
 LOAD_FACT_TRANSACTIONS = loaded_facts()
 LOAD_STG_TERMINALS = staged("terminals")
 LOAD_STG_CARDS = staged("cards")
 LOAD_STG_ACCOUNTS = staged("accounts")
 LOAD_STG_CLIENTS = staged("clients")
 
-LOAD_DROPS = " UNION ALL ".join(
-    f"""
-    SELECT drop_date, '{table}' AS target, sum(copies)::BIGINT AS rows_read,
-        count(*) FILTER ({complete(table)}) AS rows_loaded, count(*) FILTER (NOT ({complete(table)})) AS rows_rejected
-    FROM (SELECT drop_date, {fields}, count(*) AS copies FROM {ON_DATE} GROUP BY ALL)
-    GROUP BY drop_date"""
-    for table, fields in TAKEN_FIELDS.items()
-)
+LOAD_DROPS = accounts(ON_DATE)
+ON_DATE_DROP_ROWS = f"SELECT {', '.join(FIELDS)}, file_name, drop_date FROM {ON_DATE}"
 
 DROP_FILE_INVENTORY = f"""
     SELECT file_name, drop_date,
@@ -113,6 +118,11 @@ PARSE_TEXT_DROPS = f"{_RECORDS} SELECT file_name, line_no, {', '.join(FIELDS)} F
 TEXT_DROP_REJECTS = f"""{_RECORDS}
     SELECT file_name, line_no, line_text, reason, CASE WHEN reason = 'bad_value' THEN invalid END AS bad_column
     FROM records WHERE reason IS NOT NULL"""
+LOAD_TEXT_DROPS = f"""{_RECORDS}, on_date AS (
+    SELECT *, trans_date::DATE AS drop_date FROM records
+    WHERE reason IS NULL AND file_name LIKE '%.csv'
+        AND regexp_extract(file_name, '[0-9]{{8}}') = strftime(trans_date, '%d%m%Y')
+    ) {accounts("on_date")}"""
 
 _ESCAPED = ", ".join(
     rf"replace(replace(replace(replace({name}, '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r')"

@@ -11,8 +11,9 @@ from nightledger.plans import merging, reporting
 from nightledger.plans.loading import usual_run_time
 from nightledger.plans.warehouse import open_histories
 from nightledger.queries.common import EXPORT_DATE, scratch_warehouse
-from nightledger.schemas import FACTS
+from nightledger.schemas import FACTS, REPORT
 from nightledger.sources.exports import Export
+from nightledger.sources.store import Store
 
 
 def fraud_expired_passport(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
@@ -37,9 +38,17 @@ def fraud_amount_probing(spark: SparkSession, data_dir: str, run_date: date = EX
 
 def fraud_report(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
     """Append the findings of all four rules to the report table and return them as stored."""
-    store = scratch_warehouse(Export(spark, data_dir))
-    reporting.write_report(store, run_date, usual_run_time(run_date))
-    return reporting.report_of(store, run_date)
+    return reporting.report_of(_reported(Export(spark, data_dir), run_date), run_date)
+
+
+def fraud_report_own_day(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+    """The report without transactions of other days, so that successive reports share no finding."""
+    return reporting.report_of(_reported(Export(spark, data_dir), run_date, run_day_only=True), run_date)
+
+
+def unnamed_findings(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+    """The time and rule of each finding that the report quarantined because it leads to no client."""
+    return _reported(Export(spark, data_dir), run_date).read(REPORT.quarantine).select("fraud_dt", "fraud_type")
 
 
 def report_restatement(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
@@ -47,10 +56,16 @@ def report_restatement(spark: SparkSession, data_dir: str, run_date: date = EXPO
     export, run_time = Export(spark, data_dir), usual_run_time(run_date)
     store = scratch_warehouse(export)
     merging.merge_staging(store, run_date)
-    facts = export.read(FACTS)
-    before, after = (report.findings(facts, each, run_date, run_time) for each in (export.histories, open_histories(store)))
+    before = report.findings(export.read(FACTS), export.histories, run_date, run_time)
+    after = report.findings(export.read(FACTS), open_histories(store), run_date, run_time)
     return report.differences(before, after)
 
 
+def _reported(export: Export, run_date: date, run_day_only: bool = False) -> Store:
+    store = scratch_warehouse(export)
+    reporting.write_report(store, run_date, usual_run_time(run_date), run_day_only)
+    return store
+
+
 def _findings(export: Export, run_date: date, fraud_type: str) -> DataFrame:
     return report.findings(export.read(FACTS), export.histories, run_date, usual_run_time(run_date), [fraud_type])

@@ -10,7 +10,8 @@ ENDS_PROBE = """
     results = ['Отказ', 'Отказ', 'Отказ', 'Успешно']
     AND amounts = list_reverse_sort(list_distinct(amounts))
     AND times[4] <= times[1] + INTERVAL 20 MINUTE"""
-LAST_FOUR = "list(oper_result) OVER four AS results, list(amt) OVER four AS amounts, list(trans_date) OVER four AS times"
+LAST_FOUR = """
+    list(oper_result) OVER four AS results, list(amt) OVER four AS amounts, list(trans_date) OVER four AS times"""
 
 
 def findings(day="2020-05-02", tables=GIVEN):
@@ -58,6 +59,8 @@ FRAUD_EXPIRED_CONTRACT = f"SELECT * FROM {findings()} WHERE fraud_type = '2'"
 FRAUD_TWO_CITIES = f"SELECT * FROM {findings()} WHERE fraud_type = '3'"
 FRAUD_AMOUNT_PROBING = f"SELECT * FROM {findings()} WHERE fraud_type = '4'"
 FRAUD_REPORT = report()
+FRAUD_REPORT_OWN_DAY = f"SELECT * FROM ({FRAUD_REPORT}) WHERE fraud_dt::DATE = DATE '2020-05-02'"
+UNNAMED_FINDINGS = f"SELECT fraud_dt, fraud_type FROM {findings()} WHERE passport IS NULL"
 
 MERGED_HISTORIES = {f"merged_{dimension}": merged(dimension) for dimension in COLUMNS}
 REPORT_AFTER_MERGE = report(tables={**GIVEN, **{dimension: f"merged_{dimension}" for dimension in COLUMNS}})

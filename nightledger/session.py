@@ -1,11 +1,19 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session, and running several jobs in it at once."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_THREADS = 16
+
 SETTINGS = {
     # Joins on a hot card, terminal or client rely on adaptive execution to split them.
     "spark.sql.adaptive.enabled": "true",
@@ -14,6 +22,10 @@ SETTINGS = {
     # One night compiles more classes than the default cache holds; the next night reuses them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A day of streaming state does not fit on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 
@@ -24,3 +36,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Apply ``work`` to the items in threads that keep the caller's job group. A failure waits for the rest."""
+    with ThreadPoolExecutor(_THREADS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [job.result() for job in running]

@@ -15,12 +15,18 @@ from nightledger.sources.files import literal_path
 
 _ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 _NULL = r"\N"
+_BYTE_ORDER_MARK = "\ufeff"
+_IDS_PER_TASK = 2**33
 
 
 def write_bulk_text(rows: DataFrame, table: Table, folder: str) -> None:
     """Write the table's columns as UTF-8 text files into a new folder."""
     line = F.concat_ws("\t", *(_encode(F.col(name), kind) for name, kind in table.types.items()))
-    rows.select(line).write.text(folder, lineSep="\n")
+    # Readers take U+FEFF at the start of a file for a byte order mark, so there a real one goes first.
+    starts_file = F.monotonically_increasing_id() % _IDS_PER_TASK == 0
+    mark = F.when(starts_file & F.col("line").startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
+    marked = rows.select(line.alias("line")).select(F.concat(mark, "line"))
+    marked.write.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
 
 
 def read_bulk_text(spark: SparkSession, table: Table, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,7 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -33,8 +34,15 @@ class SharedPath:
         """The folder's entries in name order, without those that Spark's readers hide."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        # Joined in the JVM, since a landing folder can hold too many files to fetch one by one.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        joined = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in joined.split("\0"))
+        return sorted(name for name in names if name and not name.startswith((".", "_")))
+
+    def size(self) -> int:
+        """The bytes of all files at or under this path."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
@@ -68,3 +76,6 @@ class SharedPath:
     def remove_at_exit(self) -> None:
         """Like ``remove``, but when the application ends."""
         self._files.deleteOnExit(self._path)
+
+    def _java(self, class_name: str) -> Any:
+        return getattr(self._spark._jvm, class_name)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Collection, Iterable
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from urllib.parse import unquote
 
@@ -15,13 +14,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from nightledger.functions.drop_names import WORKBOOK_SUFFIX, date_in_name
 from nightledger.schemas import DROP_ROWS
+from nightledger.session import side_by_side
 from nightledger.sources import text_drops
 from nightledger.sources.files import SharedPath, literal_path
 from nightledger.sources.store import Write, no_rows
 from nightledger.sources.workbooks import BINARY_FILE_SCHEMA, workbook_rows
 
 ARCHIVE_FOLDER = "load_completed"
-_CONCURRENT_MOVES = 16
 
 
 class LandingFolder(ABC):
@@ -65,8 +64,7 @@ class LandingFolder(ABC):
         entries = [entry for name, entry in self._entries().items() if name in file_names]
         if entries:
             (self.folder / ARCHIVE_FOLDER).make_folder()
-            with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-                list(pool.map(self._archive_entry, entries))
+            side_by_side(self.spark, self._archive_entry, entries)
 
     @abstractmethod
     def _load(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:

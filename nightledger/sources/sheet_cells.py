@@ -7,12 +7,14 @@ import re
 import zipfile
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
+from functools import cache
 from itertools import islice
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 
 import pyarrow as pa
 
-ROWS_PER_BATCH = 10_000
+ROWS_PER_BATCH = 5_000
+_BYTES_PER_READ = 16_384
 
 # How a workbook spells characters that XML cannot hold.
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
@@ -42,50 +44,58 @@ def _decode(name: str, content: bytes, headers: Sequence[str]) -> Iterator[pa.Re
 
 
 def _sheet_rows(archive: zipfile.ZipFile, book: Element) -> Iterator[dict[int, str | None]]:
-    sheet_id = next(value for key, value in book.find("{*}sheets/{*}sheet").items() if key.endswith("}id"))
+    """Each row's texts by column number."""
+    space = book.tag.removesuffix("workbook")
+    sheet_id = next(value for key, value in book.find(f"{space}sheets")[0].items() if key.endswith("}id"))
     links = fromstring(archive.read("xl/_rels/workbook.xml.rels"))
     target = {link.get("Id"): link.get("Target") for link in links}[sheet_id]
     shared = []
     if "xl/sharedStrings.xml" in archive.namelist():
-        shared = [_rich_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
+        shared = [_rich_text(item, space) for item in _children(archive, "xl/sharedStrings.xml", f"{space}sst")]
 
-    for row in _elements(archive, target[1:] if target.startswith("/") else f"xl/{target}", "row"):
-        cells, position = {}, 0
+    column_number = cache(_column_number)
+    for row in _children(archive, target[1:] if target.startswith("/") else f"xl/{target}", f"*/{space}sheetData"):
+        cells, number = {}, 0
         for cell in row:
-            position = _column_number(cell.get("r", "")) or position + 1
-            cells[position] = _cell_text(cell, shared)
+            number = column_number(cell.get("r", "").rstrip("0123456789")) or number + 1
+            cells[number] = _cell_text(cell, shared, space)
         yield cells
 
 
-def _elements(archive: zipfile.ZipFile, member: str, tag: str) -> Iterator[Element]:
-    """Stream a member's elements of one kind, so that a sheet is never in memory whole."""
-    ending = "}" + tag
+def _children(archive: zipfile.ZipFile, member: str, parent_path: str) -> Iterator[Element]:
+    """Stream the children of one element, so that a sheet is never in memory whole."""
+    builder = TreeBuilder()
+    document, parser, parent = builder.start("document", {}), XMLParser(target=builder), None
     with archive.open(member) as stream:
-        for _, element in iterparse(stream):
-            if element.tag.endswith(ending):
-                yield element
-                element.clear()
+        while piece := stream.read(_BYTES_PER_READ):
+            parser.feed(piece)
+            if parent is not None or (parent := document.find(parent_path)) is not None:
+                # The last child may be incomplete.
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.findall(f"{parent_path}/*")
 
 
-def _column_number(address: str) -> int:
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
+def _column_number(letters: str) -> int:
+    return sum((ord(letter) - ord("A") + 1) * 26**place for place, letter in enumerate(reversed(letters)))
 
 
-def _cell_text(cell: Element, shared: list[str]) -> str | None:
+def _cell_text(cell: Element, shared: list[str], space: str) -> str | None:
     kind = cell.get("t", "n")
-    for child in cell:
-        if child.tag.endswith("}is"):
-            return _rich_text(child)
-        if child.tag.endswith("}v") and child.text is not None and kind != "e":
-            if kind == "s":
-                return shared[int(child.text)]
-            return format(Decimal(child.text).normalize(), "f") if kind == "n" else child.text
-    return None
-
-
-def _rich_text(item: Element) -> str:
-    runs = [*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")]
-    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), "".join(run.text or "" for run in runs))
+    if kind == "inlineStr":
+        return _rich_text(cell[-1], space) if len(cell) else None
+    text = cell.findtext(space + "v")
+    if not text or kind == "e":
+        return None
+    if kind == "s":
+        return shared[int(text)]
+    # Numbers such as 4.2E+3 or 7.0 must make the same key as the text 4200 or 7.
+    return format(Decimal(text).normalize(), "f") if kind == "n" and not text.isdigit() else text
+
+
+def _rich_text(item: Element, space: str) -> str:
+    text = item.findtext(space + "t")
+    if text is None:
+        text = "".join(run.findtext(space + "t", "") for run in item.findall(space + "r"))
+    return _ESCAPED_CHARACTER.sub(lambda code: chr(int(code[1], 16)), text) if "_x" in text else text

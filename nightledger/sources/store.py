@@ -14,16 +14,15 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.schemas import Table
+from nightledger.session import side_by_side
 from nightledger.sources.files import SharedPath, literal_path
 
 # Hash buckets of a table's distribution key within one partition. Spark merges small buckets and
@@ -54,6 +53,10 @@ class Write:
     quarantine: Table | None = None
     tallies: Mapping[str, Column] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if self.quarantine and not self.table.partitioning:
+            raise ValueError("a quarantine is written as one more partition, so the table must be partitioned")
+
 
 @dataclass(frozen=True)
 class Step:
@@ -116,13 +119,9 @@ class Store:
     ) -> Step:
         """Run the writes side by side, then publish them, ``link`` and ``release`` as one step."""
         added, tallies = list(link), {}
-        with ThreadPoolExecutor(max_workers=max(len(writes), 1)) as pool:
-            running = [
-                pool.submit(inheritable_thread_target(self.spark)(self._write), write) for write in writes
-            ]
-        for write, job in zip(writes, running):
-            parts, tallies[write.table.name] = job.result()
+        for write, (parts, counts) in zip(writes, side_by_side(self.spark, self._write, writes)):
             added += parts
+            tallies[write.table.name] = counts
         step = Step(len(self._steps) + 1, kind, str(key), added, list(release), tallies, dict(notes or {}))
         draft = self._journal / f".{uuid4().hex}"
         draft.create_text(json.dumps(asdict(step)))
@@ -143,6 +142,17 @@ class Store:
             SharedPath(self.spark, part.path).remove()
         return [part for part in step.released if part not in self._written_here]
 
+    def unused_folders(self) -> list[str]:
+        """Table folders under the root that were released or never published, for its owner to delete."""
+        live, unused = {part.path for part in self.parts()}, []
+        for table in sorted({name for step in self._steps for name in step.tallies}):
+            for batch in SharedPath(self.spark, f"{self.root}/{table}").names():
+                folder = f"{self.root}/{table}/{batch}"
+                if folder not in live:
+                    inside = {f"{folder}/{name}" for name in SharedPath(self.spark, folder).names()}
+                    unused += sorted(inside - live) if inside & live else [folder]
+        return unused
+
     def new_folder(self, name: str) -> str:
         """A path for a table's or a model's files that nothing has used yet."""
         return f"{self.root}/{name}/batch={uuid4().hex}"

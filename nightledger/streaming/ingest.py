@@ -25,8 +25,8 @@ def watch_landing(store: Store, landing: LandingFolder) -> None:
         with cached(batch):
             names = [row.file_name for row in batch.select("file_name").distinct().collect()]
             for drop_date, files in nightly.waiting_drops(store, landing.drops(names)).items():
-                load_time = {drop_date: usual_run_time(drop_date)}
-                load_rows(store, batch, load_time, suffix=landing.suffix, file_names=files)
+                load_time, unreadable = {drop_date: usual_run_time(drop_date)}, landing.unreadable(files)
+                load_rows(store, batch, load_time, suffix=landing.suffix, file_names=files, further_writes=unreadable)
                 nightly.finish_loaded_drops(store)
 
     nightly.settle(store)

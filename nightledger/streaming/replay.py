@@ -11,9 +11,15 @@ from nightledger.functions.times import day_of
 from nightledger.sources.files import SharedPath, literal_path
 from nightledger.sources.scratch import scratch_folder
 
+DELIVERY_BYTES = 64 * 2**20
+
 
 class Replay:
-    """A file ``stream`` into which rows arrive in ``deliveries`` of whole days, oldest first."""
+    """A file ``stream`` into which rows arrive in whole days, oldest first.
+
+    There are at least ``deliveries``, and more for a large table, down to one day each. A stream's
+    state thus never has to hold more than it would on the live feed.
+    """
 
     def __init__(self, rows: DataFrame, time: str, deliveries: int = 2):
         spark = rows.sparkSession
@@ -27,11 +33,12 @@ class Replay:
         self.stream = reader.parquet(literal_path(str(self._feed)))
         self.waiting_days = [date.fromisoformat(name.removeprefix("day=")) for name in self._waiting.names()]
         self.last_day = max(self.waiting_days, default=None)
-        self._days_per_delivery = math.ceil(len(self.waiting_days) / deliveries)
+        deliveries = max(deliveries, self._waiting.size() / DELIVERY_BYTES)
+        self._days_at_once = math.ceil(len(self.waiting_days) / deliveries)
 
     def deliver(self) -> bool:
         """Let the next days arrive; false if none were left."""
-        days, self.waiting_days = self.waiting_days[: self._days_per_delivery], self.waiting_days[self._days_per_delivery :]
+        days, self.waiting_days = self.waiting_days[: self._days_at_once], self.waiting_days[self._days_at_once :]
         for day in days:
             (self._waiting / f"day={day}").move_to(self._feed / f"day={day}")
         return bool(days)

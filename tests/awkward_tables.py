@@ -51,7 +51,10 @@ def awkward_tables(seed):
         tables[dimension.history], tables[dimension.staging] = _history_and_staging(pick, dimension)
     tables[FACTS] = _with_repeats(pick, [row for _ in range(260) for row in _episode(pick)])
     tables[DROP_ROWS] = _with_repeats(pick, [_delivered(pick, tables) for _ in range(150)])
-    tables[DROP_LINES] = [(f"{number % 2}.csv", number // 2 + 1, _line(pick, row)) for number, row in enumerate(tables[DROP_ROWS])]
+    tables[DROP_LINES] = [
+        (f"0{3 + number % 2}052020.csv", number // 2 + 1, _line(pick, row))
+        for number, row in enumerate(tables[DROP_ROWS])
+    ]
     tables[CASE_REVIEWS] = [
         (number, _key(pick, "t", 700), pick.choice(LOAD_TIMES), pick.choice([True, False, False, False, False, None]))
         for number in range(40)

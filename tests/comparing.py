@@ -38,7 +38,7 @@ def assert_matches_sql(frame, statement, folder):
     if "double" in types:
         assert actual.total() == expected.total()
         for got, wanted in zip(*(sorted(side.elements(), key=_exact_part) for side in (actual, expected))):
-            assert got == tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert got == tuple(pytest.approx(each, rel=1e-9) if isinstance(each, float) else each for each in wanted)
     else:
         assert (list(actual - expected)[:5], list(expected - actual)[:5]) == ([], [])
     return actual.total()
