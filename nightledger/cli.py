@@ -54,12 +54,12 @@ def watch(store: Store, options: argparse.Namespace) -> None:
 
 def finish_day(store: Store, options: argparse.Namespace) -> None:
     """Merge and report for a day whose drop is loaded already."""
-    nightly.finish_day(store, options.date, _run_time(options))
+    nightly.finish_day(store, _loaded_date(store, options), _run_time(options))
 
 
 def report(store: Store, options: argparse.Namespace) -> None:
     """Append a day's report from the tables as they are."""
-    reporting.write_report(store, options.date, _run_time(options), options.own_day)
+    reporting.write_report(store, _loaded_date(store, options), _run_time(options), options.own_day)
 
 
 def backfill(store: Store, _options: argparse.Namespace) -> None:
@@ -151,5 +151,12 @@ def _landing(store: Store, options: argparse.Namespace) -> LandingFolder:
     return LANDING_FORMATS[options.format](store.spark, options.landing)
 
 
+def _loaded_date(store: Store, options: argparse.Namespace) -> date:
+    # A day is reported once, so a report ahead of its drop would shut that drop out.
+    if options.date > nightly.last_loaded(store):
+        raise nightly.DropRefused(f"the drop of {options.date} is not loaded yet")
+    return options.date
+
+
 def _run_time(options: argparse.Namespace) -> datetime:
     return options.run_time or usual_run_time(options.date)

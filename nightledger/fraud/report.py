@@ -81,12 +81,11 @@ def _two_cities(facts: DataFrame, histories: Histories, run_date: date) -> DataF
     """
     cities = histories.open(TERMINALS).selectExpr("terminal_id as terminal", "terminal_city")
     cards = histories.open(CARDS).select("card_num", "account_num")
-    recent = _since(facts, run_date, patterns.TRAVEL_TIME)
-    located = lookup(lookup(recent, cities.distinct(), "terminal"), cards.distinct(), "card_num")
-
+    recent = _since(facts, run_date, patterns.TRAVEL_TIME).select("card_num", "terminal", "trans_date", "trans_id")
     # A copy would follow its original in the same city and never be flagged, so copies can go.
+    visits = lookup(lookup(recent.distinct(), cities.distinct(), "terminal"), cards.distinct(), "card_num")
+
     ordering = Ordering(["account_num"], ["trans_date", "trans_id", "terminal_city"])
-    visits = located.select(*ordering.keys, *ordering.order).distinct()
     hops = with_previous(visits, ordering, patterns.previous_visit()).where(patterns.is_city_hop())
     return hops.select("trans_date", "account_num")
 
@@ -102,16 +101,14 @@ def _amount_probing(facts: DataFrame, histories: Histories, run_date: date) -> D
         .groupBy("card_num")
         .agg(F.count("*").alias("open_rows"), F.min("account_num").alias("account_num"))
     )
+    ordering = Ordering(["known_card"], ["trans_date", "trans_id", "amt", "oper_result"])
+    recent = _since(facts, run_date, patterns.PROBING_TIME).groupBy("card_num", *ordering.order)
     # A try counts once per open row of its card. With several, every amount follows an equal one
     # and no run of amounts falls strictly, so such cards cannot be flagged.
-    recent = lookup(_since(facts, run_date, patterns.PROBING_TIME), cards, "card_num")
-    recent = recent.where(F.isnull("open_rows") | (F.col("open_rows") == 1))
-
-    ordering = Ordering(["known_card"], ["trans_date", "trans_id", "amt", "oper_result"])
     tries = (
-        recent.withColumn("known_card", F.when(F.isnotnull("open_rows"), F.col("card_num")))
-        .groupBy(*ordering.keys, *ordering.order, "account_num")
-        .agg(F.count("*").alias("copies"))
+        lookup(recent.agg(F.count("*").alias("copies")), cards, "card_num")
+        .where(F.isnull("open_rows") | (F.col("open_rows") == 1))
+        .withColumn("known_card", F.when(F.isnotnull("open_rows"), F.col("card_num")))
     )
     # Copies of the first decline or of the success lie outside the run; other copies break it.
     unbroken = all_of(F.col(f"decline_{back}.copies") == 1 for back in range(1, patterns.PROBING_DECLINES))

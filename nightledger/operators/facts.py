@@ -58,7 +58,7 @@ def lost_deliveries(rows: DataFrame, facts: DataFrame) -> DataFrame:
     # The facts are narrowed to the discarded ids first. Once the size of those is known, Spark can
     # broadcast them if they are few, and leave the facts unshuffled.
     discarded = materialize(delivered.where(~F.col("came_on_date")).drop("came_on_date"))
-    stored = lookup(facts.select("trans_id"), discarded.select("trans_id"), "trans_id", "left_semi").distinct()
+    stored = facts.select("trans_id").distinct().join(discarded.select("trans_id"), "trans_id", "left_semi")
     lost = discarded.join(stored, "trans_id", "left_anti")
     return lost.withColumn("days_late", F.datediff("first_drop_date", day_of("first_trans_date")))
 

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.times import moment_literal
 from nightledger.operators.joins import lookup
-from nightledger.operators.sequences import Lookback, Ordering, with_previous
-from nightledger.operators.versions import described, is_open, latest_rows
+from nightledger.operators.versions import described, is_open, latest_rows, with_next_start
 from nightledger.schemas import OPEN_DAY, Dimension
 
 
@@ -50,9 +49,8 @@ def _changes_load_by_load(staging: DataFrame, history: DataFrame, dimension: Dim
     versions = lookup(changed, first_loads, first_loads.columns, "left_semi") if dimension.untracked else first_loads
 
     load = [dimension.key, "start_dt"]
-    newest_first = Ordering([dimension.key], ["start_dt"], backwards=True)
-    loads = with_previous(first_loads.select(*load).distinct(), newest_first, Lookback("next", F.col("start_dt")))
-    end_dt = F.coalesce("next_1", moment_literal(OPEN_DAY))
+    loads = with_next_start(first_loads.select(*load).distinct(), dimension)
+    end_dt = F.coalesce("next_start", moment_literal(OPEN_DAY))
     return lookup(versions, loads, load).select(*dimension.staging.columns, end_dt.alias("end_dt"))
 
 

@@ -17,14 +17,17 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.times import duration, ticks
 
+# A key's largest group is one slice, or a few rows from each of its slices.
 SLICE_WIDTH = timedelta(minutes=1)
+# Versions are far fewer than transactions and span years.
+HISTORY_SLICE_WIDTH = timedelta(hours=1)
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Rows grouped by ``keys`` and sorted by ``order``, whose first column is a non-null timestamp.
 
-    No two rows of a key may be equal in all ``order`` columns. Null keys form one group.
+    Null keys form one group.
     """
 
     keys: Sequence[str]
@@ -33,14 +36,21 @@ class Ordering:
     slice_width: timedelta = SLICE_WIDTH
 
     def window(self, *within: str) -> WindowSpec:
-        order = [F.desc(name) if self.backwards else name for name in self.order]
-        return Window.partitionBy(*self.keys, *within).orderBy(*order)
+        """The rows of a key that agree in ``within``, in order."""
+        return Window.partitionBy(*self.keys, *within).orderBy(*map(self._directed, self.order))
+
+    def slices_window(self, *within: str, then: Sequence[str] = ()) -> WindowSpec:
+        """The same rows in the order of their slices."""
+        return Window.partitionBy(*self.keys, *within).orderBy(self._directed("_slice"), *then)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         # Explicit, since rows that are already partitioned by the key alone would satisfy a window.
         rows = rows.withColumn("_slice", ticks(F.col(self.order[0]), self.slice_width))
         return rows.repartition(*self.keys, "_slice")
 
+    def _directed(self, name: str) -> Column | str:
+        return F.desc(name) if self.backwards else name
+
 
 @dataclass(frozen=True)
 class Lookback:
@@ -106,13 +116,14 @@ def _look_within_slices(rows: DataFrame, ordering: Ordering, lookback: Lookback)
             followed: F.lead(F.lit(True), lookback.depth, False).over(window),
         }
     )
+    # Inner rows keep their slice as their lane; all edge rows of a key share the null lane.
     is_inner = (F.col(position) > lookback.depth) & F.col(followed)
     return rows.withColumn(f"_{lookback.name}_lane", F.when(is_inner, F.col("_slice"))).drop(followed)
 
 
 def _look_across_slices(rows: DataFrame, ordering: Ordering, lookback: Lookback) -> DataFrame:
     position, lane = f"_{lookback.name}_position", f"_{lookback.name}_lane"
-    window = ordering.window(*lookback.within, lane)
+    window = ordering.slices_window(*lookback.within, lane, then=[position])
     completed = {
         name: F.when(F.col(position) > back, F.col(name)).otherwise(F.lag(lookback.value, back).over(window))
         for back, name in lookback.columns.items()
@@ -133,10 +144,11 @@ def _with_running(
     rows = ordering.sliced(rows).withColumns(
         {
             name: aggregate(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
+            # Null for a slice's last row, which holds the slice's total.
             "_lane": F.lead("_slice").over(in_slice),
         }
     )
-    earlier_slices = ordering.window("_lane").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_slices = ordering.slices_window("_lane").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_carry", F.when(F.isnull("_lane"), aggregate(F.col(name)).over(earlier_slices)))
     carry = F.last("_carry", True).over(Window.partitionBy(*ordering.keys, "_slice"))
     return rows.withColumn(name, combine(F.col(name), carry)).drop("_slice", "_lane", "_carry")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.times import moment_literal
 from nightledger.operators.joins import greatest_per_key, lookup
-from nightledger.operators.sequences import Lookback, Ordering, with_previous, with_running_sum
+from nightledger.operators.sequences import Lookback, with_previous, with_running_sum
+from nightledger.operators.versions import version_order, with_next_start
 from nightledger.schemas import OPEN_DAY, Dimension
 
 
@@ -17,10 +18,9 @@ def rebuild(staging: DataFrame, dimension: Dimension) -> DataFrame:
     Of a key's rows in one load, that with the greatest values counts.
     """
     sightings = greatest_per_key(staging, [dimension.key, "start_dt"], dimension.attributes)
-    in_time = Ordering([dimension.key], ["start_dt"])
-    numbered = with_running_sum(_version_starts(sightings, dimension), in_time, "version_no", F.lit(1))
+    numbered = with_running_sum(_version_starts(sightings, dimension), version_order(dimension), "version_no", F.lit(1))
     end_dt = F.coalesce("next_start", moment_literal(OPEN_DAY))
-    return _with_next_start(numbered, dimension).select(
+    return with_next_start(numbered, dimension).select(
         *dimension.staging.columns, end_dt.alias("end_dt"), "version_no"
     )
 
@@ -33,7 +33,7 @@ def repair(history: DataFrame, dimension: Dimension) -> DataFrame:
     """
     kept = greatest_per_key(history, [dimension.key, "start_dt"], ["end_dt", *dimension.attributes])
     last_ends = greatest_per_key(history, [dimension.key], ["start_dt", "end_dt"]).drop("start_dt")
-    versions = _with_next_start(_version_starts(kept.drop("end_dt"), dimension), dimension)
+    versions = with_next_start(_version_starts(kept.drop("end_dt"), dimension), dimension)
     return lookup(versions, last_ends, dimension.key).select(
         *dimension.staging.columns, F.coalesce("next_start", "end_dt").alias("end_dt")
     )
@@ -41,7 +41,7 @@ def repair(history: DataFrame, dimension: Dimension) -> DataFrame:
 
 def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per version and attribute that differs from the version before, values as text."""
-    ordering = Ordering([dimension.key], ["start_dt", "end_dt", *dimension.attributes])
+    ordering = version_order(dimension, "end_dt", *dimension.attributes)
     versions = with_running_sum(history.distinct(), ordering, "version_no", F.lit(1))
     versions = with_previous(versions, ordering, Lookback("old", F.struct(*dimension.attributes)))
     comparisons = [
@@ -62,11 +62,5 @@ def change_log(history: DataFrame, dimension: Dimension) -> DataFrame:
 def _version_starts(sightings: DataFrame, dimension: Dimension) -> DataFrame:
     """Of one row per key and start_dt, those that differ from the row before."""
     values = F.struct(*dimension.attributes)
-    compared = with_previous(sightings, Ordering([dimension.key], ["start_dt"]), Lookback("old", values))
+    compared = with_previous(sightings, version_order(dimension), Lookback("old", values))
     return compared.where(~values.eqNullSafe(F.col("old_1"))).drop("old_1")
-
-
-def _with_next_start(versions: DataFrame, dimension: Dimension) -> DataFrame:
-    newest_first = Ordering([dimension.key], ["start_dt"], backwards=True)
-    linked = with_previous(versions, newest_first, Lookback("next", F.col("start_dt")))
-    return linked.withColumnRenamed("next_1", "next_start")

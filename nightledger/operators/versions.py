@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.times import day_literal, day_of
 from nightledger.functions.values import full_name
 from nightledger.operators.joins import greatest_per_key, lookup
+from nightledger.operators.sequences import HISTORY_SLICE_WIDTH, Lookback, Ordering, with_previous
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, OPEN_DAY, TERMINALS, Dimension
 
 
@@ -23,6 +24,16 @@ def latest_rows(rows: DataFrame, dimension: Dimension) -> DataFrame:
     return greatest_per_key(rows, [dimension.key], ["start_dt", *dimension.attributes])
 
 
+def version_order(dimension: Dimension, *ties: str, backwards: bool = False) -> Ordering:
+    return Ordering([dimension.key], ["start_dt", *ties], backwards, HISTORY_SLICE_WIDTH)
+
+
+def with_next_start(rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add the key's ``next_start``, null for its last, to one row per key and start_dt."""
+    linked = with_previous(rows, version_order(dimension, backwards=True), Lookback("next", F.col("start_dt")))
+    return linked.withColumnRenamed("next_1", "next_start")
+
+
 def described(dimension: Dimension, values: str) -> list[Column]:
     """Columns that show a row of any dimension alike; ``values`` names its attributes, joined by bars."""
     return [

@@ -36,7 +36,8 @@ class LoadAccount(NamedTuple):
 
 def usual_run_time(drop_date: date) -> datetime:
     """When a drop is due to run: in the night after its day."""
-    return datetime.combine(drop_date + timedelta(days=1), NIGHTLY_START)
+    next_day = drop_date + timedelta(days=1) if drop_date < date.max else drop_date
+    return datetime.combine(next_day, NIGHTLY_START)
 
 
 def drop_dates(rows: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> list[date]:
@@ -89,7 +90,10 @@ def archive_loaded(store: Store, landing: LandingFolder) -> None:
 
 
 def load_accounts(store: Store) -> list[LoadAccount]:
-    """The accounts of all finished loads."""
+    """The accounts of all finished loads.
+
+    A drop without on-date rows has none, so a misdated file does not use up its date.
+    """
     return [
         LoadAccount(
             date.fromisoformat(day),
@@ -100,7 +104,7 @@ def load_accounts(store: Store) -> list[LoadAccount]:
         for step in store.steps("load")
         for day, moment in step.notes["load_times"].items()
         for table, tallies in step.tallies.items()
-        if f"read {day}" in tallies
+        if tallies.get(f"read {day}")
     ]
 
 

@@ -44,13 +44,15 @@ def run_day(
 
     A date without files is refused unless ``allow_empty``, since its drop could not be loaded later.
     """
-    if drop_date not in loaded_drops(store):
+    if drop_date in loaded_drops(store) or store.finished("report", drop_date):
+        archive_loaded(store, landing)
+    else:
         if drop_date <= (last := last_loaded(store)):
             raise DropRefused(f"the drop of {drop_date} is not newer than the last one loaded, of {last}")
         if not allow_empty and drop_date not in landing.drops():
             raise DropRefused(f"{landing.folder} holds no drop of {drop_date}")
         finish_loaded_drops(store)
-    load_files(store, landing, {drop_date: run_time})
+        load_files(store, landing, {drop_date: run_time})
     return finish_day(store, drop_date, run_time)
 
 
@@ -81,7 +83,7 @@ def finish_loaded_drops(store: Store) -> None:
     """Finish the run of each loaded drop that lacks its report. A drop without on-date rows has no run."""
     reported = {step.key for step in store.steps("report")}
     for drop_date, (account, *_) in loaded_drops(store).items():
-        if account.rows_read and str(drop_date) not in reported:
+        if str(drop_date) not in reported:
             finish_day(store, drop_date, account.load_time)
 
 
@@ -89,7 +91,7 @@ def waiting_drops(store: Store, drops: Mapping[date, list[str]]) -> dict[date, l
     """The drops that are newer than the last one loaded. The others are refused with a warning.
 
     An older drop would put outdated attributes on top of the histories. Its transactions can still
-    be taken in with ``fact_upkeep.upsert_deliveries``.
+    be taken in with ``fact_upkeep.upsert_late_drops``.
     """
     last = last_loaded(store)
     for drop_date, files in drops.items():
@@ -99,9 +101,9 @@ def waiting_drops(store: Store, drops: Mapping[date, list[str]]) -> dict[date, l
 
 
 def last_loaded(store: Store) -> date:
-    """The date of the newest drop in the warehouse; ``date.min`` if it has none."""
-    opening = [date.fromisoformat(step.key) for step in store.steps("create") if step.key]
-    return max([*opening, *loaded_drops(store)], default=date.min)
+    """The newest date that the warehouse has a drop or a report of; ``date.min`` if there is none."""
+    dated = [date.fromisoformat(step.key) for kind in ("create", "report") for step in store.steps(kind) if step.key]
+    return max([*dated, *loaded_drops(store)], default=date.min)
 
 
 def run_log(store: Store) -> list[RunRecord]:

@@ -105,6 +105,5 @@ def _load_times(delivered: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> dict[dat
 
 
 def _accounts(store: Store) -> DataFrame:
-    accounts = [account for account in loading.load_accounts(store) if account.rows_read]
     columns = "drop_date date, target string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
-    return records_frame(store.spark, accounts, columns)
+    return records_frame(store.spark, loading.load_accounts(store), columns)

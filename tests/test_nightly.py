@@ -117,9 +117,12 @@ def test_older_and_missing_drops_are_refused(spark, store, tmp_path, caplog):
     assert list(landing.drops()) == [MAY_3] and store.read(FACTS).count() == 1
 
 
-def test_a_drop_without_rows_of_its_own_day_has_no_run(spark, store, tmp_path):
-    nightly.catch_up(store, deliver(spark, tmp_path / "landing", FIRST_DROP[-1:]))
+def test_misdated_files_have_no_run_and_shut_no_drop_out(spark, store, tmp_path):
+    misdated = [delivered("05-01 10:00", f"typo_{digits}.xlsx") for digits in ("03052020", "31129999")]
+    nightly.catch_up(store, deliver(spark, tmp_path / "landing", misdated))
     assert nightly.run_log(store) == []
+    nightly.catch_up(store, deliver(spark, tmp_path / "landing", FIRST_DROP))
+    assert rows_of(reporting.report_of(store, MAY_3)) == Counter([FIRST_REPORT])
 
 
 def test_no_table_is_given_a_drop_twice(spark, store):
@@ -135,6 +138,7 @@ def test_the_command_line(spark, tmp_path, capsys):
     root, landing = str(tmp_path / "bank"), tmp_path / "landing"
     deliver(spark, landing, FIRST_DROP + SECOND_DROP, "xlsx")
     assert cli.main(["create", root]) == 0
+    assert cli.main(["report", root, "2020-05-03"]) == 1
     assert cli.main(["run-day", root, str(landing), "2020-05-03"]) == 0
     assert cli.main(["catch-up", root, str(landing), "--publish", "from_command_line"]) == 0
     assert_both_nights_done(Store(spark, root), landing)

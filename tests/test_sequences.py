@@ -58,6 +58,12 @@ def test_running_aggregates_equal_those_of_a_plain_window(events, ordering):
     assert rows_of(with_last_known(summed, ordering, "known", F.col("value"))) == rows_of(expected)
 
 
+def test_copies_follow_each_other(events):
+    copies, ordering = events.select("key", "time"), Ordering(["key"], ["time"])
+    expected = copies.select("*", *(F.lag("time", back).over(ordering.window()) for back in (1, 2)))
+    assert rows_of(with_previous(copies, ordering, Lookback("time", F.col("time"), depth=2))) == rows_of(expected)
+
+
 def test_a_hot_key_is_spread_over_tasks_even_if_it_arrives_in_one(spark, settings):
     start = F.expr("timestamp_ntz'2020-05-02'")
     rows = spark.range(20_000).select(F.lit("hot").alias("key"), (start + F.make_dt_interval(secs="id")).alias("time"))
