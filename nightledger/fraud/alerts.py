@@ -70,8 +70,10 @@ def expiry_dates(histories: Histories) -> DataFrame:
 
 def expiry_alerts(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """One row per fact row and document that had expired. Keeps no state, so ``facts`` may be a stream."""
+    pairs = [column for rule, last_day in patterns.LAST_DAYS.items() for column in (F.lit(rule), last_day)]
+    documents = F.stack(F.lit(len(patterns.LAST_DAYS)), *pairs).alias("fraud_type", "expired_on")
     return (
         lookup(facts, dates, "card_num", "inner")
-        .select("trans_id", "trans_date", "card_num", "client_id", patterns.documents())
+        .select("trans_id", "trans_date", "card_num", "client_id", documents)
         .where(patterns.has_expired())
     )

@@ -29,12 +29,6 @@ PROBING_TIME = timedelta(minutes=20)
 PROBING_DECLINES = 3
 
 
-def documents(fraud_types: Sequence[str] = tuple(LAST_DAYS)) -> Column:
-    """Repeats a row for each expiry rule, with its ``fraud_type`` and the last day as ``expired_on``."""
-    pairs = [column for rule in fraud_types for column in (F.lit(rule), LAST_DAYS[rule])]
-    return F.stack(F.lit(len(fraud_types)), *pairs).alias("fraud_type", "expired_on")
-
-
 def has_expired(last_day: str = "expired_on") -> Column:
     return is_past(F.col("trans_date"), F.col(last_day))
 

@@ -36,15 +36,15 @@ def findings(
     sequence rules also flag rows of the evening before and rows loaded ahead, which other days'
     reports hold as well; ``run_day_only`` leaves those out.
     """
-    holders, found = _account_holders(histories), []
+    found = []
     if expiry_rules := [rule for rule in fraud_types if rule in patterns.LAST_DAYS]:
-        found.append(_expired_documents(facts, histories, holders, run_date, expiry_rules))
+        found.append(_expired_documents(facts, histories, run_date, expiry_rules))
     if sequence_rules := [rule for rule in fraud_types if rule not in patterns.LAST_DAYS]:
         flags = union_all(
             _SEQUENCE_RULES[rule](facts, histories, run_date).withColumn("fraud_type", F.lit(rule))
             for rule in sequence_rules
         )
-        found.append(lookup(flags, holders, "account_num"))
+        found.append(lookup(lookup(flags, _accounts(histories), "account_num"), _clients(histories), "client_id"))
 
     columns = ["trans_date as fraud_dt", "passport_num as passport", "fio", "phone", "fraud_type"]
     report = union_all(rows.selectExpr(*columns) for rows in found).withColumn("report_dt", moment_literal(run_time))
@@ -62,12 +62,14 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _expired_documents(
-    facts: DataFrame, histories: Histories, holders: DataFrame, run_date: date, fraud_types: Sequence[str]
-) -> DataFrame:
+def _expired_documents(facts: DataFrame, histories: Histories, run_date: date, fraud_types: Sequence[str]) -> DataFrame:
     """Transactions of the run date made after the last day of the client's passport or the account's contract."""
     # Few documents have expired, so the histories are narrowed and joined before they meet the facts.
-    expired = holders.select("*", patterns.documents(fraud_types)).where(F.col("expired_on") <= day_literal(run_date))
+    holders = lookup(_accounts(histories), _clients(histories), "client_id")
+    expired = union_all(
+        holders.withColumns({"fraud_type": F.lit(rule), "expired_on": F.col(patterns.LAST_DAYS[rule])})
+        for rule in fraud_types
+    ).where(F.col("expired_on") <= day_literal(run_date))
     cards = lookup(histories.open(CARDS).select("card_num", "account_num"), expired, "account_num", "inner")
     of_the_day = facts.where(day_of("trans_date") == day_literal(run_date))
     return lookup(of_the_day, cards, "card_num", "inner").where(patterns.has_expired())
@@ -123,10 +125,10 @@ def _since(facts: DataFrame, run_date: date, lookback: timedelta) -> DataFrame:
     return facts.where(F.col("trans_date") > moment_literal(run_date) - duration(lookback))
 
 
-def _account_holders(histories: Histories) -> DataFrame:
-    """Every open account row with every open row of its client, if there is one."""
-    accounts = histories.open(ACCOUNTS).selectExpr("account_num", "valid_to", "client as client_id")
-    clients = histories.open(CLIENTS).select(
-        "client_id", "passport_num", "passport_valid_to", full_name().alias("fio"), "phone"
-    )
-    return lookup(accounts, clients, "client_id")
+def _accounts(histories: Histories) -> DataFrame:
+    return histories.open(ACCOUNTS).selectExpr("account_num", "valid_to", "client as client_id")
+
+
+def _clients(histories: Histories) -> DataFrame:
+    details = ["passport_num", "passport_valid_to", full_name().alias("fio"), "phone"]
+    return histories.open(CLIENTS).select("client_id", *details)

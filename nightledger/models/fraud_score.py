@@ -14,7 +14,7 @@ from nightledger.functions.times import moment_literal
 from nightledger.models.features import FEATURES
 from nightledger.schemas import REAL, TEXT, Table
 from nightledger.sources.scratch import materialize
-from nightledger.sources.store import Store, Write
+from nightledger.sources.store import Store, Write, new_folder
 
 SCORES = Table("fraud_scores", {"trans_id": TEXT, "score": REAL})
 
@@ -41,15 +41,15 @@ def train(store: Store, examples: DataFrame) -> None:
     """Fit a logistic regression of ``label`` on ``values`` and store it; without both labels there is none."""
     folder = None
     if _has_both_labels(examples):
-        folder = store.new_folder("fraud_model")
-        LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(_with_vector(examples)).save(folder)
+        folder = new_folder("fraud_model")
+        LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(_with_vector(examples)).save(store.locate(folder))
     store.commit("train", notes={"model": folder, "features": FEATURES})
 
 
 def score(store: Store, rows: DataFrame) -> DataFrame:
     """Score the rows' ``values`` with the model stored last. The scores replace those stored before."""
     if folder := store.steps("train")[-1].notes["model"]:
-        predicted = LogisticRegressionModel.load(folder).transform(_with_vector(rows))
+        predicted = LogisticRegressionModel.load(store.locate(folder)).transform(_with_vector(rows))
         return store.replace(Write(SCORES, predicted.withColumn("score", vector_to_array("probability")[1])))
     return store.replace(Write(SCORES, rows.withColumn("score", F.lit(UNINFORMED_SCORE))))
 

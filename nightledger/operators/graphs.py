@@ -14,6 +14,7 @@ from nightledger.operators.joins import lookup, union_all
 from nightledger.sources.scratch import materialize, materialize_counted
 
 _ITERATIONS_PER_CUT = 5
+_COSTLY_SHUFFLE_ROWS = 500_000
 
 
 def component_labels(memberships: DataFrame) -> DataFrame:
@@ -53,11 +54,14 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     A step leads to the other members of a group. Of equally near sources the smallest counts.
     Breadth first: each iteration expands only the members that the one before has found.
     """
-    memberships = materialize(memberships.distinct())
+    memberships, size = materialize_counted(memberships.distinct())
     frontier, found = materialize_counted(sources.selectExpr("member", "member as source", "0 as steps").distinct())
     levels = [frontier]
     while found:
         groups = lookup(memberships, frontier, "member", "inner").groupBy("group").agg(F.min("source").alias("source"))
+        if size > _COSTLY_SHUFFLE_ROWS:
+            # Knowing that the groups are few, as they soon are, spares a shuffle of all memberships.
+            groups = materialize(groups)
         reached = lookup(memberships, groups, "group", "inner").groupBy("member").agg(F.min("source").alias("source"))
         # A step cannot lead back further than one level.
         new = reached.join(union_all(levels[-2:]), "member", "left_anti")

@@ -21,7 +21,7 @@ def publish(store: Store, database: str) -> None:
     """
     require_partitions(store, WAREHOUSE_TABLES)
     spark = store.spark
-    spark.sql(f"create database if not exists {_name(database)} location {_text(f'{store.root}/_catalog')}")
+    spark.sql(f"create database if not exists {_name(database)} location {_text(store.locate('_catalog'))}")
     for table in WAREHOUSE_TABLES:
         _publish_table(store, database, table)
     for dimension in DIMENSIONS:
@@ -67,12 +67,12 @@ def _publish_table(store: Store, database: str, table: Table) -> None:
     spark.sql(
         f"create table {name} ({columns}) using parquet "
         f"partitioned by ({partitioning.name} {partitioning.type.simpleString()}, {_FOLDER_COLUMN} int) "
-        f"location {_text(f'{store.root}/{table.name}')} "
+        f"location {_text(store.locate(table.name))} "
         f"tblproperties ('distributed_by' = {_text(table.distributed_by or '')})"
     )
     partitions = [
         f"partition ({partitioning.name} = {_text(part.partition)}, {_FOLDER_COLUMN} = {number}) "
-        f"location {_text(part.path)}"
+        f"location {_text(store.locate(part.path))}"
         for number, part in enumerate(store.parts(table))
     ]
     if partitions:
@@ -83,5 +83,5 @@ def _name(*identifiers: str) -> str:
     return ".".join("`" + identifier.replace("`", "``") + "`" for identifier in identifiers)
 
 
-def _text(value: str | None) -> str:
-    return "null" if value is None else "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -50,7 +50,7 @@ def drop_oldest_days(store: Store, days: int) -> DataFrame:
     before = materialize(store.read(FACTS).groupBy(trans_day).agg(F.count("*").alias("rows_before")))
     step = store.commit("retention", ",".join(oldest), release=[part for part in parts if part.partition in oldest])
     for part in store.remove_released(step):
-        log.info("No table uses %s any longer", part.path)
+        log.info("No table uses %s any longer", store.locate(part.path))
 
     after = store.read(FACTS).groupBy(trans_day).agg(F.count("*").alias("rows"), money_total("amt").alias("amt"))
     return before.join(after, "trans_day", "left").select(

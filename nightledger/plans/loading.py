@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from contextlib import nullcontext
 from datetime import date, datetime, time, timedelta
@@ -11,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.drop_names import WORKBOOK_SUFFIX
-from nightledger.functions.times import day_literal, moment_literal
+from nightledger.functions.times import day_literal
 from nightledger.operators.deliveries import TARGETS, Target, dated_rows, on_date_rows, target_rows
 from nightledger.sources.landing import LandingFolder
 from nightledger.sources.scratch import cached
-from nightledger.sources.store import Store, Write
+from nightledger.sources.store import Store, Write, new_folder
 
 NIGHTLY_START = time(3)
 
@@ -50,43 +51,46 @@ def load_rows(
     store: Store,
     rows: DataFrame,
     load_times: Mapping[date, datetime],
-    *,
     targets: Sequence[Target] = TARGETS,
     suffix: str = WORKBOOK_SUFFIX,
-    file_names: Sequence[str] = (),
-    further_writes: Sequence[Write] = (),
 ) -> None:
-    """Load the drops named in ``load_times`` from delivered rows, all in one pass and one step.
+    """Load the drops named in ``load_times`` from delivered rows, all together in one step.
 
     A row with a null goes to the quarantine of the tables that need the value, and still loads
     into the others. A table that has a drop already is not given it again.
     """
-    done = {(account.drop_date, account.target) for account in load_accounts(store)}
-    on_date, writes = on_date_rows(rows, suffix), []
-    for target in targets:
-        due = {day: moment for day, moment in load_times.items() if (day, target.table.name) not in done}
-        if due:
-            writes.append(_target_write(on_date, target, due))
-    if writes:
-        times = {str(day): str(moment) for day, moment in load_times.items()}
-        notes = {"load_times": times, "files": list(file_names)}
-        store.commit("load", ",".join(times), [*writes, *further_writes], notes=notes)
+    if writes := _due_writes(store, on_date_rows(rows, suffix), load_times, targets):
+        _commit_load(store, writes, load_times)
 
 
 def load_files(store: Store, landing: LandingFolder, load_times: Mapping[date, datetime]) -> None:
-    """Load the drops named in ``load_times`` from the landing folder and archive their files."""
-    loaded = loaded_drops(store)
-    due = {day: moment for day, moment in load_times.items() if day not in loaded}
+    """Like ``load_rows``, but from the files in a landing folder, which are then archived."""
+    due = load_times.keys() - loaded_drops(store).keys()
     names = [name for day, files in landing.drops().items() if day in due for name in files]
     rows = landing.read(names)
     with cached(rows) if landing.needs_decoding else nullcontext():
-        load_rows(store, rows, due, suffix=landing.suffix, file_names=names, further_writes=landing.unreadable(names))
+        load_landed(store, landing, names, rows, load_times)
     archive_loaded(store, landing)
 
 
+def load_landed(
+    store: Store, landing: LandingFolder, file_names: list[str], rows: DataFrame, load_times: Mapping[date, datetime]
+) -> None:
+    """Load rows that were read from these files, and note the files for ``archive_loaded``."""
+    if writes := _due_writes(store, on_date_rows(rows, landing.suffix), load_times, TARGETS):
+        # A large drop has too many names for the journal, which every later run reads.
+        file_list = f"{new_folder('_loaded_files')}/names.json"
+        store.path(file_list).create_text(json.dumps(file_names))
+        _commit_load(store, [*writes, *landing.unreadable(file_names)], load_times, file_list)
+
+
 def archive_loaded(store: Store, landing: LandingFolder) -> None:
-    """Archive every file that a finished load has read, also if that run stopped before doing so."""
-    landing.archive({name for step in store.steps("load") for name in step.notes["files"]})
+    """Archive the files of every finished load that has not had them archived yet."""
+    archived = {step.key for step in store.steps("archive")}
+    for step in store.steps("load"):
+        if step.notes["file_list"] and str(step.number) not in archived:
+            landing.archive(json.loads(store.path(step.notes["file_list"]).read_text()))
+            store.commit("archive", step.number)
 
 
 def load_accounts(store: Store) -> list[LoadAccount]:
@@ -116,6 +120,24 @@ def loaded_drops(store: Store) -> dict[date, list[LoadAccount]]:
     return {day: accounts for day, accounts in by_date.items() if len(accounts) == len(TARGETS)}
 
 
+def _commit_load(
+    store: Store, writes: list[Write], load_times: Mapping[date, datetime], file_list: str | None = None
+) -> None:
+    times = {str(day): str(moment) for day, moment in load_times.items()}
+    store.commit("load", ",".join(times), writes, notes={"load_times": times, "file_list": file_list})
+
+
+def _due_writes(
+    store: Store, on_date: DataFrame, load_times: Mapping[date, datetime], targets: Sequence[Target]
+) -> list[Write]:
+    done = {(account.drop_date, account.target) for account in load_accounts(store)}
+    writes = []
+    for target in targets:
+        if due := {day: moment for day, moment in load_times.items() if (day, target.table.name) not in done}:
+            writes.append(_target_write(on_date, target, due))
+    return writes
+
+
 def _target_write(on_date: DataFrame, target: Target, load_times: Mapping[date, datetime]) -> Write:
     stamps = " ".join(f"when date'{day}' then timestamp_ntz'{moment}'" for day, moment in load_times.items())
     rows = target_rows(on_date.where(F.col("drop_date").isin(*map(day_literal, load_times))), target)
@@ -125,4 +147,4 @@ def _target_write(on_date: DataFrame, target: Target, load_times: Mapping[date,
         for name, count in _COUNTS.items()
     }
     stamped = rows.withColumn("start_dt", F.expr(f"case drop_date {stamps} end"))
-    return Write(target.table, stamped, target.table.quarantine, tallies)
+    return Write(target.table, stamped, target.table.quarantine, tallies, redistribute=len(load_times) > 1)

@@ -1,7 +1,7 @@
-"""The nightly run: load a drop, merge the histories, append the report.
+"""The nightly run: load a drop, archive its files, merge the histories, append the report.
 
-Each of the three steps is published whole and recorded, so a run that is started again picks up at
-the first step that has not finished.
+Each step is published whole and recorded, so a run that is started again picks up at the first
+step that has not finished.
 """
 
 from __future__ import annotations
@@ -65,15 +65,15 @@ def finish_day(store: Store, run_date: date, run_time: datetime) -> DataFrame:
 
 def catch_up(store: Store, landing: LandingFolder) -> None:
     """Finish what an earlier call left, then run every waiting drop in date order, if there is any."""
-    archive_loaded(store, landing)
-    settle(store)
+    settle(store, landing)
     for drop_date in waiting_drops(store, landing.drops()):
         load_files(store, landing, {drop_date: usual_run_time(drop_date)})
         finish_loaded_drops(store)
 
 
-def settle(store: Store) -> None:
+def settle(store: Store, landing: LandingFolder) -> None:
     """Leave nothing half done: merge the staging that the warehouse began with, and finish stopped runs."""
+    archive_loaded(store, landing)
     if not loaded_drops(store):
         merge_staging(store, "opening")
     finish_loaded_drops(store)

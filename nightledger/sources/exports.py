@@ -24,10 +24,11 @@ class Export:
     def read(self, table: Table) -> DataFrame:
         return self.spark.read.schema(table.schema).parquet(literal_path(self.path(table)))
 
-    def stream(self, table: Table) -> DataFrame:
+    def stream(self, table: Table, batch_bytes: int = 256 * 2**30) -> DataFrame:
+        """The table's files as a stream in no particular order."""
         # A stream refuses a single file unless a pattern selects it.
         pattern = f"{literal_path(str(self.folder))}/{{{table.name}.parquet}}"
-        return self.spark.readStream.schema(table.schema).parquet(pattern)
+        return self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
 
     @property
     def histories(self) -> Histories:

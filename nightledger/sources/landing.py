@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections import defaultdict
 from collections.abc import Collection, Iterable
 from datetime import date
+from itertools import chain, count
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -60,9 +61,9 @@ class LandingFolder(ABC):
         return []
 
     def archive(self, file_names: Collection[str]) -> None:
-        """Move those of the files that are still here to the archive, never over an archived one."""
-        entries = [entry for name, entry in self._entries().items() if name in file_names]
-        if entries:
+        """Move those of the files that are still here to the archive. A name that is taken gets a number."""
+        present = self._entries()
+        if entries := [present[name] for name in file_names if name in present]:
             (self.folder / ARCHIVE_FOLDER).make_folder()
             side_by_side(self.spark, self._archive_entry, entries)
 
@@ -79,9 +80,9 @@ class LandingFolder(ABC):
         return [literal_path(f"{folder}/{entries[name]}") for name in file_names]
 
     def _archive_entry(self, entry: str) -> None:
-        target = self.folder / f"{ARCHIVE_FOLDER}/{entry}"
-        if not target.exists():
-            (self.folder / entry).move_to(target)
+        names = chain([entry], (f"{entry}.{number}" for number in count(2)))
+        targets = (self.folder / f"{ARCHIVE_FOLDER}/{name}" for name in names)
+        (self.folder / entry).move_to(next(target for target in targets if not target.exists()))
 
 
 class WorkbookLanding(LandingFolder):

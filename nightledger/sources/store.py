@@ -16,6 +16,7 @@ import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -34,7 +35,7 @@ _QUARANTINED = "quarantined"
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of a table. Without a ``partition`` it may hold rows of any partition."""
+    """One folder of a table, for ``Store.locate``. Without a ``partition`` it may hold rows of any."""
 
     table: str
     path: str
@@ -45,13 +46,15 @@ class Part:
 class Write:
     """Rows for a table. With a ``quarantine``, rows whose ``reason`` is not null go there instead.
 
-    ``tallies`` are aggregates over all the rows, taken in the same pass.
+    ``tallies`` are aggregates over all the rows, taken in the same pass. Rows of a single partition
+    that have just been shuffled can do without ``redistribute``.
     """
 
     table: Table
     rows: DataFrame
     quarantine: Table | None = None
     tallies: Mapping[str, Column] = field(default_factory=dict)
+    redistribute: bool = True
 
     def __post_init__(self) -> None:
         if self.quarantine and not self.table.partitioning:
@@ -77,7 +80,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(SharedPath(spark, root))
-        self._journal = SharedPath(spark, f"{self.root}/_journal")
+        self._journal = self.path("_journal")
         self._steps = [_parse_step((self._journal / name).read_text()) for name in self._journal.names()]
         self._written_here: set[Part] = set()
 
@@ -105,7 +108,7 @@ class Store:
 
     def read(self, table: Table, parts: Sequence[Part] | None = None) -> DataFrame:
         """The table's rows in the given folders, by default in all live ones."""
-        paths = [literal_path(part.path) for part in (self.parts(table) if parts is None else parts)]
+        paths = [literal_path(self.locate(part.path)) for part in (self.parts(table) if parts is None else parts)]
         return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table)
 
     def commit(
@@ -139,40 +142,42 @@ class Store:
     def remove_released(self, step: Step) -> list[Part]:
         """Delete the released folders that this run wrote; return the others, which stay on disk."""
         for part in self._written_here.intersection(step.released):
-            SharedPath(self.spark, part.path).remove()
+            self.path(part.path).remove()
         return [part for part in step.released if part not in self._written_here]
 
     def unused_folders(self) -> list[str]:
         """Table folders under the root that were released or never published, for its owner to delete."""
         live, unused = {part.path for part in self.parts()}, []
         for table in sorted({name for step in self._steps for name in step.tallies}):
-            for batch in SharedPath(self.spark, f"{self.root}/{table}").names():
-                folder = f"{self.root}/{table}/{batch}"
+            for folder in (f"{table}/{batch}" for batch in self.path(table).names() if batch.startswith("batch=")):
                 if folder not in live:
-                    inside = {f"{folder}/{name}" for name in SharedPath(self.spark, folder).names()}
+                    inside = {f"{folder}/{name}" for name in self.path(folder).names()}
                     unused += sorted(inside - live) if inside & live else [folder]
-        return unused
+        return [self.locate(folder) for folder in unused]
 
-    def new_folder(self, name: str) -> str:
-        """A path for a table's or a model's files that nothing has used yet."""
-        return f"{self.root}/{name}/batch={uuid4().hex}"
+    def locate(self, path: str) -> str:
+        """The full form of a path in the journal. The store's own are relative, so that it can be moved."""
+        return path if urlsplit(path).scheme else f"{self.root}/{path}"
+
+    def path(self, path: str) -> SharedPath:
+        return SharedPath(self.spark, self.locate(path))
 
     def checkpoint_folder(self, stream: str) -> str:
         """Where a stream keeps its progress. Once the tables are created anew, it starts over."""
-        return f"{self.root}/_streams/{self._created()}/{stream}"
+        return self.locate(f"_streams/{self._created()}/{stream}")
 
     def _created(self) -> int:
         return max((step.number for step in self._steps if step.kind == "create"), default=0)
 
     def _write(self, write: Write) -> tuple[list[Part], dict[str, int]]:
         table, observed = write.table, Observation()
-        folder = self.new_folder(table.name)
+        folder = new_folder(table.name)
         partition = [table.partitioning.name] if table.partitioning else []
         accepted = F.isnull("reason") if write.quarantine else F.lit(True)
         tallies = {"stored": F.count_if(accepted), "quarantined": F.count_if(~accepted), **write.tallies}
 
         rows = _distribute(write).observe(observed, *(tally.alias(name) for name, tally in tallies.items()))
-        rows.select(*_checked_columns(write), *partition).write.partitionBy(*partition).parquet(folder)
+        rows.select(*_checked_columns(write), *partition).write.partitionBy(*partition).parquet(self.locate(folder))
 
         parts = self._partitions(write, folder) if partition else [Part(table.name, folder)]
         self._written_here.update(parts)
@@ -180,7 +185,7 @@ class Store:
 
     def _partitions(self, write: Write, folder: str) -> list[Part]:
         parts = []
-        for name in SharedPath(self.spark, folder).names():
+        for name in self.path(folder).names():
             value = name.partition("=")[2]
             if value == _QUARANTINED:
                 parts.append(Part(write.quarantine.name, f"{folder}/{name}"))
@@ -189,6 +194,11 @@ class Store:
         return parts
 
 
+def new_folder(name: str) -> str:
+    """A path within a store, for a table's or a model's files, that nothing has used yet."""
+    return f"{name}/batch={uuid4().hex}"
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     nulls = [f"cast(null as {kind.simpleString()}) as {name}" for name, kind in table.types.items()]
@@ -207,7 +217,7 @@ def _distribute(write: Write) -> DataFrame:
     if table.distributed_by:
         rows = rows.withColumn("_bucket", F.pmod(F.hash(table.distributed_by), F.lit(DISTRIBUTION_BUCKETS)))
         together.append("_bucket")
-    return rows.hint("rebalance", *together) if together else rows
+    return rows.hint("rebalance", *together) if together and write.redistribute else rows
 
 
 def _checked_columns(write: Write) -> list[Column]:

@@ -1,6 +1,6 @@
 """Drops delivered as comma-separated text, one record per line.
 
-Spark's CSV reader repairs stray quotes, rounds surplus decimals and cannot say what was wrong with
+Spark's CSV reader repairs stray quotes, drops surplus decimals and cannot say what was wrong with
 a line. The sender needs to know, so the format is checked here with regular expressions, all of
 which run in the JVM.
 """
@@ -45,8 +45,8 @@ def line_columns() -> list[Column]:
 def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The ``file_name``, ``line_no`` and ``line_text`` of every line of the given files.
 
-    A large file is read by many tasks. Each numbers the lines of its own split, and the counts of
-    the splits before it are added.
+    A large file is read by many tasks. Each numbers the lines of its own split consecutively, and
+    an offset per split turns those numbers into the file's.
     """
     lines = spark.read.text(list(paths)).select(
         *line_columns(),
@@ -58,9 +58,9 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     lines = materialize(lines)
     split = ["file_path", "file_block_start"]
     up_to_split = Window.partitionBy("file_path").orderBy("file_block_start")
-    offsets = lines.groupBy(*split).count().withColumn("offset", F.sum("count").over(up_to_split) - F.col("count"))
-    line_no = F.col("offset") + F.row_number().over(Window.partitionBy(*split).orderBy("position"))
-    return lines.join(offsets, split).select("file_name", line_no.alias("line_no"), "line_text")
+    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+    offsets = splits.select(*split, (F.sum("lines").over(up_to_split) - F.col("last_position")).alias("offset"))
+    return lines.join(materialize(offsets), split).selectExpr("file_name", "position + offset as line_no", "line_text")
 
 
 def without_headers(lines: DataFrame) -> DataFrame:

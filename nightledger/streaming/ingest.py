@@ -9,7 +9,7 @@ from nightledger.functions.times import day_of
 from nightledger.operators.deliveries import FACT_TARGET, refusal_reason
 from nightledger.operators.history import LOAD_BY_LOAD
 from nightledger.plans import nightly
-from nightledger.plans.loading import archive_loaded, load_rows, usual_run_time
+from nightledger.plans.loading import archive_loaded, load_landed, usual_run_time
 from nightledger.plans.merging import merge_rows
 from nightledger.schemas import DROP_ROWS, FACTS, Dimension
 from nightledger.sources.landing import LandingFolder
@@ -25,14 +25,13 @@ def watch_landing(store: Store, landing: LandingFolder) -> None:
         with cached(batch):
             names = [row.file_name for row in batch.select("file_name").distinct().collect()]
             for drop_date, files in nightly.waiting_drops(store, landing.drops(names)).items():
-                load_time, unreadable = {drop_date: usual_run_time(drop_date)}, landing.unreadable(files)
-                load_rows(store, batch, load_time, suffix=landing.suffix, file_names=files, further_writes=unreadable)
+                load_landed(store, landing, files, batch, {drop_date: usual_run_time(drop_date)})
                 nightly.finish_loaded_drops(store)
+        # Not sooner: if an executor is lost, the batch is read from its files again.
+        archive_loaded(store, landing)
 
-    nightly.settle(store)
+    nightly.settle(store, landing)
     work_off(landing.stream(), store, "landing", run_drops)
-    # Not before: a batch that is tried again reads all its files again.
-    archive_loaded(store, landing)
 
 
 def ingest_facts(store: Store, delivered: DataFrame, days_late: int = 1) -> None:

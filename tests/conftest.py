@@ -14,6 +14,8 @@ from tests.building import write_export
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The tests' jobs are too short for the optimising compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving time, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",

@@ -17,7 +17,7 @@ from nightledger.sources.text_drops import REJECTED_LINES
 from nightledger.streaming.ingest import watch_landing
 from tests.building import at, client, delivered, frame
 from tests.comparing import rows_of
-from tests.stopping import run_with_stops
+from tests.stopping import STOP, run_with_stops, stops_at_every_rename
 from tests.workbook_files import workbook
 
 MAY_3, MAY_4 = date(2020, 5, 3), date(2020, 5, 4)
@@ -90,6 +90,17 @@ def test_a_watched_folder_takes_drops_as_they_arrive(spark, store, tmp_path):
     assert_both_nights_done(store, tmp_path / "landing")
 
 
+@pytest.mark.parametrize("file_format", ["xlsx", "parquet"])
+def test_a_stopped_watch_goes_on_after_another_job_archived_its_files(spark, store, tmp_path, file_format):
+    landing = deliver(spark, tmp_path / "landing", FIRST_DROP, file_format)
+    nightly.settle(store, landing)
+    with stops_at_every_rename(), pytest.raises(Exception, match=STOP):
+        watch_landing(store, landing)
+    nightly.catch_up(store, landing)
+    watch_landing(store, deliver(spark, tmp_path / "landing", SECOND_DROP, file_format))
+    assert_both_nights_done(store, tmp_path / "landing")
+
+
 def test_a_day_can_be_stopped_and_run_again(spark, store, tmp_path):
     landing = deliver(spark, tmp_path / "landing", FIRST_DROP + SECOND_DROP)
     run_with_stops(lambda: nightly.run_day(Store(spark, store.root), landing, MAY_3, FIRST_NIGHT))

@@ -1,3 +1,4 @@
+import shutil
 from collections import Counter
 from datetime import date
 from pathlib import Path
@@ -17,8 +18,8 @@ from tests.comparing import rows_of
 THREE_DAYS = [fact(f"05-0{day} 10:00", trans_id=f"t{day}") for day in (1, 2, 3)]
 
 
-def on_disk(part):
-    return Path(part.path.removeprefix("file:")).exists()
+def on_disk(store, parts):
+    return [store.path(part.path).exists() for part in parts]
 
 
 def filled(store):
@@ -31,6 +32,14 @@ def test_a_reopened_store_has_the_same_tables_by_day(spark, store):
     assert rows_of(Store(spark, store.root).read(FACTS)) == Counter(THREE_DAYS)
 
 
+def test_a_copy_of_a_store_uses_its_own_files(spark, store, tmp_path):
+    filled(store)
+    copy = Store(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "a [copy]")))
+    assert rows_of(copy.read(FACTS)) == Counter(THREE_DAYS)
+    assert not any("/warehouse/" in path for path in copy.read(FACTS).inputFiles())
+    assert copy.unused_folders() == []
+
+
 def test_a_null_fails_its_step_and_none_of_the_steps_tables_change(spark, store):
     filled(store)
     contents = {FACTS: THREE_DAYS, CARDS.history: [card(None)]}
@@ -57,7 +66,7 @@ def test_creating_again_replaces_everything_and_deletes_nothing(spark, store):
     assert store.read(FACTS).isEmpty() and store.steps("replace") == []
     assert rows_of(store.read(CARDS.history)) == Counter([card()])
     assert rows_of(store.read(CARDS.history.quarantine)) == Counter([(*card(None), "missing_value")])
-    assert all(map(on_disk, old))
+    assert all(on_disk(store, old))
 
 
 def test_an_export_can_be_adopted_twice_and_is_never_changed(spark, store, tmp_path):
@@ -81,7 +90,7 @@ def test_retention_deletes_the_folders_that_this_run_wrote(store):
     parts = filled(store)
     fact_upkeep.drop_oldest_days(store, 2)
     assert store.parts(FACTS) == parts[2:]
-    assert [on_disk(part) for part in parts] == [False, False, True]
+    assert on_disk(store, parts) == [False, False, True]
 
 
 def test_retention_only_releases_the_folders_of_earlier_runs(spark, store):
@@ -89,8 +98,8 @@ def test_retention_only_releases_the_folders_of_earlier_runs(spark, store):
     later = Store(spark, store.root)
     fact_upkeep.drop_oldest_days(later, 2)
     assert rows_of(later.read(FACTS)) == Counter(THREE_DAYS[2:])
-    assert all(map(on_disk, parts))
-    assert later.unused_folders() == [part.path for part in parts[:2]]
+    assert all(on_disk(store, parts))
+    assert later.unused_folders() == [store.locate(part.path) for part in parts[:2]]
 
 
 def test_a_correction_moves_a_row_to_its_new_day_and_leaves_other_days_alone(spark, store):
