@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from nightledger.fraud.patterns import PROBING_DECLINES, PROBING_TIME, first_decline, is_probe, previous_declines
 from nightledger.functions.times import MICROSECOND, duration, ticks
 from nightledger.functions.values import is_declined
+from nightledger.operators.joins import lookup
 from nightledger.operators.sequences import Lookback, Ordering, with_last_known, with_previous, with_trailing_context
 from nightledger.schemas import DECLINED, FACT_ORDER, MONEY_TOTAL, SUCCESS
 
@@ -18,7 +19,7 @@ _CARD_ORDER = [name for name in FACT_ORDER if name != "card_num"]
 
 def probes(facts: DataFrame) -> DataFrame:
     """Successes that meet the amount-probing rule, with the first of their three declines."""
-    rows = with_previous(facts.distinct(), Ordering(["card_num"], _CARD_ORDER), previous_declines())
+    rows = with_previous(_near_declines(facts), Ordering(["card_num"], _CARD_ORDER), previous_declines())
     return rows.where(is_probe()).select(
         "card_num",
         "trans_id",
@@ -36,7 +37,7 @@ def chains(facts: DataFrame) -> DataFrame:
     links learns from its last one which row it leads to. Chains are never gathered into arrays.
     """
     newest_first = Ordering(["card_num"], _CARD_ORDER, backwards=True)
-    rows = with_previous(facts.distinct(), newest_first, Lookback("next", F.struct(*_CARD_ORDER), depth=2))
+    rows = with_previous(_near_declines(facts), newest_first, Lookback("next", F.struct(*_CARD_ORDER), depth=2))
     falls = F.col("amt") > F.col("next_1.amt")
     next_is_link = (F.col("next_1.oper_result") == DECLINED) & (F.col("next_1.amt") > F.col("next_2.amt"))
     links = rows.where(is_declined() & falls).select(
@@ -80,3 +81,16 @@ def bursts(facts: DataFrame, span: timedelta = PROBING_TIME, more_than: int = PR
         .withColumn("amt_sum", F.col("amt_sum").cast(MONEY_TOTAL))
         .select(*instants.columns)
     )
+
+
+def _near_declines(facts: DataFrame) -> DataFrame:
+    """The distinct rows that can be part of a probe or come between its rows; most need not be sorted at all.
+
+    If time is cut into spans as long as the limit, a probe lies within two neighbouring spans, which
+    then hold enough declines of its card. Such spans are kept whole.
+    """
+    spanned = facts.withColumn("span", ticks(F.col("trans_date"), PROBING_TIME))
+    pairs = spanned.where(is_declined()).selectExpr("card_num", "explode(array(span - 1, span)) as first_span")
+    suspect = pairs.groupBy("card_num", "first_span").count().where(F.col("count") >= PROBING_DECLINES)
+    spans = suspect.selectExpr("card_num", "explode(array(first_span, first_span + 1)) as span")
+    return lookup(spanned, spans, ["card_num", "span"], "left_semi").drop("span").distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,9 +36,13 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, run_date: date = EXPO
     return nightly.finish_day(store, run_date, usual_run_time(run_date))
 
 
-def create_warehouse(spark: SparkSession, data_dir: str, database: str = "nightledger_scratch") -> DataFrame:
+def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the ten tables and four change views, move the export in, and list what the catalog then shows."""
-    export, store = Export(spark, data_dir), scratch_store(spark)
+    export, store, database = Export(spark, data_dir), scratch_store(spark), f"nightledger_{uuid4().hex}"
     warehouse.create(store, {table: export.read(table) for table in DATA_TABLES})
-    catalog.publish(store, database)
-    return materialize(catalog.inventory(spark, database))
+    try:
+        catalog.publish(store, database)
+        return materialize(catalog.inventory(spark, database))
+    finally:
+        # A shared catalog would outlive the scratch folder that these tables point to.
+        spark.sql(f"drop database if exists {database} cascade")

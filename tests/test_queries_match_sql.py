@@ -2,6 +2,7 @@
 
 import importlib
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -19,16 +20,24 @@ def exact_queries():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
-pytestmark = pytest.mark.parametrize(("query", "statement"), list(exact_queries()))
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run a few at a time: on tables this small, one query leaves most cores idle."""
 
+    def compare(query, statement, folder):
+        return assert_matches_sql(query(spark, folder), statement, folder)
 
-def test_on_the_sample_tables(spark, sample_export, query, statement):
-    assert assert_matches_sql(query(spark, sample_export), statement, sample_export) > 0
+    cases = {item: item.callspec.params for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        item: pool.submit(compare, case["query"], case["statement"], request.getfixturevalue(case["export"]))
+        for item, case in cases.items()
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_awkward_tables(spark, awkward_export, query, statement):
-    assert assert_matches_sql(query(spark, awkward_export), statement, awkward_export) > 0
-
-
-def test_on_empty_tables(spark, empty_export, query, statement):
-    assert_matches_sql(query(spark, empty_export), statement, empty_export)
+@pytest.mark.parametrize(("query", "statement"), list(exact_queries()))
+@pytest.mark.parametrize("export", ["sample_export", "awkward_export", "empty_export"])
+def test_query_matches_sql(request, comparisons, export, query, statement):
+    rows = comparisons[request.node].result()
+    assert rows > 0 or export == "empty_export"
