@@ -67,10 +67,10 @@ def refusal_reason(required: list[str], days_late: int = 0) -> Column:
     lateness = F.datediff(drop_date(), day_of("trans_date"))
     return (
         F.when(~F.col("file_name").endswith(WORKBOOK_SUFFIX), "not_a_drop")
+        .when(lateness.isin(*range(days_late + 1)), F.when(has_null(required), "missing_value"))
         .when(drop_date().isNull(), "no_drop_date")
         .when(F.isnull("trans_date"), "no_trans_date")
-        .when(~lateness.isin(*range(days_late + 1)), "other_day")
-        .when(has_null(required), "missing_value")
+        .otherwise("other_day")
     )
 
 

@@ -11,9 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.drop_names import WORKBOOK_SUFFIX
+from nightledger.functions import drop_names
 from nightledger.functions.times import day_literal
-from nightledger.operators.deliveries import TARGETS, Target, dated_rows, on_date_rows, target_rows
+from nightledger.operators.deliveries import TARGETS, Target, on_date_rows, target_rows
 from nightledger.sources.landing import LandingFolder
 from nightledger.sources.scratch import cached
 from nightledger.sources.store import Store, Write, new_folder
@@ -41,10 +41,10 @@ def usual_run_time(drop_date: date) -> datetime:
     return datetime.combine(next_day, NIGHTLY_START)
 
 
-def drop_dates(rows: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> list[date]:
+def drop_dates(rows: DataFrame, suffix: str = drop_names.WORKBOOK_SUFFIX) -> list[date]:
     """The dates of the drops that delivered rows came in, ascending."""
-    dates = dated_rows(rows.select("file_name").distinct(), suffix).select("drop_date").distinct()
-    return sorted(row.drop_date for row in dates.collect())
+    names = rows.where(F.col("file_name").endswith(suffix)).select("file_name").distinct()
+    return sorted(day for (day,) in names.select(drop_names.drop_date()).distinct().collect() if day)
 
 
 def load_rows(
@@ -52,7 +52,7 @@ def load_rows(
     rows: DataFrame,
     load_times: Mapping[date, datetime],
     targets: Sequence[Target] = TARGETS,
-    suffix: str = WORKBOOK_SUFFIX,
+    suffix: str = drop_names.WORKBOOK_SUFFIX,
 ) -> None:
     """Load the drops named in ``load_times`` from delivered rows, all together in one step.
 

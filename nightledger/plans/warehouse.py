@@ -28,7 +28,10 @@ def create(store: Store, contents: Mapping[Table, DataFrame] | None = None, last
 def adopt(
     store: Store, export: Export, last_loaded: date | None = None, tables: Iterable[Table] = DATA_TABLES
 ) -> None:
-    """Like ``create``, but the tables start with the export's files where they lie, and nothing is copied."""
+    """Like ``create``, but the tables start with the export's files where they lie.
+
+    Nothing is copied or checked, so the files must hold all their table's columns and no nulls.
+    """
     linked = [Part(table.name, str(SharedPath(store.spark, export.path(table)))) for table in tables]
     store.commit("create", last_loaded or "", link=linked, release=store.parts())
 

@@ -13,7 +13,7 @@ from nightledger.sources.files import literal_path
 
 @dataclass(frozen=True)
 class Export:
-    """Reads each table with its declared schema, so that opening one starts no Spark job."""
+    """Reads each table with its declared schema. Opening one starts no Spark job."""
 
     spark: SparkSession
     folder: str
@@ -22,13 +22,14 @@ class Export:
         return f"{self.folder}/{table.name}.parquet"
 
     def read(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(literal_path(self.path(table)))
+        return self.spark.read.schema(table.schema).parquet(literal_path(self.path(table))).select(*table.columns)
 
     def stream(self, table: Table, batch_bytes: int = 256 * 2**30) -> DataFrame:
         """The table's files as a stream in no particular order."""
         # A stream refuses a single file unless a pattern selects it.
         pattern = f"{literal_path(str(self.folder))}/{{{table.name}.parquet}}"
-        return self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(pattern).select(*table.columns)
 
     @property
     def histories(self) -> Histories:

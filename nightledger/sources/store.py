@@ -109,7 +109,9 @@ class Store:
     def read(self, table: Table, parts: Sequence[Part] | None = None) -> DataFrame:
         """The table's rows in the given folders, by default in all live ones."""
         paths = [literal_path(self.locate(part.path)) for part in (self.parts(table) if parts is None else parts)]
-        return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table)
+        if not paths:
+            return no_rows(self.spark, table)
+        return self.spark.read.schema(table.schema).parquet(*paths, recursiveFileLookup=True)
 
     def commit(
         self,
