@@ -10,7 +10,7 @@ from datetime import date, datetime
 from nightledger.fraud import alerts
 from nightledger.plans import catalog, fact_upkeep, nightly, reporting, warehouse
 from nightledger.plans.loading import usual_run_time
-from nightledger.schemas import DATA_TABLES, FACTS
+from nightledger.schemas import DATA_TABLES, FACTS, WAREHOUSE_TABLES
 from nightledger.session import build_session
 from nightledger.sources.exports import Export
 from nightledger.sources.landing import LANDING_FORMATS, LandingFolder
@@ -24,11 +24,11 @@ Command = Callable[[Store, argparse.Namespace], None]
 
 def create(store: Store, options: argparse.Namespace) -> None:
     """Drop and create the tables, empty or with the rows of an export."""
-    export = Export(store.spark, options.export)
-    if options.export and options.in_place:
-        warehouse.adopt(store, export, options.last_loaded)
+    source = Export(store.spark, options.export) if options.export else None
+    if source and options.in_place:
+        warehouse.adopt(store, source, options.last_loaded)
     else:
-        contents = {table: export.read(table) for table in DATA_TABLES} if options.export else {}
+        contents = {table: source.read(table) for table in DATA_TABLES} if source else {}
         warehouse.create(store, contents, options.last_loaded)
 
 
@@ -83,6 +83,13 @@ def drop_days(store: Store, options: argparse.Namespace) -> None:
     fact_upkeep.drop_oldest_days(store, options.days)
 
 
+def export(store: Store, options: argparse.Namespace) -> None:
+    """Write the ten tables to a new folder, as plain Parquet for queries and other tools."""
+    target = Export(store.spark, options.folder)
+    for table in WAREHOUSE_TABLES:
+        store.read(table).write.parquet(target.path(table))
+
+
 def status(store: Store, _options: argparse.Namespace) -> None:
     """Print the finished runs and how many rows each added."""
     for line in [nightly.RunRecord._fields, *nightly.run_log(store)]:
@@ -142,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     add(upsert_late, landing=True)
     add(deduplicate)
     add(drop_days).add_argument("days", type=int, help="how many days to drop")
+    add(export).add_argument("folder", help="where to write the tables")
     add(status)
     add(unused)
     return parser

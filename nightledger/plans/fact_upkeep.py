@@ -13,6 +13,7 @@ from nightledger.functions.times import day_literal, day_of
 from nightledger.functions.values import has_null, money_total
 from nightledger.operators.facts import latest_deliveries, with_id_conflicts, without_repeats
 from nightledger.operators.joins import lookup
+from nightledger.plans.loading import archive_loaded
 from nightledger.plans.warehouse import require_partitions
 from nightledger.schemas import COUNT, FACTS, MONEY_TOTAL, TEXT
 from nightledger.sources.landing import LandingFolder
@@ -87,6 +88,7 @@ def upsert_deliveries(store: Store, rows: DataFrame, suffix: str = WORKBOOK_SUFF
 
 def upsert_late_drops(store: Store, landing: LandingFolder, last_loaded: date) -> None:
     """Upsert the transactions of the files that the nightly run refuses as too old, and archive those."""
+    archive_loaded(store, landing)
     late = {name for day, files in landing.drops().items() if day <= last_loaded for name in files}
     if late:
         upsert_deliveries(store, landing.read(late), landing.suffix)

@@ -78,7 +78,8 @@ def drop_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_text_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the good records of the text drops as typed rows, and the bad ones in a quarantine."""
     records = text_drops.parse_records(text_drops.without_headers(Export(spark, data_dir).read(DROP_LINES)))
-    return scratch_store(spark).replace(Write(text_drops.TEXT_ROWS, records, text_drops.REJECTED_LINES))
+    write = Write(text_drops.TEXT_ROWS, records, text_drops.REJECTED_LINES, redistribute=False)
+    return scratch_store(spark).replace(write)
 
 
 def text_drop_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

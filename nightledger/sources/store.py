@@ -46,8 +46,8 @@ class Part:
 class Write:
     """Rows for a table. With a ``quarantine``, rows whose ``reason`` is not null go there instead.
 
-    ``tallies`` are aggregates over all the rows, taken in the same pass. Rows of a single partition
-    that have just been shuffled can do without ``redistribute``.
+    ``tallies`` are aggregates over all the rows, taken in the same pass. Without ``redistribute``
+    each task writes its rows as they come, which suits tasks that hold few partitions.
     """
 
     table: Table

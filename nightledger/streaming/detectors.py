@@ -79,7 +79,7 @@ class SequenceDetector:
         if not self.store.finished(self.buffer.name, number):
             open_day = max(self._buffered_days(), default="0001-01-01")
             reason = F.when(day_of("trans_date") < day_literal(open_day), "day_completed")
-            write = Write(self.buffer, batch.withColumn("reason", reason), self.buffer.quarantine)
+            write = Write(self.buffer, batch.withColumn("reason", reason), self.buffer.quarantine, redistribute=False)
             self.store.commit(self.buffer.name, number, [write])
         self._judge(self._buffered_days()[:-1])
 

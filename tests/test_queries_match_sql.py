@@ -1,23 +1,21 @@
 """Every query with an exact result equals its DuckDB statement."""
 
 import importlib
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from nightledger.queries import estimates
+from nightledger.queries.index import all_queries
 from tests.comparing import assert_matches_sql
 
-MODULES = ["runs", "rules", "loads", "histories", "facts", "alerts", "investigations", "streams"]
-
 
 def exact_queries():
-    for module_name in MODULES:
-        module = importlib.import_module(f"nightledger.queries.{module_name}")
-        statements = importlib.import_module(f"{module.__name__}_sql")
-        for name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not name.startswith("_"):
-                yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    """Each query with the constant of its name in the module beside its own."""
+    for name, query in all_queries().items():
+        if query.__module__ != estimates.__name__:
+            statements = importlib.import_module(f"{query.__module__}_sql")
+            yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
 @pytest.fixture(scope="module")
