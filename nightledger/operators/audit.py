@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.values import names_that_hold
 from nightledger.operators.joins import union_all
-from nightledger.operators.sequences import HISTORY_SLICE_WIDTH, Ordering, with_running_sum
+from nightledger.operators.sequences import VERSION_SPREAD, Ordering, with_running_sum
 from nightledger.operators.versions import Histories, is_open
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, DIMENSIONS, TERMINALS, Dimension
 
@@ -37,7 +37,7 @@ def history_problems(histories: Histories) -> DataFrame:
             F.bool_or(~covers).alias("is_empty"),
         )
     )
-    in_time = Ordering(_ENTITY, ["instant"], slice_width=HISTORY_SLICE_WIDTH)
+    in_time = Ordering(_ENTITY, ["instant"], spread=VERSION_SPREAD)
     swept = with_running_sum(instants, in_time, "in_force", F.col("step"))
     problems = {
         "no_open_row": F.sum("open_rows") == 0,

@@ -74,23 +74,19 @@ STRICT = MergePolicy(_latest_change, is_open)
 LOAD_BY_LOAD = MergePolicy(_changes_load_by_load, _ends_at_open_midnight)
 
 
-def merge(
-    staging: DataFrame,
-    history: DataFrame,
-    dimension: Dimension,
-    policy: MergePolicy = STANDARD,
-    rewritten: DataFrame | None = None,
-) -> DataFrame:
-    """The history after one merge, with ``is_new`` marking the added versions.
-
-    A merge never alters closed rows. To leave them where they are stored, pass the part of the
-    history that holds the open ones as ``rewritten``; the result then replaces only that part.
+def merge(staging: DataFrame, history: DataFrame, dimension: Dimension, policy: MergePolicy = STANDARD) -> DataFrame:
+    """The whole history after one merge."""
+    return with_versions(history, policy.new_versions(staging, history, dimension), dimension, policy)
+
+
+def with_versions(history: DataFrame, versions: DataFrame, dimension: Dimension, policy: MergePolicy) -> DataFrame:
+    """Close the open rows of the versions' keys where their first version starts, and add the versions.
+
+    Closed rows pass through unchanged, so ``history`` need only be the part that holds the open ones.
     """
-    versions = policy.new_versions(staging, history, dimension)
     end_dt = F.coalesce(F.when(policy.closes(), F.col("closed_at")), "end_dt")
-    old = lookup(history if rewritten is None else rewritten, _closing_times(versions, dimension), dimension.key)
-    old = old.select(*dimension.staging.columns, end_dt.alias("end_dt"), F.lit(False).alias("is_new"))
-    return old.unionByName(versions.withColumn("is_new", F.lit(True)))
+    old = lookup(history, _closing_times(versions, dimension), dimension.key)
+    return old.select(*dimension.staging.columns, end_dt.alias("end_dt")).unionByName(versions)
 
 
 def describe_changes(staging: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:

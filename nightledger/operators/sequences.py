@@ -16,24 +16,27 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import duration, ticks
+from nightledger.session import shuffle_partitions
 
-# A key's largest group is one slice, or a few rows from each of its slices.
-SLICE_WIDTH = timedelta(minutes=1)
-# Versions are far fewer than transactions and span years.
-HISTORY_SLICE_WIDTH = timedelta(hours=1)
+# The least time over which a job meets a hot key's transactions, and its versions.
+TRANSACTION_SPREAD = timedelta(days=1)
+VERSION_SPREAD = timedelta(days=7)
+
+# Slices within that time: of a day, from a quarter of an hour down to five seconds.
+_FEWEST_SLICES, _MOST_SLICES = 96, 17_280
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Rows grouped by ``keys`` and sorted by ``order``, whose first column is a non-null timestamp.
 
-    Null keys form one group.
+    Null keys form one group. ``spread`` only decides how the work is split, never a result.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     backwards: bool = False
-    slice_width: timedelta = SLICE_WIDTH
+    spread: timedelta = TRANSACTION_SPREAD
 
     def window(self, *within: str) -> WindowSpec:
         """The rows of a key that agree in ``within``, in order."""
@@ -44,8 +47,13 @@ class Ordering:
         return Window.partitionBy(*self.keys, *within).orderBy(self._directed("_slice"), *then)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
+        """Number the slices and bring each together.
+
+        More slices are smaller but have more edges, so there are a few per shuffle partition.
+        """
+        slices = min(max(4 * shuffle_partitions(rows.sparkSession), _FEWEST_SLICES), _MOST_SLICES)
+        rows = rows.withColumn("_slice", ticks(F.col(self.order[0]), self.spread / slices))
         # Explicit, since rows that are already partitioned by the key alone would satisfy a window.
-        rows = rows.withColumn("_slice", ticks(F.col(self.order[0]), self.slice_width))
         return rows.repartition(*self.keys, "_slice")
 
     def _directed(self, name: str) -> Column | str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from nightledger.functions.times import day_literal, day_of
 from nightledger.functions.values import full_name
 from nightledger.operators.joins import greatest_per_key, lookup
-from nightledger.operators.sequences import HISTORY_SLICE_WIDTH, Lookback, Ordering, with_previous
+from nightledger.operators.sequences import VERSION_SPREAD, Lookback, Ordering, with_previous
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, OPEN_DAY, TERMINALS, Dimension
 
 
@@ -25,7 +25,7 @@ def latest_rows(rows: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def version_order(dimension: Dimension, *ties: str, backwards: bool = False) -> Ordering:
-    return Ordering([dimension.key], ["start_dt", *ties], backwards, HISTORY_SLICE_WIDTH)
+    return Ordering([dimension.key], ["start_dt", *ties], backwards, VERSION_SPREAD)
 
 
 def with_next_start(rows: DataFrame, dimension: Dimension) -> DataFrame:

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from nightledger.operators.history import STANDARD, MergePolicy, merge
+from nightledger.operators.history import STANDARD, MergePolicy, with_versions
 from nightledger.plans.warehouse import open_parts
 from nightledger.schemas import DIMENSIONS, Dimension
 from nightledger.session import side_by_side
+from nightledger.sources.scratch import materialize_counted
 from nightledger.sources.store import Step, Store, Write
 
 
@@ -24,7 +24,7 @@ def merge_staging(
     """
     staged = {}
     for dimension in dimensions:
-        merges = [step.number for step in store.steps("merge") if dimension.history.name in step.tallies]
+        merges = [step.number for step in store.steps("merge") if dimension.name in step.notes["versions"]]
         if unmerged := store.parts(dimension.staging, after=max(merges, default=0)):
             staged[dimension] = store.read(dimension.staging, unmerged)
     return merge_rows(store, "merge", key, staged, policy)
@@ -41,10 +41,14 @@ def merge_rows(
     if step := store.finished(kind, key):
         return step
 
-    def merged(dimension: Dimension) -> Write:
-        rewritten = store.read(dimension.history, open_parts(store, dimension))
-        rows = merge(staged[dimension], store.read(dimension.history), dimension, policy, rewritten)
-        return Write(dimension.history, rows, tallies={"versions": F.count_if("is_new")})
+    def prepare(dimension: Dimension) -> tuple[Write, int]:
+        # Finding the versions is the costly part, and both the closing and the adding need them.
+        found = policy.new_versions(staged[dimension], store.read(dimension.history), dimension)
+        versions, count = materialize_counted(found)
+        open_rows = store.read(dimension.history, open_parts(store, dimension))
+        return Write(dimension.history, with_versions(open_rows, versions, dimension, policy)), count
 
+    prepared = side_by_side(store.spark, prepare, staged)
+    counts = {dimension.name: count for dimension, (_, count) in zip(staged, prepared)}
     replaced = [part for dimension in staged for part in open_parts(store, dimension)]
-    return store.commit(kind, key, side_by_side(store.spark, merged, staged), release=replaced)
+    return store.commit(kind, key, [write for write, _ in prepared], release=replaced, notes={"versions": counts})

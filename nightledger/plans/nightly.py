@@ -114,7 +114,7 @@ def run_log(store: Store) -> list[RunRecord]:
             drop_date,
             facts_loaded=sum(account.rows_loaded for account in accounts if account.target == FACTS.name),
             rows_staged=sum(account.rows_loaded for account in accounts if account.target != FACTS.name),
-            versions_added=sum(tallies["versions"] for tallies in merges[key].tallies.values()),
+            versions_added=sum(merges[key].notes["versions"].values()),
             report_rows=reports[key].tallies[REPORT.name]["stored"],
         )
         for drop_date, accounts in loaded_drops(store).items()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from typing import Any
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -69,6 +70,12 @@ class SharedPath:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Like ``create_text``, but the file appears whole or not at all."""
+        draft = SharedPath(self._spark, f"{str(self).rpartition('/')[0]}/.{uuid4().hex}")
+        draft.create_text(text)
+        draft.move_to(self)
+
     def remove(self) -> None:
         """Delete with all contents. Only for folders that this run made itself."""
         self._files.delete(self._path, True)

@@ -54,7 +54,9 @@ class LandingFolder(ABC):
 
     def stream(self) -> DataFrame:
         """The delivered rows of all files with the suffix, as they arrive."""
-        return self._load(self.spark.readStream, f"{literal_path(str(self.folder))}/*{self.suffix}")
+        # By default Spark would pass over a file whose time is a week behind that of the newest.
+        reader = self.spark.readStream.option("maxFileAge", "3650d")
+        return self._load(reader, f"{literal_path(str(self.folder))}/*{self.suffix}")
 
     def unreadable(self, file_names: Collection[str]) -> list[Write]:
         """Writes that keep whatever these files hold that is no delivered row."""

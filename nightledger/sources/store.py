@@ -128,10 +128,8 @@ class Store:
             added += parts
             tallies[write.table.name] = counts
         step = Step(len(self._steps) + 1, kind, str(key), added, list(release), tallies, dict(notes or {}))
-        draft = self._journal / f".{uuid4().hex}"
-        draft.create_text(json.dumps(asdict(step)))
         # Fails if another writer has taken this number since the journal was read.
-        draft.move_to(self._journal / f"{step.number:08d}.json")
+        (self._journal / f"{step.number:08d}.json").publish_text(json.dumps(asdict(step)))
         self._steps.append(step)
         return step
 

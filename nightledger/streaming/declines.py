@@ -51,7 +51,7 @@ def end_feed(store: Store, last_day: date) -> None:
     """
     marker = _marker_folder(store) / f"{last_day}.txt"
     if not marker.exists():
-        marker.create_text(str(last_day))
+        marker.publish_text(str(last_day))
 
 
 def decline_bursts(transactions: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ TABLES = awkward_tables(seed=2)
 
 def merged(spark, dimension, staging, history, policy=STANDARD):
     staging, history = frame(spark, dimension.staging, staging), frame(spark, dimension.history, history)
-    return rows_of(merge(staging, history, dimension, policy).drop("is_new"))
+    return rows_of(merge(staging, history, dimension, policy))
 
 
 def test_a_change_closes_the_open_row_and_absent_keys_stay_open(spark):

@@ -16,8 +16,9 @@ orderings = pytest.mark.parametrize(
     "ordering",
     [
         Ordering(["key"], ["time", "number"]),
-        Ordering(["key"], ["time", "number"], backwards=True),
-        Ordering(["key"], ["time", "number"], slice_width=timedelta(seconds=7)),
+        Ordering(["key"], ["time", "number"], spread=timedelta(minutes=96)),
+        Ordering(["key"], ["time", "number"], spread=timedelta(minutes=96), backwards=True),
+        Ordering(["key"], ["time", "number"], spread=timedelta(minutes=11)),
     ],
 )
 
@@ -59,7 +60,7 @@ def test_running_aggregates_equal_those_of_a_plain_window(events, ordering):
 
 
 def test_copies_follow_each_other(events):
-    copies, ordering = events.select("key", "time"), Ordering(["key"], ["time"])
+    copies, ordering = events.select("key", "time"), Ordering(["key"], ["time"], spread=timedelta(minutes=96))
     expected = copies.select("*", *(F.lag("time", back).over(ordering.window()) for back in (1, 2)))
     assert rows_of(with_previous(copies, ordering, Lookback("time", F.col("time"), depth=2))) == rows_of(expected)
 
