@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.session import shuffle_partitions
+
+_PIECES_PER_PARTITION = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """An equi-join in which adaptive execution is free to split a hot key over many tasks.
@@ -23,6 +27,30 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns(unpartitioned), keys, how).withColumns(unpartitioned)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
+    """An equi-join that splits hot keys itself, whatever the session's settings.
+
+    The keys of ``rows`` are counted first, so ``rows`` should be cheap to read twice. A key that
+    would fill more than a quarter of a shuffle partition is cut into pieces of that size, and only
+    its ``table`` rows are copied to each. There can be no more such keys than four per partition,
+    which bounds their broadcast.
+
+    A row's piece follows from its ``spread_by`` column and its input partition. So even exact copies
+    spread out, and a task that runs again sends each row the same way.
+    """
+    counts = rows.groupBy(F.struct(key).alias("_hot")).count()
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    pieces = F.ceil(share * _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    hot = F.broadcast(counts.select("_hot", pieces.alias("_pieces")).where(F.col("_pieces") > 1))
+
+    # Keys are wrapped in structs so that null can be a hot key too.
+    rows, table = (side.withColumn("_hot", F.struct(key)).join(hot, "_hot", "left") for side in (rows, table))
+    pieces = F.coalesce("_pieces", F.lit(1))
+    rows = rows.withColumn("_piece", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), pieces))
+    table = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return rows.drop("_hot", "_pieces").join(table.drop("_hot", "_pieces"), [key, "_piece"], how).drop("_piece")
+
+
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``ranking`` columns, compared from left to right.
 
