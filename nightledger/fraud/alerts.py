@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from nightledger.fraud import patterns
 from nightledger.functions.values import any_of
-from nightledger.operators.joins import lookup
-from nightledger.operators.sequences import Ordering, with_previous
+from nightledger.operators.joins import carried_counts, key_counts, salted_lookup
+from nightledger.operators.sequences import Ordering, by_weight, with_previous
 from nightledger.operators.versions import Histories
 from nightledger.schemas import BY_TRANS_DAY, FACT_ORDER, FACTS, TEXT, Table
 
@@ -33,12 +33,15 @@ def judged_transactions(facts: DataFrame, histories: Histories) -> DataFrame:
     A transaction whose card has no current row meets no rule. It is kept, so that totals and rates
     need no second pass over the facts.
     """
-    located = lookup(facts.distinct(), histories.terminal_cities(), "terminal")
-    rows = with_previous(
-        lookup(located, expiry_dates(histories), "card_num"),
+    cards, terminals = key_counts(facts, "card_num"), key_counts(facts, "terminal")
+    rows = salted_lookup(facts.distinct(), histories.terminal_cities(), "terminal", "trans_id", counts=terminals)
+    rows = salted_lookup(rows, expiry_dates(histories), "card_num", "trans_id", counts=cards)
+    lookbacks = patterns.previous_visit(), patterns.previous_declines(within=["card_num"])
+    rows = by_weight(
+        rows,
         Ordering(["account_num"], FACT_ORDER),
-        patterns.previous_visit(),
-        patterns.previous_declines(within=["card_num"]),
+        carried_counts(cards, histories.card_accounts(), "account_num"),
+        lambda part, ordering: with_previous(part, ordering, *lookbacks),
     )
     rules = {
         **{rule: patterns.has_expired(last_day) for rule, last_day in patterns.LAST_DAYS.items()},
@@ -69,11 +72,11 @@ def expiry_dates(histories: Histories) -> DataFrame:
 
 
 def expiry_alerts(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    """One row per fact row and document that had expired. Keeps no state, so ``facts`` may be a stream."""
+    """One row per fact row and document that had expired. Keeps no state, so it suits each batch of a stream."""
     pairs = [column for rule, last_day in patterns.LAST_DAYS.items() for column in (F.lit(rule), last_day)]
     documents = F.stack(F.lit(len(patterns.LAST_DAYS)), *pairs).alias("fraud_type", "expired_on")
     return (
-        lookup(facts, dates, "card_num", "inner")
+        salted_lookup(facts, dates, "card_num", "trans_id", "inner")
         .select("trans_id", "trans_date", "card_num", "client_id", documents)
         .where(patterns.has_expired())
     )

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.fraud.patterns import PROBING_DECLINES, PROBING_TIME, first_decline, is_probe, previous_declines
-from nightledger.functions.times import MICROSECOND, duration, ticks
+from nightledger.functions.times import duration, ticks
 from nightledger.functions.values import is_declined
-from nightledger.operators.joins import lookup
-from nightledger.operators.sequences import Lookback, Ordering, with_last_known, with_previous, with_trailing_context
+from nightledger.operators.joins import key_counts, lookup
+from nightledger.operators.sequences import (
+    Lookback,
+    Ordering,
+    by_weight,
+    with_last_known,
+    with_previous,
+    with_running_sums,
+)
 from nightledger.schemas import DECLINED, FACT_ORDER, MONEY_TOTAL, SUCCESS
 
 _CARD_ORDER = [name for name in FACT_ORDER if name != "card_num"]
@@ -65,19 +72,23 @@ def bursts(facts: DataFrame, span: timedelta = PROBING_TIME, more_than: int = PR
     """Every instant at which a card has made ``more_than`` so many transactions within ``span``.
 
     Both ends of the span count. Spark adds up a sliding frame anew for every row, which is
-    quadratic on a busy card; the difference of two growing frames is linear.
+    quadratic on a busy card. Here each instant enters a running sum, and leaves it ``span`` later.
     """
     measures = {"trans_count": F.count("*"), "declined_count": F.count_if(is_declined()), "amt_sum": F.sum("amt")}
     instants = facts.distinct().groupBy("card_num", "trans_date").agg(*(v.alias(k) for k, v in measures.items()))
-    rows = with_trailing_context(instants, "trans_date", span).withColumn("tick", ticks(F.col("trans_date")))
-
-    in_time = Window.partitionBy("card_num", "bucket").orderBy("tick")
-    until_now = in_time.rangeBetween(Window.unboundedPreceding, 0)
-    until_span = in_time.rangeBetween(Window.unboundedPreceding, -(span // MICROSECOND) - 1)
-    in_span = {name: F.sum(name).over(until_now) - F.zeroifnull(F.sum(name).over(until_span)) for name in measures}
+    leaves = F.col("leaves")
+    turns = instants.withColumn("leaves", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "trans_date", F.when(leaves, F.col("trans_date") + duration(span)).otherwise(F.col("trans_date"))
+    )
+    changes = {name: F.when(leaves, -F.col(name)).otherwise(F.col(name)) for name in measures}
+    in_span = by_weight(
+        turns,
+        Ordering(["card_num"], ["trans_date", "leaves"]),
+        key_counts(facts, "card_num"),
+        lambda part, ordering: with_running_sums(part, ordering, changes),
+    )
     return (
-        rows.withColumns(in_span)
-        .where(F.col("is_own") & (F.col("trans_count") > more_than))
+        in_span.where(~leaves & (F.col("trans_count") > more_than))
         .withColumn("amt_sum", F.col("amt_sum").cast(MONEY_TOTAL))
         .select(*instants.columns)
     )

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.fraud.patterns import TRAVEL_TIME, is_city_hop, previous_visit
 from nightledger.functions.times import duration
-from nightledger.operators.joins import lookup
-from nightledger.operators.sequences import Ordering, with_previous, with_trailing_context
+from nightledger.operators.joins import carried_counts, key_counts, lookup, salted_lookup
+from nightledger.operators.sequences import Lookback, Ordering, by_weight, with_last_known, with_previous
 from nightledger.operators.versions import Histories
 from nightledger.schemas import FACT_ORDER
 
@@ -60,20 +60,25 @@ def visits_after_another_city(facts: DataFrame, histories: Histories, limit: tim
     in descending order, that visit is either the last of the same instant or the one just before
     the current stay in this city began.
     """
-    known = lookup(facts, histories.card_accounts(), "card_num", "inner")
-    located = lookup(known, histories.terminal_cities(), "terminal", "inner")
+    cards, terminals, accounts = key_counts(facts, "card_num"), key_counts(facts, "terminal"), histories.card_accounts()
+    uses = facts.select("card_num", "terminal", "trans_date").distinct()
+    known = salted_lookup(uses, accounts, "card_num", "trans_date", "inner", cards)
+    located = salted_lookup(known, histories.terminal_cities(), "terminal", "trans_date", "inner", terminals)
     visits = located.select("account_num", "trans_date", "terminal_city").distinct()
 
-    in_time = Window.partitionBy("account_num", "bucket").orderBy("trans_date", F.desc("terminal_city"))
+    ordering = Ordering(["account_num"], ["trans_date", "terminal_city"], opposed=["terminal_city"])
+    linked = by_weight(visits, ordering, carried_counts(cards, accounts, "account_num"), _with_other_visit)
+    recent = linked.where(F.col("trans_date") - F.col("other.other_date") < duration(limit))
+    return recent.select(*visits.columns, "other.*")
+
+
+def _with_other_visit(visits: DataFrame, ordering: Ordering) -> DataFrame:
+    def if_elsewhere(name: str) -> Column:
+        return F.when(F.col(name)["other_city"] != F.col("terminal_city"), F.col(name))
+
     visit = F.struct(F.col("trans_date").alias("other_date"), F.col("terminal_city").alias("other_city"))
-    arrival_from = F.when(F.col("before.other_city") != F.col("terminal_city"), F.col("before"))
-    elsewhere_now = F.when(F.col("smallest_now.other_city") != F.col("terminal_city"), F.col("smallest_now"))
-    return (
-        with_trailing_context(visits, "trans_date", limit)
-        .withColumn("before", F.lag(visit).over(in_time))
-        .withColumn("came_from", F.last(arrival_from, True).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("smallest_now", F.min(visit).over(Window.partitionBy("account_num", "bucket", "trans_date")))
-        .withColumn("other", F.coalesce(elsewhere_now, "came_from"))
-        .where(F.col("is_own") & (F.col("trans_date") - F.col("other.other_date") < duration(limit)))
-        .select(*visits.columns, "other.*")
-    )
+    instant = Window.partitionBy("_slice", "account_num", "trans_date")
+    visits = ordering.sliced(visits).withColumn("smallest_now", F.min(visit).over(instant))
+    visits = with_previous(visits, ordering, Lookback("before", visit))
+    visits = with_last_known(visits, ordering, "came_from", if_elsewhere("before_1"))
+    return visits.withColumn("other", F.coalesce(if_elsewhere("smallest_now"), "came_from"))

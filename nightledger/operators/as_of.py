@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import ticks
-from nightledger.operators.joins import lookup
+from nightledger.operators.joins import key_counts, lookup, salted_lookup
 from nightledger.operators.sequences import Ordering, with_last_known
 from nightledger.schemas import Dimension
 from nightledger.sources.scratch import materialize
@@ -28,33 +28,41 @@ _CELL_LEVELS = 59
 
 
 def join_in_force(
-    events: DataFrame, time: str, history: DataFrame, dimension: Dimension, attributes: Sequence[str]
+    events: DataFrame,
+    time: str,
+    history: DataFrame,
+    dimension: Dimension,
+    attributes: Sequence[str],
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each event the ``attributes`` of its key's row in force at ``time``, or nulls.
 
-    Runs one aggregation of the history at once, to learn whether any key has many versions.
+    Runs one aggregation of the history at once, to learn whether any key has many versions. Keys
+    with many events are split; ``counts`` can tell them, so that the events need not be read for it.
     """
     key = dimension.key
+    counts = key_counts(events, key) if counts is None else counts
     version = F.struct("start_dt", *dimension.attributes, "end_dt").alias("version")
     versions = history.where(F.col("start_dt") < F.col("end_dt")).select(key, version)
     long_keys = versions.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
 
     if long_keys.isEmpty():
-        matched = _match_in_arrays(events, versions, key, time)
+        matched = _match_in_arrays(events, versions, key, time, counts)
     else:
         # The events are read several times from here on.
         events, long_keys = materialize(events), materialize(long_keys)
         short, long = (
             [lookup(side, long_keys, key, how) for side in (events, versions)] for how in ("left_anti", "left_semi")
         )
-        matched = _match_in_arrays(*short, key, time).unionByName(_match_on_timeline(*long, key, time))
+        matched = _match_in_arrays(*short, key, time, counts).unionByName(_match_on_timeline(*long, key, time))
     return matched.select(*events.columns, *(F.col("version")[name].alias(name) for name in attributes))
 
 
-def _match_in_arrays(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:
+def _match_in_arrays(events: DataFrame, versions: DataFrame, key: str, time: str, counts: DataFrame) -> DataFrame:
     best_first = versions.groupBy(key).agg(F.sort_array(F.collect_list("version"), asc=False).alias("versions"))
     in_force = F.filter("versions", lambda row: (row.start_dt <= F.col(time)) & (F.col(time) < row.end_dt))
-    return lookup(events, best_first, key).withColumn("version", F.get(in_force, 0)).drop("versions")
+    offered = salted_lookup(events, best_first, key, time, counts=counts)
+    return offered.withColumn("version", F.get(in_force, 0)).drop("versions")
 
 
 def _match_on_timeline(events: DataFrame, versions: DataFrame, key: str, time: str) -> DataFrame:

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from nightledger.functions.times import day_of, is_past
 from nightledger.operators.as_of import join_in_force
 from nightledger.operators.deliveries import FACT_TARGET, dated_rows
-from nightledger.operators.joins import greatest_per_key, lookup
+from nightledger.operators.joins import (
+    ORIGIN,
+    carried_counts,
+    greatest_per_key,
+    key_counts,
+    lookup,
+    salted_lookup,
+    with_origin,
+)
 from nightledger.operators.versions import Histories
 from nightledger.schemas import ACCOUNTS, BY_TRANS_DAY, CARDS, CLIENTS, DAY, FACTS, TERMINALS, TEXT, Table
 from nightledger.sources.scratch import materialize
@@ -76,17 +84,24 @@ def with_id_conflicts(distinct_facts: DataFrame) -> DataFrame:
 
 def with_current_details(facts: DataFrame, histories: Histories) -> DataFrame:
     """Add the current account, holder and terminal to every row; no row is lost or multiplied."""
-    return lookup(lookup(facts, histories.card_holders(), "card_num"), histories.terminals(), "terminal")
+    # The holder's columns are the wider ones, so they join last.
+    cards, terminals = key_counts(facts, "card_num"), key_counts(facts, "terminal")
+    located = salted_lookup(with_origin(facts), histories.terminals(), "terminal", "trans_id", counts=terminals)
+    return salted_lookup(located, histories.card_holders(), "card_num", "trans_id", counts=cards).drop(ORIGIN)
 
 
 def judged_as_of(facts: DataFrame, histories: Histories) -> DataFrame:
     """Every transaction with the contract and passport on record at its time, and whether they had expired."""
-    rows = facts.select("trans_id", "trans_date", "card_num")
-    rows = join_in_force(rows, "trans_date", histories.all(CARDS), CARDS, ["account_num"])
-    rows = join_in_force(rows, "trans_date", histories.all(ACCOUNTS), ACCOUNTS, ["valid_to", "client"])
-    rows = rows.withColumnRenamed("client", "client_id")
-    rows = join_in_force(rows, "trans_date", histories.all(CLIENTS), CLIENTS, ["passport_num", "passport_valid_to"])
-    return rows.withColumns(
+    rows = with_origin(facts.select("trans_id", "trans_date", "card_num"))
+    cards = key_counts(facts, "card_num")
+    accounts = carried_counts(cards, histories.all(CARDS), "account_num")
+    clients = carried_counts(accounts, histories.all(ACCOUNTS), "client").toDF("client_id", "count")
+
+    rows = join_in_force(rows, "trans_date", histories.all(CARDS), CARDS, ["account_num"], cards)
+    rows = join_in_force(rows, "trans_date", histories.all(ACCOUNTS), ACCOUNTS, ["valid_to", "client"], accounts)
+    rows, passport = rows.withColumnRenamed("client", "client_id"), ["passport_num", "passport_valid_to"]
+    rows = join_in_force(rows, "trans_date", histories.all(CLIENTS), CLIENTS, passport, clients)
+    return rows.drop(ORIGIN).withColumns(
         {
             "contract_expired": is_past(F.col("trans_date"), F.col("valid_to")),
             "passport_expired": is_past(F.col("trans_date"), F.col("passport_valid_to")),

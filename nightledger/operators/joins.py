@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from nightledger.session import shuffle_partitions
 
+ORIGIN = "_origin"
+
 _PIECES_PER_PARTITION = 4
 
 
@@ -27,28 +29,51 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns(unpartitioned), keys, how).withColumns(unpartitioned)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left") -> DataFrame:
-    """An equi-join that splits hot keys itself, whatever the session's settings.
+def key_counts(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).count()
+
+
+def carried_counts(counts: DataFrame, links: DataFrame, onward: str) -> DataFrame:
+    """The ``key_counts`` of the column ``onward`` that rows would get from ``links``, without joining the rows."""
+    key = counts.columns[0]
+    linked = counts.join(links.select(key, onward).distinct(), key, "left")
+    return linked.groupBy(onward).agg(F.sum("count").alias("count"))
 
-    The keys of ``rows`` are counted first, so ``rows`` should be cheap to read twice. A key that
-    would fill more than a quarter of a shuffle partition is cut into pieces of that size, and only
-    its ``table`` rows are copied to each. There can be no more such keys than four per partition,
-    which bounds their broadcast.
 
-    A row's piece follows from its ``spread_by`` column and its input partition. So even exact copies
-    spread out, and a task that runs again sends each row the same way.
+def with_pieces(rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """Add ``_pieces``: how many quarters of a shuffle partition the row's key fills, or null if no more than one.
+
+    There can be no more such hot keys than four per partition, which bounds their broadcast. The
+    ``counts`` only decide how work is split, so they need not be exact.
     """
-    counts = rows.groupBy(F.struct(key).alias("_hot")).count()
+    # Wrapped in a struct, null can be a hot key too.
+    key = F.struct(counts.columns[0]).alias("_hot")
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     pieces = F.ceil(share * _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
-    hot = F.broadcast(counts.select("_hot", pieces.alias("_pieces")).where(F.col("_pieces") > 1))
+    hot = counts.select(key, pieces.alias("_pieces")).where(F.col("_pieces") > 1)
+    return rows.select("*", key).join(F.broadcast(hot), "_hot", "left").drop("_hot")
+
 
-    # Keys are wrapped in structs so that null can be a hot key too.
-    rows, table = (side.withColumn("_hot", F.struct(key)).join(hot, "_hot", "left") for side in (rows, table))
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Note each row's partition as ``ORIGIN``, so that copies that meet in one salted join part again in the next."""
+    return rows.withColumn(ORIGIN, F.spark_partition_id())
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
+    """An equi-join that cuts hot keys into pieces itself, whatever the session's settings.
+
+    Only the ``table`` rows of hot keys are copied, to each of their pieces. A row's piece follows from
+    its ``spread_by`` column and its input partition. So even exact copies spread out, and a task that
+    runs again sends each row the same way. Without ``counts``, the rows are read twice to count them.
+    """
+    counts = key_counts(rows, key) if counts is None else counts
     pieces = F.coalesce("_pieces", F.lit(1))
-    rows = rows.withColumn("_piece", F.pmod(F.xxhash64(spread_by, F.spark_partition_id()), pieces))
-    table = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return rows.drop("_hot", "_pieces").join(table.drop("_hot", "_pieces"), [key, "_piece"], how).drop("_piece")
+    origin = F.col(ORIGIN) if ORIGIN in rows.columns else F.spark_partition_id()
+    rows = with_pieces(rows, counts).withColumn("_piece", F.pmod(F.hash(spread_by).cast("long") + origin, pieces))
+    table = with_pieces(table, counts).withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return rows.drop("_pieces").join(table.drop("_pieces"), [key, "_piece"], how).drop("_piece")
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:

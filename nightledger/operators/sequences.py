@@ -3,19 +3,21 @@
 ``Window.partitionBy(key)`` sorts all of a key's rows in one task, and a corporate card can hold a
 third of all transactions. The operators here cut every key's rows into slices of time, work on
 the slices in parallel, and bring together only the few rows at their edges. Their results equal
-those of the plain window.
+those of the plain window. For jobs over all facts, ``by_weight`` spares the light keys that detour.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import duration, ticks
+from nightledger.functions.times import ticks
+from nightledger.functions.values import all_of
+from nightledger.operators.joins import with_pieces
 from nightledger.session import shuffle_partitions
 
 # The least time over which a job meets a hot key's transactions, and its versions.
@@ -30,34 +32,40 @@ _FEWEST_SLICES, _MOST_SLICES = 96, 17_280
 class Ordering:
     """Rows grouped by ``keys`` and sorted by ``order``, whose first column is a non-null timestamp.
 
-    Null keys form one group. ``spread`` only decides how the work is split, never a result.
+    Null keys form one group. Later columns that are ``opposed`` run the other way. ``spread``, and
+    whether the keys are ``light`` enough to be one slice each, only decide how the work is split.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     backwards: bool = False
     spread: timedelta = TRANSACTION_SPREAD
+    opposed: Collection[str] = ()
+    light: bool = False
 
     def window(self, *within: str) -> WindowSpec:
         """The rows of a key that agree in ``within``, in order."""
-        return Window.partitionBy(*self.keys, *within).orderBy(*map(self._directed, self.order))
+        # Sorts compare a row's first eight bytes first, and those of card and account numbers are all alike.
+        return Window.partitionBy(*reversed(within), *self.keys).orderBy(*map(self._directed, self.order))
 
     def slices_window(self, *within: str, then: Sequence[str] = ()) -> WindowSpec:
         """The same rows in the order of their slices."""
-        return Window.partitionBy(*self.keys, *within).orderBy(self._directed("_slice"), *then)
+        return Window.partitionBy(*reversed(within), *self.keys).orderBy(self._directed("_slice"), *then)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Number the slices and bring each together.
 
         More slices are smaller but have more edges, so there are a few per shuffle partition.
         """
+        if self.light:
+            return rows.withColumn("_slice", F.xxhash64(*self.keys))
         slices = min(max(4 * shuffle_partitions(rows.sparkSession), _FEWEST_SLICES), _MOST_SLICES)
         rows = rows.withColumn("_slice", ticks(F.col(self.order[0]), self.spread / slices))
         # Explicit, since rows that are already partitioned by the key alone would satisfy a window.
         return rows.repartition(*self.keys, "_slice")
 
     def _directed(self, name: str) -> Column | str:
-        return F.desc(name) if self.backwards else name
+        return F.desc(name) if self.backwards != (name in self.opposed) else name
 
 
 @dataclass(frozen=True)
@@ -76,87 +84,92 @@ class Lookback:
     def columns(self) -> dict[int, str]:
         return {distance: f"{self.name}_{distance}" for distance in range(1, self.depth + 1)}
 
+    @property
+    def position(self) -> str:
+        """The working column with a row's number in its slice."""
+        return f"_{self.name}_position"
+
+    @property
+    def followed(self) -> str:
+        """The working column that tells whether ``depth`` more rows follow in the slice."""
+        return f"_{self.name}_followed"
+
+
+def by_weight(
+    rows: DataFrame, ordering: Ordering, counts: DataFrame, work: Callable[[DataFrame, Ordering], DataFrame]
+) -> DataFrame:
+    """Do ``work`` in slices on the keys that are hot by their ``counts``, and after one shuffle on all others."""
+    weighed = with_pieces(rows, counts)
+    light, hot = (weighed.where(F.isnull("_pieces") == is_light).drop("_pieces") for is_light in (True, False))
+    return work(light.repartition(*ordering.keys), replace(ordering, light=True)).unionByName(work(hot, ordering))
+
 
 def with_previous(rows: DataFrame, ordering: Ordering, *lookbacks: Lookback) -> DataFrame:
-    """``lag`` in two passes; several lookbacks share the first.
+    """``lag`` in two shuffles, which all the lookbacks share.
 
-    The first pass finds the previous rows inside each slice. Only a slice's first ``depth`` rows
-    lack some, and those are among the last ``depth`` rows of earlier slices. So the second pass
-    gathers just these edge rows per key, while all others stay in their slices.
+    The first finds the previous rows inside each slice. Only a slice's first ``depth`` rows lack
+    some, and those are among the last ``depth`` rows of earlier slices. So the second gathers just
+    these edge rows per key, and deals the others out by slice again.
     """
     rows = ordering.sliced(rows)
     for lookback in lookbacks:
-        rows = _look_within_slices(rows, ordering, lookback)
-    for lookback in lookbacks:
-        rows = _look_across_slices(rows, ordering, lookback)
-    return rows.drop("_slice")
+        window = ordering.window(*lookback.within, "_slice")
+        lags = {name: F.lag(lookback.value, back) for back, name in lookback.columns.items()}
+        places = {lookback.position: F.row_number(), lookback.followed: F.lead(F.lit(True), lookback.depth, False)}
+        rows = rows.withColumns({name: function.over(window) for name, function in (lags | places).items()})
+    if not ordering.light:
+        rows = _look_across_slices(rows, ordering, lookbacks)
+    return rows.drop("_slice", *(name for lookback in lookbacks for name in (lookback.position, lookback.followed)))
 
 
 def with_running_sum(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
     """Add the sum of a non-null ``value`` from the key's first row up to each row."""
-    return _with_running(rows, ordering, name, value, F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
+    return with_running_sums(rows, ordering, {name: value})
+
+
+def with_running_sums(rows: DataFrame, ordering: Ordering, values: Mapping[str, Column]) -> DataFrame:
+    return _with_running(rows, ordering, values, F.sum, lambda own, earlier: own + F.zeroifnull(earlier))
 
 
 def with_last_known(rows: DataFrame, ordering: Ordering, name: str, value: Column) -> DataFrame:
     """Add the last non-null ``value`` at or before each row."""
-    return _with_running(rows, ordering, name, value, lambda known: F.last(known, True), F.coalesce)
+    return _with_running(rows, ordering, {name: value}, lambda known: F.last(known, True), F.coalesce)
 
 
-def with_trailing_context(rows: DataFrame, time: str, reach: timedelta) -> DataFrame:
-    """Cut time into buckets, each of which also gets copies of the rows up to ``reach`` before it.
-
-    A window over ``(key, bucket)`` that looks back no further than ``reach`` is then exact for the
-    rows marked ``is_own``. Meant for rows already reduced to about one per key and instant.
-    """
-    width = 3 * reach
-    buckets = F.sequence(ticks(F.col(time), width), ticks(F.col(time) + duration(reach), width))
-    copied = rows.select("*", F.posexplode(buckets).alias("_copy", "bucket"))
-    return copied.withColumn("is_own", F.col("_copy") == 0).drop("_copy")
-
-
-def _look_within_slices(rows: DataFrame, ordering: Ordering, lookback: Lookback) -> DataFrame:
-    window = ordering.window(*lookback.within, "_slice")
-    position, followed = f"_{lookback.name}_position", f"_{lookback.name}_followed"
-    rows = rows.withColumns(
-        {
-            **{name: F.lag(lookback.value, back).over(window) for back, name in lookback.columns.items()},
-            position: F.row_number().over(window),
-            followed: F.lead(F.lit(True), lookback.depth, False).over(window),
-        }
-    )
+def _look_across_slices(rows: DataFrame, ordering: Ordering, lookbacks: Sequence[Lookback]) -> DataFrame:
     # Inner rows keep their slice as their lane; all edge rows of a key share the null lane.
-    is_inner = (F.col(position) > lookback.depth) & F.col(followed)
-    return rows.withColumn(f"_{lookback.name}_lane", F.when(is_inner, F.col("_slice"))).drop(followed)
-
-
-def _look_across_slices(rows: DataFrame, ordering: Ordering, lookback: Lookback) -> DataFrame:
-    position, lane = f"_{lookback.name}_position", f"_{lookback.name}_lane"
-    window = ordering.slices_window(*lookback.within, lane, then=[position])
-    completed = {
-        name: F.when(F.col(position) > back, F.col(name)).otherwise(F.lag(lookback.value, back).over(window))
-        for back, name in lookback.columns.items()
-    }
-    return rows.withColumns(completed).drop(position, lane)
+    is_inner = all_of((F.col(lookback.position) > lookback.depth) & F.col(lookback.followed) for lookback in lookbacks)
+    rows = rows.withColumn("_lane", F.when(is_inner, F.col("_slice"))).repartition(*ordering.keys, "_lane")
+    for lookback in lookbacks:
+        position = F.col(lookback.position)
+        window = ordering.slices_window(*lookback.within, "_lane", then=[lookback.position])
+        completed = {
+            name: F.when(position > back, F.col(name)).otherwise(F.lag(lookback.value, back).over(window))
+            for back, name in lookback.columns.items()
+        }
+        rows = rows.withColumns(completed)
+    return rows.drop("_lane")
 
 
 def _with_running(
     rows: DataFrame,
     ordering: Ordering,
-    name: str,
-    value: Column,
+    values: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Run ``aggregate`` inside the slices, then over their last rows, and ``combine`` the two."""
     in_slice = ordering.window("_slice")
-    rows = ordering.sliced(rows).withColumns(
-        {
-            name: aggregate(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0)),
-            # Null for a slice's last row, which holds the slice's total.
-            "_lane": F.lead("_slice").over(in_slice),
-        }
-    )
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    running = {name: aggregate(value).over(so_far) for name, value in values.items()}
+    if ordering.light:
+        return ordering.sliced(rows).withColumns(running).drop("_slice")
+
+    # The lane is null for a slice's last row, which holds the slice's total.
+    rows = ordering.sliced(rows).withColumns({**running, "_lane": F.lead("_slice").over(in_slice)})
     earlier_slices = ordering.slices_window("_lane").rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("_carry", F.when(F.isnull("_lane"), aggregate(F.col(name)).over(earlier_slices)))
-    carry = F.last("_carry", True).over(Window.partitionBy(*ordering.keys, "_slice"))
-    return rows.withColumn(name, combine(F.col(name), carry)).drop("_slice", "_lane", "_carry")
+    totals = F.struct(*(aggregate(F.col(name)).over(earlier_slices).alias(name) for name in values))
+    rows = rows.withColumn("_carry", F.when(F.isnull("_lane"), totals))
+    rows = rows.withColumn("_carry", F.last("_carry", True).over(Window.partitionBy("_slice", *ordering.keys)))
+    combined = {name: combine(F.col(name), F.col("_carry")[name]) for name in values}
+    return rows.withColumns(combined).drop("_slice", "_lane", "_carry")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import day_of
-from nightledger.operators.joins import lookup
+from nightledger.operators.joins import salted_lookup
 from nightledger.operators.versions import Histories
 from nightledger.schemas import MONEY
 
@@ -25,7 +25,7 @@ _MERGING_TASKS = 256
 def active_cards(facts: DataFrame, histories: Histories, trailing_days: int = 7) -> DataFrame:
     """Per city and day: its transactions, and estimates of the distinct cards that day and that week."""
     days = (
-        lookup(facts, histories.terminal_cities(), "terminal", "inner")
+        salted_lookup(facts, histories.terminal_cities(), "terminal", "trans_date", "inner")
         .groupBy("terminal_city", day_of("trans_date").alias("day"))
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg(F.xxhash64("card_num"), _HLL_PRECISION).alias("cards"))
     )

@@ -20,14 +20,16 @@ def work_off(stream: DataFrame, store: Store, name: str, handle: Callable[[DataF
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def append_to_table(stream: DataFrame, store: Store, table: Table) -> None:
-    """Append a stream's rows to a table exactly once."""
+def append_to_table(
+    stream: DataFrame, store: Store, table: Table, transform: Callable[[DataFrame], DataFrame] = lambda batch: batch
+) -> None:
+    """Append a stream's rows, or what ``transform`` makes of each batch, to a table exactly once."""
 
     def append(batch: DataFrame, number: int) -> None:
         if store.finished(table.name, number):
             # A stateful stream saves its state only when the batch is computed.
             batch.count()
         else:
-            store.commit(table.name, number, [Write(table, batch)])
+            store.commit(table.name, number, [Write(table, transform(batch))])
 
     work_off(stream, store, table.name, append)

@@ -48,7 +48,8 @@ PROBING_ALERTS = Table(
 
 def follow_expiries(store: Store, transactions: DataFrame, histories: Histories) -> None:
     """Append an alert for each arrived transaction and expired document, by the histories as they are now."""
-    append_to_table(expiry_alerts(transactions, materialize(expiry_dates(histories))), store, EXPIRY_ALERTS)
+    dates = materialize(expiry_dates(histories))
+    append_to_table(transactions, store, EXPIRY_ALERTS, lambda batch: expiry_alerts(batch, dates))
 
 
 @dataclass(frozen=True)
