@@ -7,14 +7,13 @@ is cut by writing to shared scratch space, and a lost executor costs only the cu
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nightledger.operators.joins import lookup, union_all
 from nightledger.sources.scratch import materialize, materialize_counted
 
 _ITERATIONS_PER_CUT = 5
-_COSTLY_SHUFFLE_ROWS = 500_000
 
 
 def component_labels(memberships: DataFrame) -> DataFrame:
@@ -52,22 +51,27 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Every ``member`` within reach of the sources, the ``steps`` from the nearest, and that ``source``.
 
     A step leads to the other members of a group. Of equally near sources the smallest counts.
-    Breadth first: each iteration expands only the members that the one before has found.
+    Breadth first: each iteration settles the groups of the members found last, and hands on only the
+    memberships of the other groups. A group of one leads nowhere and is left out from the start.
     """
-    memberships, size = materialize_counted(memberships.distinct())
-    frontier, found = materialize_counted(sources.selectExpr("member", "member as source", "0 as steps").distinct())
-    levels = [frontier]
-    while found:
-        groups = lookup(memberships, frontier, "member", "inner").groupBy("group").agg(F.min("source").alias("source"))
-        if size > _COSTLY_SHUFFLE_ROWS:
-            # Knowing that the groups are few, as they soon are, spares a shuffle of all memberships.
-            groups = materialize(groups)
-        reached = lookup(memberships, groups, "group", "inner").groupBy("member").agg(F.min("source").alias("source"))
-        # A step cannot lead back further than one level.
-        new = reached.join(union_all(levels[-2:]), "member", "left_anti")
-        frontier, found = materialize_counted(new.withColumn("steps", F.lit(len(levels))))
-        levels.append(frontier)
-    return union_all(levels)
+    memberships = memberships.distinct()
+    shared = memberships.groupBy("group").count().where(F.col("count") > 1)
+    unsettled = lookup(memberships, shared, "group", "left_semi")
+    found, levels = sources.selectExpr("member", "member as source").distinct(), []
+    while True:
+        # One table holds the members just found, without a group, and the memberships that are left.
+        leads = Observation()
+        marked = lookup(unsettled, found, "member").unionByName(found, allowMissingColumns=True)
+        is_lead = F.isnotnull("group") & F.isnotnull("source")
+        state = materialize(marked.observe(leads, F.count_if(is_lead).alias("count")))
+        levels.append(state.where(F.isnull("group")).select("member", "source", F.lit(len(levels)).alias("steps")))
+        if not leads.get["count"]:
+            return union_all(levels)
+
+        groups = state.where(is_lead).groupBy("group").agg(F.min("source").alias("source"))
+        others = lookup(state.where(F.isnull("source")).drop("source"), groups, "group")
+        found = others.where(F.isnotnull("source")).groupBy("member").agg(F.min("source").alias("source"))
+        unsettled = others.where(F.isnull("source")).drop("source")
 
 
 def spread_weight(memberships: DataFrame, sources: DataFrame, iterations: int, damping: float) -> DataFrame:

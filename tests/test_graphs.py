@@ -5,6 +5,7 @@ import pytest
 
 from nightledger.operators import graphs
 from nightledger.schemas import TEXT, Table
+from nightledger.sources.scratch import materialize
 from tests.building import frame
 from tests.comparing import rows_of
 
@@ -46,3 +47,11 @@ def test_weight_is_neither_lost_nor_made(spark):
     memberships = frame(spark, MEMBERSHIPS, [("a", "x"), ("a", "x"), ("b", "x"), ("b", "y"), ("c", "z")])
     spread = graphs.spread_weight(memberships, frame(spark, MEMBERS, [("a",)]), iterations=2, damping=0.8)
     assert {row.group: row.weight for row in spread.collect()} == pytest.approx({"x": 0.8, "y": 0.2, "z": 0})
+
+
+def test_the_input_of_the_search_shrinks_with_every_level(spark, monkeypatch):
+    states = []
+    monkeypatch.setattr(graphs, "materialize", lambda rows: states.append(materialize(rows)) or states[-1])
+    memberships = chain("c", 5) + [(f"alone{number}", f"own{number}") for number in range(50)]
+    graphs.nearest_sources(frame(spark, MEMBERSHIPS, memberships), frame(spark, MEMBERS, [("c0000",)]))
+    assert [state.dropna(subset="group").count() for state in states] == [8, 6, 4, 2, 0]
