@@ -6,9 +6,10 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from itertools import chain
 
 from nightledger.fraud import alerts
-from nightledger.plans import catalog, fact_upkeep, nightly, reporting, warehouse
+from nightledger.plans import catalog, fact_upkeep, nightly, reconciling, reporting, warehouse
 from nightledger.plans.loading import usual_run_time
 from nightledger.schemas import DATA_TABLES, FACTS, WAREHOUSE_TABLES
 from nightledger.session import build_session
@@ -38,30 +39,44 @@ def copy_in(store: Store, _options: argparse.Namespace) -> None:
 
 
 def run_day(store: Store, options: argparse.Namespace) -> None:
-    """Load one drop, merge the histories and append the report."""
-    nightly.run_day(store, _landing(store, options), options.date, _run_time(options), options.allow_empty)
+    """Load the waiting files of one date, merge the histories and store its report."""
+    landing = _landing(store, options)
+    nightly.run_day(store, landing, options.date, _run_time(options), options.allow_empty, options.own_day)
 
 
 def catch_up(store: Store, options: argparse.Namespace) -> None:
     """Finish stopped runs, then run every waiting drop in date order."""
-    nightly.catch_up(store, _landing(store, options))
+    nightly.catch_up(store, _landing(store, options), options.own_day)
 
 
 def watch(store: Store, options: argparse.Namespace) -> None:
     """Run the drops that have arrived since the last call, found by a file stream."""
-    watch_landing(store, _landing(store, options))
+    watch_landing(store, _landing(store, options), options.own_day)
+
+
+def reconcile(store: Store, options: argparse.Namespace) -> None:
+    """Load a whole landing folder into staging and facts, and print what became of each file and its rows."""
+    accounts = reconciling.reconcile(store, _landing(store, options))
+    for line in chain([accounts.columns], accounts.orderBy("file_name").toLocalIterator()):
+        print(*line, sep="\t")
 
 
 def finish_day(store: Store, options: argparse.Namespace) -> None:
     """Merge and report for a day whose drop is loaded already."""
-    nightly.finish_day(store, _loaded_date(store, options), _run_time(options))
+    nightly.finish_day(store, _loaded_date(store, options), _run_time(options), options.own_day)
 
 
 def report(store: Store, options: argparse.Namespace) -> None:
-    """Append a day's report from the tables as they are."""
+    """Store or replace a day's report, from the tables as they are."""
     reporting.write_report(store, _loaded_date(store, options), _run_time(options), options.own_day)
 
 
+def reissue(store: Store, options: argparse.Namespace) -> None:
+    """Replace the stored reports whose facts have changed since, and print their days."""
+    for day in reporting.reissue(store, options.run_time or datetime.now()):
+        print(day)
+
+
 def backfill(store: Store, _options: argparse.Namespace) -> None:
     """Apply the rules to all stored days and replace the alerts table."""
     judged = alerts.judged_transactions(store.read(FACTS), warehouse.open_histories(store))
@@ -114,6 +129,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     if options.publish:
         catalog.publish(store, options.publish)
+    store.update_catalog()
     return 0
 
 
@@ -125,13 +141,15 @@ def _parser() -> argparse.ArgumentParser:
         own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         own.add_argument("warehouse", help="the warehouse's root folder")
-        own.add_argument("--publish", metavar="DATABASE", help="afterwards, show the tables in this catalog database")
+        own.add_argument("--publish", metavar="DATABASE", help="from now on, show the tables in this catalog database")
         if landing:
             own.add_argument("landing", help="the folder in which drops arrive")
             own.add_argument("--format", choices=LANDING_FORMATS, default="xlsx", help="the format of the drops")
         if dated:
             own.add_argument("date", type=date.fromisoformat, help="the drop date, as YYYY-MM-DD")
             own.add_argument("--run-time", type=datetime.fromisoformat, help="by default 03:00 on the day after")
+        if command in (run_day, catch_up, watch, finish_day, report):
+            own.add_argument("--own-day", action="store_true", help="leave findings of other days out of a report")
         return own
 
     creating = add(create)
@@ -144,7 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     add(catch_up, landing=True)
     add(watch, landing=True)
     add(finish_day, dated=True)
-    add(report, dated=True).add_argument("--own-day", action="store_true", help="leave out findings of other days")
+    add(report, dated=True)
+    add(reissue).add_argument("--run-time", type=datetime.fromisoformat, help="by default the present time")
+    add(reconcile, landing=True)
     add(backfill)
     add(upsert_late, landing=True)
     add(deduplicate)
@@ -160,7 +180,7 @@ def _landing(store: Store, options: argparse.Namespace) -> LandingFolder:
 
 
 def _loaded_date(store: Store, options: argparse.Namespace) -> date:
-    # A day is reported once, so a report ahead of its drop would shut that drop out.
+    # A report counts as its day's run, so one that is ahead would shut the drops before it out.
     if options.date > nightly.last_loaded(store):
         raise nightly.DropRefused(f"the drop of {options.date} is not loaded yet")
     return options.date

@@ -9,18 +9,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.fraud import patterns
-from nightledger.functions.times import day_literal, day_of, duration, moment_literal
+from nightledger.functions.times import MICROSECOND, day_literal, day_of, duration, moment_literal
 from nightledger.functions.values import all_of, full_name
 from nightledger.operators.joins import lookup, union_all
 from nightledger.operators.sequences import Ordering, with_previous
 from nightledger.operators.versions import Histories
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
 
+# The columns by which a finding can be followed up.
+TRACE = ("trans_id", "card_num", "account_num")
+
+
+class _Runs(NamedTuple):
+    """Each fact row's run date, the last such date, and the columns that keep the rows of several runs apart."""
+
+    day: Column
+    last_day: date
+    keys: Sequence[str] = ()
+
 
 def findings(
     facts: DataFrame,
@@ -36,21 +48,31 @@ def findings(
     sequence rules also flag rows of the evening before and rows loaded ahead, which other days'
     reports hold as well; ``run_day_only`` leaves those out.
     """
-    found = []
-    if expiry_rules := [rule for rule in fraud_types if rule in patterns.LAST_DAYS]:
-        found.append(_expired_documents(facts, histories, run_date, expiry_rules))
-    if sequence_rules := [rule for rule in fraud_types if rule not in patterns.LAST_DAYS]:
-        flags = union_all(
-            _SEQUENCE_RULES[rule](facts, histories, run_date).withColumn("fraud_type", F.lit(rule))
-            for rule in sequence_rules
-        )
-        found.append(lookup(lookup(flags, _accounts(histories), "account_num"), _clients(histories), "client_id"))
-
-    columns = ["trans_date as fraud_dt", "passport_num as passport", "fio", "phone", "fraud_type"]
-    report = union_all(rows.selectExpr(*columns) for rows in found).withColumn("report_dt", moment_literal(run_time))
+    report = traced_findings(facts, histories, run_date, fraud_types).drop("run_date", *TRACE)
+    report = report.withColumn("report_dt", moment_literal(run_time))
     return report.where(day_of("fraud_dt") == day_literal(run_date)) if run_day_only else report
 
 
+def traced_findings(
+    facts: DataFrame, histories: Histories, run_date: date, fraud_types: Sequence[str] = patterns.FRAUD_TYPES
+) -> DataFrame:
+    """``findings`` without a run time, but with their ``run_date`` and the columns of ``TRACE``."""
+    return _traced(facts, histories, _Runs(day_literal(run_date), run_date), fraud_types)
+
+
+def inputs_by_day(facts: DataFrame, days: Sequence[date]) -> DataFrame:
+    """For each of the days as ``run_date``, its facts and those of its eve that the rules look back to."""
+    reached = (F.col("trans_date") + duration(patterns.TRAVEL_TIME - MICROSECOND)).cast("date")
+    recent = _since(facts, day_literal(min(days)), patterns.TRAVEL_TIME)
+    dated = recent.withColumn("run_date", F.explode(F.array_distinct(F.array(day_of("trans_date"), reached))))
+    return dated.where(F.col("run_date").isin(list(days)))
+
+
+def findings_by_day(inputs: DataFrame, histories: Histories, last_day: date) -> DataFrame:
+    """The ``traced_findings`` of every run date in ``inputs_by_day``, in one plan however many there are."""
+    return _traced(inputs, histories, _Runs(F.col("run_date"), last_day, ["run_date"]), patterns.FRAUD_TYPES)
+
+
 def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """The findings that two reports hold a different number of times; those without a client are in neither."""
     both = before.withColumn("is_after", F.lit(False)).unionByName(after.withColumn("is_after", F.lit(True)))
@@ -62,38 +84,55 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def _expired_documents(facts: DataFrame, histories: Histories, run_date: date, fraud_types: Sequence[str]) -> DataFrame:
+def _traced(facts: DataFrame, histories: Histories, runs: _Runs, fraud_types: Sequence[str]) -> DataFrame:
+    found = []
+    if expiry_rules := [rule for rule in fraud_types if rule in patterns.LAST_DAYS]:
+        found.append(_expired_documents(facts, histories, runs, expiry_rules))
+    if sequence_rules := [rule for rule in fraud_types if rule not in patterns.LAST_DAYS]:
+        flags = union_all(
+            _SEQUENCE_RULES[rule](facts, histories, runs).select(
+                "trans_date", *TRACE, *runs.keys, F.lit(rule).alias("fraud_type")
+            )
+            for rule in sequence_rules
+        )
+        found.append(lookup(lookup(flags, _accounts(histories), "account_num"), _clients(histories), "client_id"))
+
+    columns = ["trans_date as fraud_dt", "passport_num as passport", "fio", "phone", "fraud_type", "run_date", *TRACE]
+    return union_all(rows.withColumn("run_date", runs.day).selectExpr(*columns) for rows in found)
+
+
+def _expired_documents(facts: DataFrame, histories: Histories, runs: _Runs, fraud_types: Sequence[str]) -> DataFrame:
     """Transactions of the run date made after the last day of the client's passport or the account's contract."""
     # Few documents have expired, so the histories are narrowed and joined before they meet the facts.
     holders = lookup(_accounts(histories), _clients(histories), "client_id")
     expired = union_all(
         holders.withColumns({"fraud_type": F.lit(rule), "expired_on": F.col(patterns.LAST_DAYS[rule])})
         for rule in fraud_types
-    ).where(F.col("expired_on") <= day_literal(run_date))
+    ).where(F.col("expired_on") <= day_literal(runs.last_day))
     cards = lookup(histories.open(CARDS).select("card_num", "account_num"), expired, "account_num", "inner")
-    of_the_day = facts.where(day_of("trans_date") == day_literal(run_date))
+    of_the_day = facts.where(day_of("trans_date") == runs.day)
     return lookup(of_the_day, cards, "card_num", "inner").where(patterns.has_expired())
 
 
-def _two_cities(facts: DataFrame, histories: Histories, run_date: date) -> DataFrame:
-    """Time and account of transactions made within an hour of the account's previous one, in another city.
+def _two_cities(facts: DataFrame, histories: Histories, runs: _Runs) -> DataFrame:
+    """Transactions made within an hour of the account's previous one, in another city.
 
     Looks at everything from an hour before the run date on. Cards without an open row count as
     one account.
     """
     cities = histories.open(TERMINALS).selectExpr("terminal_id as terminal", "terminal_city")
     cards = histories.open(CARDS).select("card_num", "account_num")
-    recent = _since(facts, run_date, patterns.TRAVEL_TIME).select("card_num", "terminal", "trans_date", "trans_id")
+    recent = _since(facts, runs.day, patterns.TRAVEL_TIME)
+    recent = recent.select("card_num", "terminal", "trans_date", "trans_id", *runs.keys)
     # A copy would follow its original in the same city and never be flagged, so copies can go.
     visits = lookup(lookup(recent.distinct(), cities.distinct(), "terminal"), cards.distinct(), "card_num")
 
-    ordering = Ordering(["account_num"], ["trans_date", "trans_id", "terminal_city"])
-    hops = with_previous(visits, ordering, patterns.previous_visit()).where(patterns.is_city_hop())
-    return hops.select("trans_date", "account_num")
+    ordering = Ordering(["account_num", *runs.keys], ["trans_date", "trans_id", "terminal_city", "card_num"])
+    return with_previous(visits, ordering, patterns.previous_visit()).where(patterns.is_city_hop())
 
 
-def _amount_probing(facts: DataFrame, histories: Histories, run_date: date) -> DataFrame:
-    """Time and account of successes that follow three declines of falling amounts within 20 minutes.
+def _amount_probing(facts: DataFrame, histories: Histories, runs: _Runs) -> DataFrame:
+    """Successes that follow three declines of falling amounts within 20 minutes.
 
     Looks at everything from 20 minutes before the run date on. Cards without an open row count as
     one card.
@@ -103,8 +142,8 @@ def _amount_probing(facts: DataFrame, histories: Histories, run_date: date) -> D
         .groupBy("card_num")
         .agg(F.count("*").alias("open_rows"), F.min("account_num").alias("account_num"))
     )
-    ordering = Ordering(["known_card"], ["trans_date", "trans_id", "amt", "oper_result"])
-    recent = _since(facts, run_date, patterns.PROBING_TIME).groupBy("card_num", *ordering.order)
+    ordering = Ordering(["known_card", *runs.keys], ["trans_date", "trans_id", "amt", "oper_result", "card_num"])
+    recent = _since(facts, runs.day, patterns.PROBING_TIME).groupBy(*runs.keys, *ordering.order)
     # A try counts once per open row of its card. With several, every amount follows an equal one
     # and no run of amounts falls strictly, so such cards cannot be flagged.
     tries = (
@@ -115,14 +154,14 @@ def _amount_probing(facts: DataFrame, histories: Histories, run_date: date) -> D
     # Copies of the first decline or of the success lie outside the run; other copies break it.
     unbroken = all_of(F.col(f"decline_{back}.copies") == 1 for back in range(1, patterns.PROBING_DECLINES))
     probes = with_previous(tries, ordering, patterns.previous_declines("copies"))
-    return probes.where(patterns.is_probe() & unbroken).select("trans_date", "account_num")
+    return probes.where(patterns.is_probe() & unbroken)
 
 
 _SEQUENCE_RULES = {patterns.TWO_CITIES: _two_cities, patterns.AMOUNT_PROBING: _amount_probing}
 
 
-def _since(facts: DataFrame, run_date: date, lookback: timedelta) -> DataFrame:
-    return facts.where(F.col("trans_date") > moment_literal(run_date) - duration(lookback))
+def _since(facts: DataFrame, day: Column, lookback: timedelta) -> DataFrame:
+    return facts.where(F.col("trans_date") > day.cast("timestamp_ntz") - duration(lookback))
 
 
 def _accounts(histories: Histories) -> DataFrame:

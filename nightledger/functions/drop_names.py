@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 WORKBOOK_SUFFIX = ".xlsx"
+# What a spreadsheet program puts before the name of the file that marks a workbook as open.
+LOCK_PREFIX = "~$"
 _DATE_DIGITS = "[0-9]{8}"
 
 

@@ -54,19 +54,19 @@ def on_date_rows(rows: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
 
 
 def target_rows(on_date: DataFrame, target: Target) -> DataFrame:
-    """A target's distinct rows per drop, with their ``copies`` and, if one has a null, a ``reason``."""
+    """A target's distinct rows per drop, with their ``copies``, first ``file_name`` and any ``reason``."""
     return (
         on_date.groupBy("drop_date", *target.projection())
-        .agg(F.count("*").alias("copies"))
+        .agg(F.count("*").alias("copies"), F.min("file_name").alias("file_name"))
         .withColumn("reason", F.when(has_null(target.sources), "missing_value"))
     )
 
 
-def refusal_reason(required: list[str], days_late: int = 0) -> Column:
+def refusal_reason(required: list[str], days_late: int = 0, suffix: str = WORKBOOK_SUFFIX) -> Column:
     """Why a delivered row cannot be loaded, or null. It may be up to ``days_late`` older than its drop."""
     lateness = F.datediff(drop_date(), day_of("trans_date"))
     return (
-        F.when(~F.col("file_name").endswith(WORKBOOK_SUFFIX), "not_a_drop")
+        F.when(~F.col("file_name").endswith(suffix), "not_a_drop")
         .when(lateness.isin(*range(days_late + 1)), F.when(has_null(required), "missing_value"))
         .when(drop_date().isNull(), "no_drop_date")
         .when(F.isnull("trans_date"), "no_trans_date")

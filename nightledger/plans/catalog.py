@@ -1,4 +1,4 @@
-"""Publishing a warehouse in Spark's catalog, so that analysts can query it in SQL."""
+"""Publishing a warehouse in Spark's catalog, so that analysts can query its present state in SQL."""
 
 from __future__ import annotations
 
@@ -6,82 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightledger.operators.joins import union_all
-from nightledger.plans.warehouse import require_partitions
-from nightledger.schemas import DIMENSIONS, WAREHOUSE_TABLES, Dimension, Table
-from nightledger.sources.store import Store
+from nightledger.operators.versions import is_open
+from nightledger.session import side_by_side
+from nightledger.sources.store import PUBLISH, Store
+from nightledger.sources.views import KIND_PROPERTY, OBJECT_NAMES, quoted
 
-# Tells apart the folders that successive steps added to one partition.
-_FOLDER_COLUMN = "folder_no"
+# The column that dates a row, for each kind of table.
+_TIME_COLUMNS = ("start_dt", "trans_date", "fraud_dt")
 
 
 def publish(store: Store, database: str) -> None:
-    """Drop and create the ten tables over the store's current folders, and the four change views.
+    """Show the ten tables and the four change views in a database, read-only, from now on.
 
-    The tables are external, so dropping them deletes no data. Publish again to show later steps.
+    The store remembers the database, and every later step of any job updates it.
     """
-    require_partitions(store, WAREHOUSE_TABLES)
-    spark = store.spark
-    spark.sql(f"create database if not exists {_name(database)} location {_text(store.locate('_catalog'))}")
-    for table in WAREHOUSE_TABLES:
-        _publish_table(store, database, table)
-    for dimension in DIMENSIONS:
-        staging, history = _name(database, dimension.staging.name), _name(database, dimension.history.name)
-        compared = ", ".join(dimension.compared)
-        spark.sql(
-            f"create or replace view {_name(database, change_view(dimension))} as "
-            f"select {', '.join(dimension.staging.columns)} from {staging} "
-            f"left anti join (select distinct {compared} from {history}) using ({compared})"
-        )
-
-
-def change_view(dimension: Dimension) -> str:
-    return f"{dimension.name}_update_view"
+    catalog = store.spark.catalog
+    for name in (quoted(database, name) for name in OBJECT_NAMES):
+        if catalog.tableExists(name) and catalog.getTable(name).tableType != "VIEW":
+            raise ValueError(f"{name} is a table of its own; publishing never drops one")
+    if database not in store.databases():
+        store.commit(PUBLISH, database)
+    store.update_catalog()
 
 
 def inventory(spark: SparkSession, database: str) -> DataFrame:
-    """Each published table and view as the catalog shows it: its columns, but for storage ones, and its rows."""
-    storage = {_FOLDER_COLUMN, *(table.partitioning.name for table in WAREHOUSE_TABLES)}
-    objects = {table.name: "table" for table in WAREHOUSE_TABLES} | {change_view(each): "view" for each in DIMENSIONS}
-    described = []
-    for name, kind in objects.items():
-        rows = spark.table(_name(database, name))
-        described.append(
-            rows.agg(F.count("*").alias("row_count")).select(
-                F.lit(name).alias("object_name"),
-                F.lit(kind).alias("kind"),
-                F.lit(",".join(column for column in rows.columns if column not in storage)).alias("column_names"),
-                "row_count",
-            )
+    """Each published object as read by its name: its kind, its columns, its rows and the times they span."""
+
+    def describe(name: str) -> DataFrame:
+        rows = spark.table(quoted(database, name))
+        (kind,) = spark.sql(f"show tblproperties {quoted(database, name)} ('{KIND_PROPERTY}')").collect()
+        (time,) = set(_TIME_COLUMNS).intersection(rows.columns)
+        return rows.agg(
+            F.lit(name).alias("object_name"),
+            F.lit(kind.value).alias("kind"),
+            F.lit(",".join(rows.columns)).alias("column_names"),
+            F.count("*").alias("row_count"),
+            (F.count_if(is_open()) if "end_dt" in rows.columns else F.lit(None).cast("long")).alias("open_rows"),
+            F.min(time).alias("earliest_dt"),
+            F.max(time).alias("latest_dt"),
         )
-    return union_all(described)
-
-
-def _publish_table(store: Store, database: str, table: Table) -> None:
-    spark, name, partitioning = store.spark, _name(database, table.name), table.partitioning
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; dropping it would delete its data")
-        spark.sql(f"drop table {name}")
-
-    columns = ", ".join(f"{column} {kind.simpleString()} not null" for column, kind in table.types.items())
-    spark.sql(
-        f"create table {name} ({columns}) using parquet "
-        f"partitioned by ({partitioning.name} {partitioning.type.simpleString()}, {_FOLDER_COLUMN} int) "
-        f"location {_text(store.locate(table.name))} "
-        f"tblproperties ('distributed_by' = {_text(table.distributed_by or '')})"
-    )
-    partitions = [
-        f"partition ({partitioning.name} = {_text(part.partition)}, {_FOLDER_COLUMN} = {number}) "
-        f"location {_text(store.locate(part.path))}"
-        for number, part in enumerate(store.parts(table))
-    ]
-    if partitions:
-        spark.sql(f"alter table {name} add {' '.join(partitions)}")
-
-
-def _name(*identifiers: str) -> str:
-    return ".".join("`" + identifier.replace("`", "``") + "`" for identifier in identifiers)
-
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return union_all(side_by_side(spark, describe, OBJECT_NAMES))

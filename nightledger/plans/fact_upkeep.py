@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from nightledger.functions.drop_names import WORKBOOK_SUFFIX
 from nightledger.functions.times import day_literal, day_of
 from nightledger.functions.values import has_null, money_total
+from nightledger.operators.deliveries import FACT_TARGET
 from nightledger.operators.facts import latest_deliveries, with_id_conflicts, without_repeats
-from nightledger.operators.joins import lookup
-from nightledger.plans.loading import archive_loaded
+from nightledger.operators.joins import salted_lookup
+from nightledger.plans.loading import REFUSED_ROWS, archive_loaded, commit_load
 from nightledger.plans.warehouse import require_partitions
 from nightledger.schemas import COUNT, FACTS, MONEY_TOTAL, TEXT
 from nightledger.sources.landing import LandingFolder
@@ -73,26 +74,36 @@ def upsert_deliveries(store: Store, rows: DataFrame, suffix: str = WORKBOOK_SUFF
     winners = materialize(latest_deliveries(rows, suffix))
     numbers = winners.select("trans_id")
     stored = store.read(FACTS).select(*numbered_days)
-    displaced = materialize(lookup(stored, numbers, "trans_id", "left_semi").distinct())
+    displaced = materialize(stored.distinct().join(numbers, "trans_id"))
     days = {row.day for row in displaced.union(winners.select(*numbered_days)).select("day").distinct().collect()}
     touched = store.parts(FACTS, days.__contains__)
     untouched = sorted(set(store.parts(FACTS)).difference(touched), key=lambda part: part.path)
 
     replaced = displaced.select("trans_id").distinct().withColumn("outcome", F.lit("replaced"))
     new = winners.join(replaced, "trans_id", "left").fillna({"outcome": "inserted"})
-    kept = lookup(store.read(FACTS, touched), numbers, "trans_id", "left_anti").withColumn("outcome", F.lit("kept"))
+    kept = salted_lookup(store.read(FACTS, touched), numbers, "trans_id", "trans_date", "left_anti")
+    kept = kept.withColumn("outcome", F.lit("kept"))
     table = FACTS.annotated(outcome=TEXT)
     step = store.commit("upsert", writes=[Write(table, kept.unionByName(new))], release=touched)
     return store.read(table, step.added).unionByName(store.read(FACTS, untouched).withColumn("outcome", F.lit("kept")))
 
 
 def upsert_late_drops(store: Store, landing: LandingFolder, last_loaded: date) -> None:
-    """Upsert the transactions of the files that the nightly run refuses as too old, and archive those."""
+    """Upsert the transactions of the files that the nightly run refuses as too old, and archive those.
+
+    Their rows that cannot be facts are quarantined. After a stop, the upsert is merely done again.
+    """
+    archive_loaded(store, landing)
+    late = {name for day, files in landing.drops().items() if day < last_loaded for name in files}
+    if not late:
+        return
+    with landing.opened(late) as delivery:
+        incomplete = F.when(has_null(FACT_TARGET.sources.values()), "missing_value")
+        judged = delivery.rows.withColumn("reason", F.when(F.col("malformed"), "malformed").otherwise(incomplete))
+        aside = [Write(REFUSED_ROWS, judged.where(F.isnotnull("reason"))), *delivery.rejects]
+        upsert_deliveries(store, judged.where(F.isnull("reason")), landing.suffix)
+        commit_load(store, delivery, None, aside)
     archive_loaded(store, landing)
-    late = {name for day, files in landing.drops().items() if day <= last_loaded for name in files}
-    if late:
-        upsert_deliveries(store, landing.read(late), landing.suffix)
-        landing.archive(late)
 
 
 def deduplicate(store: Store) -> DataFrame:

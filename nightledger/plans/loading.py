@@ -1,150 +1,169 @@
-"""The load step: split drops into the staging tables and the facts, each drop exactly once."""
+"""The load step: split delivered rows into the staging tables and the facts.
+
+A date's files may come in any number of deliveries. Each adds only the rows that no earlier delivery
+of that date has brought, so loading a file again changes nothing.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+import logging
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date, datetime, time, timedelta
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions import drop_names
-from nightledger.functions.times import day_literal
-from nightledger.operators.deliveries import TARGETS, Target, on_date_rows, target_rows
-from nightledger.sources.landing import LandingFolder
-from nightledger.sources.scratch import cached
-from nightledger.sources.store import Store, Write, new_folder
-
-NIGHTLY_START = time(3)
+from nightledger.functions.times import day_of, duration, moment_literal
+from nightledger.operators.deliveries import (
+    FACT_TARGET,
+    TARGETS,
+    Target,
+    dated_rows,
+    on_date_rows,
+    refusal_reason,
+    target_rows,
+)
+from nightledger.operators.joins import union_all
+from nightledger.schemas import COUNT, DAY, DROP_ROWS, FACTS, Table
+from nightledger.sources.landing import Delivery, LandingFolder
+from nightledger.sources.store import Step, Store, Write, new_folder
 
-# What one distinct row adds to each count of its drop.
-_COUNTS = {"read": "copies", "loaded": "int(reason is null)", "rejected": "int(reason is not null)"}
+log = logging.getLogger(__name__)
 
+# How long after its day has begun a drop is due to run.
+NIGHTLY_DELAY = timedelta(days=1, hours=3)
 
-class LoadAccount(NamedTuple):
-    """What became of one drop's on-date rows in one table. Only ``rows_read`` counts repeats."""
-
-    drop_date: date
-    target: str
-    load_time: datetime
-    rows_read: int
-    rows_loaded: int
-    rows_rejected: int
+# The delivered rows that are not among the facts, each with its reason.
+REFUSED_ROWS = DROP_ROWS.quarantine.annotated(row_no=COUNT)
 
 
 def usual_run_time(drop_date: date) -> datetime:
     """When a drop is due to run: in the night after its day."""
-    next_day = drop_date + timedelta(days=1) if drop_date < date.max else drop_date
-    return datetime.combine(next_day, NIGHTLY_START)
+    return datetime.combine(min(drop_date, date.max - timedelta(days=1)), time()) + NIGHTLY_DELAY
 
 
-def drop_dates(rows: DataFrame, suffix: str = drop_names.WORKBOOK_SUFFIX) -> list[date]:
-    """The dates of the drops that delivered rows came in, ascending."""
-    names = rows.where(F.col("file_name").endswith(suffix)).select("file_name").distinct()
-    return sorted(day for (day,) in names.select(drop_names.drop_date()).distinct().collect() if day)
+def run_time_column(run_time: datetime | None, day: str) -> Column:
+    """The given run time, or else the usual one for the date in column ``day``."""
+    return moment_literal(run_time) if run_time else F.col(day).cast("timestamp_ntz") + duration(NIGHTLY_DELAY)
 
 
-def load_rows(
-    store: Store,
-    rows: DataFrame,
-    load_times: Mapping[date, datetime],
-    targets: Sequence[Target] = TARGETS,
-    suffix: str = drop_names.WORKBOOK_SUFFIX,
-) -> None:
-    """Load the drops named in ``load_times`` from delivered rows, all together in one step.
+def load(
+    store: Store, delivery: Delivery, load_time: datetime | None = None, targets: Sequence[Target] = TARGETS
+) -> Step:
+    """Load a delivery of any number of dates as one step, by default stamping each with its usual run time.
 
-    A row with a null goes to the quarantine of the tables that need the value, and still loads
-    into the others. A table that has a drop already is not given it again.
+    A row with a null goes to the quarantine of the tables that need the value, and still loads into
+    the others. Every row that is neither a fact nor the copy of one is also kept in ``REFUSED_ROWS``.
     """
-    if writes := _due_writes(store, on_date_rows(rows, suffix), load_times, targets):
-        _commit_load(store, writes, load_times)
+    return commit_load(store, delivery, load_time, load_writes(store, delivery, load_time, targets))
 
 
-def load_files(store: Store, landing: LandingFolder, load_times: Mapping[date, datetime]) -> None:
-    """Like ``load_rows``, but from the files in a landing folder, which are then archived."""
-    due = load_times.keys() - loaded_drops(store).keys()
-    names = [name for day, files in landing.drops().items() if day in due for name in files]
-    rows = landing.read(names)
-    with cached(rows) if landing.needs_decoding else nullcontext():
-        load_landed(store, landing, names, rows, load_times)
+def load_files(
+    store: Store, landing: LandingFolder, file_names: Collection[str], load_time: datetime | None = None
+) -> list[str]:
+    """``load`` these files and archive them. Returns the names of those that are unreadable, which stay."""
+    if not file_names:
+        return []
+    with landing.opened(file_names) as delivery:
+        load(store, delivery, load_time)
     archive_loaded(store, landing)
+    return sorted(delivery.unreadable)
 
 
-def load_landed(
-    store: Store, landing: LandingFolder, file_names: list[str], rows: DataFrame, load_times: Mapping[date, datetime]
-) -> None:
-    """Load rows that were read from these files, and note the files for ``archive_loaded``."""
-    if writes := _due_writes(store, on_date_rows(rows, landing.suffix), load_times, TARGETS):
-        # A large drop has too many names for the journal, which every later run reads.
-        file_list = f"{new_folder('_loaded_files')}/names.json"
-        store.path(file_list).create_text(json.dumps(file_names))
-        _commit_load(store, [*writes, *landing.unreadable(file_names)], load_times, file_list)
-
-
-def archive_loaded(store: Store, landing: LandingFolder) -> None:
-    """Archive the files of every finished load that has not had them archived yet."""
-    archived = {step.key for step in store.steps("archive")}
-    for step in store.steps("load"):
-        if step.notes["file_list"] and str(step.number) not in archived:
-            landing.archive(json.loads(store.path(step.notes["file_list"]).read_text()))
-            store.commit("archive", step.number)
-
-
-def load_accounts(store: Store) -> list[LoadAccount]:
-    """The accounts of all finished loads.
-
-    A drop without on-date rows has none, so a misdated file does not use up its date.
-    """
-    return [
-        LoadAccount(
-            date.fromisoformat(day),
-            table,
-            datetime.fromisoformat(moment),
-            *(tallies[f"{count} {day}"] for count in _COUNTS),
-        )
-        for step in store.steps("load")
-        for day, moment in step.notes["load_times"].items()
-        for table, tallies in step.tallies.items()
-        if tallies.get(f"read {day}")
-    ]
+def load_writes(
+    store: Store, delivery: Delivery, load_time: datetime | None, targets: Sequence[Target] = TARGETS
+) -> list[Write]:
+    """What the delivery adds to each table. The plans do not grow with the number of its dates."""
+    on_date = on_date_rows(delivery.rows.where(~F.col("malformed")), delivery.suffix)
+    days = {"days": F.collect_set("drop_date").cast("array<string>")}
+    writes = []
+    for target in targets:
+        rows = target_rows(on_date, target).withColumn("start_dt", run_time_column(load_time, "drop_date"))
+        table = _with_origin(target.table)
+        writes.append(Write(table, rows, table.quarantine, days))
+
+    reason = refusal_reason(list(FACT_TARGET.sources.values()), suffix=delivery.suffix)
+    judged = delivery.rows.withColumn("reason", F.when(F.col("malformed"), "malformed").otherwise(reason))
+    refused = dated_rows(judged.where(F.isnotnull("reason")), delivery.suffix)
+    writes += [Write(REFUSED_ROWS, refused), *delivery.rejects]
+
+    loads = loads_by_date(store)
+    if repeated := {str(day): loads[day][0].number for day in loads and loads.keys() & delivery.dates()}:
+        return [_without_loaded(store, write, repeated.keys(), min(repeated.values())) for write in writes]
+    return writes
 
 
-def loaded_drops(store: Store) -> dict[date, list[LoadAccount]]:
-    """The accounts of the drops that all five tables have, in date order."""
-    by_date: dict[date, list[LoadAccount]] = {}
-    for account in sorted(load_accounts(store)):
-        by_date.setdefault(account.drop_date, []).append(account)
-    return {day: accounts for day, accounts in by_date.items() if len(accounts) == len(TARGETS)}
+def commit_load(store: Store, delivery: Delivery, load_time: datetime | None, writes: Sequence[Write]) -> Step:
+    """Publish the writes, and note the delivery's files for ``archive_loaded``."""
+    for name, problem in delivery.unreadable.items():
+        log.warning("Refused %s, which is not a readable transaction workbook: %s", name, problem)
+    # A large drop has too many names for the journal, which every later run reads.
+    file_list = f"{new_folder('_loaded_files')}/names.json" if delivery.file_names else None
+    if file_list:
+        store.path(file_list).create_text(json.dumps(delivery.file_names))
+    notes = {"load_time": load_time and str(load_time), "file_list": file_list}
+    return store.commit("load", writes=writes, notes=notes)
 
 
-def _commit_load(
-    store: Store, writes: list[Write], load_times: Mapping[date, datetime], file_list: str | None = None
-) -> None:
-    times = {str(day): str(moment) for day, moment in load_times.items()}
-    store.commit("load", ",".join(times), writes, notes={"load_times": times, "file_list": file_list})
+def unarchived_loads(store: Store) -> list[Step]:
+    archived = {step.key for step in store.steps("archive")}
+    return [step for step in store.steps("load") if step.notes["file_list"] and str(step.number) not in archived]
 
 
-def _due_writes(
-    store: Store, on_date: DataFrame, load_times: Mapping[date, datetime], targets: Sequence[Target]
-) -> list[Write]:
-    done = {(account.drop_date, account.target) for account in load_accounts(store)}
-    writes = []
-    for target in targets:
-        if due := {day: moment for day, moment in load_times.items() if (day, target.table.name) not in done}:
-            writes.append(_target_write(on_date, target, due))
-    return writes
+def archive_loaded(store: Store, landing: LandingFolder) -> None:
+    """Archive the files of every finished load that has not had them archived yet."""
+    for step in unarchived_loads(store):
+        landing.archive(json.loads(store.path(step.notes["file_list"]).read_text()))
+        store.commit("archive", step.number)
 
 
-def _target_write(on_date: DataFrame, target: Target, load_times: Mapping[date, datetime]) -> Write:
-    stamps = " ".join(f"when date'{day}' then timestamp_ntz'{moment}'" for day, moment in load_times.items())
-    rows = target_rows(on_date.where(F.col("drop_date").isin(*map(day_literal, load_times))), target)
-    tallies = {
-        f"{name} {day}": F.expr(f"coalesce(sum(if(drop_date = date'{day}', {count}, 0)), 0)")
-        for day in load_times
-        for name, count in _COUNTS.items()
-    }
-    stamped = rows.withColumn("start_dt", F.expr(f"case drop_date {stamps} end"))
-    return Write(target.table, stamped, target.table.quarantine, tallies, redistribute=len(load_times) > 1)
+def loads_by_date(store: Store) -> dict[date, list[Step]]:
+    """The loads that brought new on-date rows, in date order. So a misdated file does not use up its date."""
+    loads: dict[date, list[Step]] = {}
+    for step in store.steps("load"):
+        for day in {day for tallies in step.tallies.values() for day in tallies.get("days", ())}:
+            loads.setdefault(date.fromisoformat(day), []).append(step)
+    return dict(sorted(loads.items()))
+
+
+def load_accounts(store: Store) -> DataFrame:
+    """What became of each drop's on-date rows in each table, as stored. Only ``rows_read`` counts repeats."""
+    stored = union_all(
+        store.read(_with_origin(table))
+        .select("drop_date", "copies")
+        .withColumns({"target": F.lit(target.table.name), "loaded": F.lit(table is target.table)})
+        for target in TARGETS
+        for table in (target.table, target.table.quarantine)
+    )
+    return (
+        stored.where(F.isnotnull("drop_date"))
+        .groupBy("drop_date", "target")
+        .agg(
+            F.sum("copies").alias("rows_read"),
+            F.count_if("loaded").alias("rows_loaded"),
+            F.count_if(~F.col("loaded")).alias("rows_rejected"),
+        )
+    )
+
+
+def _with_origin(table: Table) -> Table:
+    """The table with each loaded row's drop, and how often its delivery held it."""
+    return table.annotated(drop_date=DAY, copies=COUNT)
+
+
+def _without_loaded(store: Store, write: Write, days: Collection[str], first_load: int) -> Write:
+    """The write less the rows that its table and quarantine have gained since these days were first loaded."""
+    is_facts = write.table.name == FACTS.name
+    earlier = union_all(
+        store.read(write.table, store.parts(table, days.__contains__ if is_facts else None, after=first_load - 1))
+        for table in filter(None, (write.table, write.quarantine))
+    )
+    if is_facts:
+        # Upkeep may have rewritten them without their origin.
+        earlier = earlier.withColumn("drop_date", day_of("trans_date"))
+    # As a struct, in which nulls are equal.
+    values = F.struct(*(name for name in write.table.columns if name not in ("start_dt", "copies")))
+    known = earlier.select(values.alias("_values")).distinct()
+    return replace(write, rows=write.rows.withColumn("_values", values).join(known, "_values", "left_anti"))

@@ -16,8 +16,8 @@ from nightledger.sources.store import Step, Store, Write
 
 def merge_staging(
     store: Store, key: object, dimensions: Sequence[Dimension] = DIMENSIONS, policy: MergePolicy = STANDARD
-) -> Step:
-    """Merge the staging tables into their histories, once per ``key``.
+) -> Step | None:
+    """Merge the staging tables into their histories, if anything was staged since the last merge.
 
     Staging is never emptied, but a row that went through one merge cannot be a change in the next.
     So only the folders staged since are read, and a night's work does not grow with the years.
@@ -27,28 +27,28 @@ def merge_staging(
         merges = [step.number for step in store.steps("merge") if dimension.name in step.notes["versions"]]
         if unmerged := store.parts(dimension.staging, after=max(merges, default=0)):
             staged[dimension] = store.read(dimension.staging, unmerged)
-    return merge_rows(store, "merge", key, staged, policy)
+    return merge_rows(store, "merge", key, staged, policy) if staged else None
 
 
 def merge_rows(
     store: Store, kind: str, key: object, staged: Mapping[Dimension, DataFrame], policy: MergePolicy
 ) -> Step:
-    """Merge rows into histories as one step, unless it has finished before.
+    """Merge rows into histories as one step.
 
-    Only open rows are written again; closed ones stay in the folder of the merge that closed them.
-    Closing and adding are one write, so no reader meets a key between its versions.
+    Only open rows are written again, and only those of a history that has changes; closed ones stay
+    in the folder of the merge that closed them. Closing and adding are one write, so no reader meets
+    a key between its versions.
     """
-    if step := store.finished(kind, key):
-        return step
 
-    def prepare(dimension: Dimension) -> tuple[Write, int]:
+    def find_versions(dimension: Dimension) -> tuple[DataFrame, int]:
         # Finding the versions is the costly part, and both the closing and the adding need them.
-        found = policy.new_versions(staged[dimension], store.read(dimension.history), dimension)
-        versions, count = materialize_counted(found)
-        open_rows = store.read(dimension.history, open_parts(store, dimension))
-        return Write(dimension.history, with_versions(open_rows, versions, dimension, policy)), count
-
-    prepared = side_by_side(store.spark, prepare, staged)
-    counts = {dimension.name: count for dimension, (_, count) in zip(staged, prepared)}
-    replaced = [part for dimension in staged for part in open_parts(store, dimension)]
-    return store.commit(kind, key, [write for write, _ in prepared], release=replaced, notes={"versions": counts})
+        return materialize_counted(policy.new_versions(staged[dimension], store.read(dimension.history), dimension))
+
+    writes, replaced, counts = [], [], {}
+    for dimension, (versions, count) in zip(staged, side_by_side(store.spark, find_versions, staged)):
+        counts[dimension.name] = count
+        if count:
+            open_rows = store.read(dimension.history, open_parts(store, dimension))
+            writes.append(Write(dimension.history, with_versions(open_rows, versions, dimension, policy)))
+            replaced += open_parts(store, dimension)
+    return store.commit(kind, key, writes, release=replaced, notes={"versions": counts})

@@ -1,7 +1,8 @@
-"""The nightly run: load a drop, archive its files, merge the histories, append the report.
+"""The nightly run: load a drop, archive its files, merge the histories, store the report.
 
 Each step is published whole and recorded, so a run that is started again picks up at the first
-step that has not finished.
+step that has not finished. Further files of the last loaded date get a run of their own, whose
+report replaces the date's earlier one. ``run_day_only`` is passed on to the report.
 """
 
 from __future__ import annotations
@@ -13,10 +14,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from nightledger.plans.loading import archive_loaded, load_files, loaded_drops, usual_run_time
+from nightledger.plans.loading import archive_loaded, load_files, loads_by_date, usual_run_time
 from nightledger.plans.merging import merge_staging
 from nightledger.plans.reporting import report_of, write_report
-from nightledger.schemas import FACTS, REPORT
+from nightledger.schemas import DIMENSIONS, FACTS, REPORT
 from nightledger.sources.landing import LandingFolder
 from nightledger.sources.store import Store
 
@@ -24,11 +25,11 @@ log = logging.getLogger(__name__)
 
 
 class DropRefused(Exception):
-    """The drop that was asked for cannot be run."""
+    """The drop that was asked for, or a file of it, cannot be run."""
 
 
 class RunRecord(NamedTuple):
-    """How many rows one finished run added."""
+    """How many rows the finished runs of one date added, and how many its report has."""
 
     run_date: date
     facts_loaded: int
@@ -38,85 +39,101 @@ class RunRecord(NamedTuple):
 
 
 def run_day(
-    store: Store, landing: LandingFolder, drop_date: date, run_time: datetime, allow_empty: bool = False
+    store: Store,
+    landing: LandingFolder,
+    drop_date: date,
+    run_time: datetime,
+    allow_empty: bool = False,
+    run_day_only: bool = False,
 ) -> DataFrame:
-    """Run one drop from end to end and return its report. Running it again changes nothing.
+    """Run the waiting files of one date from end to end and return its report. Doing so again changes nothing.
 
-    A date without files is refused unless ``allow_empty``, since its drop could not be loaded later.
+    A date that has never had a file is refused unless ``allow_empty``. Unreadable files are refused
+    by name, after the others have run.
     """
-    if drop_date in loaded_drops(store) or store.finished("report", drop_date):
-        archive_loaded(store, landing)
-    else:
-        if drop_date <= (last := last_loaded(store)):
-            raise DropRefused(f"the drop of {drop_date} is not newer than the last one loaded, of {last}")
-        if not allow_empty and drop_date not in landing.drops():
-            raise DropRefused(f"{landing.folder} holds no drop of {drop_date}")
-        finish_loaded_drops(store)
-        load_files(store, landing, {drop_date: run_time})
-    return finish_day(store, drop_date, run_time)
-
-
-def finish_day(store: Store, run_date: date, run_time: datetime) -> DataFrame:
-    """Do what is left of a run whose drop is loaded, and return its report."""
-    merge_staging(store, run_date)
-    write_report(store, run_date, run_time)
+    archive_loaded(store, landing)
+    finish_loaded_drops(store, run_day_only)
+    files, reported, last = landing.drops().get(drop_date, []), store.finished("report", drop_date), last_loaded(store)
+    if reported and not files and (drop_date < last or not allow_empty):
+        return report_of(store, drop_date)
+    if drop_date < last:
+        raise DropRefused(f"the drop of {drop_date} is older than the last one loaded, of {last}")
+    if not files and not allow_empty:
+        raise DropRefused(f"{landing.folder} holds no drop of {drop_date}")
+
+    unreadable = load_files(store, landing, files, run_time)
+    finish_loaded_drops(store, run_day_only)
+    if unreadable:
+        raise DropRefused(f"not readable as transaction workbooks: {', '.join(unreadable)}")
+    return finish_day(store, drop_date, run_time, run_day_only)
+
+
+def finish_day(store: Store, run_date: date, run_time: datetime, run_day_only: bool = False) -> DataFrame:
+    """Do what is left of the run at this time, whose drop is loaded, and return the date's report."""
+    reports = [step for step in store.steps("report") if step.key == str(run_date)]
+    loaded_at = max((step.number for step in loads_by_date(store).get(run_date, [])), default=0)
+    if all(step.notes["run_time"] != str(run_time) for step in reports) or reports[-1].number < loaded_at:
+        merge_staging(store, run_date)
+        write_report(store, run_date, run_time, run_day_only)
     return report_of(store, run_date)
 
 
-def catch_up(store: Store, landing: LandingFolder) -> None:
-    """Finish what an earlier call left, then run every waiting drop in date order, if there is any."""
-    settle(store, landing)
-    for drop_date in waiting_drops(store, landing.drops()):
-        load_files(store, landing, {drop_date: usual_run_time(drop_date)})
-        finish_loaded_drops(store)
+def catch_up(store: Store, landing: LandingFolder, run_day_only: bool = False) -> None:
+    """Finish what an earlier call left, then run all waiting files in date order, if there are any."""
+    settle(store, landing, run_day_only)
+    for files in waiting_drops(store, landing.drops()).values():
+        load_files(store, landing, files)
+        finish_loaded_drops(store, run_day_only)
 
 
-def settle(store: Store, landing: LandingFolder) -> None:
+def settle(store: Store, landing: LandingFolder, run_day_only: bool = False) -> None:
     """Leave nothing half done: merge the staging that the warehouse began with, and finish stopped runs."""
     archive_loaded(store, landing)
-    if not loaded_drops(store):
+    if not loads_by_date(store):
         merge_staging(store, "opening")
-    finish_loaded_drops(store)
+    finish_loaded_drops(store, run_day_only)
 
 
-def finish_loaded_drops(store: Store) -> None:
-    """Finish the run of each loaded drop that lacks its report. A drop without on-date rows has no run."""
-    reported = {step.key for step in store.steps("report")}
-    for drop_date, (account, *_) in loaded_drops(store).items():
-        if str(drop_date) not in reported:
-            finish_day(store, drop_date, account.load_time)
+def finish_loaded_drops(store: Store, run_day_only: bool = False) -> None:
+    """Finish the run of each date that has loaded rows since its report. Files without new on-date rows have no run."""
+    reported_at = {step.key: step.number for step in store.steps("report")}
+    for drop_date, (*_, load) in loads_by_date(store).items():
+        if reported_at.get(str(drop_date), 0) < load.number:
+            run_time = datetime.fromisoformat(load.notes["load_time"] or str(usual_run_time(drop_date)))
+            finish_day(store, drop_date, run_time, run_day_only)
 
 
 def waiting_drops(store: Store, drops: Mapping[date, list[str]]) -> dict[date, list[str]]:
-    """The drops that are newer than the last one loaded. The others are refused with a warning.
+    """The files of the last loaded date and of later ones. Older files are refused with a warning.
 
     An older drop would put outdated attributes on top of the histories. Its transactions can still
     be taken in with ``fact_upkeep.upsert_late_drops``.
     """
     last = last_loaded(store)
     for drop_date, files in drops.items():
-        if drop_date <= last:
+        if drop_date < last:
             log.warning("Refused %d file(s) of %s: the last drop loaded is of %s", len(files), drop_date, last)
-    return {drop_date: files for drop_date, files in sorted(drops.items()) if drop_date > last}
+    return {drop_date: files for drop_date, files in sorted(drops.items()) if drop_date >= last}
 
 
 def last_loaded(store: Store) -> date:
-    """The newest date that the warehouse has a drop or a report of; ``date.min`` if there is none."""
+    """The newest date that the warehouse has a drop or a nightly report of; ``date.min`` if there is none."""
     dated = [date.fromisoformat(step.key) for kind in ("create", "report") for step in store.steps(kind) if step.key]
-    return max([*dated, *loaded_drops(store)], default=date.min)
+    return max([*dated, *loads_by_date(store)], default=date.min)
 
 
 def run_log(store: Store) -> list[RunRecord]:
-    """One record per finished run of a drop, in date order."""
-    merges, reports = ({step.key: step for step in store.steps(kind)} for kind in ("merge", "report"))
-    return [
-        RunRecord(
-            drop_date,
-            facts_loaded=sum(account.rows_loaded for account in accounts if account.target == FACTS.name),
-            rows_staged=sum(account.rows_loaded for account in accounts if account.target != FACTS.name),
-            versions_added=sum(merges[key].notes["versions"].values()),
-            report_rows=reports[key].tallies[REPORT.name]["stored"],
+    """One record per date whose drop has run, in date order. A load of several dates counts for the first."""
+    merges, reports = store.steps("merge"), {step.key: step for step in store.steps("report")}
+    records, counted = [], set()
+    for drop_date, loads in loads_by_date(store).items():
+        tallies = [load.tallies for load in loads if load.number not in counted]
+        counted.update(load.number for load in loads)
+        facts, *staged = (
+            sum(each[table.name]["stored"] for each in tallies if table.name in each)
+            for table in (FACTS, *(dimension.staging for dimension in DIMENSIONS))
         )
-        for drop_date, accounts in loaded_drops(store).items()
-        if (key := str(drop_date)) in merges and key in reports
-    ]
+        versions = sum(sum(step.notes["versions"].values()) for step in merges if step.key == str(drop_date))
+        if report := reports.get(str(drop_date)):
+            records.append(RunRecord(drop_date, facts, sum(staged), versions, report.tallies[REPORT.name]["stored"]))
+    return records

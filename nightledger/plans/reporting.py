@@ -1,40 +1,139 @@
-"""The report step: append one day's findings to the report table."""
+"""The report step: store a day's findings, and replace them when the day's facts have changed."""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from nightledger.fraud.report import findings
-from nightledger.functions.times import day_literal
+from nightledger.fraud import report
+from nightledger.functions.times import day_of
+from nightledger.plans.loading import run_time_column
 from nightledger.plans.warehouse import open_histories, quarantining_nulls
-from nightledger.schemas import DAY, FACTS, REPORT
-from nightledger.sources.store import Step, Store
+from nightledger.schemas import BY_RUN_DAY, COUNT, DAY, FACTS, REPORT, TEXT, Table
+from nightledger.sources.store import Part, Step, Store, Write
 
 DATED_REPORT = REPORT.annotated(run_date=DAY)
 
+# The findings that lead to no client, with what it takes to follow them up.
+UNNAMED_FINDINGS = replace(
+    DATED_REPORT.quarantine.annotated(**dict.fromkeys(report.TRACE, TEXT)), partitioning=BY_RUN_DAY
+)
+
+# What each report was made from: the number of fact rows, and the sum of their hashes.
+REPORT_INPUTS = Table("report_inputs", {"run_date": DAY, "facts": COUNT, "checksum": TEXT}, BY_RUN_DAY)
+
 
 def write_report(store: Store, run_date: date, run_time: datetime, run_day_only: bool = False) -> Step:
-    """Append the findings of all four rules as one step, once per run date.
+    """Store the findings of all four rules in one step, in place of any that the date had.
+
+    Findings that name no client go to ``UNNAMED_FINDINGS``. Only the facts from the eve of the run
+    date on are read.
+    """
+    facts = store.read(FACTS, store.parts(FACTS, lambda day: day >= str(_eve(run_date))))
+    found = report.traced_findings(facts, open_histories(store), run_date)
+    return _replace_reports(store, run_date, [run_date], found, run_time, [run_date] if run_day_only else [])
+
+
+def report_days(
+    store: Store, days: Sequence[date], run_time: datetime | None = None, own_days: Collection[date] = ()
+) -> None:
+    """Store or replace the reports of many days, in one step and one pass over their facts.
+
+    Each is made from its day and the last hour of the eve, and stamped by default with its usual run
+    time. Those of ``own_days`` leave out findings of the eve.
+    """
+    if days:
+        found = report.findings_by_day(_inputs(store, days), open_histories(store), max(days))
+        _replace_reports(store, "", days, found, run_time, own_days)
+
+
+def report_unreported_days(store: Store) -> None:
+    """Give every day that has facts but no report its first one."""
+    days = {day for (day,) in store.read(FACTS).select(day_of("trans_date")).distinct().collect()}
+    report_days(store, sorted(days - _latest_reports(store).keys()))
+
 
-    Findings that name no client go to the report's quarantine. Only the facts from the eve of the
-    run date on are read.
+def outdated_days(store: Store) -> list[date]:
+    """The reported days whose facts are no longer those that their report was made from.
+
+    Only days whose folders have changed are read. Reports outlive the retention of their facts.
     """
-    if step := store.finished("report", run_date):
-        return step
-    eve = str(run_date - timedelta(days=1))
-    facts = store.read(FACTS, store.parts(FACTS, lambda day: day >= eve))
-    found = findings(facts, open_histories(store), run_date, run_time, run_day_only=run_day_only)
-    write = quarantining_nulls(DATED_REPORT, found.withColumn("run_date", day_literal(run_date)))
-    return store.commit("report", run_date, [write])
+    retained_after = max((day for step in store.steps("retention") for day in step.key.split(",")), default="")
+    touched = [
+        day
+        for day, step in _latest_reports(store).items()
+        if str(_eve(day)) > retained_after
+        and (_folders(store, [day], step.number) or len(_folders(store, [day])) != step.notes["folders"][str(day)])
+    ]
+    if not touched:
+        return []
+    then = store.read(REPORT_INPUTS, _of_days(store, REPORT_INPUTS, touched))
+    different = set(then.collect()) ^ set(_checksums(store, touched).collect())
+    return sorted({row.run_date for row in different})
+
+
+def reissue(store: Store, run_time: datetime) -> list[date]:
+    """Replace the reports of all ``outdated_days`` together, and return those days. Other reports are not touched."""
+    days, reports = outdated_days(store), _latest_reports(store)
+    report_days(store, days, run_time, [day for day in days if str(day) in reports[day].notes["own_days"]])
+    return days
 
 
 def report_of(store: Store, run_date: date) -> DataFrame:
-    """The stored report rows of one run."""
-    return store.read(REPORT, store.parts(REPORT, lambda day: day == str(run_date)))
+    """The stored report rows of one date."""
+    return store.read(REPORT, _of_days(store, REPORT, [run_date]))
 
 
 def all_reports(store: Store) -> DataFrame:
-    """The stored report rows of all runs, each with its ``run_date``."""
+    """The stored report rows of all dates, each with its ``run_date``."""
     return store.read(DATED_REPORT).select("run_date", *REPORT.columns)
+
+
+def _replace_reports(
+    store: Store,
+    key: object,
+    days: Sequence[date],
+    found: DataFrame,
+    run_time: datetime | None,
+    own_days: Collection[date],
+) -> Step:
+    found = found.where(~F.col("run_date").isin(list(own_days)) | (day_of("fraud_dt") == F.col("run_date")))
+    stamped = quarantining_nulls(DATED_REPORT, found.withColumn("report_dt", run_time_column(run_time, "run_date")))
+    writes = [replace(stamped, quarantine=UNNAMED_FINDINGS), Write(REPORT_INPUTS, _checksums(store, days))]
+    old = [part for table in (REPORT, UNNAMED_FINDINGS, REPORT_INPUTS) for part in _of_days(store, table, days)]
+    notes = {
+        "run_time": str(run_time),
+        "folders": {str(day): len(_folders(store, [day])) for day in days},
+        "own_days": [str(day) for day in own_days],
+    }
+    return store.commit("report", key, writes, release=old, notes=notes)
+
+
+def _latest_reports(store: Store) -> dict[date, Step]:
+    return {date.fromisoformat(day): step for step in store.steps("report") for day in step.notes["folders"]}
+
+
+def _inputs(store: Store, days: Sequence[date]) -> DataFrame:
+    return report.inputs_by_day(store.read(FACTS, _folders(store, days)), days)
+
+
+def _checksums(store: Store, days: Sequence[date]) -> DataFrame:
+    checksum = F.sum(F.xxhash64(*FACTS.columns).cast("decimal(20)")).cast("string")
+    return _inputs(store, days).groupBy("run_date").agg(F.count("*").alias("facts"), checksum.alias("checksum"))
+
+
+def _folders(store: Store, days: Sequence[date], after: int = 0) -> list[Part]:
+    """The folders of facts that the reports of these days draw on."""
+    return _of_days(store, FACTS, [*days, *map(_eve, days)], after)
+
+
+def _of_days(store: Store, table: Table, days: Sequence[date], after: int = 0) -> list[Part]:
+    return store.parts(table, set(map(str, days)).__contains__, after)
+
+
+def _eve(day: date) -> date:
+    return day - timedelta(days=day > date.min)

@@ -30,7 +30,8 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument("data_dir", help="a folder of <table>.parquet files")
         own.add_argument("--output", help="a new folder for the whole result; without it, the first rows are shown")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            parse = date.fromisoformat if isinstance(parameter.default, date) else type(parameter.default)
+            kind = type(parameter.default)
+            parse = kind.fromisoformat if issubclass(kind, date) else kind
             flag = "--" + parameter.name.replace("_", "-")
             own.add_argument(flag, type=parse, default=parameter.default, help="by default %(default)s")
     return parser

@@ -2,35 +2,42 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.functions.drop_names import WORKBOOK_SUFFIX
 from nightledger.operators import deliveries
-from nightledger.plans import loading
-from nightledger.queries.common import EXPORT_DATE, records_frame, scratch_landing, scratch_store
-from nightledger.schemas import DROP_LINES, DROP_ROWS, TERMINALS, TEXT
+from nightledger.plans import loading, reconciling
+from nightledger.queries.common import EXPORT_DATE, scratch_landing, scratch_store
+from nightledger.schemas import DROP_LINES, DROP_ROWS, DROP_WORKBOOKS, TERMINALS, TEXT
 from nightledger.sources import bulk_text, text_drops
 from nightledger.sources.exports import Export
-from nightledger.sources.landing import TextLanding
+from nightledger.sources.landing import Delivery, TextLanding, WorkbookLanding
 from nightledger.sources.scratch import cached, scratch_folder
-from nightledger.sources.store import Store, Write
+from nightledger.sources.store import Write
 
 
 def load_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every drop of the landing folder, archive its files, and count its rows per table."""
     store, landing = scratch_store(spark), scratch_landing(Export(spark, data_dir))
-    loading.load_files(store, landing, {day: loading.usual_run_time(day) for day in landing.drops()})
-    return _accounts(store)
+    loading.load_files(store, landing, [name for files in landing.drops().values() for name in files])
+    return loading.load_accounts(store)
 
 
 def load_text_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the good records of the text drops into the five tables, and count their rows per table."""
+    """Load the good records of the text drops, quarantine the others, and count the rows per table."""
     store, lines = scratch_store(spark), text_drops.without_headers(Export(spark, data_dir).read(DROP_LINES))
+    rejects = [Write(text_drops.REJECTED_LINES, text_drops.bad_records(lines))]
     with cached(text_drops.good_records(lines)) as rows:
-        loading.load_rows(store, rows, _load_times(lines, TextLanding.suffix), suffix=TextLanding.suffix)
-    return _accounts(store)
+        loading.load(store, Delivery.of(rows, TextLanding.suffix, rejects))
+    return loading.load_accounts(store)
+
+
+def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a landing folder of workbooks, and account for every file and for every row in it."""
+    landing = WorkbookLanding(spark, scratch_folder(spark, "landing"))
+    landing.deliver(Export(spark, data_dir).read(DROP_WORKBOOKS))
+    return reconciling.reconcile(scratch_store(spark), landing)
 
 
 def on_date_drop_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,14 +104,5 @@ def bulk_text_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load(spark: SparkSession, data_dir: str, target: deliveries.Target) -> DataFrame:
     store, rows = scratch_store(spark), Export(spark, data_dir).read(DROP_ROWS)
-    loading.load_rows(store, rows, _load_times(rows), targets=[target])
+    loading.load(store, Delivery.of(rows), targets=[target])
     return store.read(target.table)
-
-
-def _load_times(delivered: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> dict[date, datetime]:
-    return {day: loading.usual_run_time(day) for day in loading.drop_dates(delivered, suffix)}
-
-
-def _accounts(store: Store) -> DataFrame:
-    columns = "drop_date date, target string, rows_read bigint, rows_loaded bigint, rows_rejected bigint"
-    return records_frame(store.spark, loading.load_accounts(store), columns)

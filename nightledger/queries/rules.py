@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.fraud import patterns, report
-from nightledger.plans import merging, reporting
+from nightledger.plans import fact_upkeep, merging, reporting
 from nightledger.plans.loading import usual_run_time
 from nightledger.plans.warehouse import open_histories
 from nightledger.queries.common import EXPORT_DATE, scratch_warehouse
-from nightledger.schemas import FACTS, REPORT
+from nightledger.schemas import DROP_ROWS, FACTS
 from nightledger.sources.exports import Export
 from nightledger.sources.store import Store
 
@@ -47,8 +47,9 @@ def fraud_report_own_day(spark: SparkSession, data_dir: str, run_date: date = EX
 
 
 def unnamed_findings(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
-    """The time and rule of each finding that the report quarantined because it leads to no client."""
-    return _reported(Export(spark, data_dir), run_date).read(REPORT.quarantine).select("fraud_dt", "fraud_type")
+    """The findings that the report quarantined because they lead to no client, with transaction, card and account."""
+    quarantined = _reported(Export(spark, data_dir), run_date).read(reporting.UNNAMED_FINDINGS)
+    return quarantined.select("fraud_dt", "fraud_type", *report.TRACE)
 
 
 def report_restatement(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
@@ -61,6 +62,18 @@ def report_restatement(spark: SparkSession, data_dir: str, run_date: date = EXPO
     return report.differences(before, after)
 
 
+def reissue_outdated_reports(
+    spark: SparkSession, data_dir: str, run_time: datetime = datetime(2020, 5, 6, 12)
+) -> DataFrame:
+    """Report every stored day, merge late and corrected transactions in, and replace the reports they outdate."""
+    export = Export(spark, data_dir)
+    store = scratch_warehouse(export)
+    reporting.report_unreported_days(store)
+    fact_upkeep.upsert_deliveries(store, export.read(DROP_ROWS))
+    reporting.reissue(store, run_time)
+    return reporting.all_reports(store)
+
+
 def _reported(export: Export, run_date: date, run_day_only: bool = False) -> Store:
     store = scratch_warehouse(export)
     reporting.write_report(store, run_date, usual_run_time(run_date), run_day_only)

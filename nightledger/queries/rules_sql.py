@@ -1,6 +1,7 @@
 """DuckDB statements of the results in ``rules``."""
 
-from nightledger.queries.common_sql import COLUMNS, FULL_NAME, open_rows, with_tables
+from nightledger.queries.common_sql import COLUMNS, FACT_COLUMNS, FULL_NAME, open_rows, with_tables
+from nightledger.queries.facts_sql import FACT_UPSERT_LATE_ROWS
 from nightledger.queries.histories_sql import merged
 
 GIVEN = {"facts": "fact_transactions", **{dimension: f"dim_{dimension}_hist" for dimension in COLUMNS}}
@@ -14,9 +15,9 @@ LAST_FOUR = """
     list(oper_result) OVER four AS results, list(amt) OVER four AS amounts, list(trans_date) OVER four AS times"""
 
 
-def findings(day="2020-05-02", tables=GIVEN):
+def findings(day="2020-05-02", tables=GIVEN, further="", midnight=None):
     """All four rules: each yields flagged times and accounts, which are then given their clients."""
-    midnight = f"TIMESTAMP '{day}'"
+    midnight = midnight or f"TIMESTAMP '{day}'"
     return f"""(
         WITH holders AS (
             SELECT account_num, valid_to, passport_valid_to, passport_num AS passport, fio, phone
@@ -26,21 +27,27 @@ def findings(day="2020-05-02", tables=GIVEN):
             SELECT used.*, card.card_num AS known_card, account_num
             FROM {tables["facts"]} used LEFT JOIN {open_rows(tables["cards"])} card ON used.card_num = card.card_num
         ), hops AS (
-            SELECT trans_date, account_num, '3' AS fraud_type
+            SELECT trans_date, trans_id, card_num, account_num, '3' AS fraud_type
             FROM uses LEFT JOIN {open_rows(tables["terminals"])} ON terminal = terminal_id
             WHERE trans_date > {midnight} - INTERVAL 1 HOUR
-            WINDOW in_time AS (PARTITION BY account_num ORDER BY trans_date, trans_id, terminal_city NULLS FIRST)
+            WINDOW in_time AS (
+                PARTITION BY account_num ORDER BY trans_date, trans_id, terminal_city NULLS FIRST, card_num
+            )
             QUALIFY lag(terminal_city) OVER in_time <> terminal_city
                 AND lag(trans_date) OVER in_time > trans_date - INTERVAL 1 HOUR
         ), probes AS (
-            SELECT trans_date, account_num, '4' AS fraud_type, {LAST_FOUR}
+            SELECT trans_date, trans_id, card_num, account_num, '4' AS fraud_type, {LAST_FOUR}
             FROM uses WHERE trans_date > {midnight} - INTERVAL 20 MINUTE
-            WINDOW four AS (PARTITION BY known_card ORDER BY trans_date, trans_id, amt, oper_result ROWS 3 PRECEDING)
+            WINDOW four AS (
+                PARTITION BY known_card ORDER BY trans_date, trans_id, amt, oper_result, card_num ROWS 3 PRECEDING
+            )
             QUALIFY {ENDS_PROBE}
         ), of_the_day AS (
-            SELECT trans_date, holders.* FROM uses JOIN holders USING (account_num) WHERE trans_date::DATE = {midnight}
+            SELECT trans_date, trans_id, card_num, holders.*
+            FROM uses JOIN holders USING (account_num) WHERE trans_date::DATE = {midnight}
         )
-        SELECT trans_date AS fraud_dt, passport, fio, phone, fraud_type, {midnight} + INTERVAL 27 HOUR AS report_dt
+        SELECT trans_date AS fraud_dt, passport, fio, phone, fraud_type, {midnight} + INTERVAL 27 HOUR AS report_dt,
+            {further}
         FROM (
             SELECT *, '1' AS fraud_type FROM of_the_day WHERE passport_valid_to < trans_date
             UNION ALL BY NAME SELECT *, '2' AS fraud_type FROM of_the_day WHERE valid_to < trans_date
@@ -60,7 +67,9 @@ FRAUD_TWO_CITIES = f"SELECT * FROM {findings()} WHERE fraud_type = '3'"
 FRAUD_AMOUNT_PROBING = f"SELECT * FROM {findings()} WHERE fraud_type = '4'"
 FRAUD_REPORT = report()
 FRAUD_REPORT_OWN_DAY = f"SELECT * FROM ({FRAUD_REPORT}) WHERE fraud_dt::DATE = DATE '2020-05-02'"
-UNNAMED_FINDINGS = f"SELECT fraud_dt, fraud_type FROM {findings()} WHERE passport IS NULL"
+UNNAMED_FINDINGS = f"""
+    SELECT fraud_dt, fraud_type, trans_id, card_num, account_num
+    FROM {findings(further="trans_id, card_num, account_num")} WHERE passport IS NULL"""
 
 MERGED_HISTORIES = {f"merged_{dimension}": merged(dimension) for dimension in COLUMNS}
 REPORT_AFTER_MERGE = report(tables={**GIVEN, **{dimension: f"merged_{dimension}" for dimension in COLUMNS}})
@@ -73,3 +82,23 @@ REPORT_RESTATEMENT = with_tables(
     FROM (SELECT *, 'before' AS side FROM ({FRAUD_REPORT}) UNION ALL SELECT *, 'after' FROM ({REPORT_AFTER_MERGE}))
     GROUP BY ALL HAVING rows_before <> rows_after""",
 )
+
+_BY_DAY = """
+    FROM days JOIN {} ON trans_date > run_date - INTERVAL 1 HOUR AND trans_date < run_date + INTERVAL 1 DAY"""
+_OWN_INPUT = {**GIVEN, "facts": f"(SELECT {FACT_COLUMNS} FROM later WHERE later.run_date = days.run_date)"}
+
+REISSUE_OUTDATED_REPORTS = with_tables(
+    {
+        "days": "SELECT DISTINCT trans_date::DATE AS run_date FROM fact_transactions",
+        "changed": f"SELECT {FACT_COLUMNS} FROM ({FACT_UPSERT_LATE_ROWS})",
+        "earlier": _BY_DAY.format("fact_transactions"),
+        "later": _BY_DAY.format("changed"),
+        "different": "(FROM earlier EXCEPT ALL FROM later) UNION ALL (FROM later EXCEPT ALL FROM earlier)",
+    },
+    f"""
+    SELECT * REPLACE (
+        if(run_date IN (SELECT run_date FROM different), TIMESTAMP '2020-05-06 12:00:00', report_dt) AS report_dt
+    )
+    FROM days, LATERAL {findings(tables=_OWN_INPUT, midnight="days.run_date::TIMESTAMP")}
+    WHERE passport IS NOT NULL""",
+)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date, timedelta
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nightledger.plans import catalog, nightly, reporting, warehouse
-from nightledger.plans.loading import usual_run_time
+from nightledger.operators.joins import union_all
+from nightledger.plans import catalog, fact_upkeep, merging, nightly, reporting, warehouse
+from nightledger.plans.loading import load_files, usual_run_time
 from nightledger.queries.common import EXPORT_DATE, scratch_landing, scratch_store, scratch_warehouse
 from nightledger.schemas import DATA_TABLES
 from nightledger.sources.exports import Export
 from nightledger.sources.scratch import materialize
+from nightledger.sources.store import Store
 
 
 def daily_run(spark: SparkSession, data_dir: str, last_loaded: date = EXPORT_DATE) -> DataFrame:
@@ -38,11 +43,45 @@ def resume_stopped_run(spark: SparkSession, data_dir: str, run_date: date = EXPO
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the ten tables and four change views, move the export in, and list what the catalog then shows."""
-    export, store, database = Export(spark, data_dir), scratch_store(spark), f"nightledger_{uuid4().hex}"
+    export, store = Export(spark, data_dir), scratch_store(spark)
+    with _published(store, export) as database:
+        objects = catalog.inventory(spark, database)
+        return materialize(objects.select("object_name", "kind", "column_names", "row_count"))
+
+
+def live_sql_catalog(spark: SparkSession, data_dir: str, last_loaded: date = EXPORT_DATE) -> DataFrame:
+    """What analysts read under the same SQL names after creation, a load, a merge, a report and retention."""
+    export, store, drop_date = Export(spark, data_dir), scratch_store(spark), last_loaded + timedelta(days=1)
+    landing, run_time = scratch_landing(export), usual_run_time(drop_date)
+    commands = {
+        "loaded": lambda own: load_files(own, landing, landing.drops().get(drop_date, []), run_time),
+        "merged": lambda own: merging.merge_staging(own, drop_date),
+        "reported": lambda own: reporting.write_report(own, drop_date, run_time),
+        "pruned": lambda own: fact_upkeep.drop_oldest_days(own, 2),
+    }
+
+    with _published(store, export) as database:
+
+        def read_by_name(stage: str) -> DataFrame:
+            objects = catalog.inventory(spark, database).drop("kind", "column_names")
+            return materialize(objects.select(F.lit(stage).alias("stage"), "*"))
+
+        stages = [read_by_name("created")]
+        for stage, command in commands.items():
+            # Each command opens the warehouse anew, and is told nothing of the catalog.
+            command(Store(spark, store.root))
+            stages.append(read_by_name(stage))
+    return union_all(stages)
+
+
+@contextmanager
+def _published(store: Store, export: Export) -> Iterator[str]:
+    """Create the warehouse from the export, and publish it in a new database for the length of the block."""
+    database = f"nightledger_{uuid4().hex}"
     warehouse.create(store, {table: export.read(table) for table in DATA_TABLES})
     try:
         catalog.publish(store, database)
-        return materialize(catalog.inventory(spark, database))
+        yield database
     finally:
         # A shared catalog would outlive the scratch folder that these tables point to.
-        spark.sql(f"drop database if exists {database} cascade")
+        store.spark.sql(f"drop database if exists {database} cascade")

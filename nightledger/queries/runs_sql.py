@@ -1,12 +1,12 @@
 """DuckDB statements of the results in ``runs``."""
 
-from nightledger.queries.common_sql import COLUMNS, FACT_COLUMNS, ON_DATE, with_tables
+from nightledger.queries.common_sql import COLUMNS, FACT_COLUMNS, ON_DATE, OPEN_END, with_tables
 from nightledger.queries.histories_sql import changes, merged
 from nightledger.queries.loads_sql import loaded_facts, staged
 from nightledger.queries.rules_sql import MERGED_HISTORIES, REPORT_AFTER_MERGE, report
 
 # SQL has no loop, so the statements about several runs cover drops of these dates only.
-WAITING_DAYS = ["2020-05-03", "2020-05-04", "2020-05-05", "2020-05-06"]
+WAITING_DAYS = ["2020-05-02", "2020-05-03", "2020-05-04", "2020-05-05", "2020-05-06"]
 
 
 def nights(days, first_history):
@@ -36,7 +36,8 @@ def for_waiting_days(statement):
     return with_tables({**MERGED_HISTORIES, **nights(WAITING_DAYS, "merged_{}")}, " UNION ALL ".join(runs))
 
 
-DAILY_RUN = with_tables(nights(WAITING_DAYS[:1], "dim_{}_hist"), "FROM report_1")
+NEXT_NIGHT = nights(["2020-05-03"], "dim_{}_hist")
+DAILY_RUN = with_tables(NEXT_NIGHT, "FROM report_1")
 CATCH_UP_RUNS = for_waiting_days("FROM report_{}".format)
 RESUME_STOPPED_RUN = with_tables(MERGED_HISTORIES, REPORT_AFTER_MERGE)
 
@@ -55,3 +56,30 @@ CREATE_WAREHOUSE = " UNION ALL ".join(
     f"SELECT '{name}' AS object_name, '{kind}' AS kind, '{names}' AS column_names, count(*) AS row_count FROM {rows}"
     for name, kind, names, rows in _objects()
 )
+
+
+def _objects_by_stage():
+    """For each stage and object: its rows, the column that dates them, and how to count the open ones."""
+    oldest_days = "SELECT DISTINCT trans_date::DATE FROM facts_1 ORDER BY 1 LIMIT 2"
+    for number, stage in enumerate(["created", "loaded", "merged", "reported", "pruned"]):
+        loaded, merges, reported, pruned = (int(number >= done) for done in (1, 2, 3, 4))
+        facts = f"(FROM facts_1 WHERE trans_date::DATE NOT IN ({oldest_days}))" if pruned else f"facts_{loaded}"
+        yield stage, "fact_transactions", facts, "trans_date", "NULL"
+        yield stage, "report", f"(FROM report_1 WHERE {reported} = 1)", "fraud_dt", "NULL"
+        for dimension in COLUMNS:
+            staging, history = f"staged_{dimension}_{loaded}", f"{dimension}_{merges}"
+            yield stage, f"stg_{dimension}", staging, "start_dt", "NULL"
+            yield stage, f"dim_{dimension}_hist", history, "start_dt", f"count(*) FILTER (end_dt::DATE = {OPEN_END})"
+            yield stage, f"{dimension}_update_view", changes(dimension, staging, history), "start_dt", "NULL"
+
+
+LIVE_SQL_CATALOG = with_tables(
+    NEXT_NIGHT,
+    " UNION ALL ".join(
+        f"""
+        SELECT '{stage}' AS stage, '{name}' AS object_name, count(*) AS row_count, ({opened})::BIGINT AS open_rows,
+            min({time}) AS earliest_dt, max({time}) AS latest_dt
+        FROM {rows}"""
+        for stage, name, rows, time, opened in _objects_by_stage()
+    ),
+)

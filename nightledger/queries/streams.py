@@ -11,17 +11,17 @@ from nightledger.queries.common import EXPORT_DATE, records_frame, scratch_landi
 from nightledger.schemas import DROP_ROWS, FACTS, TERMINALS
 from nightledger.sources.exports import Export
 from nightledger.streaming import declines, detectors, ingest
-from nightledger.streaming.replay import Replay
+from nightledger.streaming.replay import DAYS_AT_ONCE, Replay
 
 
 def stream_drop_folder(spark: SparkSession, data_dir: str, last_loaded: date = EXPORT_DATE) -> DataFrame:
-    """Watch the landing folder, run each drop that has arrived, and return the log of these runs."""
+    """Watch the landing folder, run each drop that has arrived, and return the log of the new days."""
     export = Export(spark, data_dir)
     store = scratch_warehouse(export, last_loaded=last_loaded)
     ingest.watch_landing(store, scratch_landing(export))
     return records_frame(
         spark,
-        run_log(store),
+        [record for record in run_log(store) if record.run_date > last_loaded],
         "run_date date, facts_loaded bigint, rows_staged bigint, versions_added bigint, report_rows bigint",
     )
 
@@ -33,10 +33,11 @@ def stream_fact_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(FACTS)
 
 
-def stream_terminal_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_terminal_history(spark: SparkSession, data_dir: str, days_at_once: int = DAYS_AT_ONCE) -> DataFrame:
     """The terminal history after a stream of staging loads was merged into it, load by load."""
     export = Export(spark, data_dir)
-    store, feed = scratch_warehouse(export, [TERMINALS.history]), Replay(export.read(TERMINALS.staging), "start_dt")
+    store = scratch_warehouse(export, [TERMINALS.history])
+    feed = Replay(export.read(TERMINALS.staging), "start_dt", days_at_once)
     while feed.deliver():
         ingest.follow_staging(store, feed.stream, TERMINALS)
     return store.read(TERMINALS.history)
@@ -49,20 +50,20 @@ def stream_expiry_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(detectors.EXPIRY_ALERTS)
 
 
-def stream_two_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_two_cities(spark: SparkSession, data_dir: str, days_at_once: int = DAYS_AT_ONCE) -> DataFrame:
     """The city changes within an hour found on the transaction stream, across batches and midnight."""
     export = Export(spark, data_dir)
-    return _detect(export, detectors.two_cities_detector(scratch_store(spark), export.histories))
+    return _detect(export, detectors.two_cities_detector(scratch_store(spark), export.histories), days_at_once)
 
 
-def stream_amount_probing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_amount_probing(spark: SparkSession, data_dir: str, days_at_once: int = DAYS_AT_ONCE) -> DataFrame:
     """The amount probing found on the transaction stream, across batches and midnight."""
-    return _detect(Export(spark, data_dir), detectors.probing_detector(scratch_store(spark)))
+    return _detect(Export(spark, data_dir), detectors.probing_detector(scratch_store(spark)), days_at_once)
 
 
-def stream_terminal_declines(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_terminal_declines(spark: SparkSession, data_dir: str, days_at_once: int = DAYS_AT_ONCE) -> DataFrame:
     """The sliding 20-minute windows in which a terminal declined at least three transactions."""
-    store, feed = scratch_store(spark), Replay(Export(spark, data_dir).read(FACTS), "trans_date")
+    store, feed = scratch_store(spark), Replay(Export(spark, data_dir).read(FACTS), "trans_date", days_at_once)
     while feed.deliver():
         if not feed.waiting_days:
             declines.end_feed(store, feed.last_day)
@@ -70,8 +71,8 @@ def stream_terminal_declines(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(declines.DECLINE_BURSTS)
 
 
-def _detect(export: Export, detector: detectors.SequenceDetector) -> DataFrame:
-    feed = Replay(export.read(FACTS), "trans_date")
+def _detect(export: Export, detector: detectors.SequenceDetector, days_at_once: int) -> DataFrame:
+    feed = Replay(export.read(FACTS), "trans_date", days_at_once)
     while feed.deliver():
         detector.follow(feed.stream)
     detector.close_last_day()

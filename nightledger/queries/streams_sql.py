@@ -21,7 +21,7 @@ def _run_record(night):
             {_growth(COLUMNS, night)} AS versions_added, (SELECT count(*) FROM report_{night}) AS report_rows"""
 
 
-STREAM_DROP_FOLDER = for_waiting_days(_run_record)
+STREAM_DROP_FOLDER = f"FROM ({for_waiting_days(_run_record)}) WHERE run_date > DATE '2020-05-02'"
 
 STREAM_FACT_INGEST = loaded_facts(f"(FROM {DELIVERED} WHERE is_workbook AND drop_date - trans_date::DATE IN (0, 1))")
 

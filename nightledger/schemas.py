@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -200,6 +201,7 @@ DELIVERED_FIELDS = {
 }
 DROP_ROWS = Table("drop_rows", {**DELIVERED_FIELDS, "file_name": TEXT}, nullable=True)
 DROP_LINES = Table("drop_lines", {"file_name": TEXT, "line_no": COUNT, "line_text": TEXT})
+DROP_WORKBOOKS = Table("drop_workbooks", {"file_name": TEXT, "content": BinaryType()})
 
 CASE_REVIEWS = Table(
     "case_reviews",

@@ -41,9 +41,14 @@ DEFAULT_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. ``DEFAULT_SETTINGS`` give way to ``settings`` and to ``spark-submit``."""
     builder = SparkSession.builder.appName("nightledger").config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for name in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
-        spark.conf.set(name, DEFAULT_SETTINGS[name])
+    return with_default_settings((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_default_settings(spark: SparkSession) -> SparkSession:
+    """Give a session those of ``DEFAULT_SETTINGS`` that nobody has set. Opening a store or an export does this."""
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark
 
 

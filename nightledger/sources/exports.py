@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightledger.operators.versions import Histories
 from nightledger.schemas import Table
-from nightledger.sources.files import literal_path
+from nightledger.session import with_default_settings
+from nightledger.sources.files import file_stream, literal_path
 
 
 @dataclass(frozen=True)
@@ -18,6 +19,9 @@ class Export:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        with_default_settings(self.spark)
+
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 
@@ -28,7 +32,7 @@ class Export:
         """The table's files as a stream in no particular order."""
         # A stream refuses a single file unless a pattern selects it.
         pattern = f"{literal_path(str(self.folder))}/{{{table.name}.parquet}}"
-        reader = self.spark.readStream.schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
+        reader = file_stream(self.spark).schema(table.schema).option("maxBytesPerTrigger", batch_bytes)
         return reader.parquet(pattern).select(*table.columns)
 
     @property

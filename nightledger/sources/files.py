@@ -7,6 +7,15 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# More than lies between any two times that a file can have.
+_ANY_FILE_AGE = f"{2**61}ms"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes files of any age. By default Spark passes over those a week behind the newest."""
+    return spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
 
 
 def literal_path(path: str) -> str:
@@ -41,10 +50,6 @@ class SharedPath:
         names = (path.rpartition("/")[2] for path in joined.split("\0"))
         return sorted(name for name in names if name and not name.startswith((".", "_")))
 
-    def size(self) -> int:
-        """The bytes of all files at or under this path."""
-        return self._files.getContentSummary(self._path).getLength()
-
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -2,27 +2,63 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, nullcontext
+from dataclasses import dataclass, field, replace
 from datetime import date
 from itertools import chain, count
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from nightledger.functions.drop_names import WORKBOOK_SUFFIX, date_in_name
-from nightledger.schemas import DROP_ROWS
+from nightledger.functions.drop_names import LOCK_PREFIX, WORKBOOK_SUFFIX, date_in_name, drop_date
+from nightledger.schemas import COUNT, DROP_ROWS
 from nightledger.session import side_by_side
 from nightledger.sources import text_drops
-from nightledger.sources.files import SharedPath, literal_path
+from nightledger.sources.files import SharedPath, file_stream, literal_path
+from nightledger.sources.scratch import cached
 from nightledger.sources.store import Write, no_rows
-from nightledger.sources.workbooks import BINARY_FILE_SCHEMA, workbook_rows
+from nightledger.sources.workbooks import BINARY_FILE_SCHEMA, workbook_records
 
 ARCHIVE_FOLDER = "load_completed"
 
+# Begins an entry whose file name follows percent-encoded.
+_ENCODED = "file_name="
+# The names that a file system refuses or Spark's readers hide.
+_NEEDS_ENCODING = re.compile(rf"^$|^[._]|^{_ENCODED}|[/:\x00]")
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """Rows that arrived together: the columns of ``DROP_ROWS``, ``row_no`` if known, and whether ``malformed``.
+
+    ``file_names`` are the files to archive once the rows are loaded. ``unreadable`` tells what is wrong
+    with those that gave no rows, and ``rejects`` keep whatever else the files held.
+    """
+
+    rows: DataFrame
+    suffix: str
+    file_names: Sequence[str] = ()
+    unreadable: Mapping[str, str] = field(default_factory=dict)
+    rejects: Sequence[Write] = ()
+
+    @classmethod
+    def of(cls, rows: DataFrame, suffix: str = WORKBOOK_SUFFIX, rejects: Sequence[Write] = ()) -> Delivery:
+        """A delivery of rows that are typed already."""
+        rows = rows.withColumns({"row_no": F.lit(None).cast(COUNT), "malformed": F.lit(False)})
+        return cls(rows, suffix, rejects=rejects)
+
+    def dates(self) -> set[date]:
+        if self.file_names:
+            return set(map(date_in_name, self.file_names))
+        return {day for (day,) in self.rows.select("file_name").distinct().select(drop_date()).distinct().collect()}
+
 
 class LandingFolder(ABC):
     """The files of one date whose names end in ``suffix`` form a drop; other files are left alone."""
@@ -38,29 +74,34 @@ class LandingFolder(ABC):
     def file_names(self) -> list[str]:
         return list(self._entries())
 
+    def takes(self, file_name: str) -> bool:
+        return file_name.endswith(self.suffix)
+
     def drops(self, file_names: Iterable[str] | None = None) -> dict[date, list[str]]:
         """File names, by default those in the folder, by drop date in ascending order."""
         by_date = defaultdict(list)
         for name in self.file_names() if file_names is None else file_names:
-            if name.endswith(self.suffix) and (drop_date := date_in_name(name)):
-                by_date[drop_date].append(name)
+            if self.takes(name) and (day := date_in_name(name)):
+                by_date[day].append(name)
         return dict(sorted(by_date.items()))
 
-    def read(self, file_names: Collection[str]) -> DataFrame:
-        """The delivered rows of these files."""
+    @contextmanager
+    def opened(self, file_names: Collection[str]) -> Iterator[Delivery]:
+        """What these files deliver, decoded once however often it is read within the block."""
         if not file_names:
-            return no_rows(self.spark, DROP_ROWS)
-        return self._load(self.spark.read, self._paths(file_names))
+            yield Delivery.of(no_rows(self.spark, DROP_ROWS), self.suffix)
+            return
+        records = self._load(self.spark.read, self._paths(file_names))
+        with cached(records) if self.needs_decoding else nullcontext():
+            yield self.delivery(records, file_names)
 
     def stream(self) -> DataFrame:
-        """The delivered rows of all files with the suffix, as they arrive."""
-        # By default Spark would pass over a file whose time is a week behind that of the newest.
-        reader = self.spark.readStream.option("maxFileAge", "3650d")
-        return self._load(reader, f"{literal_path(str(self.folder))}/*{self.suffix}")
+        """The records of all files with the suffix as they arrive, each with its ``file_name``, for ``delivery``."""
+        return self._load(file_stream(self.spark), f"{literal_path(str(self.folder))}/*{self.suffix}")
 
-    def unreadable(self, file_names: Collection[str]) -> list[Write]:
-        """Writes that keep whatever these files hold that is no delivered row."""
-        return []
+    def delivery(self, records: DataFrame, file_names: Collection[str]) -> Delivery:
+        """What the records that were read from these files deliver."""
+        return replace(Delivery.of(records, self.suffix), file_names=list(file_names))
 
     def archive(self, file_names: Collection[str]) -> None:
         """Move those of the files that are still here to the archive. A name that is taken gets a number."""
@@ -71,11 +112,12 @@ class LandingFolder(ABC):
 
     @abstractmethod
     def _load(self, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-        """Read the paths into the columns of ``DROP_ROWS``."""
+        """Read the records at these paths."""
 
     def _entries(self) -> dict[str, str]:
         """The folder's entry for each delivered file name."""
-        return {name: name for name in self.folder.names() if name != ARCHIVE_FOLDER}
+        entries = (entry for entry in self.folder.names() if entry != ARCHIVE_FOLDER)
+        return {unquote(each[len(_ENCODED) :]) if each.startswith(_ENCODED) else each: each for each in entries}
 
     def _paths(self, file_names: Iterable[str]) -> list[str]:
         folder, entries = str(self.folder), self._entries()
@@ -88,11 +130,39 @@ class LandingFolder(ABC):
 
 
 class WorkbookLanding(LandingFolder):
-    """Drops as ``.xlsx`` workbooks."""
+    """Drops as ``.xlsx`` workbooks. The lock files of spreadsheet programs are passed over."""
+
+    def takes(self, file_name):
+        return super().takes(file_name) and not file_name.startswith(LOCK_PREFIX)
+
+    def deliver(self, workbooks: DataFrame) -> None:
+        """Lay rows of ``file_name`` and ``content`` out as files, each from the task that holds it."""
+        address = quote(str(self.folder), safe="/:")
+
+        def save(workbook: Row) -> None:
+            files, folder = FileSystem.from_uri(address)
+            name = workbook.file_name
+            entry = _ENCODED + quote(name, safe="") if _NEEDS_ENCODING.search(name) else name
+            with files.open_output_stream(f"{folder}/{entry}", compression=None) as stream:
+                stream.write(workbook.content)
+
+        workbooks.foreach(save)
+
+    def delivery(self, records, file_names):
+        # Spark's reader passes over a file without bytes.
+        problems = dict.fromkeys(file_names, "the file is empty")
+        problems.update(records.where(F.isnull("row_no")).select("file_name", "problem").collect())
+        unreadable = {name: problem for name, problem in problems.items() if problem}
+        # The rows before a cut must not pass for the whole file.
+        rows = records.where(F.isnotnull("row_no") & ~F.col("file_name").isin(list(unreadable))).drop("problem")
+        return Delivery(rows, self.suffix, [name for name in file_names if name not in unreadable], unreadable)
 
     def _load(self, reader, paths):
         files = reader.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(paths)
-        return workbook_rows(files.select(F.substring_index("path", "/", -1).alias("file_name"), "content"))
+        entry = F.substring_index("path", "/", -1)
+        decoded = F.when(entry.startswith(_ENCODED), F.url_decode(F.substr(entry, F.lit(len(_ENCODED) + 1))))
+        named = files.select(F.coalesce(decoded, entry).alias("file_name"), "content")
+        return workbook_records(named.where(~F.col("file_name").startswith(LOCK_PREFIX)))
 
 
 class TextLanding(LandingFolder):
@@ -100,15 +170,16 @@ class TextLanding(LandingFolder):
 
     suffix = ".csv"
 
-    def unreadable(self, file_names):
-        if not file_names:
-            return []
+    def delivery(self, records, file_names):
         lines = text_drops.without_headers(text_drops.read_lines(self.spark, self._paths(file_names)))
-        return [Write(text_drops.REJECTED_LINES, text_drops.bad_records(lines))]
+        rejects = [Write(text_drops.REJECTED_LINES, text_drops.bad_records(lines))]
+        # A header is no well-formed record, so it falls away without the lines being numbered.
+        well_formed = records.where(F.isnull("reason")).drop("reason")
+        return replace(super().delivery(well_formed, file_names), rejects=rejects)
 
     def _load(self, reader, paths):
-        # A header is no well-formed record, so it falls away without the lines being numbered.
-        return text_drops.good_records(reader.text(paths).select(*text_drops.line_columns()))
+        lines = reader.text(paths).select(*text_drops.line_columns())
+        return text_drops.parse_records(lines).select(*DROP_ROWS.columns, "reason")
 
 
 class ParquetLanding(LandingFolder):
@@ -118,7 +189,6 @@ class ParquetLanding(LandingFolder):
     """
 
     needs_decoding = False
-    _PREFIX = "file_name="
 
     def deliver(self, rows: DataFrame) -> None:
         """Lay delivered rows out as the files they came in."""
@@ -129,8 +199,7 @@ class ParquetLanding(LandingFolder):
         return reader.format("parquet").schema(DROP_ROWS.schema).option("basePath", str(self.folder)).load(paths)
 
     def _entries(self):
-        entries = [entry for entry in self.folder.names() if entry.startswith(self._PREFIX)]
-        return {unquote(entry.removeprefix(self._PREFIX)): entry for entry in entries}
+        return {name: entry for name, entry in super()._entries().items() if entry.startswith(_ENCODED)}
 
 
 LANDING_FORMATS = {"xlsx": WorkbookLanding, "csv": TextLanding, "parquet": ParquetLanding}

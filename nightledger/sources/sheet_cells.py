@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
 from functools import cache
@@ -16,18 +17,34 @@ import pyarrow as pa
 ROWS_PER_BATCH = 5_000
 _BYTES_PER_READ = 16_384
 
+# A cell is given as one of these marks, then its text. Errors and truth values are of no use in any column.
+NUMBER_MARK, TEXT_MARK, UNUSABLE_MARK = "n", "t", "u"
+
+# All that a damaged archive, or damaged XML inside a sound one, can raise.
+_DAMAGE = (
+    *(zipfile.BadZipFile, zlib.error, EOFError, RuntimeError),
+    *(ParseError, LookupError, ValueError, TypeError, ArithmeticError),
+)
+
+_Row = tuple[int | None, dict[int, str | None]]
+
 # How a workbook spells characters that XML cannot hold.
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 
 
 def decode_workbooks(files: Iterator[pa.RecordBatch], headers: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Turn (file_name, content) rows into (file_name, from_1904, one text per header) rows."""
+    """Turn (file_name, content) rows into (file_name, from_1904, problem, row_no, one cell per header) rows.
+
+    Each file ends with a row that has no number, and a ``problem`` if the file could not be read to its end.
+    """
     for batch in files:
         for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
+            problem = None
             try:
                 yield from _decode(name, content.as_py(), headers)
-            except (zipfile.BadZipFile, ParseError, LookupError) as error:
-                raise ValueError(f"{name} is not a readable transaction workbook: {error!r}") from error
+            except _DAMAGE as error:
+                problem = repr(error)
+            yield _batch(name, False, problem, [(None, {})], dict.fromkeys(headers))
 
 
 def _decode(name: str, content: bytes, headers: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -35,16 +52,24 @@ def _decode(name: str, content: bytes, headers: Sequence[str]) -> Iterator[pa.Re
         book = fromstring(archive.read("xl/workbook.xml"))
         from_1904 = any(settings.get("date1904") in ("1", "true") for settings in book.iterfind("{*}workbookPr"))
         rows = _sheet_rows(archive, book)
-        positions = {text: position for position, text in next(filter(None, rows), {}).items()}
-        wanted = [positions[header] for header in headers]
+        header_cells = next((cells for _, cells in rows if cells), {})
+        positions = {cell[1:]: position for position, cell in header_cells.items() if cell}
+        wanted = {header: positions[header] for header in headers}
         while chunk := list(islice(rows, ROWS_PER_BATCH)):
-            texts = [pa.array([row.get(position) for row in chunk], pa.string()) for position in wanted]
-            constants = [pa.repeat(value, len(chunk)) for value in (name, from_1904)]
-            yield pa.record_batch([*constants, *texts], names=["file_name", "from_1904", *headers])
+            yield _batch(name, from_1904, None, chunk, wanted)
+
+
+def _batch(name: str, from_1904: bool, problem: str | None, rows: list[_Row], wanted: dict[str, int]) -> pa.RecordBatch:
+    constants = {"file_name": name, "from_1904": from_1904, "problem": pa.scalar(problem, pa.string())}
+    columns = {column: pa.repeat(value, len(rows)) for column, value in constants.items()}
+    columns["row_no"] = pa.array([number for number, _ in rows], pa.int64())
+    for header, position in wanted.items():
+        columns[header] = pa.array([cells.get(position) for _, cells in rows], pa.string())
+    return pa.record_batch(columns)
 
 
-def _sheet_rows(archive: zipfile.ZipFile, book: Element) -> Iterator[dict[int, str | None]]:
-    """Each row's texts by column number."""
+def _sheet_rows(archive: zipfile.ZipFile, book: Element) -> Iterator[_Row]:
+    """Each row's number, and its cells by column number."""
     space = book.tag.removesuffix("workbook")
     sheet_id = next(value for key, value in book.find(f"{space}sheets")[0].items() if key.endswith("}id"))
     links = fromstring(archive.read("xl/_rels/workbook.xml.rels"))
@@ -53,13 +78,14 @@ def _sheet_rows(archive: zipfile.ZipFile, book: Element) -> Iterator[dict[int, s
     if "xl/sharedStrings.xml" in archive.namelist():
         shared = [_rich_text(item, space) for item in _children(archive, "xl/sharedStrings.xml", f"{space}sst")]
 
-    column_number = cache(_column_number)
+    column_number, row_no = cache(_column_number), 0
     for row in _children(archive, target[1:] if target.startswith("/") else f"xl/{target}", f"*/{space}sheetData"):
         cells, number = {}, 0
         for cell in row:
             number = column_number(cell.get("r", "").rstrip("0123456789")) or number + 1
             cells[number] = _cell_text(cell, shared, space)
-        yield cells
+        row_no = int(row.get("r", row_no + 1))
+        yield row_no, cells
 
 
 def _children(archive: zipfile.ZipFile, member: str, parent_path: str) -> Iterator[Element]:
@@ -84,14 +110,16 @@ def _column_number(letters: str) -> int:
 def _cell_text(cell: Element, shared: list[str], space: str) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return _rich_text(cell[-1], space) if len(cell) else None
+        return TEXT_MARK + _rich_text(cell[-1], space) if len(cell) else None
     text = cell.findtext(space + "v")
-    if not text or kind == "e":
+    if not text:
         return None
-    if kind == "s":
-        return shared[int(text)]
+    if kind in ("e", "b"):
+        return UNUSABLE_MARK + text
+    if kind != "n":
+        return TEXT_MARK + (shared[int(text)] if kind == "s" else text)
     # Numbers such as 4.2E+3 or 7.0 must make the same key as the text 4200 or 7.
-    return format(Decimal(text).normalize(), "f") if kind == "n" and not text.isdigit() else text
+    return NUMBER_MARK + (text if text.isdigit() else format(Decimal(text).normalize(), "f"))
 
 
 def _rich_text(item: Element, space: str) -> str:

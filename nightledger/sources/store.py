@@ -7,14 +7,15 @@ new folder, and counts only once a journal entry names it::
     <root>/_journal/00000007.json
 
 One entry publishes all the tables of a step together. Nothing is overwritten, so a stopped step
-leaves only folders that no reader looks at. A store has one writer at a time.
+leaves only folders that no reader looks at. A store has one writer at a time. Every 64th entry also
+sums up those before it, so opening a store never reads more than that many.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import urlsplit
 from uuid import uuid4
@@ -22,13 +23,18 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from nightledger.schemas import Table
-from nightledger.session import side_by_side
+from nightledger.schemas import DIMENSIONS, WAREHOUSE_TABLES, Table
+from nightledger.session import side_by_side, with_default_settings
+from nightledger.sources import views
 from nightledger.sources.files import SharedPath, literal_path
 
-# Hash buckets of a table's distribution key within one partition. Spark merges small buckets and
-# splits large ones, so neither this number nor a hot key decides the size of a file.
+# Hash buckets of a table's distribution key within one partition. Files hold each row's bucket, and are
+# sorted by it and the key. Small buckets share a file, and only one that is too large for a file is split.
 DISTRIBUTION_BUCKETS = 8
+BUCKET = "key_bucket"
+
+PUBLISH = "publish"
+SUMMARY_INTERVAL = 64
 
 _QUARANTINED = "quarantined"
 
@@ -63,14 +69,14 @@ class Write:
 
 @dataclass(frozen=True)
 class Step:
-    """A finished piece of work: the folders it added and released, and its tallies per table."""
+    """A finished piece of work: its tallies per table and, until it is summed up, the folders it changed."""
 
     number: int
     kind: str
     key: str
     added: list[Part]
     released: list[Part]
-    tallies: dict[str, dict[str, int]]
+    tallies: dict[str, dict[str, Any]]
     notes: dict[str, Any]
 
 
@@ -78,11 +84,19 @@ class Store:
     """The tables under one root folder, as of the last finished step."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        self.spark = with_default_settings(spark)
         self.root = str(SharedPath(spark, root))
         self._journal = self.path("_journal")
-        self._steps = [_parse_step((self._journal / name).read_text()) for name in self._journal.names()]
+        self._steps: list[Step] = []
+        self._added_at: dict[Part, int] = {}
         self._written_here: set[Part] = set()
+        self._shown: dict[str, dict[Table, list[Part]]] = {}
+
+        names = self._journal.names()
+        for name in names[max(len(names) // SUMMARY_INTERVAL * SUMMARY_INTERVAL - 1, 0) :]:
+            entry = json.loads((self._journal / name).read_text())
+            for step in [*entry.pop("earlier", []), entry]:
+                self._apply(_parse_step(step))
 
     def steps(self, kind: str) -> list[Step]:
         """The finished steps of a kind since the tables were last created, oldest first."""
@@ -93,15 +107,17 @@ class Store:
         return next((step for step in self.steps(kind) if step.key == str(key)), None)
 
     def parts(
-        self, table: Table | None = None, wanted: Callable[[str], bool] | None = None, after: int = 0
+        self,
+        table: Table | None = None,
+        wanted: Callable[[str], bool] | None = None,
+        after: int = 0,
+        until: float = float("inf"),
     ) -> list[Part]:
-        """The live folders that can hold rows of ``wanted`` partitions, added after step ``after``."""
-        released = {part: step.number for step in self._steps for part in step.released}
+        """The live folders that can hold rows of ``wanted`` partitions, added ``after`` a step and ``until`` one."""
         return [
             part
-            for step in self._steps[after:]
-            for part in step.added
-            if released.get(part, 0) <= step.number
+            for part, number in self._added_at.items()
+            if after < number <= until
             and (table is None or part.table == table.name)
             and (wanted is None or part.partition is None or wanted(part.partition))
         ]
@@ -128,11 +144,26 @@ class Store:
             added += parts
             tallies[write.table.name] = counts
         step = Step(len(self._steps) + 1, kind, str(key), added, list(release), tallies, dict(notes or {}))
+        earlier = [] if step.number % SUMMARY_INTERVAL else self._summary()
         # Fails if another writer has taken this number since the journal was read.
-        (self._journal / f"{step.number:08d}.json").publish_text(json.dumps(asdict(step)))
-        self._steps.append(step)
+        (self._journal / f"{step.number:08d}.json").publish_text(json.dumps({**asdict(step), "earlier": earlier}))
+        self._apply(step)
+        self.update_catalog()
         return step
 
+    def databases(self) -> set[str]:
+        """The catalog databases in which the warehouse is published."""
+        return {step.key for step in self._steps if step.kind == PUBLISH}
+
+    def update_catalog(self) -> None:
+        """Point the published names at the live folders. Every commit does this."""
+        for database in self.databases():
+            shown, live = self._shown.get(database, {}), {table: self.parts(table) for table in WAREHOUSE_TABLES}
+            views.create_database(self.spark, database, self.locate("_catalog"))
+            changed = [(table, self._patterns(parts)) for table, parts in live.items() if shown.get(table) != parts]
+            views.show_tables(self.spark, database, changed, [] if shown else DIMENSIONS)
+            self._shown[database] = live
+
     def replace(self, write: Write) -> DataFrame:
         """Make the rows the whole content of their table and its quarantine, and read the table back."""
         old = [part for table in (write.table, write.quarantine) if table for part in self.parts(table)]
@@ -147,6 +178,8 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Table folders under the root that were released or never published, for its owner to delete."""
+        # A job may have stopped between its last step and the update.
+        self.update_catalog()
         live, unused = {part.path for part in self.parts()}, []
         for table in sorted({name for step in self._steps for name in step.tallies}):
             for folder in (f"{table}/{batch}" for batch in self.path(table).names() if batch.startswith("batch=")):
@@ -166,6 +199,25 @@ class Store:
         """Where a stream keeps its progress. Once the tables are created anew, it starts over."""
         return self.locate(f"_streams/{self._created()}/{stream}")
 
+    def _apply(self, step: Step) -> None:
+        self._steps.append(step)
+        for part in step.released:
+            self._added_at.pop(part, None)
+        self._added_at.update(dict.fromkeys(step.added, step.number))
+
+    def _summary(self) -> list[dict[str, Any]]:
+        """All steps so far, as if each had added only the folders that are still live."""
+        steps = [replace(step, added=[], released=[]) for step in self._steps]
+        for part, number in self._added_at.items():
+            steps[number - 1].added.append(part)
+        return [asdict(step) for step in steps]
+
+    def _patterns(self, parts: Sequence[Part]) -> list[str]:
+        """Glob patterns for the folders: one for each that was adopted, and one for all the store's own."""
+        adopted = [literal_path(part.path) for part in parts if urlsplit(part.path).scheme]
+        own = ",".join(part.path for part in parts if not urlsplit(part.path).scheme)
+        return [*adopted, f"{literal_path(self.root)}/{{{own}}}"] if own else adopted
+
     def _created(self) -> int:
         return max((step.number for step in self._steps if step.kind == "create"), default=0)
 
@@ -177,7 +229,12 @@ class Store:
         tallies = {"stored": F.count_if(accepted), "quarantined": F.count_if(~accepted), **write.tallies}
 
         rows = _distribute(write).observe(observed, *(tally.alias(name) for name, tally in tallies.items()))
-        rows.select(*_checked_columns(write), *partition).write.partitionBy(*partition).parquet(self.locate(folder))
+        if table.distributed_by:
+            rows = rows.select(*_checked_columns(write), *partition, BUCKET)
+            rows = rows.sortWithinPartitions(*partition, BUCKET, table.distributed_by)
+        else:
+            rows = rows.select(*_checked_columns(write), *partition)
+        rows.write.partitionBy(*partition).parquet(self.locate(folder))
 
         parts = self._partitions(write, folder) if partition else [Part(table.name, folder)]
         self._written_here.update(parts)
@@ -187,8 +244,8 @@ class Store:
         parts = []
         for name in self.path(folder).names():
             value = name.partition("=")[2]
-            if value == _QUARANTINED:
-                parts.append(Part(write.quarantine.name, f"{folder}/{name}"))
+            if value.startswith(_QUARANTINED):
+                parts.append(Part(write.quarantine.name, f"{folder}/{name}", value.partition("_")[2] or None))
             else:
                 parts.append(Part(write.table.name, f"{folder}/{name}", value))
         return parts
@@ -211,12 +268,13 @@ def _distribute(write: Write) -> DataFrame:
     if table.partitioning:
         value = F.expr(table.partitioning.expression).cast("string")
         if write.quarantine:
-            value = F.when(F.isnull("reason"), value).otherwise(_QUARANTINED)
+            aside = F.concat_ws("_", F.lit(_QUARANTINED), value if write.quarantine.partitioning else F.lit(None))
+            value = F.when(F.isnull("reason"), value).otherwise(aside)
         rows = rows.withColumn(table.partitioning.name, value)
         together.append(table.partitioning.name)
     if table.distributed_by:
-        rows = rows.withColumn("_bucket", F.pmod(F.hash(table.distributed_by), F.lit(DISTRIBUTION_BUCKETS)))
-        together.append("_bucket")
+        rows = rows.withColumn(BUCKET, F.pmod(F.hash(table.distributed_by), F.lit(DISTRIBUTION_BUCKETS)))
+        together.append(BUCKET)
     return rows.hint("rebalance", *together) if together and write.redistribute else rows
 
 
@@ -236,7 +294,6 @@ def _checked_columns(write: Write) -> list[Column]:
     return [F.expr(column) for column in columns]
 
 
-def _parse_step(text: str) -> Step:
-    entry = json.loads(text)
+def _parse_step(entry: dict[str, Any]) -> Step:
     parts = {side: [Part(**part) for part in entry[side]] for side in ("added", "released")}
     return Step(**{**entry, **parts})

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from nightledger.functions.times import MICROSECOND, duration, moment_literal
-from nightledger.schemas import DAY, DELIVERED_FIELDS, MOMENT
+from nightledger.functions.values import any_of
+from nightledger.schemas import DAY, DELIVERED_FIELDS, MOMENT, TEXT
 from nightledger.sources import sheet_cells
 
 # The helper travels with the tasks, so executors need not have this package installed.
@@ -28,29 +29,47 @@ SHEET_HEADERS = {name: "date" if name == "trans_date" else name for name in DELI
 
 _MILLISECONDS_PER_DAY = 86_400_000
 _DAYS_TO_YEAR_10000 = 2_958_466
+# A number can stand for a key if it is whole and short. A sheet keeps only 15 digits of a longer one.
+_WHOLE_NUMBER = r"\A-?[0-9]{1,15}\z"
 
 
-def workbook_rows(files: DataFrame) -> DataFrame:
-    """The delivered rows of workbooks given as ``file_name`` and ``content``.
+def workbook_records(files: DataFrame) -> DataFrame:
+    """The rows of workbooks given as ``file_name`` and ``content``, with their ``row_no``.
 
-    Columns are found by their headers, in any order. A cell that does not fit its column's type
-    becomes null, so the load quarantines its row. A file that is no workbook or lacks a column
-    fails the job by name: the rest of its drop must not pass for the whole.
+    Columns are found by their headers, in any order. A cell that holds something unfit for its
+    column becomes null, and makes its row ``malformed``. One more record per file has no ``row_no``.
+    It has a ``problem`` if the file is no workbook, is cut off or lacks a column.
     """
     headers = list(SHEET_HEADERS.values())
-    schema = ", ".join(["file_name string", "from_1904 boolean", *(f"`{header}` string" for header in headers)])
+    schema = "file_name string, from_1904 boolean, problem string, row_no long"
+    schema = ", ".join([schema, *(f"`{header}` string" for header in headers)])
     decode = partial(sheet_cells.decode_workbooks, headers=headers)
     cells = files.select("file_name", "content").mapInArrow(decode, schema)
-    fields = [_typed(F.col(SHEET_HEADERS[name]), kind).alias(name) for name, kind in DELIVERED_FIELDS.items()]
-    return cells.select(*fields, "file_name")
+    fields = {name: _typed(F.col(SHEET_HEADERS[name]), kind) for name, kind in DELIVERED_FIELDS.items()}
+    unfit = any_of((F.length(SHEET_HEADERS[name]) > 1) & value.isNull() for name, value in fields.items())
+    typed = [value.alias(name) for name, value in fields.items()]
+    return cells.select(*typed, "file_name", "row_no", unfit.eqNullSafe(True).alias("malformed"), "problem")
+
+
+def workbook_rows(files: DataFrame) -> DataFrame:
+    """The delivered rows of ``workbook_records``. A file with a problem fails the job by name."""
+    message = F.concat("file_name", F.lit(" is not a readable transaction workbook: "), "problem")
+    is_row = F.when(F.isnull("problem"), F.isnotnull("row_no")).otherwise(F.raise_error(message))
+    return workbook_records(files).where(is_row).select(*DELIVERED_FIELDS, "file_name")
 
 
-def _typed(text: Column, kind: DataType) -> Column:
+def _typed(cell: Column, kind: DataType) -> Column:
+    text, number = (
+        F.when(cell.startswith(mark), F.substr(cell, F.lit(2)))
+        for mark in (sheet_cells.TEXT_MARK, sheet_cells.NUMBER_MARK)
+    )
+    if kind == TEXT:
+        return F.coalesce(text, F.when(number.rlike(_WHOLE_NUMBER), number))
     if kind not in (DAY, MOMENT):
-        return text.try_cast(kind)
+        return F.coalesce(text, number).try_cast(kind)
     # A date cell holds either ISO text or a count of days, which is exact to the millisecond.
-    days = text.try_cast("double")
+    days = number.try_cast("double")
     epoch = F.when(F.col("from_1904"), moment_literal("1904-01-01")).otherwise(moment_literal("1899-12-30"))
-    microseconds = F.round(days * _MILLISECONDS_PER_DAY).cast("long") * 1000
+    microseconds = F.round(days * _MILLISECONDS_PER_DAY).try_cast("long") * 1000
     counted = F.when(days.between(0, _DAYS_TO_YEAR_10000 - 1), epoch + duration(MICROSECOND) * microseconds)
-    return F.when(days.isNull(), text.try_cast(MOMENT)).otherwise(counted).cast(kind)
+    return F.coalesce(text.try_cast(MOMENT), counted).cast(kind)

@@ -5,32 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import day_of
+from nightledger.functions.drop_names import drop_date
+from nightledger.functions.times import day_literal, day_of
 from nightledger.operators.deliveries import FACT_TARGET, refusal_reason
 from nightledger.operators.history import LOAD_BY_LOAD
 from nightledger.plans import nightly
-from nightledger.plans.loading import archive_loaded, load_landed, usual_run_time
+from nightledger.plans.loading import archive_loaded, load
 from nightledger.plans.merging import merge_rows
 from nightledger.schemas import DROP_ROWS, FACTS, Dimension
+from nightledger.sources.files import literal_path
 from nightledger.sources.landing import LandingFolder
 from nightledger.sources.scratch import cached
 from nightledger.sources.store import Store, Write
 from nightledger.streaming.batches import work_off
 
 
-def watch_landing(store: Store, landing: LandingFolder) -> None:
-    """Do the nightly run for each drop that has arrived, in date order. A date's files must arrive together."""
+def watch_landing(store: Store, landing: LandingFolder, run_day_only: bool = False) -> None:
+    """Do the nightly run for the files that have arrived, in date order."""
 
     def run_drops(batch: DataFrame, _number: int) -> None:
         with cached(batch):
             names = [row.file_name for row in batch.select("file_name").distinct().collect()]
-            for drop_date, files in nightly.waiting_drops(store, landing.drops(names)).items():
-                load_landed(store, landing, files, batch, {drop_date: usual_run_time(drop_date)})
-                nightly.finish_loaded_drops(store)
+            # If one name in a batch looks like a glob pattern, Spark hands over the other files twice.
+            may_be_doubled = any(literal_path(name) != name for name in landing.file_names())
+            for day, files in nightly.waiting_drops(store, landing.drops(names)).items():
+                if may_be_doubled:
+                    with landing.opened(files) as delivery:
+                        load(store, delivery)
+                else:
+                    load(store, landing.delivery(batch.where(drop_date() == day_literal(day)), files))
+                nightly.finish_loaded_drops(store, run_day_only)
         # Not sooner: if an executor is lost, the batch is read from its files again.
         archive_loaded(store, landing)
 
-    nightly.settle(store, landing)
+    nightly.settle(store, landing, run_day_only)
     work_off(landing.stream(), store, "landing", run_drops)
 
 
@@ -61,6 +69,8 @@ def follow_staging(store: Store, loads: DataFrame, dimension: Dimension) -> None
     name = f"follow_{dimension.name}"
 
     def merge(batch: DataFrame, number: int) -> None:
+        if store.finished(name, number):
+            return
         with cached(batch):
             merge_rows(store, name, number, {dimension: batch}, LOAD_BY_LOAD)
 

@@ -2,40 +2,36 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from nightledger.functions.times import day_of
-from nightledger.sources.files import SharedPath, literal_path
+from nightledger.sources.files import SharedPath, file_stream, literal_path
 from nightledger.sources.scratch import scratch_folder
 
-DELIVERY_BYTES = 64 * 2**20
-_PARTITION_BYTES = 4 * 2**20
-_PARTITIONS = "spark.sql.shuffle.partitions"
+DAYS_AT_ONCE = 5
 
 
 class Replay:
-    """A file ``stream`` into which rows arrive in whole days, oldest first.
+    """A file ``stream`` into which rows arrive ``days_at_once`` whole days at a time, oldest first.
 
-    There are at least ``deliveries``, and more for a large table, down to one day each. A stream's
-    state thus never has to hold more than it would on the live feed.
+    A stream's state holds one such delivery, in as many partitions as the session's shuffles have.
     """
 
-    def __init__(self, rows: DataFrame, time: str, deliveries: int = 2):
+    def __init__(self, rows: DataFrame, time: str, days_at_once: int = DAYS_AT_ONCE):
+        if days_at_once < 1:
+            raise ValueError("a delivery holds at least one day")
         folder = SharedPath(rows.sparkSession, scratch_folder(rows.sparkSession, "replay"))
-        self._waiting, self._feed = folder / "waiting", folder / "feed"
+        self._waiting, self._feed, self._days_at_once = folder / "waiting", folder / "feed", days_at_once
         by_day = rows.withColumn("day", day_of(time)).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(str(self._waiting))
         self._feed.make_folder()
-        size = self._waiting.size()
 
-        reader = _session_for(rows.sparkSession, size).readStream.schema(rows.schema)
+        reader = file_stream(rows.sparkSession).schema(rows.schema)
         self.stream = reader.option("recursiveFileLookup", True).parquet(literal_path(str(self._feed)))
         self.waiting_days = [date.fromisoformat(name.removeprefix("day=")) for name in self._waiting.names()]
         self.last_day = max(self.waiting_days, default=None)
-        self._days_at_once = math.ceil(len(self.waiting_days) / max(deliveries, size / DELIVERY_BYTES))
 
     def deliver(self) -> bool:
         """Let the next days arrive; false if none were left."""
@@ -43,17 +39,3 @@ class Replay:
         for day in days:
             (self._waiting / f"day={day}").move_to(self._feed / f"day={day}")
         return bool(days)
-
-
-def _session_for(spark: SparkSession, size: int) -> SparkSession:
-    """A like session with no more shuffle partitions than ``size`` bytes need.
-
-    Spark never merges the partitions of a stream's state, and saves each one after every batch.
-    """
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if session.conf.isModifiable(name):
-            session.conf.set(name, value)
-    needed = max(spark.sparkContext.defaultParallelism, size // _PARTITION_BYTES)
-    session.conf.set(_PARTITIONS, min(needed, int(spark.conf.get(_PARTITIONS))))
-    return session

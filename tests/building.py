@@ -16,6 +16,7 @@ from nightledger.schemas import (
     DATA_TABLES,
     DROP_LINES,
     DROP_ROWS,
+    DROP_WORKBOOKS,
     SUCCESS,
     TERMINALS,
 )
@@ -106,7 +107,9 @@ def histories(spark, **rows):
 
 
 def write_export(folder, rows_by_table):
+    """Write every table that the folder lacks; those without given rows are empty."""
     folder.mkdir(exist_ok=True)
-    for table in (*DATA_TABLES, DROP_ROWS, DROP_LINES, CASE_REVIEWS):
-        pq.write_table(arrow_table(table, rows_by_table.get(table, [])), folder / f"{table.name}.parquet")
+    for table in (*DATA_TABLES, DROP_ROWS, DROP_LINES, DROP_WORKBOOKS, CASE_REVIEWS):
+        if not (path := folder / f"{table.name}.parquet").exists():
+            pq.write_table(arrow_table(table, rows_by_table.get(table, [])), path)
     return str(folder)

@@ -7,10 +7,11 @@ from decimal import Decimal
 import pytest
 
 from nightledger.functions.drop_names import date_in_name, drop_date
-from nightledger.schemas import DELIVERED_FIELDS, DROP_LINES, DROP_ROWS, TERMINALS
+from nightledger.schemas import DELIVERED_FIELDS, DROP_LINES, DROP_ROWS, DROP_WORKBOOKS, TERMINALS
 from nightledger.sources import bulk_text, text_drops
 from nightledger.sources.landing import WorkbookLanding
 from nightledger.sources.sheet_cells import ROWS_PER_BATCH
+from nightledger.sources.workbooks import workbook_rows
 from tests.awkward_tables import WORDS
 from tests.building import at, delivered, frame
 from tests.comparing import rows_of
@@ -21,7 +22,8 @@ NAME = "transactions_03052020.xlsx"
 
 def decoded(spark, folder, content):
     (folder / NAME).write_bytes(content)
-    return rows_of(WorkbookLanding(spark, str(folder)).read([NAME]))
+    with WorkbookLanding(spark, str(folder)).opened([NAME]) as delivery:
+        return rows_of(delivery.rows.select(*DROP_ROWS.columns))
 
 
 def line(**fields):
@@ -74,9 +76,9 @@ def test_the_other_ways_to_write_a_cell(spark, tmp_path):
 
 
 @pytest.mark.parametrize("content", [b"no archive", workbook([], HEADERS[1:])], ids=["no archive", "column missing"])
-def test_an_unreadable_workbook_fails_by_name(spark, tmp_path, content):
+def test_an_unreadable_workbook_fails_by_name(spark, content):
     with pytest.raises(Exception, match=f"{NAME} is not a readable transaction workbook"):
-        decoded(spark, tmp_path, content)
+        workbook_rows(frame(spark, DROP_WORKBOOKS, [(NAME, content)])).collect()
 
 
 def test_a_text_record_is_told_what_is_wrong_with_it(spark):

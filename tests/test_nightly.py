@@ -1,6 +1,8 @@
 """The nightly run on two small drops: a client travels too fast, then pays with an expired passport."""
 
 import csv
+import os
+import time
 from collections import Counter
 from datetime import date
 from itertools import groupby
@@ -10,8 +12,8 @@ import pytest
 from nightledger import cli
 from nightledger.operators.deliveries import CARD_TARGET
 from nightledger.plans import loading, nightly, reporting
-from nightledger.schemas import CARDS, CLIENTS, DELIVERED_FIELDS, DROP_ROWS, FACTS, TERMINALS
-from nightledger.sources.landing import ARCHIVE_FOLDER, LANDING_FORMATS
+from nightledger.schemas import CARDS, CLIENTS, DELIVERED_FIELDS, DROP_ROWS, FACTS, TERMINALS, WAREHOUSE_TABLES
+from nightledger.sources.landing import ARCHIVE_FOLDER, LANDING_FORMATS, Delivery
 from nightledger.sources.store import Store
 from nightledger.sources.text_drops import REJECTED_LINES
 from nightledger.streaming.ingest import watch_landing
@@ -61,6 +63,7 @@ def assert_both_nights_done(store, folder):
     assert rows_of(store.read(TERMINALS.staging.quarantine)) == Counter(
         [("north", "POS", "North", None, FIRST_NIGHT, "missing_value")]
     )
+    assert store.read(loading.REFUSED_ROWS).select("trans_id", "reason").collect() == [("other day", "other_day")]
     assert nightly.run_log(store) == [(MAY_3, 3, 5, 5, 1), (MAY_4, 1, 4, 1, 1)]
     assert [path.name for path in folder.glob("[!._]*")] == [ARCHIVE_FOLDER]
     assert len(list((folder / ARCHIVE_FOLDER).glob("[!._]*"))) == 3
@@ -110,7 +113,7 @@ def test_a_day_can_be_stopped_and_run_again(spark, store, tmp_path):
 
 def test_a_run_first_finishes_the_night_before(spark, store, tmp_path):
     landing = deliver(spark, tmp_path / "landing", FIRST_DROP + SECOND_DROP)
-    loading.load_files(store, landing, {MAY_3: FIRST_NIGHT})
+    loading.load_files(store, landing, landing.drops()[MAY_3])
     nightly.run_day(store, landing, MAY_4, SECOND_NIGHT)
     assert_both_nights_done(store, tmp_path / "landing")
 
@@ -118,7 +121,7 @@ def test_a_run_first_finishes_the_night_before(spark, store, tmp_path):
 def test_older_and_missing_drops_are_refused(spark, store, tmp_path, caplog):
     landing = deliver(spark, tmp_path / "landing", FIRST_DROP + SECOND_DROP)
     nightly.run_day(store, landing, MAY_4, SECOND_NIGHT)
-    with pytest.raises(nightly.DropRefused, match="not newer"):
+    with pytest.raises(nightly.DropRefused, match="older than the last"):
         nightly.run_day(store, landing, MAY_3, FIRST_NIGHT)
     with pytest.raises(nightly.DropRefused, match="holds no drop"):
         nightly.run_day(store, landing, date(2020, 5, 5), SECOND_NIGHT)
@@ -138,13 +141,79 @@ def test_misdated_files_have_no_run_and_shut_no_drop_out(spark, store, tmp_path)
 
 def test_no_table_is_given_a_drop_twice(spark, store):
     rows = frame(spark, DROP_ROWS, FIRST_DROP + SECOND_DROP)
-    loading.load_rows(store, rows, {MAY_3: FIRST_NIGHT}, targets=[CARD_TARGET])
+    loading.load(store, Delivery.of(frame(spark, DROP_ROWS, FIRST_DROP)), targets=[CARD_TARGET])
     for _ in range(2):
-        loading.load_rows(store, rows, {MAY_3: FIRST_NIGHT, MAY_4: SECOND_NIGHT})
+        loading.load(store, Delivery.of(rows))
     assert sorted(row.start_dt for row in store.read(CARDS.staging).collect()) == [FIRST_NIGHT, SECOND_NIGHT]
     assert store.read(FACTS).count() == 4
 
 
+def by_run_day(store, landing):
+    nightly.run_day(store, landing, MAY_3, FIRST_NIGHT)
+
+
+def all_rows(store):
+    store = Store(store.spark, store.root)
+    quarantines = [loading.REFUSED_ROWS, REJECTED_LINES, TERMINALS.staging.quarantine]
+    return {table.name: rows_of(store.read(table)) for table in [*WAREHOUSE_TABLES, *quarantines]}
+
+
+@pytest.mark.parametrize(
+    ("work_off", "file_format"), [(by_run_day, "parquet"), (nightly.catch_up, "csv"), (watch_landing, "xlsx")]
+)
+def test_further_files_of_the_last_date_end_like_one_delivery(spark, store, tmp_path, work_off, file_format):
+    early, further = FIRST_DROP[1:2], [FIRST_DROP[0], *FIRST_DROP[2:]]
+    work_off(store, deliver(spark, tmp_path / "landing", early, file_format))
+    assert reporting.all_reports(store).isEmpty()
+
+    landing = deliver(spark, tmp_path / "landing", further, file_format)
+    run_with_stops(lambda: work_off(Store(spark, store.root), landing))
+    after_both = all_rows(store)
+    nightly.catch_up(Store(spark, store.root), deliver(spark, tmp_path / "again", FIRST_DROP, file_format))
+    assert all_rows(store) == after_both
+
+    nightly.catch_up(Store(spark, store.root), deliver(spark, tmp_path / "landing", SECOND_DROP, file_format))
+    assert_both_nights_done(store, tmp_path / "landing")
+
+
+def test_an_earlier_delivery_does_not_bring_its_report_back(spark, store, tmp_path):
+    later = at("05-04 05:00")
+    for rows, run_time in [(FIRST_DROP, FIRST_NIGHT), ([], later), (FIRST_DROP, FIRST_NIGHT)]:
+        report = nightly.run_day(store, deliver(spark, tmp_path / "landing", rows), MAY_3, run_time, allow_empty=True)
+    assert rows_of(report) == Counter([(*FIRST_REPORT[:-1], later)])
+
+
+@pytest.mark.parametrize("modified", [time.time() - 8 * 86_400, 0], ids=["eight days ago", "1970"])
+def test_a_watched_folder_takes_files_of_any_age(spark, store, tmp_path, modified):
+    watch_landing(store, deliver(spark, tmp_path / "landing", FIRST_DROP, "xlsx"))
+    landing = deliver(spark, tmp_path / "landing", SECOND_DROP, "xlsx")
+    os.utime(tmp_path / "landing" / SECOND_DROP[0][-1], (modified, modified))
+    watch_landing(store, landing)
+    assert_both_nights_done(store, tmp_path / "landing")
+
+
+@pytest.mark.parametrize("work_off", [nightly.catch_up, watch_landing])
+def test_lock_files_and_damaged_workbooks_stop_no_night(spark, store, tmp_path, caplog, work_off):
+    landing = deliver(spark, tmp_path / "landing", FIRST_DROP + SECOND_DROP, "xlsx")
+    strays = ["cut_04052020.xlsx", "~$transactions_03052020.xlsx"]
+    for name in strays:
+        (tmp_path / "landing" / name).write_bytes(b"damaged on purpose for the test")
+    work_off(store, landing)
+    assert [record.run_date for record in nightly.run_log(store)] == [MAY_3, MAY_4]
+    assert landing.file_names() == strays
+    assert strays[0] in caplog.text and strays[1] not in caplog.text
+    with pytest.raises(nightly.DropRefused, match=strays[0]):
+        nightly.run_day(store, landing, MAY_4, SECOND_NIGHT)
+
+
+@pytest.mark.parametrize(("options", "reported_on"), [([], [MAY_3, MAY_4]), (["--own-day"], [MAY_3])])
+def test_a_late_evening_finding_is_reported_once_if_asked(spark, store, tmp_path, options, reported_on):
+    evening = [delivered("05-03 23:10"), delivered("05-03 23:30", terminal="south", city="South")]
+    deliver(spark, tmp_path / "landing", [*evening, delivered("05-04 09:00")])
+    assert cli.main(["catch-up", store.root, str(tmp_path / "landing"), "--format", "parquet", *options]) == 0
+    assert sorted(row.run_date for row in reporting.all_reports(Store(spark, store.root)).collect()) == reported_on
+
+
 def test_the_command_line(spark, tmp_path, capsys):
     root, landing = str(tmp_path / "bank"), tmp_path / "landing"
     deliver(spark, landing, FIRST_DROP + SECOND_DROP, "xlsx")

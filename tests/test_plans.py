@@ -1,18 +1,19 @@
 """The properties of the physical plans that decide whether the jobs scale."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from nightledger.operators.joins import lookup
-from nightledger.plans import reporting, warehouse
+from nightledger.plans import loading, reporting, warehouse
 from nightledger.plans.merging import merge_staging
 from nightledger.queries import alerts, estimates, facts, histories, investigations, rules
-from nightledger.schemas import CARDS, FACTS
+from nightledger.schemas import CARDS, DROP_ROWS, FACTS
+from nightledger.sources.landing import Delivery
 from nightledger.sources.store import Store, Write
-from tests.building import at, card, fact, frame, staged
+from tests.building import at, card, delivered, fact, frame, staged
 
 
 @pytest.fixture
@@ -44,12 +45,14 @@ def plan_of(capsys, settings):
         estimates.approx_active_cards,
     ],
 )
-def test_no_python_no_pairs_no_forced_broadcast_and_no_window_over_a_whole_key(
+def test_no_python_no_pairs_no_unbounded_broadcast_and_no_window_over_a_whole_hot_key(
     spark, sample_export, settings, plan_of, query
 ):
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(query(spark, sample_export))
-    assert not re.search("Python|Arrow|Cartesian|Broadcast", plan)
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan)
+    # Hot keys are the only thing broadcast; there are at most four of them per shuffle partition.
+    assert all("BroadcastHashJoin [_hot#" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
     assert all(re.search("_slice|_lane|bucket", line) for line in plan.splitlines() if "- Window " in line)
 
 
@@ -87,6 +90,16 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, settings, pl
         assert not is_split(rows.join(table, "key", "left"))
 
 
+def test_the_plan_of_a_load_does_not_grow_with_its_dates(spark, store, tmp_path, plan_of):
+    def size_of_plans(days):
+        rows = frame(spark, DROP_ROWS, [delivered(at("01-01 10:00") + timedelta(day)) for day in range(days)])
+        rows.write.parquet(str(tmp_path / str(days)))
+        writes = loading.load_writes(store, Delivery.of(spark.read.parquet(str(tmp_path / str(days)))), None)
+        return [(len(re.sub(r"\d", "", plan_of(write.rows))), len(write.tallies)) for write in writes]
+
+    assert size_of_plans(3) == size_of_plans(730)
+
+
 class RecordingStore(Store):
     """Notes which partitions of each table are read."""
 

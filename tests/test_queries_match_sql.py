@@ -5,15 +5,15 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from nightledger.queries import estimates
+from nightledger.queries import estimates, loads
 from nightledger.queries.index import all_queries
 from tests.comparing import assert_matches_sql
 
 
 def exact_queries():
-    """Each query with the constant of its name in the module beside its own."""
+    """Each query with the constant of its name in the module beside its own. DuckDB cannot open workbooks."""
     for name, query in all_queries().items():
-        if query.__module__ != estimates.__name__:
+        if query.__module__ != estimates.__name__ and query is not loads.reconcile_deliveries:
             statements = importlib.import_module(f"{query.__module__}_sql")
             yield pytest.param(query, getattr(statements, name.upper()), id=name)
 

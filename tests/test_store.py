@@ -3,15 +3,22 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
-from nightledger.plans import catalog, fact_upkeep, warehouse
+from nightledger.plans import catalog, fact_upkeep, loading, warehouse
 from nightledger.plans.merging import merge_staging
 from nightledger.schemas import CARDS, DROP_ROWS, FACTS
 from nightledger.sources.exports import Export
+from nightledger.sources.files import SharedPath
+from nightledger.sources.landing import Delivery
 from nightledger.sources.scratch import scratch_folder
-from nightledger.sources.store import Store, Write
+from nightledger.sources.store import BUCKET, DISTRIBUTION_BUCKETS, SUMMARY_INTERVAL, Part, Store, Write
 from tests.building import at, card, delivered, fact, frame, staged, write_export
 from tests.comparing import rows_of
 
@@ -113,31 +120,84 @@ def test_a_correction_moves_a_row_to_its_new_day_and_leaves_other_days_alone(spa
     assert parts[2] in store.parts(FACTS)
 
 
-def test_the_catalog_shows_the_store_as_of_its_publication(spark, store, tmp_path):
+def test_the_catalog_follows_every_step_of_any_job(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "a [bank's] {folder}"))
     tables = {FACTS: THREE_DAYS, CARDS.history: [card()], CARDS.staging: [staged(card("new"))]}
     warehouse.adopt(store, Export(spark, write_export(tmp_path / "export", tables)))
-    with pytest.raises(ValueError, match="not partitioned"):
-        catalog.publish(store, "bank")
-
-    warehouse.copy_in(store)
     catalog.publish(store, "bank")
     assert rows_of(spark.table("bank.cards_update_view")) == Counter([staged(card("new"))])
-    assert spark.table("bank.fact_transactions").count() == 3
+    assert rows_of(spark.table("bank.fact_transactions")) == Counter(THREE_DAYS)
 
-    merge_staging(store, "night", [CARDS])
-    catalog.publish(store, "bank")
+    warehouse.copy_in(Store(spark, store.root))
+    merge_staging(Store(spark, store.root), "night", [CARDS])
     assert spark.table("bank.cards_update_view").isEmpty()
-    assert spark.sql("select * from bank.dim_cards_hist where state = 'open'").count() == 2
+
+    # This job stops right after its step, before the catalog has heard of it.
+    with patch.object(Store, "update_catalog"):
+        fact_upkeep.drop_oldest_days(Store(spark, store.root), 1)
+    for folder in Store(spark, store.root).unused_folders():
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert rows_of(spark.table("bank.fact_transactions")) == Counter(THREE_DAYS[1:])
+    assert rows_of(spark.table("bank.dim_cards_hist")) == Counter([card(), card("new")])
+
+
+def test_no_row_enters_through_the_catalog(spark, store):
+    warehouse.create(store, {CARDS.staging: frame(spark, CARDS.staging, [staged(card())])})
+    catalog.publish(store, "guarded")
+    for table, nulls in {"stg_cards": 3, "dim_cards_hist": 4}.items():
+        with pytest.raises(AnalysisException):
+            spark.sql(f"insert into guarded.{table} values ({', '.join(['null'] * nulls)})")
+    assert rows_of(store.read(CARDS.staging)) == Counter([staged(card())])
 
 
 def test_publishing_never_drops_a_table_that_owns_its_data(spark, store):
     spark.sql("create database owned")
     spark.range(3).write.saveAsTable("owned.report")
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="a table of its own"):
         catalog.publish(store, "owned")
     assert spark.table("owned.report").count() == 3
 
 
+@pytest.mark.parametrize("merge_small_buckets", [False, True])
+@pytest.mark.parametrize("filled_by", ["creation", "nightly load"])
+def test_a_table_is_distributed_by_its_first_column(spark, store, settings, filled_by, merge_small_buckets):
+    rows = [delivered("05-03 10:00", card=f"c{number % 200}", account=f"a{number}") for number in range(600)]
+    rows = frame(spark, DROP_ROWS, rows).repartition(5)
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": str(merge_small_buckets)}):
+        if filled_by == "creation":
+            cards = rows.selectExpr("card as card_num", "account as account_num", "trans_date as start_dt")
+            warehouse.create(store, {CARDS.staging: cards})
+        else:
+            loading.load(store, Delivery.of(rows))
+
+    stored = store.read(CARDS.staging.annotated(**{BUCKET: IntegerType()}))
+    assert stored.where(F.col(BUCKET) == F.pmod(F.hash("card_num"), DISTRIBUTION_BUCKETS)).count() == 600
+    files = [pq.ParquetFile(path.removeprefix("file:")).read().to_pydict() for path in stored.inputFiles()]
+    assert (len(files) == 1) == merge_small_buckets
+    assert sorted(bucket for file in files for bucket in set(file[BUCKET])) == list(range(DISTRIBUTION_BUCKETS))
+    assert all((keys := list(zip(file[BUCKET], file["card_num"]))) == sorted(keys) for file in files)
+
+
+def test_opening_a_store_reads_a_bounded_part_of_its_journal(spark, store):
+    for number in range(1, 3 * SUMMARY_INTERVAL + 10):
+        parts = [Part(FACTS.name, f"folder-{each}", "2020-05-01") for each in (number, number // 2)]
+        store.commit("link", number, link=parts[:1], release=parts[1:])
+
+    with patch.object(SharedPath, "read_text", autospec=True, side_effect=SharedPath.read_text) as reading:
+        reopened = Store(spark, store.root)
+    assert reading.call_count == 10
+    assert [step.key for step in reopened.steps("link")] == [step.key for step in store.steps("link")]
+    assert all(reopened.parts(after=number) == store.parts(after=number) for number in (0, 150, 195))
+
+
+def test_a_merge_without_changes_rewrites_nothing(spark, store):
+    contents = {CARDS.history: [card()], CARDS.staging: [staged(card(start=at("05-03 03:00")))]}
+    warehouse.create(store, {table: frame(spark, table, rows) for table, rows in contents.items()})
+    step = merge_staging(store, "night")
+    assert step.added == step.released == []
+    assert merge_staging(store, "night") is None
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_folder(spark, "test").removeprefix("file:").startswith(shared.removeprefix("file:"))

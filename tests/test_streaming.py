@@ -1,5 +1,7 @@
 """The streams give the same result however their input is cut into batches and wherever they are stopped."""
 
+import os
+import time
 from collections import Counter
 from datetime import date
 from uuid import uuid4
@@ -14,7 +16,7 @@ from nightledger.sources.exports import Export
 from nightledger.sources.store import Store
 from nightledger.streaming import declines, detectors, ingest
 from tests.awkward_tables import awkward_tables
-from tests.building import arrow_table, at, fact, histories, write_export
+from tests.building import account, arrow_table, at, delivered, fact, histories, write_export
 from tests.comparing import assert_matches_sql, rows_of
 from tests.stopping import run_with_stops
 
@@ -73,6 +75,21 @@ def test_expiry_alerts(export, in_stopped_batches):
     assert assert_matches_sql(store.read(detectors.EXPIRY_ALERTS), streams_sql.STREAM_EXPIRY_ALERTS, export.folder)
 
 
+@pytest.mark.parametrize("table", [DROP_ROWS, FACTS], ids=["fact ingest", "expiry alerts"])
+def test_a_restarted_stream_takes_files_of_any_age(spark, store, tmp_path, table):
+    export, expired = Export(spark, str(tmp_path)), histories(spark, accounts=[account(valid_to=date(2020, 1, 1))])
+    os.mkdir(export.path(table))
+    for number, modified in enumerate([time.time(), time.time() - 8 * 86_400, 0]):
+        row, path = (delivered if table is DROP_ROWS else fact)("05-03 10:00", trans_id=str(number)), export.path(table)
+        pq.write_table(arrow_table(table, [row]), f"{path}/{number}.parquet")
+        os.utime(f"{path}/{number}.parquet", (modified, modified))
+        if table is DROP_ROWS:
+            ingest.ingest_facts(store, export.stream(table))
+        else:
+            detectors.follow_expiries(store, export.stream(table), expired)
+    assert store.read(FACTS if table is DROP_ROWS else detectors.EXPIRY_ALERTS).count() == 3
+
+
 def test_amount_probing(export, in_stopped_batches):
     def follow(store, stream):
         detectors.probing_detector(store).follow(stream)
@@ -127,8 +144,8 @@ def test_a_day_is_judged_once_the_next_begins(spark, store, fact_feed):
 
 
 def test_the_first_rows_of_a_day_may_come_after_its_last(store, fact_feed):
-    for time in ("05-01 23:59:59.999999", "05-01 00:00"):
-        declines.follow_declines(store, fact_feed.send([fact(time, amt, DECLINED) for amt in (1, 2, 3, 3)]))
+    for moment in ("05-01 23:59:59.999999", "05-01 00:00"):
+        declines.follow_declines(store, fact_feed.send([fact(moment, amt, DECLINED) for amt in (1, 2, 3, 3)]))
     declines.end_feed(store, date(2020, 5, 1))
     declines.follow_declines(store, fact_feed.stream)
     starts = ("04-30 23:50", "05-01 00:00", "05-01 23:40", "05-01 23:50")
