@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -41,6 +42,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let executors delete the shuffle files of plans that nobody holds any more.
+
+    Spark does so only when a garbage collection finds those plans, which may take half an hour.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while several jobs read them. Their lineage stays, in case one is lost."""
