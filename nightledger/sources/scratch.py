@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from nightledger.sources.files import SharedPath, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -42,13 +42,18 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
-def free_shuffles(spark: SparkSession) -> None:
-    """Let executors delete the shuffle files of plans that nobody holds any more.
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark deletes each query's shuffle files when it ends, not at some later garbage collection.
 
-    Spark does so only when a garbage collection finds those plans, which may take half an hour.
+    Meant for phases that ``materialize`` their results. Whatever still needs such files computes them again.
     """
-    gc.collect()
-    spark._jvm.System.gc()
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager
