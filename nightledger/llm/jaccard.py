@@ -30,8 +30,8 @@ from nightledger.llm.arrays import bounds, from_lists, owners, to_lists
 from nightledger.llm.documents import document_key, rows_with
 from nightledger.llm.prefixes import PrefixScheme, shingle_sets
 from nightledger.operators.graphs import component_labels
-from nightledger.operators.joins import salted_lookup
-from nightledger.sources.scratch import materialize
+from nightledger.operators.joins import key_counts, salted_lookup
+from nightledger.sources.scratch import freeing_shuffles, materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -89,24 +89,32 @@ def _scheme(threshold: float, class_limits: tuple[int, ...]) -> PrefixScheme:
 
 def _groups(documents: DataFrame, width: int, scheme: PrefixScheme, block_bytes: int, cell_shingles: int) -> DataFrame:
     """Each row's ``key``, set ``size``, ``n_links`` and the key of its component's ``leader``."""
-    sets = materialize(_indexed_sets(documents, width, scheme, block_bytes))
+    with freeing_shuffles(documents.sparkSession):
+        sets = materialize(_indexed_sets(documents, width, scheme, block_bytes))
+        profiles = materialize(_profiles(sets))
+        links = materialize(_verified(sets, _tiles_by_profile(profiles, cell_shingles), scheme.threshold))
+    return _connected(sets, profiles, links, scheme.threshold)
+
+
+def _profiles(sets: DataFrame) -> DataFrame:
     profiled = sets.where(F.isnotnull("profile"))
-    profiles = materialize(
-        profiled.groupBy("profile", "size", "shared").agg(
-            F.count("*").alias("members"),
-            F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("first"),
-            # A prefix whose tokens only the profile's own members hold leads to nobody else.
-            F.when(F.max("reach") > F.count("*"), F.any_value("signatures", True)).alias("signatures"),
-        )
+    profiles = profiled.groupBy("profile", "size", "shared").agg(
+        F.count("*").alias("members"),
+        F.min(F.struct(F.isnull("key.doc_id").alias("unnamed"), "key")).alias("first"),
+        # A prefix whose tokens only the profile's own members hold leads to nobody else.
+        F.when(F.max("reach") > F.count("*"), F.any_value("signatures", True)).alias("signatures"),
     )
-    links = materialize(_verified(profiled, _tiles_by_profile(profiles, cell_shingles), scheme.threshold))
+    # A short name to travel with each signature. It is fixed once it is written.
+    return profiles.withColumn("node", F.monotonically_increasing_id())
+
 
-    labels = component_labels(links.selectExpr("profile as member", "root as group")).toDF("profile", "label")
-    outward = links.groupBy("profile").agg(F.sum("links").alias("outward"))
-    profiles = profiles.join(outward, "profile", "left").join(labels, "profile", "left")
-    alike = _reaches(F.col("shared"), 2 * F.col("size"), scheme.threshold)
+def _connected(sets: DataFrame, profiles: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+    labels = component_labels(links.selectExpr("node as member", "root as group")).toDF("node", "label")
+    outward = links.groupBy("node").agg(F.sum("links").alias("outward"))
+    profiles = profiles.join(outward, "node", "left").join(labels, "node", "left")
+    alike = _reaches(F.col("shared"), 2 * F.col("size"), threshold)
     n_links = F.zeroifnull("outward") + F.when(alike, F.col("members") - 1).otherwise(0)
-    linked = profiles.withColumns({"label": F.coalesce("label", "profile"), "n_links": n_links})
+    linked = profiles.withColumns({"label": F.coalesce("label", "node"), "n_links": n_links})
     linked = materialize(linked.where(F.col("n_links") > 0).select("profile", "first", "label", "n_links"))
 
     leaders = linked.groupBy("label").agg(F.min("first")["key"].alias("leader"))
@@ -203,42 +211,36 @@ def _index_block(shingles: np.ndarray, frequencies: np.ndarray, sizes: np.ndarra
 
 def _tiles_by_profile(profiles: DataFrame, cell_shingles: int) -> DataFrame:
     """The profiles that share a signature: one row for each ``tile`` that their ``cell`` is part of."""
-    load = F.greatest("shared", F.lit(_LEAST_SHINGLES)).alias("load")
-    postings = profiles.select("profile", "size", "members", load, F.explode("signatures").alias("signature"))
-    holders = postings.groupBy("signature").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    candidates = materialize(
-        salted_lookup(postings, holders, "signature", "profile", "inner")
-        .groupBy("profile", "size", "members", "load")
-        .agg(
-            F.max(F.struct("holders", "signature"))["signature"].alias("anchor"),
-            F.collect_list("signature").alias("signatures"),
-        )
-    )
-
-    cell_counts = candidates.groupBy("anchor").agg(F.ceil(F.sum("load") / cell_shingles).alias("cells"))
+    postings = profiles.select("node", F.explode("signatures").alias("signature"))
+    holders = materialize(key_counts(postings, "signature").where(F.col("count") > 1))
+    anchor = F.max(F.struct("count", "signature"))["signature"].alias("anchor")
+    held = salted_lookup(postings, holders, "signature", "node", "inner", counts=holders)
+    anchored = held.groupBy("node").agg(anchor, F.collect_list("signature").alias("signatures"))
+    candidates = materialize(anchored.join(profiles.drop("first", "signatures"), "node"))
+
+    load = F.sum(F.greatest("shared", F.lit(_LEAST_SHINGLES)))
+    cell_counts = candidates.groupBy("anchor").agg(F.ceil(load / cell_shingles).alias("cells"))
     cell = F.xxhash64("anchor", F.pmod(F.xxhash64("profile"), "cells"))
-    placed = salted_lookup(candidates, cell_counts, "anchor", "profile", "inner")
-    placed = materialize(placed.select("profile", "size", "members", "signatures", cell.alias("cell")))
+    placed = materialize(salted_lookup(candidates, cell_counts, "anchor", "node", "inner").withColumn("cell", cell))
 
     index = placed.select("cell", F.explode("signatures").alias("signature")).distinct()
     meetings = salted_lookup(index, index.withColumnRenamed("cell", "other"), "signature", "cell", "inner")
     tile = F.struct(F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"))
     tiles = meetings.select("cell", tile.alias("tile")).distinct()
-    return salted_lookup(placed.drop("signatures"), tiles, "cell", "profile", "inner")
+    return salted_lookup(placed.drop("signatures"), tiles, "cell", "node", "inner")
 
 
 def _verified(sets: DataFrame, tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each tile and ``profile`` with a link in it: the documents it ``links`` to, and its tree's ``root``."""
+    """For each tile and ``node`` with a link in it: the documents it ``links`` to, and its tree's ``root``."""
     tokens = sets.where(F.isnotnull("tokens")).select("profile", "tokens").dropDuplicates(["profile"])
-    rows = tiles.join(tokens, "profile").select("tile.*", "cell", "profile", "size", "members", "tokens")
+    rows = tiles.join(tokens, "profile").select("tile.*", "cell", "node", "size", "members", "tokens")
     return rows.groupBy("low", "high").applyInArrow(
-        lambda tile: _verify_tile(tile, threshold), "profile binary, links long, root binary"
+        lambda tile: _verify_tile(tile, threshold), "node long, links long, root long"
     )
 
 
 def _verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    tile = tile.sort_by("profile")
-    cell, sizes, members = (np.asarray(tile[name]) for name in ("cell", "size", "members"))
+    nodes, cell, sizes, members = (np.asarray(tile[name]) for name in ("node", "cell", "size", "members"))
     left, right = (np.flatnonzero(cell == tile[side][0].as_py()) for side in ("low", "high"))
     common = _intersections([np.frombuffer(tokens, np.uint64) for tokens in tile["tokens"].to_pylist()], left, right)
 
@@ -255,8 +257,7 @@ def _verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
             roots[frontier] = start
             frontier = np.flatnonzero(linked[frontier].any(axis=0) & (roots < 0))
     kept = np.flatnonzero(links)
-    profiles = tile["profile"]
-    return pa.table({"profile": profiles.take(kept), "links": links[kept], "root": profiles.take(roots[kept])})
+    return pa.table({"node": nodes[kept], "links": links[kept], "root": nodes[roots[kept]]})
 
 
 def _intersections(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
