@@ -102,7 +102,8 @@ class _Layout:
         body = self._prose(1, 3)
         for _ in range(self._random.choice([0, 0, 1, 2, 4])):
             boxes = map(self._box, ["advert", "social", "sidebar", "notice"])
-            aside = self._random.choice([*boxes, self._form(), f'<p hidden {LABEL_ATTRIBUTE}="0">{self._words(40)}</p>'])
+            hidden = f'<p hidden {LABEL_ATTRIBUTE}="0">{self._words(40)}</p>'
+            aside = self._random.choice([*boxes, self._form(), hidden])
             section = self._random.choice(["{}", "{}", "{}", "<section>{}</section>"])
             body += self._maybe(0.4, aside) + section.format(self._maybe(0.7, self._inset()) + self._prose(0, 3))
         if self._chance(0.25):

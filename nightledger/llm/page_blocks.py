@@ -212,7 +212,7 @@ def _container_features(page: Page) -> dict[Element, list[str]]:
     headlined = min(sum(container.has_headline for container in page.containers), 2)
     has_article = any("role article" in container.ancestry for container in page.containers)
     alike = Counter((container.outer, container.look) for container in page.containers if container.characters)
-    # The steps down from the richest container and from one with a headline, up to 3, and whether it is one of a series.
+    # The steps down from the richest container and from one with a headline, up to 3, and whether it is in a series.
     places, features = {None: (3, 3, False)}, {}
     for container in page.containers:
         from_richest, from_headline, in_series = places[container.outer]
