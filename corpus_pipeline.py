@@ -7,9 +7,12 @@ so a lost executor costs a part of one stage at most. ``sf_dir`` is the folder t
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.llm import decontamination, jaccard, mixing, queries, toxicity
+from nightledger.llm import decontamination, jaccard, mixing, queries, sharding, toxicity
+from nightledger.session import build_session
 from nightledger.sources.scratch import materialize
 
 
@@ -53,3 +56,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the shards")
+    options = parser.parse_args()
+    sharding.write_shards(run(build_session(), options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
