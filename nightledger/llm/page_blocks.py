@@ -85,8 +85,8 @@ class Page(HTMLParser):
         self.containers = [Element("page")]
         self._open, self._open_tags = [self.containers[0]], Counter()
         self._texts, self._linked, self._link_depth, self._unread = [], 0, 0, 0
-        # A browser reads marked sections as comments; the parser would refuse those it does not know.
-        self.feed(html.replace("<![", "<!"))
+        # The parser would refuse unknown marked sections, which browsers read as comments, and endless numbers.
+        self.feed(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<!")))
         if not re.match("<[A-Za-z/!?]", self.rawdata):
             self.close()
         self._end_block()

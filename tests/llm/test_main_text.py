@@ -77,7 +77,8 @@ def article_of(page):
         ("<ul><li>a<li>b</ul></div></b><p title='>'>1 < 2 &copy", ["a", "b", "1 < 2 ©"]),
         ("<div>a<noscript><div>x</div></div>b<svg/>c<select><option>y</select>", ["a", "bc"]),
         ("<![unknown[ x ]]><p>a<a href='cut", ["a"]),
-        ("<div>" * 5000 + "deep", ["deep"]),
+        pytest.param("<div>" * 5000 + "deep", ["deep"], id="deep nesting"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="endless numbers"),
     ],
 )
 def test_leaf_blocks(page, blocks):
