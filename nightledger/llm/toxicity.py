@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -41,8 +42,6 @@ muslim muslims protestant sikh sikhs
 elderly teenage blind deaf disabled autistic
 """.split()
 
-# How many standard deviations too often a feature must be in toxic texts, since millions are tried.
-_SIGNIFICANCE = 5
 _SWEEPS, _NEW_FEATURES_PER_SWEEP = 40, 500
 
 
@@ -152,7 +151,9 @@ def _telling_features(examples: DataFrame, bound: int) -> FeatureSet:
     texts, toxic = F.col("texts"), F.col("toxic")
     in_toxic, in_clean = toxic / max(totals[1], 1), (texts - toxic) / max(totals[0], 1)
     deviations = (in_toxic - in_clean) * F.sqrt(totals[0] * totals[1] / texts)
-    telling = counts.where((toxic > 1) & (in_toxic > 2 * in_clean) & (deviations >= _SIGNIFICANCE))
+    # More texts bring more features, and so larger deviations by chance.
+    beyond_chance = 1 + sqrt(2 * log(1 + totals[0] + totals[1]))
+    telling = counts.where((toxic > 1) & (in_toxic > 2 * in_clean) & (deviations >= beyond_chance))
     best = telling.orderBy(deviations.desc(), "feature").limit(bound)
     return FeatureSet(np.sort(np.asarray(best.toArrow()["feature"]).view(np.uint64)))
 
