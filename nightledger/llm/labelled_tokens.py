@@ -60,6 +60,8 @@ def labelled_tokens(
     phrases = texts.select(F.explode(matches(F.lower("text"), "[a-z]+(?: [a-z]+){0,2}")).alias("phrase"))
     phrases, total = materialize_counted(phrases.distinct())
     phrases = training_sample(phrases, "phrase", sample_phrases, total)
+    # A sample ends in one partition, and spelling it out is the costly part.
+    phrases = phrases.repartition(documents.sparkSession.sparkContext.defaultParallelism, "phrase")
 
     vocabulary = F.split(F.lit(" ".join(CODE_WORDS)), " ")
     from_code = F.concat_ws(" ", *(_any_of(vocabulary, f"word {place}") for place in range(3)))
