@@ -18,7 +18,7 @@ from nightledger.plans.loading import REFUSED_ROWS, archive_loaded, commit_load
 from nightledger.plans.warehouse import require_partitions
 from nightledger.schemas import COUNT, FACTS, MONEY_TOTAL, TEXT
 from nightledger.sources.landing import LandingFolder
-from nightledger.sources.scratch import materialize
+from nightledger.sources.scratch import materialize, scratch_scope
 from nightledger.sources.store import Store, Write
 
 log = logging.getLogger(__name__)
@@ -64,6 +64,7 @@ def drop_oldest_days(store: Store, days: int) -> DataFrame:
     )
 
 
+@scratch_scope()
 def upsert_deliveries(store: Store, rows: DataFrame, suffix: str = WORKBOOK_SUFFIX) -> DataFrame:
     """Let each transaction's last delivery, of whatever day, replace all stored rows of its number.
 

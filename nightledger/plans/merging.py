@@ -10,7 +10,7 @@ from nightledger.operators.history import STANDARD, MergePolicy, with_versions
 from nightledger.plans.warehouse import open_parts
 from nightledger.schemas import DIMENSIONS, Dimension
 from nightledger.session import side_by_side
-from nightledger.sources.scratch import materialize_counted
+from nightledger.sources.scratch import materialize_counted, scratch_scope
 from nightledger.sources.store import Step, Store, Write
 
 
@@ -30,6 +30,7 @@ def merge_staging(
     return merge_rows(store, "merge", key, staged, policy) if staged else None
 
 
+@scratch_scope()
 def merge_rows(
     store: Store, kind: str, key: object, staged: Mapping[Dimension, DataFrame], policy: MergePolicy
 ) -> Step:

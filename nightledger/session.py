@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -59,7 +60,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Apply ``work`` to the items in threads that keep the caller's job group. A failure waits for the rest."""
+    """Apply ``work`` to the items in threads that keep the caller's job group and scratch scope.
+
+    A failure waits for the rest.
+    """
     with ThreadPoolExecutor(_THREADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [job.result() for job in running]

@@ -84,6 +84,7 @@ class SharedPath:
     def remove(self) -> None:
         """Delete with all contents. Only for folders that this run made itself."""
         self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)
 
     def remove_at_exit(self) -> None:
         """Like ``remove``, but when the application ends."""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,24 +16,50 @@ from nightledger.sources.files import SharedPath, literal_path
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_scoped_folders: ContextVar[list[SharedPath]] = ContextVar("scoped_folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty folder that lasts until the application ends."""
+    """Make a new, empty folder that lasts until the innermost ``scratch_scope`` ends, or else the application."""
     folder = SharedPath(spark, f"{_shared_root(spark)}/nightledger-{label}-{uuid4().hex}")
     folder.make_folder()
     folder.remove_at_exit()
+    _scoped_folders.get([]).append(folder)
     return str(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends. No rows that read them may outlive it.
+
+    Jobs that run meanwhile in other threads keep theirs, unless the block started them with ``side_by_side``.
+    """
+    folders = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage by writing them to scratch space.
 
     Unlike an RDD checkpoint, the Parquet copy can be pruned by column, and its true size tells
     Spark whether it is small enough to broadcast.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
+    return materialize_result(rows.sparkSession, lambda: rows)
+
+
+def materialize_result(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what a job returns, and free the scratch space that it took on the way."""
+    path = f"{scratch_folder(spark, 'rows')}/data"
+    with scratch_scope():
+        rows = job()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from nightledger.schemas import Table
+from nightledger.sources.scratch import scratch_scope
 from nightledger.sources.store import Store, Write
 
 
@@ -14,10 +15,11 @@ def work_off(stream: DataFrame, store: Store, name: str, handle: Callable[[DataF
     """Hand over everything that has arrived, batch by batch, and stop.
 
     After a stop Spark offers the unfinished batch again under the same number. The checkpoint lies
-    in the store, so a handler can recognise that number among the store's steps.
+    in the store, so a handler can recognise that number among the store's steps. The scratch space
+    that a batch takes is freed before the next.
     """
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", store.checkpoint_folder(name))
-    writer.trigger(availableNow=True).start().awaitTermination()
+    writer = stream.writeStream.foreachBatch(scratch_scope()(handle)).trigger(availableNow=True)
+    writer.option("checkpointLocation", store.checkpoint_folder(name)).start().awaitTermination()
 
 
 def append_to_table(

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from nightledger.session import build_session
+from nightledger.sources import scratch
 from nightledger.sources.store import Store
 from tests.awkward_tables import awkward_tables
 from tests.building import write_export
@@ -47,6 +48,14 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def scratch_in_use(monkeypatch, tmp_path_factory):
+    """Give the test a scratch space of its own, and list the folders in it."""
+    root = tmp_path_factory.mktemp("scratch")
+    monkeypatch.setattr(scratch, "_shared_root", lambda _spark: str(root))
+    return lambda: list(root.iterdir())
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return Store(spark, str(tmp_path / "warehouse"))
