@@ -79,8 +79,8 @@ def reissue(store: Store, options: argparse.Namespace) -> None:
 
 def backfill(store: Store, _options: argparse.Namespace) -> None:
     """Apply the rules to all stored days and replace the alerts table."""
-    judged = alerts.judged_transactions(store.read(FACTS), warehouse.open_histories(store))
-    store.replace(Write(alerts.ALERTS, alerts.alerts(judged)))
+    flagged = alerts.flagged_transactions(store.read(FACTS), warehouse.open_histories(store))
+    store.replace(Write(alerts.ALERTS, alerts.alerts(flagged)))
 
 
 def upsert_late(store: Store, options: argparse.Namespace) -> None:

@@ -6,12 +6,13 @@ so a transaction meets each rule at most once.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.fraud import patterns
-from nightledger.functions.values import any_of
-from nightledger.operators.joins import carried_counts, key_counts, salted_lookup
+from nightledger.functions.times import duration
+from nightledger.functions.values import any_of, is_declined
+from nightledger.operators.joins import ORIGIN, carried_counts, key_counts, salted_lookup, with_origin
 from nightledger.operators.sequences import Ordering, by_weight, with_previous
 from nightledger.operators.versions import Histories
 from nightledger.schemas import BY_TRANS_DAY, FACT_ORDER, FACTS, TEXT, Table
@@ -27,43 +28,36 @@ ALERTS = Table(
 )
 
 
-def judged_transactions(facts: DataFrame, histories: Histories) -> DataFrame:
-    """Every distinct transaction with its account, client, city and the flags that ``meets`` reads.
+def flagged_transactions(facts: DataFrame, histories: Histories) -> DataFrame:
+    """Every distinct transaction that meets a rule, with its account, its client and the flags that ``meets`` reads.
 
-    A transaction whose card has no current row meets no rule. It is kept, so that totals and rates
-    need no second pass over the facts.
+    A transaction whose card has no current row meets no rule. The facts are shuffled three times, by
+    terminal, card and account, and sorted once. Only hot accounts take the detour through slices.
     """
     cards, terminals = key_counts(facts, "card_num"), key_counts(facts, "terminal")
-    rows = salted_lookup(facts.distinct(), histories.terminal_cities(), "terminal", "trans_id", counts=terminals)
-    rows = salted_lookup(rows, expiry_dates(histories), "card_num", "trans_id", counts=cards)
-    lookbacks = patterns.previous_visit(), patterns.previous_declines(within=["card_num"])
-    rows = by_weight(
-        rows,
-        Ordering(["account_num"], FACT_ORDER),
-        carried_counts(cards, histories.card_accounts(), "account_num"),
-        lambda part, ordering: with_previous(part, ordering, *lookbacks),
-    )
-    rules = {
-        **{rule: patterns.has_expired(last_day) for rule, last_day in patterns.LAST_DAYS.items()},
-        patterns.TWO_CITIES: patterns.is_city_hop(),
-        patterns.AMOUNT_PROBING: patterns.is_probe(),
-    }
-    flags = [(F.isnotnull("account_num") & met).eqNullSafe(True).alias(f"rule_{rule}") for rule, met in rules.items()]
-    return rows.select(*FACTS.columns, "account_num", "client_id", "terminal_city", *flags)
+    rows = salted_lookup(with_origin(facts), histories.terminal_cities(), "terminal", "trans_id", counts=terminals)
+    rows = salted_lookup(rows, expiry_dates(histories), "card_num", "trans_id", "inner", cards).drop(ORIGIN)
+    accounts = carried_counts(cards, histories.card_accounts(), "account_num")
+    return by_weight(rows, Ordering(["account_num"], FACT_ORDER), accounts, _flagged)
 
 
 def meets(fraud_type: str = ANY_RULE) -> Column:
-    """Whether a row of ``judged_transactions`` meets that rule; never null."""
+    """Whether a row of ``flagged_transactions`` meets that rule; never null."""
     if fraud_type == ANY_RULE:
         return any_of(map(meets, patterns.FRAUD_TYPES))
     return F.col(f"rule_{fraud_type}")
 
 
-def alerts(judged: DataFrame) -> DataFrame:
-    """One row per judged transaction and rule that it meets."""
+def alerts(flagged: DataFrame) -> DataFrame:
+    """One row per flagged transaction and rule that it meets."""
     rules = F.explode(F.array(*(F.when(meets(rule), rule) for rule in patterns.FRAUD_TYPES)))
-    flagged = judged.where(meets()).withColumn("fraud_type", rules)
-    return flagged.where(F.isnotnull("fraud_type")).select(*ALERTS.columns)
+    return flagged.withColumn("fraud_type", rules).where(F.isnotnull("fraud_type")).select(*ALERTS.columns)
+
+
+def flagged_by(stored_alerts: DataFrame) -> DataFrame:
+    """The inverse of ``alerts``, so that summaries can start from the alerts table without judging anything again."""
+    flags = (F.bool_or(F.col("fraud_type") == rule).alias(f"rule_{rule}") for rule in patterns.FRAUD_TYPES)
+    return stored_alerts.groupBy(*FACTS.columns, "account_num", "client_id").agg(*flags)
 
 
 def expiry_dates(histories: Histories) -> DataFrame:
@@ -80,3 +74,35 @@ def expiry_alerts(facts: DataFrame, dates: DataFrame) -> DataFrame:
         .select("trans_id", "trans_date", "card_num", "client_id", documents)
         .where(patterns.has_expired())
     )
+
+
+def _flagged(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    rows = (_worth_judging(rows, ordering) if ordering.light else rows).distinct()
+    rows = with_previous(rows, ordering, patterns.previous_visit(), patterns.previous_declines(within=["card_num"]))
+    rules = {
+        **{rule: patterns.has_expired(last_day) for rule, last_day in patterns.LAST_DAYS.items()},
+        patterns.TWO_CITIES: patterns.is_city_hop(),
+        patterns.AMOUNT_PROBING: patterns.is_probe(),
+    }
+    flags = [met.eqNullSafe(True).alias(f"rule_{rule}") for rule, met in rules.items()]
+    return rows.select(*FACTS.columns, "account_num", "client_id", *flags).where(meets())
+
+
+def _worth_judging(rows: DataFrame, ordering: Ordering) -> DataFrame:
+    """The few rows of light accounts that can meet a rule, or decide whether another does.
+
+    These are the rows with an expired document, those on both sides of a quick change of city (to or
+    from an unknown one too), and all from a decline until the probing time is over. So two rows that
+    become neighbours here are too far apart for any rule, or in one city and not part of a probe.
+    """
+    window, time, city = ordering.window("_slice"), F.col("trans_date"), F.col("terminal_city")
+
+    def changes_city(offset: int) -> Column:
+        is_quick = F.abs(F.lag(time, offset).over(window) - time) < duration(patterns.TRAVEL_TIME)
+        return is_quick & ~city.eqNullSafe(F.lag(city, offset).over(window))
+
+    last_decline = F.max(F.when(is_declined(), time)).over(window.rowsBetween(Window.unboundedPreceding, 0))
+    may_probe = time - last_decline <= duration(patterns.PROBING_TIME)
+    has_expired = any_of(map(patterns.has_expired, patterns.LAST_DAYS.values()))
+    matters = has_expired | may_probe | changes_city(1) | changes_city(-1)
+    return ordering.sliced(rows).withColumn("_matters", matters).where("_matters").select(*rows.columns)

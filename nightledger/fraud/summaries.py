@@ -1,6 +1,7 @@
-"""What the fraud team reads: judged transactions summed up by day, client, terminal and case.
+"""What the fraud team reads: flagged transactions summed up by day, client, terminal and case.
 
-Every function takes the result of ``alerts.judged_transactions``.
+Every function takes the result of ``alerts.flagged_transactions``, or of ``alerts.flagged_by`` on
+the stored alerts. Those that give a rate also take the facts, which they only count.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from nightledger.fraud.patterns import FRAUD_TYPES
 from nightledger.functions.times import day_of, duration
 from nightledger.functions.values import money_total
 from nightledger.operators.joins import lookup
+from nightledger.operators.versions import Histories
 from nightledger.sources.scratch import materialize
 
 CASE_GAP = timedelta(hours=24)
@@ -22,31 +24,30 @@ CASE_GAP = timedelta(hours=24)
 _RULES_AND_ANY = (*FRAUD_TYPES, ANY_RULE)
 
 
-def daily_summary(judged: DataFrame) -> DataFrame:
+def daily_summary(flagged: DataFrame, facts: DataFrame) -> DataFrame:
     """Per day, for each rule and for all together: flagged transactions, their money and their clients."""
-    # A client has few combinations of flags, and unflagged rows need no client: this shrinks the
-    # data before it is repeated for each rule.
-    client = F.when(meets(), F.col("client_id")).alias("client_id")
-    groups = judged.groupBy(_trans_day(), client, *map(meets, FRAUD_TYPES)).agg(
+    # A client has few combinations of flags: this shrinks the data before it is repeated for each rule.
+    groups = flagged.groupBy(_trans_day(), "client_id", *map(meets, FRAUD_TYPES)).agg(
         F.count("*").alias("rows"), F.sum("amt").alias("amt")
     )
     met = F.col("is_met")
     return (
-        groups.select("*", _per_rule())
+        groups.unionByName(_transactions(facts, _trans_day()), allowMissingColumns=True)
+        .select("*", _per_rule())
         .groupBy("trans_day", "fraud_type")
         .agg(
             F.sum(F.when(met, F.col("rows")).otherwise(0)).alias("flagged"),
             money_total(F.when(met, F.col("amt"))).alias("amt_flagged"),
             F.count_distinct(F.when(met, F.col("client_id"))).alias("clients_flagged"),
-            F.sum("rows").alias("transactions"),
+            F.sum("transactions").alias("transactions"),
         )
     )
 
 
-def top_clients(judged: DataFrame, places: int = 10) -> DataFrame:
+def top_clients(flagged: DataFrame, places: int = 10) -> DataFrame:
     """Each day's clients who broke the most rules, and among those the ones with the most money flagged."""
     clients = (
-        judged.where(meets() & F.isnotnull("client_id"))
+        flagged.where(F.isnotnull("client_id"))
         .groupBy(_trans_day(), "client_id")
         .agg(*_flags_of_group(), F.count("*").alias("flagged"), money_total("amt").alias("amt_flagged"))
         .withColumn("rules_met", _rules_met())
@@ -57,27 +58,27 @@ def top_clients(judged: DataFrame, places: int = 10) -> DataFrame:
     return ranked.select("trans_day", "place", "client_id", "rules_met", "flagged", "amt_flagged")
 
 
-def terminal_rates(judged: DataFrame) -> DataFrame:
+def terminal_rates(flagged: DataFrame, facts: DataFrame, histories: Histories) -> DataFrame:
     """Each terminal's share of flagged transactions beside that of its city."""
     terminals = materialize(
-        judged.groupBy("terminal", "terminal_city").agg(
-            F.count("*").alias("transactions"), F.count_if(meets()).alias("flagged")
-        )
+        _transactions(facts, "terminal")
+        .join(flagged.groupBy("terminal").count(), "terminal", "left")
+        .join(histories.terminal_cities(), "terminal", "left")
+        .select("terminal", "terminal_city", "transactions", F.zeroifnull("count").alias("flagged"))
     )
     cities = terminals.groupBy("terminal_city").agg((F.sum("flagged") / F.sum("transactions")).alias("city_rate"))
     flagged_rate = (F.col("flagged") / F.col("transactions")).alias("flagged_rate")
     return lookup(terminals, cities, "terminal_city").select(*terminals.columns, flagged_rate, "city_rate")
 
 
-def cases(judged: DataFrame) -> DataFrame:
+def cases(flagged: DataFrame) -> DataFrame:
     """Each account's alerts in bundles; a pause of more than 24 hours opens a new one.
 
     No such pause fits inside a day. So cases are cut on one row per account and day, and however
     busy an account is, its window holds no more rows than there are days.
     """
     card_days = materialize(
-        judged.where(meets())
-        .groupBy("account_num", _trans_day(), "card_num")
+        flagged.groupBy("account_num", _trans_day(), "card_num")
         .agg(
             F.min("trans_date").alias("first_at"),
             F.max("trans_date").alias("last_at"),
@@ -105,9 +106,12 @@ def cases(judged: DataFrame) -> DataFrame:
     )
 
 
-def rule_quality(judged: DataFrame, verdicts: DataFrame) -> DataFrame:
+def rule_quality(flagged: DataFrame, facts: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Precision and recall of each rule and of all together, over transaction numbers with a verdict."""
-    numbers = judged.groupBy("trans_id").agg(*_flags_of_group()).join(verdicts, "trans_id", "left")
+    frauds = verdicts.where("is_fraud").join(facts.select("trans_id").distinct(), "trans_id", "left_semi")
+    # Without an alert, a transaction counts only if it is a fraud that was missed.
+    numbers = flagged.unionByName(frauds.select("trans_id"), allowMissingColumns=True).fillna(False)
+    numbers = numbers.groupBy("trans_id").agg(*_flags_of_group()).join(verdicts, "trans_id", "left")
     is_fraud = F.col("is_fraud")
     counts = [
         F.struct(
@@ -132,6 +136,10 @@ def _trans_day() -> Column:
     return day_of("trans_date").alias("trans_day")
 
 
+def _transactions(facts: DataFrame, by: Column | str) -> DataFrame:
+    return facts.distinct().groupBy(by).agg(F.count("*").alias("transactions"))
+
+
 def _flags_of_group() -> list[Column]:
     return [F.bool_or(meets(rule)).alias(f"rule_{rule}") for rule in FRAUD_TYPES]
 

@@ -14,34 +14,36 @@ from nightledger.sources.store import Write
 
 def fraud_alerts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one alert per distinct transaction and rule met, by day."""
-    return scratch_store(spark).replace(Write(alerts.ALERTS, alerts.alerts(_judged(spark, data_dir))))
+    return scratch_store(spark).replace(Write(alerts.ALERTS, alerts.alerts(_flagged(Export(spark, data_dir)))))
 
 
 def fraud_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged transactions, money and clients per day, for each rule and for all together."""
-    return summaries.daily_summary(_judged(spark, data_dir))
+    export = Export(spark, data_dir)
+    return summaries.daily_summary(_flagged(export), export.read(FACTS))
 
 
 def fraud_top_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten clients most in need of a call."""
-    return summaries.top_clients(_judged(spark, data_dir))
+    return summaries.top_clients(_flagged(Export(spark, data_dir)))
 
 
 def fraud_terminal_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each terminal's share of flagged transactions beside that of its city."""
-    return summaries.terminal_rates(_judged(spark, data_dir))
+    export = Export(spark, data_dir)
+    return summaries.terminal_rates(_flagged(export), export.read(FACTS), export.histories)
 
 
 def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's alerts, bundled into cases for investigators."""
-    return summaries.cases(_judged(spark, data_dir))
+    return summaries.cases(_flagged(Export(spark, data_dir)))
 
 
 def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's precision and recall against the analysts' verdicts."""
-    return summaries.rule_quality(_judged(spark, data_dir), verdicts(Export(spark, data_dir).read(CASE_REVIEWS)))
+    export = Export(spark, data_dir)
+    return summaries.rule_quality(_flagged(export), export.read(FACTS), verdicts(export.read(CASE_REVIEWS)))
 
 
-def _judged(spark: SparkSession, data_dir: str) -> DataFrame:
-    export = Export(spark, data_dir)
-    return alerts.judged_transactions(export.read(FACTS), export.histories)
+def _flagged(export: Export) -> DataFrame:
+    return alerts.flagged_transactions(export.read(FACTS), export.histories)

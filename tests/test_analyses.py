@@ -7,6 +7,9 @@ from nightledger.fraud import alerts, probing, summaries, travel, watchlist
 from nightledger.fraud.verdicts import verdicts
 from nightledger.operators.audit import history_problems
 from nightledger.schemas import CASE_REVIEWS, DECLINED, FACTS
+from nightledger.sources.exports import Export
+from nightledger.sources.scratch import materialize
+from nightledger.sources.store import Write
 from tests.building import account, at, card, client, fact, frame, histories, terminal
 from tests.comparing import rows_of
 
@@ -18,7 +21,7 @@ def test_a_case_lasts_until_a_pause_of_more_than_24_hours(spark):
     facts = [fact(time) for time in times] + [fact(times[1], 5, card="second")] * 2
     expired = {"accounts": [account(valid_to=EXPIRED)], "clients": [client(valid_to=date(2020, 5, 3))]}
     tables = frame(spark, FACTS, facts), histories(spark, cards=[card(), card("second")], **expired)
-    assert rows_of(summaries.cases(alerts.judged_transactions(*tables))) == Counter(
+    assert rows_of(summaries.cases(alerts.flagged_transactions(*tables))) == Counter(
         [
             ("account", at(times[0]), at(times[2]), 5, 2, 305, "1,2"),
             ("account", at(times[3]), at(times[3]), 2, 1, 100, "1,2"),
@@ -26,6 +29,32 @@ def test_a_case_lasts_until_a_pause_of_more_than_24_hours(spark):
     )
 
 
+def test_rows_that_meet_no_rule_still_separate_those_around_them(spark):
+    places = ["north", "unknown", "unknown", "unknown", "south", "south", "south", "north"]
+    visits = [fact(f"05-01 10:0{minute}", terminal=place) for minute, place in enumerate(places)]
+
+    def declines(day):
+        return [fact(f"{day} 10:0{minute}", 500 - minute, DECLINED) for minute in range(3)]
+
+    broken = [*declines("05-02"), fact("05-02 10:10", 900), fact("05-02 10:20")]
+    whole = [*declines("05-03"), fact("05-03 10:10", 900, card="second"), fact("05-03 10:20")]
+    # Many other rows make the account a light one.
+    others = [fact("05-01 10:00", card="other")] * 3000
+    cards = [card(), card("second"), card("other", "other")]
+    known = histories(spark, terminals=[terminal("north"), terminal("south")], cards=cards)
+    for facts in ((visits + broken + whole) * 2, (visits + broken + whole) * 2 + others):
+        found = alerts.alerts(alerts.flagged_transactions(frame(spark, FACTS, facts), known))
+        assert rows_of(found["trans_date", "fraud_type"]) == {(at("05-01 10:07"), "3"): 1, (at("05-03 10:20"), "4"): 1}
+
+
+def test_stored_alerts_give_back_the_flagged_transactions(spark, store, awkward_export):
+    export = Export(spark, awkward_export)
+    flagged = materialize(alerts.flagged_transactions(export.read(FACTS), export.histories))
+    stored = store.replace(Write(alerts.ALERTS, alerts.alerts(flagged)))
+    assert stored.count() > flagged.count()
+    assert rows_of(alerts.flagged_by(stored)) == rows_of(flagged)
+
+
 def test_a_burst_counts_both_ends_of_its_span(spark):
     times = ["05-01 23:50", "05-02 00:00", "05-02 00:10", "05-02 00:10", "05-02 00:20:00.000001"]
     facts = [fact(time, amt, DECLINED) for amt, time in enumerate(times, 1)]

@@ -5,12 +5,13 @@ from itertools import takewhile
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.fraud import alerts, probing, travel
+from nightledger.fraud import alerts, probing, summaries, travel
 from nightledger.operators import facts as fact_operators
 from nightledger.operators.joins import key_counts, salted_lookup
 from nightledger.plans import fact_upkeep, warehouse
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, DROP_ROWS, FACTS, TERMINALS
 from nightledger.sources.exports import Export
+from nightledger.sources.scratch import materialize
 from nightledger.streaming import detectors
 from tests.building import account, at, card, client, delivered, fact, terminal, write_export
 from tests.comparing import rows_of
@@ -28,7 +29,7 @@ JOBS = {
     "as of": lambda export, _: fact_operators.judged_as_of(export.read(FACTS), export.histories),
     "velocity": lambda export, _: probing.bursts(export.read(FACTS)),
     "any pair": lambda export, _: travel.visits_after_another_city(export.read(FACTS), export.histories),
-    "backfill": lambda export, _: alerts.judged_transactions(export.read(FACTS), export.histories),
+    "backfill": lambda export, _: alerts.flagged_transactions(export.read(FACTS), export.histories),
     "upsert": lambda export, store: fact_upkeep.upsert_deliveries(store, export.read(DROP_ROWS)),
     "expiry stream": lambda export, store: detectors.follow_expiries(store, export.stream(FACTS), export.histories),
 }
@@ -56,21 +57,28 @@ def export(spark, tmp_path_factory):
     return Export(spark, write_export(folder, tables))
 
 
-def rows_read_by_tasks(spark, job):
-    """Run the job, and give for each of its stages the shuffled rows that all its tasks read, and the largest."""
+def stages_of(spark, job):
+    """Run the job, and give Spark's records of its stages."""
     context = spark.sparkContext
-    status, largest = context._jsc.sc().statusStore(), context._gateway.new_array(context._jvm.double, 1)
-    largest[0] = 1.0
 
     def newest_stages_first():
         context._jsc.sc().listenerBus().waitUntilEmpty()
-        stages = status.stageList(None, False, False, largest, None)
+        no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+        stages = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None)
         return (stages.apply(place) for place in range(stages.size()))
 
     last_before = next(newest_stages_first()).stageId()
     if (result := job()) is not None:
         result.write.format("noop").mode("append").save()
-    for stage in takewhile(lambda stage: stage.stageId() > last_before, newest_stages_first()):
+    return takewhile(lambda stage: stage.stageId() > last_before, newest_stages_first())
+
+
+def rows_read_by_tasks(spark, job):
+    """Run the job, and give for each of its stages the shuffled rows that all its tasks read, and the largest."""
+    context = spark.sparkContext
+    status, largest = context._jsc.sc().statusStore(), context._gateway.new_array(context._jvm.double, 1)
+    largest[0] = 1.0
+    for stage in stages_of(spark, job):
         # Spark splits the partitions of a table's write by their bytes, which takes far more of them.
         if stage.shuffleReadRecords() and not stage.outputRecords():
             summary = status.taskSummary(stage.stageId(), stage.attemptId(), largest).get()
@@ -89,6 +97,21 @@ def test_the_largest_task_shrinks_as_partitions_grow(spark, settings, export, st
     assert largest_task(32) < min(largest_task(4) / 2, ROWS / 10)
 
 
+def test_the_backfill_shuffles_all_facts_three_times_and_a_summary_once_more(spark, settings, export):
+    light = materialize(export.read(FACTS).where(~F.col("card_num").isin("c0", "c1")))
+    rows = light.count()
+
+    def shuffles(job):
+        with settings(PLAIN_CLUSTER):
+            return sum(stage.shuffleWriteRecords() >= rows for stage in stages_of(spark, job))
+
+    def flagged():
+        return alerts.flagged_transactions(light, export.histories)
+
+    assert shuffles(flagged) == 3
+    assert shuffles(lambda: summaries.daily_summary(flagged(), light)) == 4
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, how):
     rows = spark.range(3000).selectExpr("id", "case id % 4 when 0 then 0 when 1 then null else id % 500 end as key")
