@@ -8,12 +8,13 @@ so a lost executor costs a part of one stage at most. ``sf_dir`` is the folder t
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightledger.llm import decontamination, jaccard, mixing, queries, sharding, toxicity
+from nightledger.llm import decontamination, jaccard, mixing, queries, sharding, stages, toxicity
 from nightledger.session import build_session
-from nightledger.sources.scratch import materialize
+from nightledger.sources.files import SharedPath
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,18 +53,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return stages.run_stages(spark, STAGES, sf_dir)
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("data_dir", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the shards")
-    options = parser.parse_args()
-    sharding.write_shards(run(build_session(), options.data_dir), options.output)
+    parser.add_argument("--work", help="keep each stage's result here, and go on from the last one after a stop")
+    parser.add_argument("--shards", type=int, default=queries.SHARDS)
+    parser.add_argument("--shard-maps", help="the versions of the shard map; by default OUTPUT-maps")
+    options = parser.parse_args(arguments)
+
+    spark = build_session()
+    output = SharedPath(spark, options.output)
+    if output.exists():
+        parser.error(f"{output} exists already")
+    maps = sharding.ShardMaps(spark, options.shard_maps or f"{output}-maps")
+    # The last stage keeps its map in scratch space, so it is done here with the lasting one.
+    if options.work:
+        docs = stages.resume_stages(spark, STAGES[:-1], options.data_dir, options.work)
+    else:
+        docs = stages.run_stages(spark, STAGES[:-1], options.data_dir)
+    sharding.write_shards(sharding.assign_shards(docs, maps.rebalance(docs, options.shards)), options.output)
 
 
 if __name__ == "__main__":
