@@ -3,6 +3,8 @@
 from collections import Counter
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from nightledger.sources.scratch import materialize
 from tests.comparing import rows_of
@@ -52,3 +54,19 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
 
 def test_empty_tables(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path)).collect() == []
+
+
+def test_a_later_run_edits_the_stored_shard_map(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda _, docs, __: docs), corpus_pipeline.STAGES[-1]])
+    folder = write_tables(spark, tmp_path, documents=[(number, f"text {number}", None, None) for number in range(600)])
+
+    def shards_of(count):
+        options = ["--shards", str(count), "--work", f"{folder}/work", "--shard-maps", f"{folder}/maps"]
+        corpus_pipeline.main([folder, f"{folder}/{count}", *options])
+        return dict(spark.read.parquet(f"{folder}/{count}").select("doc_id", "shard").collect())
+
+    before, after = shards_of(2), shards_of(3)
+    assert len(before) == len(after) == 600
+    assert {after[number] for number in before if after[number] != before[number]} == {2}
+    with pytest.raises(SystemExit):
+        shards_of(3)
