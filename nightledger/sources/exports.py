@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightledger.operators.versions import Histories
 from nightledger.schemas import Table
 from nightledger.session import with_default_settings
-from nightledger.sources.files import file_stream, literal_path
+from nightledger.sources.files import SharedPath, file_stream, literal_path, require_streamable
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,10 @@ class Export:
         return self.spark.read.schema(table.schema).parquet(literal_path(self.path(table))).select(*table.columns)
 
     def stream(self, table: Table, batch_bytes: int = 256 * 2**30) -> DataFrame:
-        """The table's files as a stream in no particular order."""
+        """The table's files as a stream in no particular order. Several must have no glob character in their paths."""
+        files = SharedPath(self.spark, self.path(table))
+        if len(files.names()) > 1:
+            require_streamable(files)
         # A stream refuses a single file unless a pattern selects it.
         pattern = f"{literal_path(str(self.folder))}/{{{table.name}.parquet}}"
         reader = file_stream(self.spark).schema(table.schema).option("maxBytesPerTrigger", batch_bytes)

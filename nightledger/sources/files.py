@@ -23,6 +23,16 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def streams_repeatedly(folder: SharedPath) -> bool:
+    """Whether a batch could hold the folder's files several times: Spark adds all for each path like a glob pattern."""
+    return any(literal_path(part) != part for part in (str(folder), *folder.names()))
+
+
+def require_streamable(folder: SharedPath) -> None:
+    if streams_repeatedly(folder):
+        raise ValueError(f"a stream would repeat rows, since {folder} or a file in it is named with glob characters")
+
+
 class SharedPath:
     """A file or folder, reached through the session's Hadoop configuration."""
 

@@ -13,7 +13,7 @@ from nightledger.plans import nightly
 from nightledger.plans.loading import archive_loaded, load
 from nightledger.plans.merging import merge_rows
 from nightledger.schemas import DROP_ROWS, FACTS, Dimension
-from nightledger.sources.files import literal_path
+from nightledger.sources.files import streams_repeatedly
 from nightledger.sources.landing import LandingFolder
 from nightledger.sources.scratch import cached
 from nightledger.sources.store import Store, Write
@@ -26,8 +26,7 @@ def watch_landing(store: Store, landing: LandingFolder, run_day_only: bool = Fal
     def run_drops(batch: DataFrame, _number: int) -> None:
         with cached(batch):
             names = [row.file_name for row in batch.select("file_name").distinct().collect()]
-            # If one name in a batch looks like a glob pattern, Spark hands over the other files twice.
-            may_be_doubled = any(literal_path(name) != name for name in landing.file_names())
+            may_be_doubled = streams_repeatedly(landing.folder)
             for day, files in nightly.waiting_drops(store, landing.drops(names)).items():
                 if may_be_doubled:
                     with landing.opened(files) as delivery:

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from nightledger.functions.times import day_of
-from nightledger.sources.files import SharedPath, file_stream, literal_path
+from nightledger.sources.files import SharedPath, file_stream, literal_path, require_streamable
 from nightledger.sources.scratch import scratch_folder
 
 DAYS_AT_ONCE = 5
@@ -23,6 +23,7 @@ class Replay:
         if days_at_once < 1:
             raise ValueError("a delivery holds at least one day")
         folder = SharedPath(rows.sparkSession, scratch_folder(rows.sparkSession, "replay"))
+        require_streamable(folder)
         self._waiting, self._feed, self._days_at_once = folder / "waiting", folder / "feed", days_at_once
         by_day = rows.withColumn("day", day_of(time)).hint("rebalance", "day")
         by_day.write.partitionBy("day").parquet(str(self._waiting))

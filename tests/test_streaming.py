@@ -10,13 +10,16 @@ import pyarrow.parquet as pq
 import pytest
 
 from nightledger.plans import warehouse
+from nightledger.plans.loading import REFUSED_ROWS
 from nightledger.queries import streams_sql
 from nightledger.schemas import DECLINED, DROP_ROWS, FACTS, TERMINALS
 from nightledger.sources.exports import Export
+from nightledger.sources.landing import ParquetLanding
 from nightledger.sources.store import Store
 from nightledger.streaming import declines, detectors, ingest
+from nightledger.streaming.batches import append_to_table
 from tests.awkward_tables import awkward_tables
-from tests.building import account, arrow_table, at, delivered, fact, histories, write_export
+from tests.building import account, arrow_table, at, delivered, fact, frame, histories, write_export
 from tests.comparing import assert_matches_sql, rows_of
 from tests.stopping import run_with_stops
 
@@ -150,3 +153,24 @@ def test_the_first_rows_of_a_day_may_come_after_its_last(store, fact_feed):
     declines.follow_declines(store, fact_feed.stream)
     starts = ("04-30 23:50", "05-01 00:00", "05-01 23:40", "05-01 23:50")
     assert rows_of(store.read(declines.DECLINE_BURSTS)) == Counter(("north", at(start), 3, 3, 1, 6) for start in starts)
+
+
+@pytest.mark.parametrize(("folder", "second_file"), [("export [1]", "b.parquet"), ("export", "b[1].parquet")])
+def test_an_export_whose_paths_would_double_rows_is_refused(spark, store, tmp_path, folder, second_file):
+    export, files = Export(spark, str(tmp_path / folder)), tmp_path / folder / f"{FACTS.name}.parquet"
+    files.mkdir(parents=True)
+    pq.write_table(arrow_table(FACTS, [fact("05-01 10:00")]), files / "a.parquet")
+    append_to_table(export.stream(FACTS), store, FACTS)
+    assert store.read(FACTS).count() == 1
+
+    pq.write_table(arrow_table(FACTS, [fact("05-02 10:00")]), files / second_file)
+    with pytest.raises(ValueError, match="glob characters"):
+        export.stream(FACTS)
+
+
+def test_the_name_of_a_landing_folder_does_not_double_rows(spark, store, tmp_path):
+    landing = ParquetLanding(spark, str(tmp_path / "landing [1]"))
+    landing.deliver(frame(spark, DROP_ROWS, [delivered("05-01 10:00", f"{name}_03052020.xlsx") for name in "ab"]))
+    warehouse.create(store, {})
+    ingest.watch_landing(store, landing)
+    assert store.read(REFUSED_ROWS).count() == 2
