@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightledger.llm.repeats import split_hot, unfold
+from nightledger.sources.scratch import materialize
+
 _RANDOM_BITS = 52
 
 
@@ -13,15 +16,18 @@ def document_key(*further_columns: str) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *further_columns).alias("content")).alias("key")
 
 
-def rows_with(documents: DataFrame, decisions: DataFrame, key: Column) -> DataFrame:
-    """Each of ``decisions``, which are one per ``key``, with its document's whole row as the struct ``row``.
+def chosen_rows(documents: DataFrame, decisions: DataFrame, key: Column) -> DataFrame:
+    """Whole rows by ``decisions``, which give each ``key`` with its ``count`` of rows and the ``copies`` to return.
 
-    Packing the row keeps its column names from clashing. Of several rows with one key the first in
-    the order of their JSON text is taken; ``decisions`` say by ``repeated`` where that is needed.
+    Of several rows with one key, the first in the order of their JSON text stands for all. For a hot
+    key it is picked before the join. Packing the rows keeps their column names from clashing.
     """
-    joined = documents.select(key, F.struct("*").alias("row")).join(decisions, "key")
-    alike = Window.partitionBy("key").orderBy(F.when(F.col("repeated"), F.to_json("row")))
-    return joined.withColumn("place", F.row_number().over(alike)).where(F.col("place") == 1).drop("place")
+    decisions, first = materialize(decisions), F.min_by("row", F.to_json("row")).alias("row")
+    light, hot = split_hot(documents.select(key, F.struct("*").alias("row")), "key", decisions)
+    rows = light.unionByName(hot.groupBy("key").agg(first)).join(decisions.where(F.col("copies") > 0), "key")
+    single = rows.where(F.col("count") == 1).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    repeated = rows.where(F.col("count") > 1).groupBy("key", F.col("copies").alias("count")).agg(first)
+    return single.select("row").union(unfold(repeated, "key").select("row")).select("row.*")
 
 
 def uniform(*columns: Column | str) -> Column:

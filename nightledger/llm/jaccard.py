@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightledger.llm.arrays import bounds, from_lists, owners, to_lists
-from nightledger.llm.documents import document_key, rows_with
+from nightledger.llm.documents import chosen_rows, document_key
 from nightledger.llm.prefixes import PrefixScheme, shingle_sets
+from nightledger.llm.repeats import dealt
 from nightledger.operators.graphs import component_labels
 from nightledger.operators.joins import key_counts, salted_lookup
 from nightledger.sources.scratch import freeing_shuffles, materialize
@@ -76,8 +77,8 @@ def drop_near_duplicates(
     Documents without words all stay. Rows equal in ``doc_id`` and ``text`` stay at most once.
     """
     groups = _groups(documents, shingle_words, _scheme(threshold, CLASS_LIMITS), BLOCK_BYTES, CELL_SHINGLES)
-    leaders = groups.where(F.col("key") == F.col("leader")).groupBy("key").agg((F.count("*") > 1).alias("repeated"))
-    return rows_with(documents, leaders, document_key()).select("row.*")
+    copies = (F.col("key") == F.col("leader")).cast("int").alias("copies")
+    return chosen_rows(documents, groups.groupBy("key", copies).count(), document_key())
 
 
 def _scheme(threshold: float, class_limits: tuple[int, ...]) -> PrefixScheme:
@@ -132,7 +133,7 @@ def _indexed_sets(documents: DataFrame, width: int, scheme: PrefixScheme, block_
     """One row for each document; see ``_index_block``. The texts are shuffled once and read twice."""
     total = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0] or 0
     count = max(ceil(total / block_bytes), documents.sparkSession.sparkContext.defaultParallelism)
-    texts = documents.select(document_key(), "text").withColumn("block", F.pmod(F.xxhash64("key"), count))
+    texts = dealt(documents.select(document_key(), "text"), "key", "block", count)
 
     def count_block(block: pa.Table) -> pa.Table:
         shingles, _ = shingle_sets(block["text"].combine_chunks(), width)

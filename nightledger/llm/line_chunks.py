@@ -7,7 +7,7 @@ distance, so chunks have several lines.
 
 Hashes only clear the chunks that cannot be repeats. The others are grouped by their bytes. Both
 steps are aggregates, which shrink a passage held by a third of all documents to one row per task;
-every join is by document.
+every join is by document, and a row that is repeated very often joins once.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.documents import document_key
 from nightledger.llm.expressions import let
+from nightledger.llm.repeats import fold_hot, unfold
 
 
 def remove_repeated_chunks(
@@ -36,7 +37,8 @@ def remove_repeated_chunks(
     """
     if min_lines < 2 or rolling_lines < 1:
         raise ValueError("chunks need at least two lines, and the rolling hash at least one")
-    texts = documents.select(document_key(), "text", chunk_cuts(F.col("text"), min_lines, rolling_lines).alias("cuts"))
+    texts = fold_hot(documents.select(document_key(), "text"), "key")
+    texts = texts.withColumn("cuts", chunk_cuts(F.col("text"), min_lines, rolling_lines))
 
     place = F.struct("key", "chunk")
     first, last = F.min(place).alias("first"), F.max(place).alias("last")
@@ -58,13 +60,15 @@ def remove_repeated_chunks(
         _without(suspects, "staying"), lambda chunk: F.struct(cuts[chunk].alias("start"), cuts[chunk + 1].alias("end"))
     )
     texts = texts.withColumns({"removed": F.coalesce(removed, F.array()), "lines": F.split("text", "\n")})
-    return texts.select(
+    cleaned = texts.select(
         "key.doc_id",
         F.when(F.size("removed") == 0, F.col("text")).otherwise(_remaining_text()).alias("text"),
         F.zeroifnull(F.array_size("lines")).cast("long").alias("n_lines"),
         F.zeroifnull(F.array_size("cuts") - 1).cast("long").alias("n_chunks"),
         "removed",
+        "count",
     )
+    return unfold(cleaned, "doc_id").drop("copy")
 
 
 def chunk_cuts(text: Column, min_lines: int, rolling_lines: int) -> Column:

@@ -19,8 +19,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightledger.llm.documents import document_key, rows_with, uniform
+from nightledger.llm.documents import chosen_rows, document_key, uniform
 from nightledger.llm.expressions import SPACED_WORD, array_literal, matches
+from nightledger.llm.repeats import number_copies
 from nightledger.operators.joins import salted_lookup
 from nightledger.sources.scratch import materialize
 
@@ -84,7 +85,7 @@ def plan_mix(
     from 0 to 1, and may use its other columns. The same rows and seed give the same plan.
 
     Null is a source like any other. A null or negative weight and a null preference count as 0.
-    Documents without words get no copies. Repeated rows are documents each.
+    Documents without words get no copies. Repeated rows are documents each, with draws of their own.
     """
     described = documents.select(
         document_key("source"),
@@ -92,7 +93,7 @@ def plan_mix(
         F.inline(F.transform(F.array(matches("text", SPACED_WORD)), lambda words: _measures(words, preference))),
     )
     length_class = F.floor(F.log2(F.col("size") + 0.5) * _STRATA_PER_DOUBLING).alias("length_class")
-    rows = materialize(described.withColumn("stratum", F.struct("source", length_class)))
+    rows = materialize(number_copies(described, "key").withColumn("stratum", F.struct("source", length_class)))
 
     strata = materialize(_sample_sizes(rows, weight, budget_share, max_epochs))
     ranked = materialize(_with_quotients(salted_lookup(rows, strata, "stratum", "key", "inner"), seed))
@@ -109,9 +110,8 @@ def plan_mix(
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """The whole rows, each as often as its plan says. Of rows equal in id, text and source, one stands for all."""
-    taken = plan.groupBy("key").agg(F.sum("copies").alias("copies"), (F.count("*") > 1).alias("repeated"))
-    rows = rows_with(documents, taken.where(F.col("copies") > 0), document_key("source"))
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    decisions = plan.groupBy("key").agg(F.count("*").alias("count"), F.sum("copies").alias("copies"))
+    return chosen_rows(documents, decisions, document_key("source"))
 
 
 def _measures(words: Column, preference: Callable[[Column], Column]) -> Column:
@@ -156,6 +156,8 @@ def _with_quotients(rows: DataFrame, seed: int) -> DataFrame:
 
     share = F.col("sample_size") / F.col("documents")
     inclusion = share + share * (1 - share) * (F.col("preference") - F.col("usual_preference"))
-    rows = rows.withColumn("quotient", odds(uniform("key", F.lit(seed))) / odds(inclusion))
+    # A hash passes over nulls, so a row's first copy draws by its key and the seed alone.
+    draw = uniform("key", F.lit(seed), F.nullifzero("copy"))
+    rows = rows.withColumn("quotient", odds(draw) / odds(inclusion))
     evenly_spread = 1 - 1 / (1 + F.col("quotient") * odds(share))
     return rows.withColumn("band", F.floor(evenly_spread * F.sqrt("documents")))

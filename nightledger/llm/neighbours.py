@@ -6,7 +6,7 @@ bound on its error. A vector is reranked with its true components only if its es
 bound could reach the query's best ones.
 
 Queries and codes are both dealt into blocks of bounded size, and every block of queries meets every
-block of codes in a task of its own. Blocks go by id, so copies of one vector do not pile up.
+block of codes in a task of its own. Neither copies of one vector nor rows of one id pile up in a block.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from nightledger.llm.arrays import from_lists
+from nightledger.llm.repeats import dealt
 from nightledger.sources.scratch import materialize_counted
 
 _ESTIMATES_AT_ONCE = 2**20
@@ -121,23 +122,16 @@ def search(
     idle_share = queries.sparkSession.sparkContext.defaultParallelism / code_blocks
     query_blocks = ceil(max(queries.count() / query_block, idle_share))
 
-    def dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        rows = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), own_blocks).cast("int"))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+    def meetings(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> GroupedData:
+        others = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
+        return dealt(rows, "vec_id", own, own_blocks).withColumn(other, others).groupBy("query_block", "code_block")
 
     quantiser, id_type = index.quantiser, index.codes.schema["vec_id"].dataType.simpleString()
-    found = (
-        dealt(queries, "query_block", query_blocks, "code_block", code_blocks)
-        .groupBy("query_block", "code_block")
-        .cogroup(
-            dealt(index.codes, "code_block", code_blocks, "query_block", query_blocks).groupBy(
-                "query_block", "code_block"
-            )
-        )
-        .applyInArrow(
-            lambda asked, codes: _search_block(quantiser, asked, codes, count, confidence),
-            f"query_id {id_type}, vec_id {id_type}, score double",
-        )
+    of_queries = meetings(queries, "query_block", query_blocks, "code_block", code_blocks)
+    of_codes = meetings(index.codes, "code_block", code_blocks, "query_block", query_blocks)
+    found = of_queries.cogroup(of_codes).applyInArrow(
+        lambda asked, codes: _search_block(quantiser, asked, codes, count, confidence),
+        f"query_id {id_type}, vec_id {id_type}, score double",
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)

@@ -87,8 +87,9 @@ class ToxicityModel:
 def fit_toxicity(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the texts of the documents that ``labels`` marks by ``doc_id`` as ``toxic`` (1) or not (0).
 
-    Other and null labels are ignored, and so are labels without a document. Equal texts are one
-    example, toxic if any of them is marked so. Without toxic examples nothing is found toxic.
+    Other and null labels are ignored, and so are labels without a document. A repeated label counts
+    once. Equal texts are one example, toxic if any of them is marked so. Without toxic examples
+    nothing is found toxic.
     """
     examples, stands_for = _examples(documents, labels, training.texts_per_label)
     features = _telling_features(examples, training.features)
@@ -123,9 +124,9 @@ def counterfactual_pairs(examples: DataFrame, training: Training) -> DataFrame:
 
 
 def _examples(documents: DataFrame, labels: DataFrame, bound: int) -> tuple[DataFrame, np.ndarray]:
-    """The sampled ``text`` and ``toxic``, and for how many labelled rows a text of each label stands."""
+    """The sampled ``text`` and ``toxic``, and for how many labelled ids a text of each label stands."""
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
-    labels = materialize(labels.join(documents.select("doc_id"), "doc_id", "left_semi"))
+    labels = materialize(labels.distinct().join(documents.select("doc_id"), "doc_id", "left_semi"))
     totals = {0: 0, 1: 0} | dict(labels.groupBy("toxic").count().collect())
     sample = union_all(
         training_sample(labels.where(F.col("toxic") == label), "doc_id", bound, totals[label]) for label in (0, 1)
