@@ -142,7 +142,7 @@ def _indexed_sets(documents: DataFrame, width: int, scheme: PrefixScheme, block_
         return pa.table(
             {
                 "part": parts,
-                "sender": np.full(len(parts), block["block"][0].as_py()),
+                "sender": np.full(len(parts), block["block"][0].as_py(), np.int32),
                 "counters": to_lists(counters.astype(np.int32), lengths),
                 "counts": to_lists(counts.astype(np.int32), lengths),
             }
@@ -154,10 +154,11 @@ def _indexed_sets(documents: DataFrame, width: int, scheme: PrefixScheme, block_
         frequencies = from_lists(totals.sort_by("part")["totals"])[0][counter]
         return _index_block(shingles, frequencies, sizes, scheme).append_column("key", block["key"])
 
+    # A sender must have the type of a block, or the two are hashed to different partitions.
     counts = texts.groupBy("block").applyInArrow(
-        count_block, "part long, sender long, counters array<int>, counts array<int>"
+        count_block, "part long, sender int, counters array<int>, counts array<int>"
     )
-    totals = counts.groupBy("part").applyInArrow(_sum_counts, "part long, sender long, totals array<int>")
+    totals = counts.groupBy("part").applyInArrow(_sum_counts, "part long, sender int, totals array<int>")
     schema = "size long, shared long, profile binary, tokens binary, signatures array<long>, reach long"
     schema = StructType.fromDDL(schema).add(texts.schema["key"])
     return texts.groupBy("block").cogroup(totals.groupBy("sender")).applyInArrow(index_block, schema)

@@ -18,6 +18,13 @@ ROWS, REPEATS = 3000, 1000
 ERROR_PAGE = "not\nfound"
 
 
+@pytest.fixture(autouse=True)
+def separate_partitions(settings):
+    """Spark would merge such small partitions into one, which hides rows that are sent to the wrong one."""
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def flooded(spark):
     is_own = F.col("id") % 3 != 0
