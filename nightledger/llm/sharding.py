@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from nightledger.llm.documents import uniform
 from nightledger.llm.expressions import array_literal
+from nightledger.llm.repeats import fold_hot, unfold
 from nightledger.session import shuffle_partitions
 from nightledger.sources.files import SharedPath
 
@@ -136,11 +137,13 @@ def assign_shards(documents: DataFrame, shard_map: ShardMap) -> DataFrame:
     and get consecutive positions.
 
     No shard is numbered in one task. Ranges of the hash form lanes, whose counts give each its first
-    position.
+    position. A row that is repeated very often passes its lane once, with its count; finding such
+    rows reads the ids alone.
     """
     lanes = -(-_LANES_PER_PARTITION * shuffle_partitions(documents.sparkSession) // shard_map.shards)
     rows = documents.select(
         F.struct("*").alias("row"),
+        F.xxhash64("doc_id").alias("key"),
         virtual_slot(len(shard_map.owners), shard_map.split).alias("virtual_slot"),
         uniform("doc_id", "text").alias("order"),
     )
@@ -150,10 +153,13 @@ def assign_shards(documents: DataFrame, shard_map: ShardMap) -> DataFrame:
     earlier_lanes = Window.partitionBy("shard").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     counts = rows.groupBy("shard", "lane").count()
     firsts = counts.select("shard", "lane", F.zeroifnull(F.sum("count").over(earlier_lanes)).alias("first"))
-    in_lane = F.row_number().over(Window.partitionBy("shard", "lane").orderBy("order", "row.doc_id"))
+    # Single and counted rows are unfolded from separate sorts, so no tie between them may be left open.
+    in_lane = Window.partitionBy("shard", "lane").orderBy("order", "row.doc_id", "count")
+    before = F.zeroifnull(F.sum("count").over(in_lane.rowsBetween(Window.unboundedPreceding, -1)))
     # A few lanes per shuffle partition and shard: their number does not grow with the data.
-    numbered = rows.join(F.broadcast(firsts), ["shard", "lane"], "left")
-    numbered = numbered.withColumn("position", F.col("first") + in_lane - 1)
+    counted = fold_hot(rows, "key").join(F.broadcast(firsts), ["shard", "lane"], "left")
+    numbered = unfold(counted.withColumn("first", F.col("first") + before), "key")
+    numbered = numbered.withColumn("position", F.col("first") + F.col("copy"))
 
     row = F.col("row")
     for name in ("virtual_slot", "shard", "position"):

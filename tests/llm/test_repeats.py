@@ -10,6 +10,7 @@ from nightledger.llm.line_chunks import remove_repeated_chunks
 from nightledger.llm.mixing import apply_mix, plan_mix
 from nightledger.llm.neighbours import build_index, search
 from nightledger.llm.repeats import dealt, fold_hot, number_copies, unfold
+from nightledger.llm.sharding import ShardMaps, assign_shards
 from nightledger.llm.toxicity import Training, fit_toxicity
 from tests.comparing import rows_of
 from tests.llm.corpora import physical_plan
@@ -76,6 +77,20 @@ def test_repeats_get_their_share_of_a_sample(flooded):
     assert mixed[None, ERROR_PAGE, "web"] == pytest.approx(0.3 * REPEATS, rel=0.15)
 
 
+def test_repeats_get_gapless_positions_without_meeting_in_one_task(spark, flooded, tmp_path):
+    tagged = flooded.withColumn("tags", F.create_map(F.lit("lang"), F.lit("en")))
+    tied = [(None, ERROR_PAGE, {"lang": lang}) for lang in ("de", "fr", "fr", "es")]
+    tagged = tagged.union(spark.createDataFrame(tied, tagged.schema))
+    assigned = assign_shards(tagged, ShardMaps(spark, str(tmp_path)).rebalance(tagged, 8))
+    rows = assigned.withColumn("task", F.spark_partition_id()).collect()
+
+    sizes = Counter(row.shard for row in rows)
+    places = [(shard, position) for shard in sorted(sizes) for position in range(sizes[shard])]
+    assert sorted((row.shard, row.position) for row in rows) == places
+    assert Counter(row.tags["lang"] for row in rows) == {"en": ROWS, "de": 1, "fr": 2, "es": 1}
+    assert max(Counter(row.task for row in rows if row.doc_id is None).values()) < REPEATS / 3
+
+
 def test_vectors_of_one_id_are_candidates_each(spark):
     ids = spark.range(300).selectExpr("if(id % 3 = 0, 297, id) as vec_id")
     vectors = ids.withColumn("embedding", F.array(F.col("vec_id").cast("float"), F.lit(1).cast("float")))
