@@ -21,7 +21,8 @@ def split_hot(rows: DataFrame, key: str, counts: DataFrame | None = None) -> tup
     """The rows of light keys, and those of keys whose repeats fill over a quarter of a shuffle partition.
 
     There are fewer than four such keys per partition, which bounds their broadcast. No key may be
-    null. Without the keys' ``counts``, the rows are read once more to count them.
+    null. Without the keys' ``counts``, the rows are read once more to count them. If no key is hot, the
+    light rows are ``rows`` itself.
     """
     counts = key_counts(rows, key) if counts is None else counts
     fair = counts.agg(F.sum("count")).scalar() / (_HOT_KEYS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
@@ -34,7 +35,9 @@ def split_hot(rows: DataFrame, key: str, counts: DataFrame | None = None) -> tup
 def fold_hot(rows: DataFrame, key: str) -> DataFrame:
     """The rows with a ``count``: equal rows of a hot key as one, and every other row by itself."""
     light, hot = split_hot(rows, key)
-    return light.withColumn("count", F.lit(1)).unionByName(hot.groupBy(*rows.columns).count())
+    single = light.withColumn("count", F.lit(1).cast("long"))
+    # Behind a union, even with no rows, Spark cannot see that all counts are 1, and keeps both branches of ``unfold``.
+    return single if light is rows else single.unionByName(hot.groupBy(*rows.columns).count())
 
 
 def unfold(counted: DataFrame, key: str) -> DataFrame:

@@ -91,6 +91,11 @@ def test_repeats_get_gapless_positions_without_meeting_in_one_task(spark, floode
     assert max(Counter(row.task for row in rows if row.doc_id is None).values()) < REPEATS / 3
 
 
+def test_rows_without_a_hot_id_are_shuffled_into_their_lanes_once(spark, flooded, tmp_path):
+    distinct = flooded.dropna()
+    assert "Union" not in physical_plan(assign_shards(distinct, ShardMaps(spark, str(tmp_path)).rebalance(distinct, 8)))
+
+
 def test_vectors_of_one_id_are_candidates_each(spark):
     ids = spark.range(300).selectExpr("if(id % 3 = 0, 297, id) as vec_id")
     vectors = ids.withColumn("embedding", F.array(F.col("vec_id").cast("float"), F.lit(1).cast("float")))
