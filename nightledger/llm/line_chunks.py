@@ -1,17 +1,22 @@
-"""Removing runs of lines that repeat across a corpus, by content-defined chunks.
+"""Removing runs of lines that repeat across a corpus, by content-defined chunks and then by windows.
 
 A hash rolls over the hashes of a text's lines, and a chunk ends wherever that hash is a local
-minimum. A boundary thus depends only on the few lines around it: a passage that two texts share is
-cut alike in both, wherever it stands. Unlike a test of the hash's low bits, minima also keep a
-distance, so chunks have several lines.
+minimum. A boundary thus depends only on the few lines around it: the inside of a long passage that two
+texts share is cut alike in both, wherever it stands. Unlike a test of the hash's low bits, minima also
+keep a distance, so chunks have several lines.
 
-Hashes only clear the chunks that cannot be repeats. The others are grouped by their bytes. Both
-steps are aggregates, which shrink a passage held by a third of all documents to one row per task;
+Short passages and the ends of long ones are cut by the unshared lines around them. So the windows of
+lines at every position are compared next, which finds a repeat wherever the cuts have fallen.
+
+Hashes only clear the chunks and windows that cannot be repeats. The others are grouped by their bytes.
+Both steps are aggregates, which shrink a passage held by a third of all documents to one row per task;
 every join is by document, and a row that is repeated very often joins once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,40 +31,44 @@ def remove_repeated_chunks(
     """Each row's ``doc_id`` and remaining ``text``, with ``n_lines``, ``n_chunks`` and the ``removed`` line ranges.
 
     Lines are separated by ``\\n``. Chunks have at least ``min_lines`` lines and about twice as many on
-    average; the rolling hash covers ``rolling_lines``. Of chunks with the same bytes, also inside one
-    text, the first by ``doc_id`` and position stays, or none without ``keep_first``. The ranges have
-    a ``start`` from 0 and an excluded ``end``.
-
-    Chunks of nothing but white space stay, and so do texts of fewer than ``min_lines`` lines. A null
-    text stays null and has no lines. A text that loses all its lines becomes empty. Rows equal in
-    ``doc_id`` and ``text`` are one document, whose result each of them gets. Null ids come first, and
+    average; the rolling hash covers ``rolling_lines``. A window is any ``min_lines`` consecutive lines
+    of a given text. Of chunks or windows with the same bytes, also inside one text, all but the first by
+    ``doc_id`` and position lose their lines, and the first too without ``keep_first``. So every repeat
+    of ``min_lines`` or more lines goes whole, even where it overlaps the first copy of a passage; with
+    ``keep_first``, the first copy of each line always stays. The ranges are disjoint and in order. They
+    have a ``start`` from 0 and an excluded ``end``; ``is_chunk`` marks those that went as one chunk.
+
+    Chunks and windows of nothing but white space are no repeats, nor are texts of fewer than ``min_lines``
+    lines. A null text stays null and has no lines. A text that loses all its lines becomes empty. Rows equal
+    in ``doc_id`` and ``text`` are one document, whose result each of them gets. Null ids come first, and
     different texts with one id are ordered by a hash.
     """
     if min_lines < 2 or rolling_lines < 1:
         raise ValueError("chunks need at least two lines, and the rolling hash at least one")
     texts = fold_hot(documents.select(document_key(), "text"), "key")
     texts = texts.withColumn("cuts", chunk_cuts(F.col("text"), min_lines, rolling_lines))
+    cuts = F.col("cuts")
 
-    place = F.struct("key", "chunk")
-    first, last = F.min(place).alias("first"), F.max(place).alias("last")
-    alone = F.col("first") == F.col("last")
+    def chunk(number: Column) -> Column:
+        return _range(cuts[number], cuts[number + 1], is_chunk=True)
 
-    chunks = _chunk_texts(texts, _all_chunks())
-    # A chunk that has to stay gets a hash of its own, and so is never seen twice.
-    may_go = (F.size("lines") >= min_lines) & F.col("content").rlike(r"\S")
-    by_hash = chunks.groupBy(F.when(may_go, F.xxhash64("content")), F.when(~may_go, place)).agg(first, last)
-    texts = texts.join(_chunks_by_document(by_hash.where(alone), "cleared"), "key", "left")
-    suspects = _without(_all_chunks(), "cleared")
+    def window(start: Column) -> Column:
+        return _range(start, start + min_lines)
 
-    by_bytes = _chunk_texts(texts, suspects).groupBy("content").agg(first, last)
-    staying = by_bytes if keep_first else by_bytes.where(alone)
-    texts = texts.join(_chunks_by_document(staying, "staying"), "key", "left")
+    def window_starts(start: Column, end: Column) -> Column:
+        return F.when(end - start >= min_lines, F.sequence(start, end - min_lines))
 
-    cuts = F.col("cuts")
-    removed = F.transform(
-        _without(suspects, "staying"), lambda chunk: F.struct(cuts[chunk].alias("start"), cuts[chunk + 1].alias("end"))
-    )
-    texts = texts.withColumns({"removed": F.coalesce(removed, F.array()), "lines": F.split("text", "\n")})
+    texts = _with_repeats(texts, "chunks", F.sequence(F.lit(0), F.array_size(cuts) - 2), chunk, min_lines, keep_first)
+
+    starts = window_starts(F.lit(0), F.element_at(cuts, -1))
+    if keep_first:
+        # A window inside a removed chunk is gone already, and the chunk's first copy stands for it.
+        inside = F.transform("chunks", lambda lines: window_starts(lines["start"], lines["end"]))
+        texts, starts = texts.withColumn("inside", F.flatten(inside)), _without(starts, "inside")
+    texts = _with_repeats(texts, "windows", starts, window, min_lines, keep_first)
+
+    further = let(F.array_except(_line_numbers("windows"), _line_numbers("chunks")), _as_ranges)
+    texts = texts.withColumns({"removed": F.sort_array(F.concat("chunks", further)), "lines": F.split("text", "\n")})
     cleaned = texts.select(
         "key.doc_id",
         F.when(F.size("removed") == 0, F.col("text")).otherwise(_remaining_text()).alias("text"),
@@ -95,26 +104,59 @@ def chunk_cuts(text: Column, min_lines: int, rolling_lines: int) -> Column:
     return F.when(text.isNotNull(), let(let(line_hashes, rolled), cuts))
 
 
-def _all_chunks() -> Column:
-    return F.sequence(F.lit(0), F.array_size("cuts") - 2)
+def _with_repeats(
+    texts: DataFrame, name: str, runs: Column, range_of: Callable[[Column], Column], min_lines: int, keep_first: bool
+) -> DataFrame:
+    """Add a column ``name`` with the ranges of those numbered ``runs`` of lines that have to go."""
+    place = F.struct("key", "run")
+    first, last = F.min(place).alias("first"), F.max(place).alias("last")
+    alone = F.col("first") == F.col("last")
+
+    # A run that has to stay gets a hash of its own, and so is never seen twice.
+    may_go = (F.size("lines") >= min_lines) & F.col("content").rlike(r"\S")
+    hashes = F.when(may_go, F.xxhash64("content")), F.when(~may_go, place)
+    by_hash = _run_texts(texts, runs, range_of).groupBy(*hashes).agg(first, last)
+    texts = texts.join(_runs_by_document(by_hash.where(alone), "cleared"), "key", "left")
+    suspects = _without(runs, "cleared")
+
+    by_bytes = _run_texts(texts, suspects, range_of).groupBy("content").agg(first, last)
+    staying = by_bytes if keep_first else by_bytes.where(alone)
+    texts = texts.join(_runs_by_document(staying, "staying"), "key", "left")
+
+    repeats = F.transform(_without(suspects, "staying"), range_of)
+    return texts.withColumn(name, F.coalesce(repeats, F.array())).drop("cleared", "staying")
 
 
-def _without(chunks: Column, others: str) -> Column:
-    return F.array_except(chunks, F.coalesce(others, F.array()))
+def _without(runs: Column, others: str) -> Column:
+    return F.array_except(runs, F.coalesce(others, F.array()))
 
 
-def _chunk_texts(texts: DataFrame, chunks: Column) -> DataFrame:
-    """One row for each of these chunks, with its number as ``chunk`` and its text as ``content``."""
-    rows = texts.withColumn("lines", F.split("text", "\n")).withColumn("chunk", F.explode(chunks))
-    start, end = F.col("cuts")[F.col("chunk")], F.col("cuts")[F.col("chunk") + 1]
+def _run_texts(texts: DataFrame, runs: Column, range_of: Callable[[Column], Column]) -> DataFrame:
+    """One row for each of these runs, with its number as ``run`` and its text as ``content``."""
+    rows = texts.withColumn("lines", F.split("text", "\n")).withColumn("run", F.explode(runs))
+    start, end = (range_of(F.col("run"))[side] for side in ("start", "end"))
     return rows.withColumn("content", F.array_join(F.slice("lines", start + 1, end - start), "\n"))
 
 
-def _chunks_by_document(groups: DataFrame, name: str) -> DataFrame:
-    return groups.select("first.*").groupBy("key").agg(F.collect_list("chunk").alias(name))
+def _runs_by_document(groups: DataFrame, name: str) -> DataFrame:
+    return groups.select("first.*").groupBy("key").agg(F.collect_list("run").alias(name))
+
+
+def _range(start: Column, end: Column, is_chunk: bool = False) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"), F.lit(is_chunk).alias("is_chunk"))
+
+
+def _line_numbers(ranges: str) -> Column:
+    return F.flatten(F.transform(ranges, lambda lines: F.sequence(lines["start"], lines["end"] - 1)))
+
+
+def _as_ranges(numbers: Column) -> Column:
+    """Ascending line numbers as the fewest ranges."""
+    following = F.transform(numbers, lambda line: line + 1)
+    starts, ends = F.array_except(numbers, following), F.array_except(following, numbers)
+    return F.zip_with(starts, ends, lambda start, end: _range(start, end))
 
 
 def _remaining_text() -> Column:
-    gone = F.flatten(F.transform("removed", lambda lines: F.sequence(lines["start"], lines["end"] - 1)))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), _line_numbers("removed"))
     return F.array_join(F.transform(kept, lambda line: F.col("lines")[line]), "\n")

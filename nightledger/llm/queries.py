@@ -63,10 +63,11 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the chunks of lines that the corpus already holds elsewhere."""
+    """Each document without the runs of two or more lines that the corpus already holds elsewhere."""
     cleaned = line_chunks.remove_repeated_chunks(read_table(spark, data_dir, "documents"))
     lines = F.aggregate("removed", F.lit(0).cast("long"), lambda total, each: total + each["end"] - each["start"])
-    counts = {"n_removed_lines": lines, "n_removed_chunks": F.size("removed").cast("long")}
+    chunks = F.filter("removed", lambda each: each["is_chunk"])
+    counts = {"n_removed_lines": lines, "n_removed_chunks": F.size(chunks).cast("long")}
     return cleaned.withColumns(counts).drop("removed")
 
 
