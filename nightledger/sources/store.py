@@ -5,17 +5,19 @@ new folder, and counts only once a journal entry names it::
 
     <root>/fact_transactions/batch=<id>/trans_day=2020-05-03/part-*.parquet
     <root>/_journal/00000007.json
+    <root>/step_history/batch=<id>/part-*.parquet
 
 One entry publishes all the tables of a step together. Nothing is overwritten, so a stopped step
 leaves only folders that no reader looks at. A store has one writer at a time. Every 64th entry also
-sums up those before it, so opening a store never reads more than that many.
+lists the live folders, and the steps before it go to ``step_history``. So a store never reads more
+entries than that to open, and holds no more steps.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from urllib.parse import urlsplit
 from uuid import uuid4
@@ -27,6 +29,7 @@ from nightledger.schemas import DIMENSIONS, WAREHOUSE_TABLES, Table
 from nightledger.session import side_by_side, with_default_settings
 from nightledger.sources import views
 from nightledger.sources.files import SharedPath, literal_path
+from nightledger.sources.steps import Part, Step, StepHistory
 
 # Hash buckets of a table's distribution key within one partition. Files hold each row's bucket, and are
 # sorted by it and the key. Small buckets share a file, and only one that is too large for a file is split.
@@ -37,15 +40,7 @@ PUBLISH = "publish"
 SUMMARY_INTERVAL = 64
 
 _QUARANTINED = "quarantined"
-
-
-@dataclass(frozen=True)
-class Part:
-    """One folder of a table, for ``Store.locate``. Without a ``partition`` it may hold rows of any."""
-
-    table: str
-    path: str
-    partition: str | None = None
+_STEP_HISTORY = "step_history"
 
 
 @dataclass(frozen=True)
@@ -67,19 +62,6 @@ class Write:
             raise ValueError("a quarantine is written as one more partition, so the table must be partitioned")
 
 
-@dataclass(frozen=True)
-class Step:
-    """A finished piece of work: its tallies per table and, until it is summed up, the folders it changed."""
-
-    number: int
-    kind: str
-    key: str
-    added: list[Part]
-    released: list[Part]
-    tallies: dict[str, dict[str, Any]]
-    notes: dict[str, Any]
-
-
 class Store:
     """The tables under one root folder, as of the last finished step."""
 
@@ -87,7 +69,9 @@ class Store:
         self.spark = with_default_settings(spark)
         self.root = str(SharedPath(spark, root))
         self._journal = self.path("_journal")
-        self._steps: list[Step] = []
+        self._history = StepHistory(spark, self.locate(_STEP_HISTORY))
+        self._created = 0
+        self._databases: set[str] = set()
         self._added_at: dict[Part, int] = {}
         self._written_here: set[Part] = set()
         self._shown: dict[str, dict[Table, list[Part]]] = {}
@@ -95,16 +79,19 @@ class Store:
         names = self._journal.names()
         for name in names[max(len(names) // SUMMARY_INTERVAL * SUMMARY_INTERVAL - 1, 0) :]:
             entry = json.loads((self._journal / name).read_text())
+            if summary := entry.pop("summary", None):
+                self._created, self._databases = summary["created"], set(summary["databases"])
+                self._added_at = {Part(**part): number for part, number in summary["live"]}
+            # Older journals list the earlier steps instead. The next summary moves them to the history.
             for step in [*entry.pop("earlier", []), entry]:
                 self._apply(_parse_step(step))
 
     def steps(self, kind: str) -> list[Step]:
         """The finished steps of a kind since the tables were last created, oldest first."""
-        created = self._created()
-        return [step for step in self._steps if step.kind == kind and step.number >= created]
+        return self._history.find(kind, self._created)
 
     def finished(self, kind: str, key: object) -> Step | None:
-        return next((step for step in self.steps(kind) if step.key == str(key)), None)
+        return next(iter(self._history.find(kind, self._created, str(key))), None)
 
     def parts(
         self,
@@ -143,17 +130,19 @@ class Store:
         for write, (parts, counts) in zip(writes, side_by_side(self.spark, self._write, writes)):
             added += parts
             tallies[write.table.name] = counts
-        step = Step(len(self._steps) + 1, kind, str(key), added, list(release), tallies, dict(notes or {}))
-        earlier = [] if step.number % SUMMARY_INTERVAL else self._summary()
+        step = Step(self._history.next_number(), kind, str(key), added, list(release), tallies, dict(notes or {}))
+        summary = None if step.number % SUMMARY_INTERVAL else self._sum_up()
         # Fails if another writer has taken this number since the journal was read.
-        (self._journal / f"{step.number:08d}.json").publish_text(json.dumps({**asdict(step), "earlier": earlier}))
+        (self._journal / f"{step.number:08d}.json").publish_text(json.dumps({**asdict(step), "summary": summary}))
+        if summary:
+            self._history = StepHistory(self.spark, self.locate(_STEP_HISTORY))
         self._apply(step)
         self.update_catalog()
         return step
 
     def databases(self) -> set[str]:
         """The catalog databases in which the warehouse is published."""
-        return {step.key for step in self._steps if step.kind == PUBLISH}
+        return set(self._databases)
 
     def update_catalog(self) -> None:
         """Point the published names at the live folders. Every commit does this."""
@@ -181,7 +170,7 @@ class Store:
         # A job may have stopped between its last step and the update.
         self.update_catalog()
         live, unused = {part.path for part in self.parts()}, []
-        for table in sorted({name for step in self._steps for name in step.tallies}):
+        for table in sorted(self._history.written_tables()):
             for folder in (f"{table}/{batch}" for batch in self.path(table).names() if batch.startswith("batch=")):
                 if folder not in live:
                     inside = {f"{folder}/{name}" for name in self.path(folder).names()}
@@ -197,20 +186,23 @@ class Store:
 
     def checkpoint_folder(self, stream: str) -> str:
         """Where a stream keeps its progress. Once the tables are created anew, it starts over."""
-        return self.locate(f"_streams/{self._created()}/{stream}")
+        return self.locate(f"_streams/{self._created}/{stream}")
 
     def _apply(self, step: Step) -> None:
-        self._steps.append(step)
+        self._history.recent.append(step)
+        if step.kind == "create":
+            self._created = step.number
+        elif step.kind == PUBLISH:
+            self._databases.add(step.key)
         for part in step.released:
             self._added_at.pop(part, None)
         self._added_at.update(dict.fromkeys(step.added, step.number))
 
-    def _summary(self) -> list[dict[str, Any]]:
-        """All steps so far, as if each had added only the folders that are still live."""
-        steps = [replace(step, added=[], released=[]) for step in self._steps]
-        for part, number in self._added_at.items():
-            steps[number - 1].added.append(part)
-        return [asdict(step) for step in steps]
+    def _sum_up(self) -> dict[str, Any]:
+        """Append the recent steps to the history, and return what it takes to open the store without them."""
+        self._history.write_recent()
+        live = [(asdict(part), number) for part, number in self._added_at.items()]
+        return {"created": self._created, "databases": sorted(self._databases), "live": live}
 
     def _patterns(self, parts: Sequence[Part]) -> list[str]:
         """Glob patterns for the folders: one for each that was adopted, and one for all the store's own."""
@@ -218,9 +210,6 @@ class Store:
         own = ",".join(part.path for part in parts if not urlsplit(part.path).scheme)
         return [*adopted, f"{literal_path(self.root)}/{{{own}}}"] if own else adopted
 
-    def _created(self) -> int:
-        return max((step.number for step in self._steps if step.kind == "create"), default=0)
-
     def _write(self, write: Write) -> tuple[list[Part], dict[str, int]]:
         table, observed = write.table, Observation()
         folder = new_folder(table.name)

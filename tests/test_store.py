@@ -1,3 +1,4 @@
+import json
 import shutil
 from collections import Counter
 from datetime import date
@@ -18,9 +19,10 @@ from nightledger.sources.exports import Export
 from nightledger.sources.files import SharedPath
 from nightledger.sources.landing import Delivery
 from nightledger.sources.scratch import scratch_folder
-from nightledger.sources.store import BUCKET, DISTRIBUTION_BUCKETS, SUMMARY_INTERVAL, Part, Store, Write
+from nightledger.sources.store import BUCKET, DISTRIBUTION_BUCKETS, PUBLISH, SUMMARY_INTERVAL, Part, Store, Write
 from tests.building import at, card, delivered, fact, frame, staged, write_export
 from tests.comparing import rows_of
+from tests.stopping import run_with_stops
 
 THREE_DAYS = [fact(f"05-0{day} 10:00", trans_id=f"t{day}") for day in (1, 2, 3)]
 
@@ -190,6 +192,48 @@ def test_opening_a_store_reads_a_bounded_part_of_its_journal(spark, store):
     assert all(reopened.parts(after=number) == store.parts(after=number) for number in (0, 150, 195))
 
 
+def test_old_steps_leave_the_journal_and_are_still_found(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "a [long] history"))
+    filled(store)
+    store.commit("create", release=store.parts())
+    staging = store.commit("stage", writes=[Write(CARDS.staging, frame(spark, CARDS.staging, [staged(card())]))])
+    with patch.object(Store, "update_catalog"):
+        store.commit(PUBLISH, "bank")
+        batches = [store.commit("batch", key, notes={"rows": [key, None]}) for key in range(3 * SUMMARY_INTERVAL)]
+        first, third = (store.path(f"_journal/{each * SUMMARY_INTERVAL:08d}.json").read_text() for each in (1, 3))
+        assert len(third) < len(first) + 10
+
+        for opened in (store, Store(spark, store.root)):
+            assert opened.steps("batch") == batches
+            assert (opened.finished("batch", 7), opened.finished("batch", -1)) == (batches[7], None)
+            assert opened.finished("stage", "").tallies == staging.tallies
+            assert opened.steps("replace") == [] and opened.checkpoint_folder("feed").endswith("/2/feed")
+            assert opened.databases() == {"bank"} and opened.parts() == staging.added
+            assert [FACTS.name in folder for folder in opened.unused_folders()] == [True]
+
+
+def test_a_stop_while_steps_move_to_the_history_neither_loses_nor_repeats_any(spark, store):
+    def job():
+        reopened = Store(spark, store.root)
+        return reopened.finished("batch", "last") or reopened.commit("batch", "last")
+
+    keys = [store.commit("batch", key).key for key in range(SUMMARY_INTERVAL - 1)]
+    assert run_with_stops(job) == 2
+    assert [step.key for step in Store(spark, store.root).steps("batch")] == [*keys, "last"]
+
+
+def test_a_journal_that_lists_its_earlier_steps_is_taken_over(spark, store):
+    empty = {"kind": "batch", "key": "", "added": [], "released": [], "tallies": {}, "notes": {}}
+    entries = [{**empty, "number": number} for number in range(1, SUMMARY_INTERVAL + 1)]
+    entries[-1]["earlier"] = entries[:-1]
+    for entry in entries:
+        store.path(f"_journal/{entry['number']:08d}.json").create_text(json.dumps(entry))
+    later = Store(spark, store.root)
+    for _ in range(SUMMARY_INTERVAL):
+        later.commit("batch")
+    assert [step.number - 1 for step in Store(spark, store.root).steps("batch")] == list(range(2 * SUMMARY_INTERVAL))
+
+
 def test_a_merge_without_changes_rewrites_nothing(spark, store):
     contents = {CARDS.history: [card()], CARDS.staging: [staged(card(start=at("05-03 03:00")))]}
     warehouse.create(store, {table: frame(spark, table, rows) for table, rows in contents.items()})
