@@ -31,8 +31,8 @@ from nightledger.llm.documents import chosen_rows, document_key
 from nightledger.llm.prefixes import PrefixScheme, shingle_sets
 from nightledger.llm.repeats import dealt
 from nightledger.operators.graphs import component_labels
-from nightledger.operators.joins import key_counts, salted_lookup
-from nightledger.sources.scratch import freeing_shuffles, materialize
+from nightledger.operators.joins import salted_lookup
+from nightledger.sources.scratch import freeing_shuffles, materialize, materialize_counted
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -44,6 +44,8 @@ CELL_SHINGLES = 2**18
 # What a row weighs in a block beyond its text, and a set in a cell at least.
 _ROW_BYTES, _LEAST_SHINGLES = 64, 256
 _MATRIX_COLUMNS = 4096
+# About the most holders of a signature that one row lists.
+_BUNDLE_NODES = 2**16
 
 
 def similarity_groups(
@@ -92,8 +94,8 @@ def _groups(documents: DataFrame, width: int, scheme: PrefixScheme, block_bytes:
     """Each row's ``key``, set ``size``, ``n_links`` and the key of its component's ``leader``."""
     with freeing_shuffles(documents.sparkSession):
         sets = materialize(_indexed_sets(documents, width, scheme, block_bytes))
-        profiles = materialize(_profiles(sets))
-        links = materialize(_verified(sets, _tiles_by_profile(profiles, cell_shingles), scheme.threshold))
+        profiles, count = materialize_counted(_profiles(sets))
+        links = materialize(_verified(sets, _tiles_by_profile(profiles, count, cell_shingles), scheme.threshold))
     return _connected(sets, profiles, links, scheme.threshold)
 
 
@@ -211,12 +213,20 @@ def _index_block(shingles: np.ndarray, frequencies: np.ndarray, sizes: np.ndarra
     )
 
 
-def _tiles_by_profile(profiles: DataFrame, cell_shingles: int) -> DataFrame:
-    """The profiles that share a signature: one row for each ``tile`` that their ``cell`` is part of."""
+def _tiles_by_profile(profiles: DataFrame, count: int, cell_shingles: int) -> DataFrame:
+    """Those of ``count`` profiles that share a signature: one row for each ``tile`` that their ``cell`` is part of.
+
+    Near copies share most of their signatures. So the holders of one are joined in bundles, and
+    signatures that lie in the same cells pair these cells once.
+    """
     postings = profiles.select("node", F.explode("signatures").alias("signature"))
-    holders = materialize(key_counts(postings, "signature").where(F.col("count") > 1))
+    bundle = F.pmod(F.xxhash64("node"), count // _BUNDLE_NODES + 1).alias("bundle")
+    bundles = materialize(postings.groupBy("signature", bundle).agg(F.collect_list("node").alias("nodes")))
+    holders = bundles.groupBy("signature").agg(F.sum(F.size("nodes")).alias("count"))
+    holders = materialize(holders.where(F.col("count") > 1))
     anchor = F.max(F.struct("count", "signature"))["signature"].alias("anchor")
-    held = salted_lookup(postings, holders, "signature", "node", "inner", counts=holders)
+    held = salted_lookup(bundles, holders, "signature", "bundle", "inner", counts=holders)
+    held = held.withColumn("node", F.explode("nodes"))
     anchored = held.groupBy("node").agg(anchor, F.collect_list("signature").alias("signatures"))
     candidates = materialize(anchored.join(profiles.drop("first", "signatures"), "node"))
 
@@ -225,8 +235,9 @@ def _tiles_by_profile(profiles: DataFrame, cell_shingles: int) -> DataFrame:
     cell = F.xxhash64("anchor", F.pmod(F.xxhash64("profile"), "cells"))
     placed = materialize(salted_lookup(candidates, cell_counts, "anchor", "node", "inner").withColumn("cell", cell))
 
-    index = placed.select("cell", F.explode("signatures").alias("signature")).distinct()
-    meetings = salted_lookup(index, index.withColumnRenamed("cell", "other"), "signature", "cell", "inner")
+    index = placed.select("cell", F.explode("signatures").alias("signature")).groupBy("signature")
+    circles = index.agg(F.sort_array(F.collect_set("cell")).alias("circle")).select("circle").distinct()
+    meetings = circles.withColumn("cell", F.explode("circle")).select("cell", F.explode("circle").alias("other"))
     tile = F.struct(F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"))
     tiles = meetings.select("cell", tile.alias("tile")).distinct()
     return salted_lookup(placed.drop("signatures"), tiles, "cell", "node", "inner")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nightledger.llm import queries, queries_sql
+from nightledger.llm import jaccard, queries, queries_sql
 from nightledger.llm.expressions import SPACED_WORD
 from nightledger.llm.jaccard import drop_near_duplicates, similarity_groups
 from nightledger.llm.prefixes import PrefixScheme, shingle_sets
@@ -102,6 +102,19 @@ def test_long_texts_are_compared_to_their_end(spark):
     assert rows_of(similarity_groups(documents(spark, texts))) == brute_force(texts, 5, 0.8)
 
 
+def test_near_copies_are_not_joined_once_for_each_shared_signature(spark, monkeypatch):
+    words, joined, join = vocabulary(200), [], jaccard.salted_lookup
+    texts = [" ".join(words[first : 200 - cut]) for first in range(15) for cut in range(15)]
+
+    def counting(rows, *arguments, **options):
+        joined.append(rows.count())
+        return join(rows, *arguments, **options)
+
+    monkeypatch.setattr(jaccard, "salted_lookup", counting)
+    assert drop_near_duplicates(documents(spark, texts)).count() == 1
+    assert max(joined) <= 2 * len(texts)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(5, "a b"), (3, "A B"), (3, "A B"), (None, "a b"), (None, "own"), (7, None), (8, None), (9, "x"), (9, "y")]
     frame = with_clashing_columns(spark.createDataFrame(rows, DOCUMENT))
