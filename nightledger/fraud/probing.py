@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from nightledger.fraud.patterns import PROBING_DECLINES, PROBING_TIME, first_decline, is_probe, previous_declines
 from nightledger.functions.times import duration, ticks
 from nightledger.functions.values import is_declined
-from nightledger.operators.joins import key_counts, lookup
+from nightledger.operators.joins import key_counts, lookup, partitions_for
 from nightledger.operators.sequences import (
     Lookback,
     Ordering,
@@ -83,7 +83,7 @@ def bursts(facts: DataFrame, span: timedelta = PROBING_TIME, more_than: int = PR
     changes = {name: F.when(leaves, -F.col(name)).otherwise(F.col(name)) for name in measures}
     in_span = by_weight(
         turns,
-        Ordering(["card_num"], ["trans_date", "leaves"]),
+        Ordering(["card_num"], ["trans_date", "leaves"], partitions=partitions_for(facts)),
         key_counts(facts, "card_num"),
         lambda part, ordering: with_running_sums(part, ordering, changes),
     )

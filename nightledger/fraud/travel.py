@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nightledger.fraud.patterns import TRAVEL_TIME, is_city_hop, previous_visit
 from nightledger.functions.times import duration
-from nightledger.operators.joins import carried_counts, key_counts, lookup, salted_lookup
+from nightledger.operators.joins import carried_counts, key_counts, lookup, partitions_for, salted_lookup
 from nightledger.operators.sequences import Lookback, Ordering, by_weight, with_last_known, with_previous
 from nightledger.operators.versions import Histories
 from nightledger.schemas import FACT_ORDER
@@ -61,12 +61,14 @@ def visits_after_another_city(facts: DataFrame, histories: Histories, limit: tim
     the current stay in this city began.
     """
     cards, terminals, accounts = key_counts(facts, "card_num"), key_counts(facts, "terminal"), histories.card_accounts()
-    uses = facts.select("card_num", "terminal", "trans_date").distinct()
-    known = salted_lookup(uses, accounts, "card_num", "trans_date", "inner", cards)
-    located = salted_lookup(known, histories.terminal_cities(), "terminal", "trans_date", "inner", terminals)
+    uses, partitions = facts.select("card_num", "terminal", "trans_date").distinct(), partitions_for(facts)
+    cities = histories.terminal_cities()
+    known = salted_lookup(uses, accounts, "card_num", "trans_date", "inner", cards, partitions)
+    located = salted_lookup(known, cities, "terminal", "trans_date", "inner", terminals, partitions)
     visits = located.select("account_num", "trans_date", "terminal_city").distinct()
 
-    ordering = Ordering(["account_num"], ["trans_date", "terminal_city"], opposed=["terminal_city"])
+    order = ["trans_date", "terminal_city"]
+    ordering = Ordering(["account_num"], order, opposed=["terminal_city"], partitions=partitions)
     linked = by_weight(visits, ordering, carried_counts(cards, accounts, "account_num"), _with_other_visit)
     recent = linked.where(F.col("trans_date") - F.col("other.other_date") < duration(limit))
     return recent.select(*visits.columns, "other.*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from nightledger.session import shuffle_partitions
 
 ORIGIN = "_origin"
 
+# So many facts, with what the rules add to them, take some tens of MB in each sort.
+ROWS_PER_TASK = 250_000
+
 _PIECES_PER_PARTITION = 4
 
 
@@ -29,6 +33,23 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns(unpartitioned), keys, how).withColumns(unpartitioned)
 
 
+def partitions_for(rows: DataFrame) -> int | None:
+    """Count the rows, and say how many partitions keep them to ``ROWS_PER_TASK`` each; None if Spark's own do.
+
+    Spark never makes more partitions than the session names, and merges them by compressed bytes,
+    which says little about the memory that sorting them takes.
+    """
+    spark, needed = rows.sparkSession, ceil(rows.count() / ROWS_PER_TASK)
+    if needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return None
+    return max(needed, shuffle_partitions(spark))
+
+
+def gathered(rows: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
+    """The rows shuffled by their keys, into as many partitions as Spark chooses unless a number is given."""
+    return rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
+
+
 def key_counts(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).count()
 
@@ -60,20 +81,30 @@ def with_origin(rows: DataFrame) -> DataFrame:
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "left", counts: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "left",
+    counts: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """An equi-join that cuts hot keys into pieces itself, whatever the session's settings.
 
     Only the ``table`` rows of hot keys are copied, to each of their pieces. A row's piece follows from
     its ``spread_by`` column and its input partition. So even exact copies spread out, and a task that
     runs again sends each row the same way. Without ``counts``, the rows are read twice to count them.
+    With ``partitions``, both sides are shuffled into so many, and neither is broadcast.
     """
     counts = key_counts(rows, key) if counts is None else counts
     pieces = F.coalesce("_pieces", F.lit(1))
     origin = F.col(ORIGIN) if ORIGIN in rows.columns else F.spark_partition_id()
     rows = with_pieces(rows, counts).withColumn("_piece", F.pmod(F.hash(spread_by).cast("long") + origin, pieces))
     table = with_pieces(table, counts).withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return rows.drop("_pieces").join(table.drop("_pieces"), [key, "_piece"], how).drop("_piece")
+    rows, table, keys = rows.drop("_pieces"), table.drop("_pieces"), [key, "_piece"]
+    if partitions:
+        rows, table = gathered(rows, keys, partitions), gathered(table, keys, partitions).hint("shuffle_hash")
+    return rows.join(table, keys, how).drop("_piece")
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.times import ticks
 from nightledger.functions.values import all_of
-from nightledger.operators.joins import with_pieces
+from nightledger.operators.joins import gathered, with_pieces
 from nightledger.session import shuffle_partitions
 
 # The least time over which a job meets a hot key's transactions, and its versions.
@@ -32,8 +32,9 @@ _FEWEST_SLICES, _MOST_SLICES = 96, 17_280
 class Ordering:
     """Rows grouped by ``keys`` and sorted by ``order``, whose first column is a non-null timestamp.
 
-    Null keys form one group. Later columns that are ``opposed`` run the other way. ``spread``, and
-    whether the keys are ``light`` enough to be one slice each, only decide how the work is split.
+    Null keys form one group. Later columns that are ``opposed`` run the other way. ``spread``, the
+    number of ``partitions`` and whether the keys are ``light`` enough to be one slice each only decide
+    how the work is split.
     """
 
     keys: Sequence[str]
@@ -42,6 +43,7 @@ class Ordering:
     spread: timedelta = TRANSACTION_SPREAD
     opposed: Collection[str] = ()
     light: bool = False
+    partitions: int | None = None
 
     def window(self, *within: str) -> WindowSpec:
         """The rows of a key that agree in ``within``, in order."""
@@ -62,7 +64,11 @@ class Ordering:
         slices = min(max(4 * shuffle_partitions(rows.sparkSession), _FEWEST_SLICES), _MOST_SLICES)
         rows = rows.withColumn("_slice", ticks(F.col(self.order[0]), self.spread / slices))
         # Explicit, since rows that are already partitioned by the key alone would satisfy a window.
-        return rows.repartition(*self.keys, "_slice")
+        return self.gathered(rows, "_slice")
+
+    def gathered(self, rows: DataFrame, *within: str) -> DataFrame:
+        """Bring together the rows of a key that agree in ``within``."""
+        return gathered(rows, [*self.keys, *within], self.partitions)
 
     def _directed(self, name: str) -> Column | str:
         return F.desc(name) if self.backwards != (name in self.opposed) else name
@@ -101,7 +107,7 @@ def by_weight(
     """Do ``work`` in slices on the keys that are hot by their ``counts``, and after one shuffle on all others."""
     weighed = with_pieces(rows, counts)
     light, hot = (weighed.where(F.isnull("_pieces") == is_light).drop("_pieces") for is_light in (True, False))
-    return work(light.repartition(*ordering.keys), replace(ordering, light=True)).unionByName(work(hot, ordering))
+    return work(ordering.gathered(light), replace(ordering, light=True)).unionByName(work(hot, ordering))
 
 
 def with_previous(rows: DataFrame, ordering: Ordering, *lookbacks: Lookback) -> DataFrame:
@@ -139,7 +145,7 @@ def with_last_known(rows: DataFrame, ordering: Ordering, name: str, value: Colum
 def _look_across_slices(rows: DataFrame, ordering: Ordering, lookbacks: Sequence[Lookback]) -> DataFrame:
     # Inner rows keep their slice as their lane; all edge rows of a key share the null lane.
     is_inner = all_of((F.col(lookback.position) > lookback.depth) & F.col(lookback.followed) for lookback in lookbacks)
-    rows = rows.withColumn("_lane", F.when(is_inner, F.col("_slice"))).repartition(*ordering.keys, "_lane")
+    rows = ordering.gathered(rows.withColumn("_lane", F.when(is_inner, F.col("_slice"))), "_lane")
     for lookback in lookbacks:
         position = F.col(lookback.position)
         window = ordering.slices_window(*lookback.within, "_lane", then=[lookback.position])
@@ -169,7 +175,8 @@ def _with_running(
     rows = ordering.sliced(rows).withColumns({**running, "_lane": F.lead("_slice").over(in_slice)})
     earlier_slices = ordering.slices_window("_lane").rowsBetween(Window.unboundedPreceding, -1)
     totals = F.struct(*(aggregate(F.col(name)).over(earlier_slices).alias(name) for name in values))
-    rows = rows.withColumn("_carry", F.when(F.isnull("_lane"), totals))
+    rows = ordering.gathered(rows, "_lane").withColumn("_carry", F.when(F.isnull("_lane"), totals))
+    rows = ordering.gathered(rows, "_slice")
     rows = rows.withColumn("_carry", F.last("_carry", True).over(Window.partitionBy("_slice", *ordering.keys)))
     combined = {name: combine(F.col(name), F.col("_carry")[name]) for name in values}
     return rows.withColumns(combined).drop("_slice", "_lane", "_carry")

@@ -1,5 +1,6 @@
 """With a third of the facts on one card, no task gets that third, also without Spark's own skew handling."""
 
+import re
 from itertools import takewhile
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from nightledger.fraud import alerts, probing, summaries, travel
 from nightledger.operators import facts as fact_operators
+from nightledger.operators import joins
 from nightledger.operators.joins import key_counts, salted_lookup
 from nightledger.plans import fact_upkeep, warehouse
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, DROP_ROWS, FACTS, TERMINALS
@@ -119,3 +121,23 @@ def test_a_salted_lookup_equals_a_plain_join(spark, how):
     expected = rows_of(rows.join(table, "key", how))
     for counts in (None, key_counts(rows.where("key = 2"), "key"), key_counts(rows.where("false"), "key")):
         assert rows_of(salted_lookup(rows, table, "key", "id", how, counts)) == expected
+
+
+@pytest.fixture
+def sorting_partitions(settings, monkeypatch, capsys):
+    """Run a job with room for a twelfth of the facts in a task; give the sizes of its shuffles by account."""
+
+    def run(job, summary=lambda rows: rows):
+        expected = rows_of(summary(job()))
+        monkeypatch.setattr(joins, "ROWS_PER_TASK", ROWS // 12)
+        with settings({"spark.sql.shuffle.partitions": "2"}):
+            rows = job()
+            rows.explain()
+            assert rows_of(summary(rows)) == expected
+        return set(re.findall(r"hashpartitioning\(account_num.*, (\d+)\), REPARTITION", capsys.readouterr().out))
+
+    return run
+
+
+def test_visits_are_sorted_in_as_many_tasks_as_the_facts_need(export, sorting_partitions):
+    assert sorting_partitions(lambda: JOBS["any pair"](export, None)) == {"12"}
