@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from nightledger.fraud import patterns
 from nightledger.functions.times import duration
 from nightledger.functions.values import any_of, is_declined
-from nightledger.operators.joins import ORIGIN, carried_counts, key_counts, salted_lookup, with_origin
+from nightledger.operators.joins import ORIGIN, carried_counts, key_counts, partitions_for, salted_lookup, with_origin
 from nightledger.operators.sequences import Ordering, by_weight, with_previous
 from nightledger.operators.versions import Histories
 from nightledger.schemas import BY_TRANS_DAY, FACT_ORDER, FACTS, TEXT, Table
@@ -33,12 +33,14 @@ def flagged_transactions(facts: DataFrame, histories: Histories) -> DataFrame:
 
     A transaction whose card has no current row meets no rule. The facts are shuffled three times, by
     terminal, card and account, and sorted once. Only hot accounts take the detour through slices.
+    More facts make more tasks, not larger ones.
     """
     cards, terminals = key_counts(facts, "card_num"), key_counts(facts, "terminal")
-    rows = salted_lookup(with_origin(facts), histories.terminal_cities(), "terminal", "trans_id", counts=terminals)
-    rows = salted_lookup(rows, expiry_dates(histories), "card_num", "trans_id", "inner", cards).drop(ORIGIN)
+    cities, partitions = histories.terminal_cities(), partitions_for(facts)
+    rows = salted_lookup(with_origin(facts), cities, "terminal", "trans_id", "left", terminals, partitions)
+    rows = salted_lookup(rows, expiry_dates(histories), "card_num", "trans_id", "inner", cards, partitions).drop(ORIGIN)
     accounts = carried_counts(cards, histories.card_accounts(), "account_num")
-    return by_weight(rows, Ordering(["account_num"], FACT_ORDER), accounts, _flagged)
+    return by_weight(rows, Ordering(["account_num"], FACT_ORDER, partitions=partitions), accounts, _flagged)
 
 
 def meets(fraud_type: str = ANY_RULE) -> Column:

@@ -141,3 +141,10 @@ def sorting_partitions(settings, monkeypatch, capsys):
 
 def test_visits_are_sorted_in_as_many_tasks_as_the_facts_need(export, sorting_partitions):
     assert sorting_partitions(lambda: JOBS["any pair"](export, None)) == {"12"}
+
+
+def test_the_daily_summary_judges_in_as_many_tasks_as_the_facts_need(export, sorting_partitions):
+    def summary(flagged):
+        return summaries.daily_summary(flagged, export.read(FACTS))
+
+    assert sorting_partitions(lambda: JOBS["backfill"](export, None), summary) == {"12"}
