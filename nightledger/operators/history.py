@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightledger.functions.times import moment_literal
-from nightledger.operators.joins import lookup
+from nightledger.operators.joins import lookup, shuffled_lookup
 from nightledger.operators.versions import described, is_open, latest_rows, with_next_start
 from nightledger.schemas import OPEN_DAY, Dimension
 
@@ -22,7 +22,7 @@ from nightledger.schemas import OPEN_DAY, Dimension
 def changes(staging: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
     """Staged rows, repeats too, whose key and tracked attributes match no history row, open or closed."""
     seen = history.select(*dimension.compared).distinct()
-    return lookup(staging, seen, dimension.compared, "left_anti").select(*dimension.staging.columns)
+    return shuffled_lookup(staging, seen, dimension.compared, "left_anti").select(*dimension.staging.columns)
 
 
 def _every_change(staging: DataFrame, history: DataFrame, dimension: Dimension) -> DataFrame:
@@ -85,7 +85,7 @@ def with_versions(history: DataFrame, versions: DataFrame, dimension: Dimension,
     Closed rows pass through unchanged, so ``history`` need only be the part that holds the open ones.
     """
     end_dt = F.coalesce(F.when(policy.closes(), F.col("closed_at")), "end_dt")
-    old = lookup(history, _closing_times(versions, dimension), dimension.key)
+    old = shuffled_lookup(history, _closing_times(versions, dimension), dimension.key)
     return old.select(*dimension.staging.columns, end_dt.alias("end_dt")).unionByName(versions)
 
 

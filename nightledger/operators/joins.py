@@ -33,6 +33,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns(unpartitioned), keys, how).withColumns(unpartitioned)
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` in a table that grows with the warehouse, and so must not pass through the driver.
+
+    Spark would judge a history by its compressed files, and broadcast many times their size.
+    """
+    return lookup(rows, table.hint("shuffle_hash"), on, how)
+
+
 def partitions_for(rows: DataFrame) -> int | None:
     """Count the rows, and say how many partitions keep them to ``ROWS_PER_TASK`` each; None if Spark's own do.
 

@@ -6,11 +6,13 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger.operators.history import merge
 from nightledger.operators.joins import lookup
 from nightledger.plans import loading, reporting, warehouse
 from nightledger.plans.merging import merge_staging
 from nightledger.queries import alerts, estimates, facts, histories, investigations, rules
 from nightledger.schemas import CARDS, DROP_ROWS, FACTS
+from nightledger.sources.exports import Export
 from nightledger.sources.landing import Delivery
 from nightledger.sources.store import Store, Write
 from tests.building import at, card, delivered, fact, frame, staged
@@ -63,6 +65,11 @@ def test_a_rule_reads_only_its_day_and_its_columns(spark, sample_export, plan_of
     assert "ReadSchema: struct<trans_date:timestamp_ntz,card_num:string>" in scan
 
 
+def test_a_merge_sends_no_history_through_the_driver(spark, awkward_export, plan_of):
+    export = Export(spark, awkward_export)
+    assert "Broadcast" not in plan_of(merge(export.read(CARDS.staging), export.read(CARDS.history), CARDS))
+
+
 def test_the_top_clients_are_cut_before_their_shuffle(spark, sample_export, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(alerts.fraud_top_clients(spark, sample_export)))
 
