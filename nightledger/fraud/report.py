@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from nightledger.fraud import patterns
 from nightledger.functions.times import MICROSECOND, day_literal, day_of, duration, moment_literal
 from nightledger.functions.values import all_of, full_name
-from nightledger.operators.joins import lookup, union_all
+from nightledger.operators.joins import lookup, shuffled_lookup, union_all
 from nightledger.operators.sequences import Ordering, with_previous
 from nightledger.operators.versions import Histories
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, TERMINALS
@@ -95,7 +95,8 @@ def _traced(facts: DataFrame, histories: Histories, runs: _Runs, fraud_types: Se
             )
             for rule in sequence_rules
         )
-        found.append(lookup(lookup(flags, _accounts(histories), "account_num"), _clients(histories), "client_id"))
+        owned = shuffled_lookup(flags, _accounts(histories), "account_num")
+        found.append(shuffled_lookup(owned, _clients(histories), "client_id"))
 
     columns = ["trans_date as fraud_dt", "passport_num as passport", "fio", "phone", "fraud_type", "run_date", *TRACE]
     return union_all(rows.withColumn("run_date", runs.day).selectExpr(*columns) for rows in found)
@@ -104,12 +105,12 @@ def _traced(facts: DataFrame, histories: Histories, runs: _Runs, fraud_types: Se
 def _expired_documents(facts: DataFrame, histories: Histories, runs: _Runs, fraud_types: Sequence[str]) -> DataFrame:
     """Transactions of the run date made after the last day of the client's passport or the account's contract."""
     # Few documents have expired, so the histories are narrowed and joined before they meet the facts.
-    holders = lookup(_accounts(histories), _clients(histories), "client_id")
+    holders = shuffled_lookup(_accounts(histories), _clients(histories), "client_id")
     expired = union_all(
         holders.withColumns({"fraud_type": F.lit(rule), "expired_on": F.col(patterns.LAST_DAYS[rule])})
         for rule in fraud_types
     ).where(F.col("expired_on") <= day_literal(runs.last_day))
-    cards = lookup(histories.open(CARDS).select("card_num", "account_num"), expired, "account_num", "inner")
+    cards = shuffled_lookup(histories.open(CARDS).select("card_num", "account_num"), expired, "account_num", "inner")
     of_the_day = facts.where(day_of("trans_date") == runs.day)
     return lookup(of_the_day, cards, "card_num", "inner").where(patterns.has_expired())
 
@@ -125,7 +126,8 @@ def _two_cities(facts: DataFrame, histories: Histories, runs: _Runs) -> DataFram
     recent = _since(facts, runs.day, patterns.TRAVEL_TIME)
     recent = recent.select("card_num", "terminal", "trans_date", "trans_id", *runs.keys)
     # A copy would follow its original in the same city and never be flagged, so copies can go.
-    visits = lookup(lookup(recent.distinct(), cities.distinct(), "terminal"), cards.distinct(), "card_num")
+    located = shuffled_lookup(recent.distinct(), cities.distinct(), "terminal")
+    visits = shuffled_lookup(located, cards.distinct(), "card_num")
 
     ordering = Ordering(["account_num", *runs.keys], ["trans_date", "trans_id", "terminal_city", "card_num"])
     return with_previous(visits, ordering, patterns.previous_visit()).where(patterns.is_city_hop())
@@ -147,7 +149,7 @@ def _amount_probing(facts: DataFrame, histories: Histories, runs: _Runs) -> Data
     # A try counts once per open row of its card. With several, every amount follows an equal one
     # and no run of amounts falls strictly, so such cards cannot be flagged.
     tries = (
-        lookup(recent.agg(F.count("*").alias("copies")), cards, "card_num")
+        shuffled_lookup(recent.agg(F.count("*").alias("copies")), cards, "card_num")
         .where(F.isnull("open_rows") | (F.col("open_rows") == 1))
         .withColumn("known_card", F.when(F.isnotnull("open_rows"), F.col("card_num")))
     )

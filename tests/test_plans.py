@@ -70,6 +70,11 @@ def test_a_merge_sends_no_history_through_the_driver(spark, awkward_export, plan
     assert "Broadcast" not in plan_of(merge(export.read(CARDS.staging), export.read(CARDS.history), CARDS))
 
 
+@pytest.mark.parametrize("rule", [rules.fraud_two_cities, rules.fraud_amount_probing])
+def test_a_report_sends_no_history_through_the_driver(spark, awkward_export, plan_of, rule):
+    assert "Broadcast" not in plan_of(rule(spark, awkward_export))
+
+
 def test_the_top_clients_are_cut_before_their_shuffle(spark, sample_export, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(alerts.fraud_top_clients(spark, sample_export)))
 
