@@ -52,9 +52,10 @@ def _show_changes(spark: SparkSession, database: str, dimension: Dimension) -> N
     """Define the view of the staged rows that the next merge would make versions of."""
     staging, history = quoted(database, dimension.staging.name), quoted(database, dimension.history.name)
     compared = ", ".join(dimension.compared)
+    # Without the hint, every reader would broadcast the history through its driver.
     changes = (
-        f"select {', '.join(dimension.staging.columns)} from {staging} "
-        f"left anti join (select distinct {compared} from {history}) using ({compared})"
+        f"select /*+ shuffle_hash(seen) */ {', '.join(dimension.staging.columns)} from {staging} "
+        f"left anti join (select distinct {compared} from {history}) seen using ({compared})"
     )
     _define(spark, quoted(database, change_view(dimension)), "view", changes)
 

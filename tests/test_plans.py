@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from nightledger.operators.history import merge
 from nightledger.operators.joins import lookup
-from nightledger.plans import loading, reporting, warehouse
+from nightledger.plans import catalog, loading, reporting, warehouse
 from nightledger.plans.merging import merge_staging
 from nightledger.queries import alerts, estimates, facts, histories, investigations, rules
 from nightledger.schemas import CARDS, DROP_ROWS, FACTS
 from nightledger.sources.exports import Export
 from nightledger.sources.landing import Delivery
 from nightledger.sources.store import Store, Write
+from nightledger.sources.views import change_view
 from tests.building import at, card, delivered, fact, frame, staged
 
 
@@ -75,6 +76,16 @@ def test_a_report_sends_no_history_through_the_driver(spark, awkward_export, pla
     assert "Broadcast" not in plan_of(rule(spark, awkward_export))
 
 
+def test_a_change_view_sends_no_history_through_the_driver(spark, store, awkward_export, plan_of):
+    warehouse.adopt(store, Export(spark, awkward_export), tables=[CARDS.staging, CARDS.history])
+    try:
+        catalog.publish(store, "planned")
+        plan = plan_of(spark.table(f"planned.{change_view(CARDS)}"))
+    finally:
+        spark.sql("drop database if exists planned cascade")
+    assert "LeftAnti" in plan and "Broadcast" not in plan
+
+
 def test_the_top_clients_are_cut_before_their_shuffle(spark, sample_export, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(alerts.fraud_top_clients(spark, sample_export)))
 
