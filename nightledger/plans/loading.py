@@ -165,5 +165,6 @@ def _without_loaded(store: Store, write: Write, days: Collection[str], first_loa
         earlier = earlier.withColumn("drop_date", day_of("trans_date"))
     # As a struct, in which nulls are equal.
     values = F.struct(*(name for name in write.table.columns if name not in ("start_dt", "copies")))
-    known = earlier.select(values.alias("_values")).distinct()
+    # They are as many as a drop has rows, too many to broadcast through the driver.
+    known = earlier.select(values.alias("_values")).distinct().hint("merge")
     return replace(write, rows=write.rows.withColumn("_values", values).join(known, "_values", "left_anti"))

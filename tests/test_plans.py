@@ -86,6 +86,13 @@ def test_a_change_view_sends_no_history_through_the_driver(spark, store, awkward
     assert "LeftAnti" in plan and "Broadcast" not in plan
 
 
+def test_further_files_send_no_loaded_rows_through_the_driver(spark, store, plan_of):
+    delivery = Delivery.of(frame(spark, DROP_ROWS, [delivered("05-03 10:00")]))
+    loading.load(store, delivery)
+    plans = "".join(plan_of(write.rows) for write in loading.load_writes(store, delivery, None))
+    assert "LeftAnti" in plans and "Broadcast" not in plans
+
+
 def test_the_top_clients_are_cut_before_their_shuffle(spark, sample_export, plan_of):
     assert re.search("WindowGroupLimit.*Partial", plan_of(alerts.fraud_top_clients(spark, sample_export)))
 
