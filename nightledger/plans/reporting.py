@@ -14,6 +14,7 @@ from nightledger.functions.times import day_of
 from nightledger.plans.loading import run_time_column
 from nightledger.plans.warehouse import open_histories, quarantining_nulls
 from nightledger.schemas import BY_RUN_DAY, COUNT, DAY, FACTS, REPORT, TEXT, Table
+from nightledger.sources.scratch import scratch_scope
 from nightledger.sources.store import Part, Step, Store, Write
 
 DATED_REPORT = REPORT.annotated(run_date=DAY)
@@ -38,6 +39,7 @@ def write_report(store: Store, run_date: date, run_time: datetime, run_day_only:
     return _replace_reports(store, run_date, [run_date], found, run_time, [run_date] if run_day_only else [])
 
 
+@scratch_scope()
 def report_days(
     store: Store, days: Sequence[date], run_time: datetime | None = None, own_days: Collection[date] = ()
 ) -> None:

@@ -6,7 +6,7 @@ from itertools import takewhile
 import pytest
 from pyspark.sql import functions as F
 
-from nightledger.fraud import alerts, probing, summaries, travel
+from nightledger.fraud import alerts, probing, report, summaries, travel
 from nightledger.operators import facts as fact_operators
 from nightledger.operators import joins
 from nightledger.operators.joins import key_counts, salted_lookup
@@ -148,3 +148,11 @@ def test_the_daily_summary_judges_in_as_many_tasks_as_the_facts_need(export, sor
         return summaries.daily_summary(flagged, export.read(FACTS))
 
     assert sorting_partitions(lambda: JOBS["backfill"](export, None), summary) == {"12"}
+
+
+def test_the_reports_of_many_days_shuffle_all_facts_five_times_without_broadcasts(spark, settings, export):
+    light, day = materialize(export.read(FACTS).where(~F.col("card_num").isin("c0", "c1"))), at("05-02 00:00").date()
+    rows, inputs = light.count(), report.inputs_by_day(light, [day])
+    with settings(PLAIN_CLUSTER):
+        stages = stages_of(spark, lambda: report.findings_by_day(inputs, export.histories, day))
+        assert sum(stage.shuffleWriteRecords() >= rows for stage in stages) <= 5
