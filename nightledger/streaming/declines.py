@@ -1,20 +1,26 @@
-"""Bursts of declined operations at one terminal, in sliding windows under a watermark."""
+"""Bursts of declined operations at one terminal, in sliding windows under a watermark.
+
+A repeat can come until its window closes, so every row must be remembered that long. The rows wait
+in a day-partitioned table, where a state store would have to look each up, write it and evict it.
+"""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightledger.functions.times import from_ticks, ticks
+from nightledger.functions.times import MICROSECOND, from_ticks, ticks
 from nightledger.functions.values import is_declined, money_total
-from nightledger.schemas import COUNT, FACTS, MOMENT, MONEY_TOTAL, TEXT, Partitioning, Table
-from nightledger.sources.files import SharedPath, literal_path
-from nightledger.sources.store import Store
-from nightledger.streaming.batches import append_to_table
-
-WINDOW, SLIDE = "20 minutes", "10 minutes"
+from nightledger.operators.joins import shuffled_lookup
+from nightledger.schemas import BY_TRANS_DAY, COUNT, FACTS, MOMENT, MONEY_TOTAL, TEXT, Partitioning, Table
+from nightledger.sources.files import SharedPath
+from nightledger.sources.store import Store, Write
+from nightledger.streaming.batches import work_off
+
+# Time is counted in slots. A window starts with each, and covers this many.
+SLOT, WINDOW_SLOTS = timedelta(minutes=10), 2
 MIN_DECLINES = 3
 # A day's rows come in any order, so a row can trail the newest one by just under this.
 DISORDER = timedelta(days=1)
@@ -31,60 +37,73 @@ DECLINE_BURSTS = Table(
     },
     Partitioning("window_day", "cast(window_start as date)"),
 )
+BUFFER = Table("decline_bursts_buffer", FACTS.types, BY_TRANS_DAY, nullable=True)
 
 
 def follow_declines(store: Store, transactions: DataFrame) -> None:
-    """Take in what has arrived, and append every burst whose window the watermark has passed."""
-    folder = _marker_folder(store)
-    folder.make_folder()
-    markers = store.spark.readStream.text(literal_path(str(folder))).select(
-        (F.col("value").cast(MOMENT) + F.expr(f"interval {DISORDER.days + 2} days")).alias("trans_date")
-    )
-    append_to_table(decline_bursts(transactions.unionByName(markers, allowMissingColumns=True)), store, DECLINE_BURSTS)
+    """Take in what has arrived, and append every burst whose window the watermark has passed.
 
+    A row that comes after one of its windows was written no longer counts in that one.
+    """
 
-def end_feed(store: Store, last_day: date) -> None:
-    """Declare that no row will come after those of ``last_day``, so that the next run writes its windows too.
+    def take_in(batch: DataFrame, number: int) -> None:
+        newest = {"newest": F.max(ticks(F.col("trans_date"), SLOT))}
+        write = Write(BUFFER, batch.where(F.isnotnull("trans_date")), tallies=newest, redistribute=False)
+        step = store.finished(BUFFER.name, number) or store.commit(BUFFER.name, number, [write])
+        if slot := step.tallies[BUFFER.name].get("newest"):
+            _close_windows(store, slot - DISORDER // SLOT - WINDOW_SLOTS + 1)
 
-    Only rows move a watermark. This leaves a marker, which joins the stream as a row without a
-    terminal or result, late enough to close the last window.
-    """
+    work_off(transactions, store, BUFFER.name, take_in)
+    if ends := [name.removesuffix(".txt") for name in _marker_folder(store).names()]:
+        _close_windows(store, _slot_after(max(ends)))
+
+
+def end_feed(store: Store, last_day: date) -> None:
+    """Declare that no row will come after those of ``last_day``, so that the next run writes its windows too."""
     marker = _marker_folder(store) / f"{last_day}.txt"
     if not marker.exists():
         marker.publish_text(str(last_day))
 
 
 def decline_bursts(transactions: DataFrame) -> DataFrame:
-    """Windows in which a terminal declined at least three distinct transactions.
+    """Windows in which a terminal declined at least three of these transactions, repeats counted once.
 
-    Three chained aggregations remove repeats, count per card and count the cards. Each combines
-    rows before its shuffle and keeps a few numbers per key, so a hot terminal loads no single task
-    and no state holds a set of cards.
+    The declines alone decide which windows are bursts. Each aggregation combines rows before its
+    shuffle, so a hot terminal loads no single task and no row holds a set of cards.
     """
-    distinct = (
-        transactions.withColumn("event_time", _event_time(F.col("trans_date")))
-        .withWatermark("event_time", f"{DISORDER.days} days")
-        .groupBy("event_time", *(name for name in FACTS.columns if name != "trans_date"))
-        .count()
-    )
-    declined_card = F.when(is_declined(), F.col("card_num")).alias("declined_card")
-    cards = distinct.groupBy(F.window("event_time", WINDOW, SLIDE), "terminal", declined_card).agg(
-        F.count("*").alias("rows"), F.sum("amt").alias("amt")
-    )
-    was_declined = F.isnotnull("declined_card")
-    windows = cards.groupBy("window", "terminal").agg(
-        F.sum("rows").alias("transactions"),
-        F.sum(F.when(was_declined, F.col("rows"))).alias("declined"),
-        F.count("declined_card").alias("declined_cards"),
-        money_total(F.when(was_declined, F.col("amt"))).alias("declined_amt"),
+    slot, window = ticks(F.col("trans_date"), SLOT).alias("slot"), ["terminal", "first_slot"]
+    first_slots = F.explode(F.sequence(F.col("slot") - (WINDOW_SLOTS - 1), "slot"))
+    rows = transactions.select(*FACTS.columns)
+    declines = rows.where(is_declined()).distinct().select("*", slot).withColumn("first_slot", first_slots)
+    windows = declines.where(F.isnotnull("card_num")).groupBy(*window).agg(
+        F.count("*").alias("declined"),
+        F.count_distinct("card_num").alias("declined_cards"),
+        money_total("amt").alias("declined_amt"),
     )
     bursts = windows.where(F.col("declined") >= MIN_DECLINES)
-    return bursts.withColumn("window_start", from_ticks(F.unix_micros("window.start"))).select(*DECLINE_BURSTS.columns)
+
+    counts = rows.distinct().groupBy("terminal", slot).count().withColumn("first_slot", first_slots)
+    totals = shuffled_lookup(counts, bursts, window, "inner").groupBy(*bursts.columns)
+    start = from_ticks(F.col("first_slot") * (SLOT // MICROSECOND))
+    totals = totals.agg(F.sum("count").alias("transactions")).withColumn("window_start", start)
+    return totals.select(*DECLINE_BURSTS.columns)
+
+
+def _close_windows(store: Store, until: int) -> None:
+    """In one step, append the open windows that start before a slot, and release the days that no other needs."""
+    since = max((step.notes["until"] for step in store.steps(DECLINE_BURSTS.name)), default=0)
+    if until <= since:
+        return
+    is_needed = ticks(F.col("trans_date"), SLOT).between(since, until + WINDOW_SLOTS - 2)
+    is_due = ticks(F.col("window_start"), SLOT).between(since, until - 1)
+    write = Write(DECLINE_BURSTS, decline_bursts(store.read(BUFFER).where(is_needed)).where(is_due))
+    spent = store.parts(BUFFER, lambda day: _slot_after(day) <= until)
+    store.remove_released(store.commit(DECLINE_BURSTS.name, until, [write], release=spent, notes={"until": until}))
 
 
-def _event_time(moment: Column) -> Column:
-    # A watermark needs a zoned timestamp after 1970. Ticks are positive and owe nothing to the session's zone.
-    return F.timestamp_micros(ticks(moment))
+def _slot_after(day: str) -> int:
+    """The first slot of the following day, as ``ticks`` numbers it."""
+    return timedelta(days=date.fromisoformat(day).toordinal() + 1) // SLOT
 
 
 def _marker_folder(store: Store) -> SharedPath:

@@ -155,6 +155,14 @@ def test_the_first_rows_of_a_day_may_come_after_its_last(store, fact_feed):
     assert rows_of(store.read(declines.DECLINE_BURSTS)) == Counter(("north", at(start), 3, 3, 1, 6) for start in starts)
 
 
+def test_rows_wait_in_a_table_only_until_their_windows_close(store, fact_feed):
+    for moments in (["05-01 23:55"], ["05-02 00:01", "05-02 00:02"], ["05-03 00:09"], ["05-03 00:10"]):
+        assert store.read(declines.DECLINE_BURSTS).count() == 0
+        declines.follow_declines(store, fact_feed.send([fact(moment, 1, DECLINED) for moment in moments]))
+    assert rows_of(store.read(declines.DECLINE_BURSTS)) == Counter([("north", at("05-01 23:50"), 3, 3, 1, 3)])
+    assert {part.partition for part in store.parts(declines.BUFFER)} == {"2020-05-02", "2020-05-03"}
+
+
 @pytest.mark.parametrize(("folder", "second_file"), [("export [1]", "b.parquet"), ("export", "b[1].parquet")])
 def test_an_export_whose_paths_would_double_rows_is_refused(spark, store, tmp_path, folder, second_file):
     export, files = Export(spark, str(tmp_path / folder)), tmp_path / folder / f"{FACTS.name}.parquet"
