@@ -156,3 +156,19 @@ def test_the_reports_of_many_days_shuffle_all_facts_five_times_without_broadcast
     with settings(PLAIN_CLUSTER):
         stages = stages_of(spark, lambda: report.findings_by_day(inputs, export.histories, day))
         assert sum(stage.shuffleWriteRecords() >= rows for stage in stages) <= 5
+
+
+def assert_same_in_many_tasks(spark, export, monkeypatch, summary):
+    facts, found = export.read(FACTS), []
+
+    def job():
+        found.append(rows_of(summary(alerts.flagged_transactions(facts, export.histories))))
+
+    job()
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", facts.count() // 20)
+    assert max(stage.numTasks() for stage in stages_of(spark, job)) >= 20
+    assert found[0] and found[0] == found[1]
+
+
+def test_the_top_clients_are_judged_in_as_many_tasks_as_the_facts_need(spark, awkward_export, monkeypatch):
+    assert_same_in_many_tasks(spark, Export(spark, awkward_export), monkeypatch, summaries.top_clients)
