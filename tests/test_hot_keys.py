@@ -172,3 +172,7 @@ def assert_same_in_many_tasks(spark, export, monkeypatch, summary):
 
 def test_the_top_clients_are_judged_in_as_many_tasks_as_the_facts_need(spark, awkward_export, monkeypatch):
     assert_same_in_many_tasks(spark, Export(spark, awkward_export), monkeypatch, summaries.top_clients)
+
+
+def test_cases_are_judged_in_as_many_tasks_as_the_facts_need(spark, awkward_export, monkeypatch):
+    assert_same_in_many_tasks(spark, Export(spark, awkward_export), monkeypatch, summaries.cases)
