@@ -6,13 +6,23 @@ so a transaction meets each rule at most once.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightledger.fraud import patterns
 from nightledger.functions.times import duration
 from nightledger.functions.values import any_of, is_declined
-from nightledger.operators.joins import ORIGIN, carried_counts, key_counts, partitions_for, salted_lookup, with_origin
+from nightledger.operators.joins import (
+    ORIGIN,
+    carried_counts,
+    distinct_rows,
+    key_counts,
+    partitions_for,
+    salted_lookup,
+    with_origin,
+)
 from nightledger.operators.sequences import Ordering, by_weight, with_previous
 from nightledger.operators.versions import Histories
 from nightledger.schemas import BY_TRANS_DAY, FACT_ORDER, FACTS, TEXT, Table
@@ -79,8 +89,10 @@ def expiry_alerts(facts: DataFrame, dates: DataFrame) -> DataFrame:
 
 
 def _flagged(rows: DataFrame, ordering: Ordering) -> DataFrame:
-    rows = (_worth_judging(rows, ordering) if ordering.light else rows).distinct()
-    rows = with_previous(rows, ordering, patterns.previous_visit(), patterns.previous_declines(within=["card_num"]))
+    rows = _worth_judging(rows, ordering).distinct() if ordering.light else distinct_rows(rows, ordering.partitions)
+    rows = with_previous(rows, ordering, patterns.previous_visit())
+    # Each card has its own edge rows. Of an account with many cards these are nearly all, so they must not meet.
+    rows = with_previous(rows, replace(ordering, keys=[*ordering.keys, "card_num"]), patterns.previous_declines())
     rules = {
         **{rule: patterns.has_expired(last_day) for rule, last_day in patterns.LAST_DAYS.items()},
         patterns.TWO_CITIES: patterns.is_city_hop(),

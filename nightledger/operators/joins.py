@@ -41,6 +41,11 @@ def shuffled_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str],
     return lookup(rows, table.hint("shuffle_hash"), on, how)
 
 
+def sorted_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """A ``lookup`` between two tables that grow alike. Neither is broadcast or has to fit in memory: sorts spill."""
+    return lookup(rows, table.hint("merge"), on, how)
+
+
 def partitions_for(rows: DataFrame) -> int | None:
     """Count the rows, and say how many partitions keep them to ``ROWS_PER_TASK`` each; None if Spark's own do.
 
@@ -58,6 +63,18 @@ def gathered(rows: DataFrame, keys: Sequence[str], partitions: int | None) -> Da
     return rows.repartition(partitions, *keys) if partitions else rows.repartition(*keys)
 
 
+def distinct_rows(rows: DataFrame, partitions: int | None) -> DataFrame:
+    """``distinct``, in as many partitions as Spark chooses unless a number is given.
+
+    Spark drops no copies before an explicit shuffle, so those of each input partition first meet on
+    their own. That spreads a very frequent row if the input partitions are no larger than a task should be.
+    """
+    if not partitions:
+        return rows.distinct()
+    fewer = gathered(with_origin(rows), [*rows.columns, ORIGIN], partitions).distinct().drop(ORIGIN)
+    return gathered(fewer, rows.columns, partitions).distinct()
+
+
 def key_counts(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).count()
 
@@ -65,20 +82,21 @@ def key_counts(rows: DataFrame, key: str) -> DataFrame:
 def carried_counts(counts: DataFrame, links: DataFrame, onward: str) -> DataFrame:
     """The ``key_counts`` of the column ``onward`` that rows would get from ``links``, without joining the rows."""
     key = counts.columns[0]
-    linked = counts.join(links.select(key, onward).distinct(), key, "left")
+    linked = counts.join(links.select(key, onward).distinct().hint("merge"), key, "left")
     return linked.groupBy(onward).agg(F.sum("count").alias("count"))
 
 
-def with_pieces(rows: DataFrame, counts: DataFrame) -> DataFrame:
+def with_pieces(rows: DataFrame, counts: DataFrame, partitions: int | None = None) -> DataFrame:
     """Add ``_pieces``: how many quarters of a shuffle partition the row's key fills, or null if no more than one.
 
     There can be no more such hot keys than four per partition, which bounds their broadcast. The
-    ``counts`` only decide how work is split, so they need not be exact.
+    ``counts`` only decide how work is split, so they need not be exact. A shuffle with its own
+    number of ``partitions`` must name it, or pieces are cut for the session's and outgrow its tasks.
     """
     # Wrapped in a struct, null can be a hot key too.
     key = F.struct(counts.columns[0]).alias("_hot")
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    pieces = F.ceil(share * _PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    pieces = F.ceil(share * _PIECES_PER_PARTITION * (partitions or shuffle_partitions(rows.sparkSession)))
     hot = counts.select(key, pieces.alias("_pieces")).where(F.col("_pieces") > 1)
     return rows.select("*", key).join(F.broadcast(hot), "_hot", "left").drop("_hot")
 
@@ -107,8 +125,9 @@ def salted_lookup(
     counts = key_counts(rows, key) if counts is None else counts
     pieces = F.coalesce("_pieces", F.lit(1))
     origin = F.col(ORIGIN) if ORIGIN in rows.columns else F.spark_partition_id()
-    rows = with_pieces(rows, counts).withColumn("_piece", F.pmod(F.hash(spread_by).cast("long") + origin, pieces))
-    table = with_pieces(table, counts).withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    rows, table = (with_pieces(side, counts, partitions) for side in (rows, table))
+    rows = rows.withColumn("_piece", F.pmod(F.hash(spread_by).cast("long") + origin, pieces))
+    table = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     rows, table, keys = rows.drop("_pieces"), table.drop("_pieces"), [key, "_piece"]
     if partitions:
         rows, table = gathered(rows, keys, partitions), gathered(table, keys, partitions).hint("shuffle_hash")

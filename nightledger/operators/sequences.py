@@ -105,7 +105,7 @@ def by_weight(
     rows: DataFrame, ordering: Ordering, counts: DataFrame, work: Callable[[DataFrame, Ordering], DataFrame]
 ) -> DataFrame:
     """Do ``work`` in slices on the keys that are hot by their ``counts``, and after one shuffle on all others."""
-    weighed = with_pieces(rows, counts)
+    weighed = with_pieces(rows, counts, ordering.partitions)
     light, hot = (weighed.where(F.isnull("_pieces") == is_light).drop("_pieces") for is_light in (True, False))
     return work(ordering.gathered(light), replace(ordering, light=True)).unionByName(work(hot, ordering))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from nightledger.functions.times import day_literal, day_of
 from nightledger.functions.values import full_name
-from nightledger.operators.joins import greatest_per_key, lookup
+from nightledger.operators.joins import greatest_per_key, sorted_lookup
 from nightledger.operators.sequences import VERSION_SPREAD, Lookback, Ordering, with_previous
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, OPEN_DAY, TERMINALS, Dimension
 
@@ -74,5 +74,5 @@ class Histories:
         clients = self.current(CLIENTS).select(
             "client_id", full_name().alias("fio"), "passport_num", "passport_valid_to", "phone"
         )
-        holders = lookup(lookup(self.card_accounts(), accounts, "account_num"), clients, "client_id")
+        holders = sorted_lookup(sorted_lookup(self.card_accounts(), accounts, "account_num"), clients, "client_id")
         return holders.select("card_num", "account_num", "valid_to", *clients.columns)

@@ -1,6 +1,7 @@
 """With a third of the facts on one card, no task gets that third, also without Spark's own skew handling."""
 
 import re
+from datetime import timedelta
 from itertools import takewhile
 
 import pytest
@@ -11,7 +12,7 @@ from nightledger.operators import facts as fact_operators
 from nightledger.operators import joins
 from nightledger.operators.joins import key_counts, salted_lookup
 from nightledger.plans import fact_upkeep, warehouse
-from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, DROP_ROWS, FACTS, TERMINALS
+from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, DECLINED, DROP_ROWS, FACTS, SUCCESS, TERMINALS
 from nightledger.sources.exports import Export
 from nightledger.sources.scratch import materialize
 from nightledger.streaming import detectors
@@ -176,3 +177,55 @@ def test_the_top_clients_are_judged_in_as_many_tasks_as_the_facts_need(spark, aw
 
 def test_cases_are_judged_in_as_many_tasks_as_the_facts_need(spark, awkward_export, monkeypatch):
     assert_same_in_many_tasks(spark, Export(spark, awkward_export), monkeypatch, summaries.cases)
+
+
+def busy_export(spark, folder, busy_cards):
+    """One account has a ninth of 12,000 facts, which is less than a quarter of one of two partitions."""
+
+    def numbered(number):
+        turn, is_busy = number // 9, number % 9 == 0
+        card_num = f"busy{turn // 4 % busy_cards}" if is_busy else f"c{number % 301}"
+        time, result = at("05-02 00:00") + timedelta(seconds=2 * number), SUCCESS if turn % 4 == 3 else DECLINED
+        return fact(time, 100 - turn % 4, result, card_num, f"t{number % 301}", str(number))
+
+    tables = {
+        FACTS: [numbered(number) for number in range(12_000)],
+        TERMINALS.history: [terminal(f"t{key}") for key in range(301)],
+        CARDS.history: [
+            *(card(f"c{key}", f"a{key}") for key in range(301)),
+            *(card(f"busy{key}") for key in range(busy_cards)),
+        ],
+        ACCOUNTS.history: [account()],
+        CLIENTS.history: [client()],
+    }
+    return Export(spark, write_export(folder, tables))
+
+
+@pytest.fixture
+def in_small_tasks(spark, settings, monkeypatch):
+    """Run a job with two shuffle partitions and room for 400 facts in a task; give its rows and its largest task."""
+
+    def run(job):
+        expected, found = rows_of(job()), []
+        monkeypatch.setattr(joins, "ROWS_PER_TASK", 400)
+        with settings({**PLAIN_CLUSTER, "spark.sql.shuffle.partitions": "2"}):
+            _, largest = zip(*rows_read_by_tasks(spark, lambda: found.append(rows_of(job()))))
+        assert found == [expected]
+        return expected, max(largest)
+
+    return run
+
+
+@pytest.mark.parametrize("busy_cards", [1, 100])
+def test_an_account_that_outgrows_a_task_is_split_however_small_its_share(spark, tmp_path, in_small_tasks, busy_cards):
+    busy = busy_export(spark, tmp_path, busy_cards)
+    top, largest = in_small_tasks(lambda: summaries.top_clients(JOBS["backfill"](busy, None)))
+    assert [row[2:5] for row in top] == [("client", 2, 1333)]
+    assert largest < 1000
+
+
+def test_copies_of_one_row_are_dropped_without_meeting_in_one_task(spark, in_small_tasks):
+    rows = spark.range(6000, numPartitions=6000 // 400).selectExpr("if(id % 3 = 0, null, id % 5000) as value")
+    found, largest = in_small_tasks(lambda: joins.distinct_rows(rows, joins.partitions_for(rows)))
+    assert found == rows_of(rows.distinct())
+    assert largest < 1000

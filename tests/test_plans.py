@@ -6,6 +6,7 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from nightledger.operators import joins
 from nightledger.operators.history import merge
 from nightledger.operators.joins import lookup
 from nightledger.plans import catalog, loading, reporting, warehouse
@@ -162,3 +163,9 @@ def test_a_night_reads_and_rewrites_only_what_it_needs(spark, tmp_path):
     store.partitions_read.clear()
     reporting.write_report(store, date(2020, 5, 3), at("05-04 03:00"))
     assert store.partitions_read == {(FACTS, "2020-05-02"), (FACTS, "2020-05-03"), (CARDS.history, "open")}
+
+
+def test_judging_many_facts_broadcasts_only_hot_keys(spark, awkward_export, plan_of, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
+    plan = plan_of(alerts.fraud_top_clients(spark, awkward_export))
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == {"_hot"}
