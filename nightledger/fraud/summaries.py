@@ -15,7 +15,7 @@ from nightledger.fraud.alerts import ANY_RULE, meets
 from nightledger.fraud.patterns import FRAUD_TYPES
 from nightledger.functions.times import day_of, duration
 from nightledger.functions.values import money_total
-from nightledger.operators.joins import lookup
+from nightledger.operators.joins import lookup, sorted_lookup
 from nightledger.operators.versions import Histories
 from nightledger.sources.scratch import materialize
 
@@ -94,7 +94,7 @@ def cases(flagged: DataFrame) -> DataFrame:
     openings = days.withColumn("opening", F.when(continues, None).otherwise(F.col("first_at")))
     openings = openings.select(*account_day, F.max("opening").over(by_day).alias("opened_at"))
     return (
-        lookup(card_days, openings, account_day, "inner")
+        sorted_lookup(card_days, openings, account_day, "inner")
         .groupBy("account_num", "opened_at")
         .agg(
             F.max("last_at").alias("last_alert_at"),

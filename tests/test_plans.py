@@ -169,3 +169,8 @@ def test_judging_many_facts_broadcasts_only_hot_keys(spark, awkward_export, plan
     monkeypatch.setattr(joins, "ROWS_PER_TASK", 10)
     plan = plan_of(alerts.fraud_top_clients(spark, awkward_export))
     assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == {"_hot"}
+
+
+def test_cases_are_cut_without_broadcasting_the_days_of_all_accounts(spark, awkward_export, plan_of):
+    plan = plan_of(alerts.fraud_cases(spark, awkward_export))
+    assert "Join" in plan and "Broadcast" not in plan
