@@ -15,7 +15,8 @@ from nightledger.fraud.alerts import ANY_RULE, meets
 from nightledger.fraud.patterns import FRAUD_TYPES
 from nightledger.functions.times import day_of, duration
 from nightledger.functions.values import money_total
-from nightledger.operators.joins import lookup, sorted_lookup
+from nightledger.operators.joins import key_counts, lookup, partitions_for, sorted_lookup
+from nightledger.operators.sequences import Ordering, by_weight
 from nightledger.operators.versions import Histories
 from nightledger.sources.scratch import materialize
 
@@ -74,36 +75,16 @@ def terminal_rates(flagged: DataFrame, facts: DataFrame, histories: Histories) -
 def cases(flagged: DataFrame) -> DataFrame:
     """Each account's alerts in bundles; a pause of more than 24 hours opens a new one.
 
-    No such pause fits inside a day. So cases are cut on one row per account and day, and however
-    busy an account is, its window holds no more rows than there are days.
+    Many alerts make more tasks, not larger ones. All but the hot accounts are then bundled after one shuffle.
     """
-    card_days = materialize(
-        flagged.groupBy("account_num", _trans_day(), "card_num")
-        .agg(
-            F.min("trans_date").alias("first_at"),
-            F.max("trans_date").alias("last_at"),
-            F.sum(_rules_met()).alias("alerts"),
-            F.sum("amt").alias("amt"),
-            *_flags_of_group(),
-        )
-    )
-    account_day = ["account_num", "trans_day"]
-    days = card_days.groupBy(*account_day).agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    by_day = Window.partitionBy("account_num").orderBy("trans_day")
-    continues = F.col("first_at") - F.lag("last_at").over(by_day) <= duration(CASE_GAP)
-    openings = days.withColumn("opening", F.when(continues, None).otherwise(F.col("first_at")))
-    openings = openings.select(*account_day, F.max("opening").over(by_day).alias("opened_at"))
-    return (
-        sorted_lookup(card_days, openings, account_day, "inner")
-        .groupBy("account_num", "opened_at")
-        .agg(
-            F.max("last_at").alias("last_alert_at"),
-            F.sum("alerts").alias("alerts"),
-            F.count_distinct("card_num").alias("cards"),
-            money_total("amt").alias("amt_flagged"),
-            F.concat_ws(",", *(F.when(F.bool_or(meets(rule)), rule) for rule in FRAUD_TYPES)).alias("fraud_types"),
-        )
+    rows = materialize(flagged.select("account_num", "card_num", "trans_date", "amt", *map(meets, FRAUD_TYPES)))
+    spans = rows.dropna(subset=["account_num", "trans_date"]).withColumns(
+        {"first_at": F.col("trans_date"), "last_at": F.col("trans_date"), "alerts": _rules_met()}
     )
+    ordering = Ordering(["account_num"], ["first_at"], partitions=partitions_for(rows))
+    if not ordering.partitions:
+        return _bundled(spans, ordering)
+    return by_weight(spans, ordering, key_counts(rows, "account_num"), _bundled)
 
 
 def rule_quality(flagged: DataFrame, facts: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -132,6 +113,39 @@ def rule_quality(flagged: DataFrame, facts: DataFrame, verdicts: DataFrame) -> D
     )
 
 
+def _bundled(spans: DataFrame, ordering: Ordering) -> DataFrame:
+    opened = _with_opening(spans, ordering) if ordering.light else _card_days_with_opening(spans, ordering)
+    return opened.groupBy("account_num", "opened_at").agg(
+        F.max("last_at").alias("last_alert_at"),
+        F.sum("alerts").alias("alerts"),
+        F.count_distinct("card_num").alias("cards"),
+        money_total("amt").alias("amt_flagged"),
+        F.concat_ws(",", *(F.when(F.bool_or(meets(rule)), rule) for rule in FRAUD_TYPES)).alias("fraud_types"),
+    )
+
+
+def _with_opening(spans: DataFrame, ordering: Ordering) -> DataFrame:
+    """Add its case's ``opened_at`` to each span of alerts. Spans must not overlap or hold a pause that ends a case."""
+    in_time = ordering.window()
+    continues = F.col("first_at") - F.lag("last_at").over(in_time) <= duration(CASE_GAP)
+    openings = spans.withColumn("opened_at", F.when(continues, None).otherwise(F.col("first_at")))
+    return openings.withColumn("opened_at", F.max("opened_at").over(in_time))
+
+
+def _card_days_with_opening(spans: DataFrame, ordering: Ordering) -> DataFrame:
+    """The alerts of each card and day as one span, with its case's ``opened_at``.
+
+    No pause that ends a case fits inside a day. So cases are cut on one row per account and day, and
+    however busy an account is, its window holds no more rows than there are days.
+    """
+    times = F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
+    totals = F.sum("alerts").alias("alerts"), F.sum("amt").alias("amt")
+    card_days = spans.groupBy("account_num", _trans_day(), "card_num").agg(*times, *totals, *_flags_of_group())
+    days = _with_opening(spans.groupBy("account_num", _trans_day()).agg(*times), ordering)
+    account_day = ["account_num", "trans_day"]
+    return sorted_lookup(card_days, days.select(*account_day, "opened_at"), account_day, "inner")
+
+
 def _trans_day() -> Column:
     return day_of("trans_date").alias("trans_day")
 

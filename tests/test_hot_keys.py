@@ -1,13 +1,16 @@
 """With a third of the facts on one card, no task gets that third, also without Spark's own skew handling."""
 
 import re
+from collections import Counter
 from datetime import timedelta
+from decimal import Decimal
 from itertools import takewhile
 
 import pytest
 from pyspark.sql import functions as F
 
 from nightledger.fraud import alerts, probing, report, summaries, travel
+from nightledger.fraud.patterns import FRAUD_TYPES
 from nightledger.operators import facts as fact_operators
 from nightledger.operators import joins
 from nightledger.operators.joins import key_counts, salted_lookup
@@ -229,3 +232,27 @@ def test_copies_of_one_row_are_dropped_without_meeting_in_one_task(spark, in_sma
     found, largest = in_small_tasks(lambda: joins.distinct_rows(rows, joins.partitions_for(rows)))
     assert found == rows_of(rows.distinct())
     assert largest < 1000
+
+
+def test_many_alerts_are_bundled_into_cases_in_tasks_that_stay_small(spark, in_small_tasks):
+    """Each case holds a tie and a pause of exactly a day; the pause after it is a microsecond longer."""
+    day = timedelta(days=1)
+    openings = [at("03-01 23:00") + number * (2 * day + timedelta(microseconds=1)) for number in range(20)]
+    weights = {"busy": 50, **{f"a{key}": 1 for key in range(150)}}
+    rows = [
+        (account_num, card_num, opened_at + delay, Decimal(100), True, False, is_hop, False)
+        for account_num, weight in {**weights, None: 1}.items()
+        for opened_at in openings
+        for card_num, delay, is_hop in [("c1", 0 * day, False), ("c2", 0 * day, True), ("c1", day, False)] * weight
+    ]
+    flags = ", ".join(f"rule_{rule} boolean" for rule in FRAUD_TYPES)
+    schema = f"account_num string, card_num string, trans_date timestamp_ntz, amt decimal(18,2), {flags}"
+    flagged = materialize(spark.createDataFrame(rows, schema))
+
+    found, largest = in_small_tasks(lambda: summaries.cases(flagged))
+    assert found == Counter(
+        (account_num, opened_at, opened_at + day, 4 * weight, 2, 300 * weight, "1,3")
+        for account_num, weight in weights.items()
+        for opened_at in openings
+    )
+    assert largest < 1000
