@@ -12,7 +12,7 @@ from dataclasses import replace
 from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from nightledger.fraud import patterns
@@ -79,10 +79,14 @@ def traced_findings(
 
 def inputs_by_day(facts: DataFrame, days: Sequence[date]) -> DataFrame:
     """For each of the days as ``run_date``, its facts and those of its eve that the rules look back to."""
-    reached = (F.col("trans_date") + duration(patterns.TRAVEL_TIME - MICROSECOND)).cast("date")
     recent = _since(facts, day_literal(min(days)), patterns.TRAVEL_TIME)
-    dated = recent.withColumn("run_date", F.explode(F.array_distinct(F.array(day_of("trans_date"), reached))))
-    return dated.where(F.col("run_date").isin(list(days)))
+    return with_run_dates(recent).where(F.col("run_date").isin(list(days)))
+
+
+def with_run_dates(facts: DataFrame) -> DataFrame:
+    """Each fact with its own day as ``run_date``, and again with the next day if its rules look back that far."""
+    reached = (F.col("trans_date") + duration(patterns.TRAVEL_TIME - MICROSECOND)).cast("date")
+    return facts.withColumn("run_date", F.explode(F.array_distinct(F.array(day_of("trans_date"), reached))))
 
 
 def findings_by_day(inputs: DataFrame, histories: Histories, last_day: date) -> DataFrame:
@@ -158,8 +162,11 @@ def _hops_in_bulk(facts: DataFrame, cities: DataFrame, cards: DataFrame, orderin
     def judge(visits: DataFrame, order: Ordering) -> DataFrame:
         return _hops(visits if order.light else visits.distinct(), order)
 
-    terminals, uses = (materialize(key_counts(facts, key)) for key in ("terminal", "card_num"))
-    accounts, partitions = materialize(carried_counts(uses, cards, "account_num")), partitions_for(facts)
+    counted = Observation()
+    terminals = materialize(key_counts(facts, "terminal"))
+    uses = materialize(key_counts(facts, "card_num").observe(counted, F.sum("count").alias("facts")))
+    accounts = materialize(carried_counts(uses, cards, "account_num"))
+    partitions = partitions_for(facts, counted.get["facts"] or 0)
     cities, cards = (table.hint("shuffle_hash") for table in (cities, cards))
     located = salted_lookup(with_origin(facts), cities, "terminal", "trans_id", "left", terminals, partitions)
     visits = salted_lookup(located.drop("terminal"), cards, "card_num", "trans_id", "left", uses, partitions)

@@ -46,13 +46,14 @@ def sorted_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], ho
     return lookup(rows, table.hint("merge"), on, how)
 
 
-def partitions_for(rows: DataFrame) -> int | None:
+def partitions_for(rows: DataFrame, count: int | None = None) -> int | None:
     """Count the rows, and say how many partitions keep them to ``ROWS_PER_TASK`` each; None if Spark's own do.
 
     Spark never makes more partitions than the session names, and merges them by compressed bytes,
-    which says little about the memory that sorting them takes.
+    which says little about the memory that sorting them takes. Given their ``count``, the rows are not read.
     """
-    spark, needed = rows.sparkSession, ceil(rows.count() / ROWS_PER_TASK)
+    count = rows.count() if count is None else count
+    spark, needed = rows.sparkSession, ceil(count / ROWS_PER_TASK)
     if needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
         return None
     return max(needed, shuffle_partitions(spark))
@@ -75,7 +76,7 @@ def distinct_rows(rows: DataFrame, partitions: int | None) -> DataFrame:
     return gathered(fewer, rows.columns, partitions).distinct()
 
 
-def key_counts(rows: DataFrame, key: str) -> DataFrame:
+def key_counts(rows: DataFrame, key: str | list[str]) -> DataFrame:
     return rows.groupBy(key).count()
 
 

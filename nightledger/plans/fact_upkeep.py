@@ -13,7 +13,7 @@ from nightledger.functions.times import day_literal, day_of
 from nightledger.functions.values import has_null, money_total
 from nightledger.operators.deliveries import FACT_TARGET
 from nightledger.operators.facts import latest_deliveries, with_id_conflicts, without_repeats
-from nightledger.operators.joins import salted_lookup
+from nightledger.operators.joins import key_counts, salted_lookup
 from nightledger.plans.loading import REFUSED_ROWS, archive_loaded, commit_load
 from nightledger.plans.warehouse import require_partitions
 from nightledger.schemas import COUNT, FACTS, MONEY_TOTAL, TEXT
@@ -71,18 +71,23 @@ def upsert_deliveries(store: Store, rows: DataFrame, suffix: str = WORKBOOK_SUFF
     Only the days that gain or lose a row are written again. Returns the whole table afterwards,
     with each row's ``outcome``: ``kept``, ``replaced`` or ``inserted``.
     """
-    numbered_days = ["trans_id", day_of("trans_date").cast("string").alias("day")]
+    numbered_days = ["trans_id", day_of("trans_date").alias("day")]
     winners = materialize(latest_deliveries(rows, suffix))
-    numbers = winners.select("trans_id")
-    stored = store.read(FACTS).select(*numbered_days)
-    displaced = materialize(stored.distinct().join(numbers, "trans_id"))
-    days = {row.day for row in displaced.union(winners.select(*numbered_days)).select("day").distinct().collect()}
+    numbers = winners.select("trans_id", F.lit(True).alias("is_delivered"))
+    stored = key_counts(store.read(FACTS).select(*numbered_days), ["trans_id", "day"])
+    # One pass finds both the numbers to replace and those that repeat within a day. No others can be hot.
+    notable = materialize(stored.join(numbers, "trans_id", "left").where(F.col("is_delivered") | (F.col("count") > 1)))
+    displaced = notable.where("is_delivered").select("trans_id", "day")
+    changed = displaced.union(winners.select(*numbered_days))
+    days = {day for (day,) in changed.select(F.col("day").cast("string")).distinct().collect()}
     touched = store.parts(FACTS, days.__contains__)
     untouched = sorted(set(store.parts(FACTS)).difference(touched), key=lambda part: part.path)
 
-    replaced = displaced.select("trans_id").distinct().withColumn("outcome", F.lit("replaced"))
-    new = winners.join(replaced, "trans_id", "left").fillna({"outcome": "inserted"})
-    kept = salted_lookup(store.read(FACTS, touched), numbers, "trans_id", "trans_date", "left_anti")
+    replaced = displaced.select("trans_id").distinct()
+    new = winners.join(replaced.withColumn("outcome", F.lit("replaced")), "trans_id", "left")
+    new = new.fillna({"outcome": "inserted"})
+    counts = notable.groupBy("trans_id").agg(F.sum("count").alias("count"))
+    kept = salted_lookup(store.read(FACTS, touched), replaced, "trans_id", "trans_date", "left_anti", counts)
     kept = kept.withColumn("outcome", F.lit("kept"))
     table = FACTS.annotated(outcome=TEXT)
     step = store.commit("upsert", writes=[Write(table, kept.unionByName(new))], release=touched)

@@ -68,3 +68,31 @@ def test_reports_outlive_retention_and_rewriting(reported, capsys):
     upsert(reported, delivered("05-04 12:00", trans_id="late"))
     assert cli.main(["reissue", reported.root]) == 0
     assert capsys.readouterr().out.split() == ["2020-05-04"]
+
+
+def test_a_warehouse_without_facts_gets_no_report(store):
+    warehouse.create(store)
+    reporting.report_unreported_days(store)
+    upsert(store)
+    assert reporting.reissue(store, LATER) == []
+    assert not store.steps("report")
+
+
+def test_repeats_count_as_input_and_a_day_may_lose_all_its_facts(spark, store):
+    def inputs():
+        return dict(store.read(reporting.REPORT_INPUTS).select("run_date", "facts").collect())
+
+    twice = [fact("05-01 23:30", trans_id="stays"), fact("05-02 23:30", trans_id="resent")] * 2
+    warehouse.create(store, {FACTS: frame(spark, FACTS, [*twice, fact("05-05 10:00", trans_id="")])})
+    reporting.write_report(store, may(1), at("05-02 03:00"))
+    reporting.report_unreported_days(store)
+    assert inputs() == {may(1): 2, may(2): 4, may(5): 1}
+
+    incomplete = [delivered("05-02 10:00", trans_id=None), delivered("05-02 10:00", trans_id="stays", card=None)]
+    upsert(store, *incomplete, delivered("05-08 10:00", trans_id=""))
+    assert reporting.reissue(store, LATER) == [may(5)]
+    assert inputs() == {may(1): 2, may(2): 4}
+
+    upsert(store, delivered("05-02 23:30", trans_id="resent"))
+    assert rows_of(store.read(FACTS).select("trans_id")) == Counter({("stays",): 2, ("resent",): 1, ("",): 1})
+    assert reporting.outdated_days(store) == [may(2)]
