catch_up_runs: read adopted facts once per run

Symptom: In a warehouse created in place, each night's rules and checksum read the whole adopted fact table four times, since its files have no day folders to skip.
Evidence: Three nights over 0.23 million facts read 4.02 million rows, 3.02 million of them in 12 scans that each took in the whole adopted table.
Fix: The first report of a catch-up copies the recent adopted rows to scratch space, all its nights read that copy, and it is freed when the call ends.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1797 -> 1732 s, shuffle 6.97 -> 6.97 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 3.80 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 268 -> 218 MB; at 6 GB of input CPU 5736 -> 5695 s, shuffle 41.75 -> 41.75 GB, spill 0.00 -> 0.00 GB, read 38.78 -> 21.95 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 705 -> 436 MB.

@@ -77,10 +77,14 @@ def traced_findings(
     return _traced(facts, histories, _Runs(day_literal(run_date), run_date), fraud_types)
 
 
+def recent_facts(facts: DataFrame, first_day: date) -> DataFrame:
+    """All the facts that the rules look at for this run date or a later one."""
+    return _since(facts, day_literal(first_day), patterns.TRAVEL_TIME)
+
+
 def inputs_by_day(facts: DataFrame, days: Sequence[date]) -> DataFrame:
     """For each of the days as ``run_date``, its facts and those of its eve that the rules look back to."""
-    recent = _since(facts, day_literal(min(days)), patterns.TRAVEL_TIME)
-    return with_run_dates(recent).where(F.col("run_date").isin(list(days)))
+    return with_run_dates(recent_facts(facts, min(days))).where(F.col("run_date").isin(list(days)))
 
 
 def with_run_dates(facts: DataFrame) -> DataFrame:

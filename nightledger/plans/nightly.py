@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 
 from nightledger.plans.loading import archive_loaded, load_files, loads_by_date, usual_run_time
 from nightledger.plans.merging import merge_staging
-from nightledger.plans.reporting import report_of, write_report
+from nightledger.plans.reporting import AdoptedFacts, report_of, write_report
 from nightledger.schemas import DIMENSIONS, FACTS, REPORT
 from nightledger.sources.landing import LandingFolder
+from nightledger.sources.scratch import scratch_scope
 from nightledger.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -68,22 +69,26 @@ def run_day(
     return finish_day(store, drop_date, run_time, run_day_only)
 
 
-def finish_day(store: Store, run_date: date, run_time: datetime, run_day_only: bool = False) -> DataFrame:
+def finish_day(
+    store: Store, run_date: date, run_time: datetime, run_day_only: bool = False, adopted: AdoptedFacts | None = None
+) -> DataFrame:
     """Do what is left of the run at this time, whose drop is loaded, and return the date's report."""
     reports = [step for step in store.steps("report") if step.key == str(run_date)]
     loaded_at = max((step.number for step in loads_by_date(store).get(run_date, [])), default=0)
     if all(step.notes["run_time"] != str(run_time) for step in reports) or reports[-1].number < loaded_at:
         merge_staging(store, run_date)
-        write_report(store, run_date, run_time, run_day_only)
+        write_report(store, run_date, run_time, run_day_only, adopted)
     return report_of(store, run_date)
 
 
+@scratch_scope()
 def catch_up(store: Store, landing: LandingFolder, run_day_only: bool = False) -> None:
     """Finish what an earlier call left, then run all waiting files in date order, if there are any."""
     settle(store, landing, run_day_only)
+    adopted = AdoptedFacts(store)
     for files in waiting_drops(store, landing.drops()).values():
         load_files(store, landing, files)
-        finish_loaded_drops(store, run_day_only)
+        finish_loaded_drops(store, run_day_only, adopted)
 
 
 def settle(store: Store, landing: LandingFolder, run_day_only: bool = False) -> None:
@@ -94,13 +99,13 @@ def settle(store: Store, landing: LandingFolder, run_day_only: bool = False) ->
     finish_loaded_drops(store, run_day_only)
 
 
-def finish_loaded_drops(store: Store, run_day_only: bool = False) -> None:
+def finish_loaded_drops(store: Store, run_day_only: bool = False, adopted: AdoptedFacts | None = None) -> None:
     """Finish the run of each date that has loaded rows since its report. Files without new on-date rows have no run."""
     reported_at = {step.key: step.number for step in store.steps("report")}
     for drop_date, (*_, load) in loads_by_date(store).items():
         if reported_at.get(str(drop_date), 0) < load.number:
             run_time = datetime.fromisoformat(load.notes["load_time"] or str(usual_run_time(drop_date)))
-            finish_day(store, drop_date, run_time, run_day_only)
+            finish_day(store, drop_date, run_time, run_day_only, adopted)
 
 
 def waiting_drops(store: Store, drops: Mapping[date, list[str]]) -> dict[date, list[str]]:
