@@ -12,6 +12,7 @@ from nightledger.operators.history import LOAD_BY_LOAD
 from nightledger.plans import nightly
 from nightledger.plans.loading import archive_loaded, load
 from nightledger.plans.merging import merge_rows
+from nightledger.plans.reporting import AdoptedFacts
 from nightledger.schemas import DROP_ROWS, FACTS, Dimension
 from nightledger.sources.files import streams_repeatedly
 from nightledger.sources.landing import LandingFolder
@@ -24,16 +25,19 @@ def watch_landing(store: Store, landing: LandingFolder, run_day_only: bool = Fal
     """Do the nightly run for the files that have arrived, in date order."""
 
     def run_drops(batch: DataFrame, _number: int) -> None:
-        with cached(batch):
-            names = [row.file_name for row in batch.select("file_name").distinct().collect()]
+        adopted = AdoptedFacts(store)
+        # With the date among the cached columns, a night skips the cached blocks of other dates.
+        with cached(batch.withColumn("drop_date", drop_date())) as dated:
+            names = [row.file_name for row in dated.select("file_name").distinct().collect()]
             may_be_doubled = streams_repeatedly(landing.folder)
             for day, files in nightly.waiting_drops(store, landing.drops(names)).items():
                 if may_be_doubled:
                     with landing.opened(files) as delivery:
                         load(store, delivery)
                 else:
-                    load(store, landing.delivery(batch.where(drop_date() == day_literal(day)), files))
-                nightly.finish_loaded_drops(store, run_day_only)
+                    records = dated.where(F.col("drop_date") == day_literal(day)).drop("drop_date")
+                    load(store, landing.delivery(records, files))
+                nightly.finish_loaded_drops(store, run_day_only, adopted)
         # Not sooner: if an executor is lost, the batch is read from its files again.
         archive_loaded(store, landing)
 

@@ -1,12 +1,16 @@
 """How often the jobs read their large inputs."""
 
+import re
 from collections import Counter
 from datetime import date, timedelta
 
+import pytest
+
 from nightledger.plans import fact_upkeep, nightly, reporting, warehouse
 from nightledger.schemas import ACCOUNTS, CARDS, CLIENTS, DECLINED, DROP_ROWS, FACTS, SUCCESS, TERMINALS
 from nightledger.sources.exports import Export
 from nightledger.sources.landing import ParquetLanding
+from nightledger.streaming import ingest
 from tests.building import account, at, card, client, delivered, fact, frame, terminal, write_export
 from tests.comparing import rows_of
 from tests.test_hot_keys import stages_of
@@ -49,11 +53,12 @@ def test_counts_and_checksums_for_a_reissue_come_from_passes_that_are_made_anywa
     assert [row.report_dt for row in reporting.all_reports(store).collect()] == [at("05-09 12:00")] * 2
 
 
-def test_the_nights_of_a_run_share_one_pass_over_adopted_facts(spark, store, tmp_path, scratch_in_use):
+@pytest.mark.parametrize("work_off", [nightly.catch_up, ingest.watch_landing])
+def test_the_nights_of_a_run_share_one_pass_over_adopted_facts(spark, store, tmp_path, scratch_in_use, work_off):
     adopt_facts(store, tmp_path / "export", fact("05-02 23:00:00.000001", terminal="south"), fact("05-04 15:00"))
     landing = ParquetLanding(spark, str(tmp_path / "landing"))
     landing.deliver(frame(spark, DROP_ROWS, [delivered(f"05-0{day} 00:00", account_valid_to=None) for day in (3, 4)]))
-    assert passes(spark, nightly.catch_up, store, landing) == 1
+    assert passes(spark, work_off, store, landing) == 1
     assert rows_of(reporting.all_reports(store).select("fraud_dt", "fraud_type")) == Counter(
         [(at("05-03 00:00"), "2"), (at("05-03 00:00"), "3"), (at("05-04 00:00"), "2"), (at("05-04 15:00"), "2")]
     )
@@ -73,3 +78,20 @@ def test_the_copy_of_adopted_facts_keeps_nulls_and_repeats_whatever_date_came_fi
     from_copy = stored_report(adopted)
     assert from_copy == stored_report(None)
     assert [rows.total() for rows in from_copy] == [2, 1, 1]
+
+
+def test_a_streamed_night_picks_all_its_rows_by_their_cached_date(spark, store, tmp_path, monkeypatch, capsys):
+    def note(_store, delivery):
+        delivery.rows.explain()
+        nights.append(rows_of(delivery.rows.drop("row_no", "malformed")))
+
+    nights, landing = [], ParquetLanding(spark, str(tmp_path / "landing"))
+    first = [*[delivered("05-03 10:00", card=None)] * 2, delivered(None, "more_03052020.xlsx", trans_id=None)]
+    second = [delivered("05-03 11:00", "transactions_04052020.xlsx")]
+    landing.deliver(frame(spark, DROP_ROWS, [*first, *second, delivered("05-03 12:00", "undated.xlsx")]))
+    warehouse.create(store)
+    monkeypatch.setattr(ingest, "load", note)
+    ingest.watch_landing(store, landing)
+    assert nights == [Counter(first), Counter(second)]
+    picked = re.findall(r"InMemoryTableScan.*\(drop_date#\d+ = ([\d-]+)\)", capsys.readouterr().out)
+    assert picked == ["2020-05-03", "2020-05-04"]
